@@ -12,6 +12,8 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 registers: at most 16 KB for a standard error of 0.8%.
 _HLL_PRECISION = 14
+# A rank error of about 0.2%. Unlike ``percentile_approx``, a KLL sketch keeps large integers exact.
+_KLL_SIZE = 1600
 # Sketches are merged in this many groups before they meet in one task.
 _MERGE_GROUPS = 64
 
@@ -60,28 +62,14 @@ def frequent_combinations(
     )
 
 
-def price_quantiles(
-    listings: DataFrame, quantiles: Mapping[str, float] = PRICE_QUANTILES, accuracy: int = 1000
-) -> DataFrame:
-    """Price quantiles per model, per make and overall, each within ``1 / accuracy`` of its true rank."""
-    grain = F.lit(["model", "make", "make", "all"])[F.grouping_id().cast("int")]
-    groups = (
+def price_quantiles(listings: DataFrame, quantiles: Mapping[str, float] = PRICE_QUANTILES) -> DataFrame:
+    """Price quantiles per model, per make and overall. Prices are sketched once, per model, and merged upwards."""
+    models = (
         listings.where(F.col("price_num").isNotNull())
-        .rollup("make", "model")
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("n_priced"),
-            F.percentile_approx("price_num", list(quantiles.values()), accuracy).alias("estimates"),
-            F.min("price_num").alias("low"),
-            F.max("price_num").alias("high"),
-        )
-    )
-    # The sketch holds doubles, which blur prices beyond 2^53; the extremes are restored exactly.
-    estimates = F.transform(
-        "estimates",
-        lambda price: F.when(price.cast("double") == F.col("high").cast("double"), F.col("high"))
-        .when(price.cast("double") == F.col("low").cast("double"), F.col("low"))
-        .otherwise(price),
+        .groupBy("make", "model")
+        .agg(F.kll_sketch_agg_bigint("price_num", _KLL_SIZE).alias("sketch"))
     )
-    named = (F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles))
-    return groups.withColumn("estimates", estimates).select("grain", "make", "model", "n_priced", *named)
+    grain = F.when(F.grouping("make") == 1, "all").when(F.grouping("model") == 1, "make").otherwise("model")
+    merged = models.rollup("make", "model").agg(grain.alias("grain"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    estimates = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)).alias(name) for name, p in quantiles.items())
+    return merged.select("grain", "make", "model", F.kll_sketch_get_n_bigint("sketch").alias("n_priced"), *estimates)

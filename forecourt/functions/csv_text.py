@@ -32,4 +32,4 @@ def split_cells(row: Column) -> Column:
 
 def ends_in_quotes(row: Column) -> Column:
     """Whether a row, or the first line of one, stops inside a quoted cell."""
-    return ~row.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z")
+    return ~row.rlike(rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+(?:\r?\n)?\z")

@@ -53,6 +53,7 @@ _MARKUP = re.compile(
     _FLAGS,
 )
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_TAG_BODY})>(.*)", _FLAGS)
+_NO_TAG = re.compile(r"</?[a-z>]", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(?:#0*([0-9]+)|#x0*([0-9a-f]+)|[a-z][a-z0-9]*);?", _FLAGS)
 
@@ -105,7 +106,8 @@ def _read_tag(markup: str) -> tuple[bool, str, dict[str, str], bool, str]:
     """Whether it is an end tag, its name, its attributes, whether it ends in '/>', and its raw text."""
     tag = _TAG.match(markup)
     if tag is None:
-        return False, COMMENT, {}, False, ""
+        # '</>' and a tag that the page breaks off in do nothing, like the end tag of no element.
+        return (True, "", {}, False, "") if _NO_TAG.match(markup) else (False, COMMENT, {}, False, "")
     slash, name, body, raw_text = tag[1], tag[2].lower(), tag[3], tag[4]
     attributes: dict[str, str] = {}
     for key, *spellings in _ATTRIBUTE.findall(body):

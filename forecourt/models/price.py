@@ -38,7 +38,12 @@ def fit_price_model(training: DataFrame) -> PipelineModel:
     low, high = quartiles[0] - margin, quartiles[1] + margin
     inputs = [*(field for field in CATEGORY_FIELDS if field != "model"), *_DERIVED]
     regression = LinearRegression(
-        featuresCol="price_features", labelCol="log_price", predictionCol="log_estimate", regParam=0.005, maxIter=40, tol=1e-4
+        featuresCol="price_features",
+        labelCol="log_price",
+        predictionCol="log_estimate",
+        regParam=0.005,
+        maxIter=40,
+        tol=1e-4,
     )
     stages = [
         add_columns(**_DERIVED),

@@ -16,8 +16,8 @@ class InvalidSelectorError(ValueError):
 
 def check_selectors(spark: SparkSession, selectors: Mapping[str, str]) -> None:
     """Try every selector on an empty page, so that a typing error shows before any page is read."""
-    if not selectors:
-        raise InvalidSelectorError("no selector was given")
+    if not selectors or not all(selectors.values()):
+        raise InvalidSelectorError("at least one selector is needed, and none may be empty")
     for name, path in selectors.items():
         try:
             spark.sql("SELECT xpath(xml, :path) FROM VALUES ('<html/>') AS page(xml)", {"path": path}).first()

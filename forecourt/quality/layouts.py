@@ -96,13 +96,15 @@ def repair_selectors(pages: DataFrame, feed: DataFrame, layout: DetailLayout = D
     """
     broken = materialize(_lost_values(pages, feed, layout), "broken-pages")
     suspects = pages.select("page_id", "html").join(broken, "page_id")
-    nodes = (
-        suspects.select("page_id", "site_host", "lost", F.inline(located_texts("html"))).select("*", F.inline("lost"))
-    )
-    shown = F.when(F.col("part") == "prices", amount_text("text")).otherwise(strip_text("text"))
+    nodes = suspects.select("page_id", "site_host", "lost", F.posexplode(located_texts("html")).alias("pos", "node"))
+    shown = F.when(F.col("part") == "prices", amount_text("node.text")).otherwise(strip_text("node.text"))
+    is_expected = F.array_contains("expected", shown)
+    # A record takes only the first match for its title and price.
+    takes_first = F.col("part").isin("titles", "prices")
     votes = (
-        nodes.groupBy("site_host", "part", "selector", "page_id")
-        .agg(F.bool_or(F.array_contains("expected", shown)).alias("recovers"))
+        nodes.select("*", F.inline("lost"))
+        .groupBy("site_host", "part", "node.selector", "page_id")
+        .agg(F.when(takes_first, F.min_by(is_expected, "pos")).otherwise(F.bool_or(is_expected)).alias("recovers"))
         .groupBy("site_host", "part", "selector")
         .agg(F.count("*").alias("n_selected"), F.count_if("recovers").alias("n_recovered"))
         .withColumn("precision", F.col("n_recovered") / F.col("n_selected"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from forecourt.records import FIELDS
+from forecourt.records import FIELDS, HEADLINE_FIELDS
 
 _WHITE_SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -37,6 +37,7 @@ def union_all(selects: Iterable[str]) -> str:
 
 
 RECORD = ", ".join(FIELDS)
+RECORD_READ_BACK = ", ".join(name if name in HEADLINE_FIELDS else f"nullif({name}, '') AS {name}" for name in FIELDS)
 
 NUMBERS = f"{number('price')} AS price_num, {number('km')} AS km_num, {number('used_since', 'INTEGER')} AS year_num"
 

@@ -8,7 +8,6 @@ from forecourt.operators import crawl, dedup, extract, links
 from forecourt.plans.feed_import import accepted
 from forecourt.queries import sql
 from forecourt.queries.inputs import SITE, exports_of, feed_of, hrefs_of, pages_of, texts_of
-from forecourt.records import FIELDS, LABELLED_FIELDS
 from forecourt.sources.exports import export_rows, scan_exports
 from forecourt.sources.feed import CsvFeed
 from forecourt.sources.scratch import scratch_dir
@@ -144,9 +143,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read()
 
 
-SINK_CSV_SQL = f"""
-SELECT title, price, {", ".join(f"nullif({name}, '') AS {name}" for name in (*LABELLED_FIELDS, "link"))} FROM listing_feed
-"""
+SINK_CSV_SQL = f"SELECT {sql.RECORD_READ_BACK} FROM listing_feed"
 
 
 def scan_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ SELECT * FROM emitted
 
 def stream_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch queue that discovered links build up, without off-site and repeated requests."""
-    job = RequestQueueStream(spark, *_folders(spark), SITE.allowed_domains)
+    job = RequestQueueStream(spark, *_folders(spark), SITE)
     return replay(job, deliver_rows(read_table(spark, data_dir, "link_requests"), "request_id", job.input_dir))
 
 

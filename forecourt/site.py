@@ -1,7 +1,9 @@
 """What must be known about a site to read its pages: its address, class names and labels."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 # Record field -> the label that a listing page shows beside its value.
 DEFAULT_LABELS = {
@@ -71,6 +73,13 @@ class Site:
     index: IndexLayout = INDEX_LAYOUT
     detail: DetailLayout = DETAIL_LAYOUT
 
+    @classmethod
+    def from_file(cls, path: str) -> "Site":
+        """Read a JSON object with these fields. ``index`` and ``detail`` need name only what is not the default."""
+        described = json.loads(Path(path).read_text(encoding="utf-8"))
+        layouts = IndexLayout(**described.get("index", {})), DetailLayout(**described.get("detail", {}))
+        return cls(described["base_url"], tuple(described["allowed_domains"]), *layouts)
+
 
 def xpath_step(tag: str, css_class: str | None) -> str:
     """The XPath step for a tag whose whole class attribute is ``css_class``, or for any if that is None."""

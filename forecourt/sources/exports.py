@@ -71,7 +71,8 @@ def export_rows(files: DataFrame) -> DataFrame:
     """Every data row of the scanned files, without blank lines and repeated headers.
 
     A row has its ``file``, its ``position`` there and the record fields, bound by header name. ``file_id`` is
-    the number that ends the file's name, if any. A broken row has a ``reason`` and its text as ``raw_row``.
+    the number that ends the file's name, if any, or its batch if it is part of a ``CsvFeed``. A broken row has
+    a ``reason`` and its text as ``raw_row``.
     """
     rows = _split_whole_files(files.where(F.col("text").isNotNull()))
     if large := literal_paths(files.where(F.col("text").isNull())):
@@ -89,9 +90,7 @@ def export_rows(files: DataFrame) -> DataFrame:
     is_data = (F.col("position") > 0) & (F.col("row.is_open") | (F.col("row.cells") != F.col("header.cells")))
     return rows.where(is_data).select(
         "file",
-        empty_to_null(F.regexp_extract("file", r"((?<=_)-?[0-9]+|(?<=-)[0-9]+)\.csv\z", 1))
-        .try_cast("bigint")
-        .alias("file_id"),
+        "header.file_id",
         "position",
         *(value(field).alias(field) for field in FIELDS),
         reason.alias("reason"),
@@ -104,6 +103,12 @@ def export_order() -> list[Column]:
     return [F.asc_nulls_last("file_id"), F.asc("file"), F.asc("position")]
 
 
+def _file_id() -> Column:
+    patterns = (r"((?<=_)-[0-9]+|[0-9]+)\.csv\z", r"/batch=(-?[0-9]+)/part-[^/]*\z")
+    in_name, in_folder = (empty_to_null(F.regexp_extract("file", pattern, 1)) for pattern in patterns)
+    return F.coalesce(in_folder, in_name).try_cast("bigint")
+
+
 def _row(text: Column, may_be_open: Column) -> Column:
     return F.struct(
         text.alias("text"), split_cells(text).alias("cells"), (may_be_open & ends_in_quotes(text)).alias("is_open")
@@ -111,9 +116,9 @@ def _row(text: Column, may_be_open: Column) -> Column:
 
 
 def _with_header(rows: DataFrame, cells: Column) -> DataFrame:
-    """Add a ``header``: its cells, and the place among them of each record field (-1 if it has none)."""
+    """Add a ``header``: its cells, the place among them of each record field (-1 for none) and the file's id."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in CSV_HEADERS.values()))
-    header = F.struct(F.col("header").alias("cells"), places.alias("places"))
+    header = F.struct(F.col("header").alias("cells"), places.alias("places"), _file_id().alias("file_id"))
     return rows.withColumn("header", cells).withColumn("header", header)
 
 
@@ -125,42 +130,54 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = _mark_quoted_lines(spark, paths)
+    lines = materialize(_mark_quoted_lines(_read_lines(spark, paths)), "export-quotes")
     starts_row = (~F.col("in_quotes")).cast("bigint")
-    filled = lines.where(F.col("in_quotes") | ~F.col("line").isin("", "\r"))
+    filled = lines.where(F.col("in_quotes") | ~F.col("line").isin("\n", "\r\n"))
     numbered = with_running_sum(filled, ["file"], "line_id", F.col("block"), starts_row, "n_rows_before")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"], "\n")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"], "")
     texts = numbered.groupBy("file", (F.col("n_rows_before") + starts_row - 1).alias("position")).agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("text")
+        F.regexp_replace(joined, r"\r?\n\z", "").alias("text")
     )
     rows = materialize(texts, "export-rows").select("file", "position", _row(F.col("text"), F.lit(True)).alias("row"))
     headers = _with_header(rows.where(F.col("position") == 0), F.col("row.cells")).select("file", "header")
     return lookup(rows, materialize(headers, "export-headers"), ["file"])
 
 
-def _mark_quoted_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of the files, each with whether it begins ``in_quotes``.
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of the files, with its line ending, in the order of ``block`` and ``line_id``."""
+    scan = spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_size",
+        "value",
+    )
+    lines = materialize(scan, "export-lines")
+    # The reader drops line feeds and the three bytes of a byte-order mark. One byte too many after putting
+    # the line feeds back means that the last line had none.
+    surplus = F.pmod(F.sum(F.octet_length("value") + 1) - F.max("file_size"), 3)
+    last_line_id = F.max(F.struct("block", "line_id"))["line_id"]
+    ends = lines.groupBy("file").agg(F.when(surplus == 1, last_line_id).alias("unended_id"))
+    ending = F.when(F.col("line_id") == F.col("unended_id"), "").otherwise("\n")
+    with_ends = lookup(lines, materialize(ends, "export-ends"), ["file"])
+    return with_ends.select("file", "block", "line_id", F.concat("value", ending).alias("line"))
+
+
+def _mark_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Add whether each line begins ``in_quotes``.
 
     Every line is read both as if it began outside quotes and as if it began inside. It then either settles
     the state, keeps it or flips it, so the true state follows from the last line that settled it and the
     number of flips since.
     """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-        ends_in_quotes(F.col("value")).alias("from_outside"),
-        ends_in_quotes(F.concat(F.lit('"'), "value")).alias("from_inside"),
+    readings = lines.withColumns(
+        {"from_outside": ends_in_quotes(F.col("line")), "from_inside": ends_in_quotes(F.concat(F.lit('"'), "line"))}
     )
+    from_outside, from_inside, block = F.col("from_outside"), F.col("from_inside"), F.col("block")
     flips = (from_outside & ~from_inside).cast("bigint")
-    counted = with_running_sum(
-        materialize(lines, "export-lines"), ["file"], "line_id", F.col("block"), flips, "n_flips"
-    )
-    settled = F.struct("block", "line_id", (from_outside.cast("bigint") + F.col("n_flips")).alias("parity"))
-    known = with_running_max(
-        counted, ["file"], "line_id", F.col("block"), F.when(from_outside == from_inside, settled), "settled"
-    )
+    counted = with_running_sum(readings, ["file"], "line_id", block, flips, "n_flips")
+    parity = (from_outside.cast("bigint") + F.col("n_flips")).alias("parity")
+    settles = F.when(from_outside == from_inside, F.struct(block, "line_id", parity))
+    known = with_running_max(counted, ["file"], "line_id", block, settles, "settled")
     in_quotes = (F.zeroifnull("settled.parity") + F.col("n_flips")) % 2 == 1
-    return materialize(known.select("file", "block", "line_id", "line", in_quotes.alias("in_quotes")), "export-quotes")
+    return known.select(*lines.columns, in_quotes.alias("in_quotes"))

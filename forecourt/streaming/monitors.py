@@ -30,7 +30,10 @@ class CaptureWindowStream(StreamJob):
 
     @property
     def output(self) -> KeyedTable:
-        schema = "run_id bigint, hour_start timestamp_ntz, n_pages bigint, n_urls bigint, n_untitled bigint, is_alarm boolean"
+        schema = (
+            "run_id bigint, hour_start timestamp_ntz, "
+            "n_pages bigint, n_urls bigint, n_untitled bigint, is_alarm boolean"
+        )
         return KeyedTable(self.spark, self.output_dir, schema, key=_HOUR_KEY)
 
     def stream(self) -> DataFrame:

@@ -1,6 +1,5 @@
 """Streams that pass on only what has not been seen before."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +11,7 @@ from forecourt.operators.dedup import top_per_key
 from forecourt.operators.extract import extract_listings
 from forecourt.operators.joins import lookup
 from forecourt.operators.links import filter_allowed_domains
-from forecourt.site import DETAIL_LAYOUT, DetailLayout
+from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
 from forecourt.sources.constants import no_rows
 from forecourt.sources.feed import CsvFeed
 from forecourt.sources.scratch import materialize
@@ -63,7 +62,7 @@ class FirstCaptureStream(StreamJob):
 class RequestQueueStream(StreamJob):
     """Queues each run's first request for every target on the allowed domains."""
 
-    allowed_domains: Sequence[str]
+    site: Site
     output_mode = "update"
 
     @property
@@ -73,7 +72,7 @@ class RequestQueueStream(StreamJob):
 
     def stream(self) -> DataFrame:
         requests = self.arrivals("request_id bigint, run_id bigint, url string, page_kind string")
-        on_site = filter_allowed_domains(requests, self.allowed_domains).drop("url_host")
+        on_site = filter_allowed_domains(requests, self.site.allowed_domains).drop("url_host")
         return first_arrivals(on_site.withColumn("url_key", url_key("url")), ["url_key", "run_id"], "request_id")
 
     def write(self, rows: DataFrame, batch: int) -> None:
