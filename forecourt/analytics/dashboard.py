@@ -2,17 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import combinations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.analytics.prices import price_band, price_stats, price_stats_of_counts
+from forecourt.analytics.prices import price_band, price_stats
 from forecourt.functions.sampling import uniform_hash
 from forecourt.operators.dedup import top_per_key
 from forecourt.operators.joins import lookup
-from forecourt.operators.quantiles import value_counts
 from forecourt.records import CSV_HEADERS, FIELDS
 from forecourt.sources.constants import constant_rows
 from forecourt.sources.scratch import materialize
@@ -35,13 +33,9 @@ def dashboard_panels(listings: DataFrame) -> DataFrame:
 
 def dashboard_cube(listings: DataFrame, dimensions: Sequence[str] = ("make", "city", "fuel")) -> DataFrame:
     """Price figures for every subset of the dimensions. ``gid`` has a bit set for each that is rolled up."""
-    subsets = [[*subset, "value"] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    counts = (
-        value_counts(listings, dimensions, "price_num")
-        .groupingSets(subsets, *dimensions, "value")
-        .agg(F.shiftright(F.grouping_id(), 1).cast("int").alias("gid"), F.sum("n").alias("n"))
-    )
-    return price_stats_of_counts(counts, [*dimensions, "gid"])
+    gids = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    kept = {name: F.when(F.getbit("gid", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(dimensions[::-1])}
+    return price_stats(listings.withColumn("gid", gids).withColumns(kept), [*dimensions, "gid"])
 
 
 def dashboard_slice(
@@ -78,7 +72,7 @@ def dashboard_slices(listings: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def _stats_per_filter(filters: DataFrame, matches: DataFrame) -> DataFrame:
-    stats = filters.select("filter_id").join(price_stats(matches, ["filter_id"]), "filter_id", "left")
+    stats = lookup(filters.select("filter_id"), price_stats(matches, ["filter_id"]), ["filter_id"], "left")
     return stats.fillna(0, ["n_listings", "n_priced"])
 
 

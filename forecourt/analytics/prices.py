@@ -14,11 +14,10 @@ BAND_WIDTH = 50_000
 
 def price_stats(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts and exact price figures per group. A listing without a price counts in ``n_listings`` only."""
-    return price_stats_of_counts(value_counts(listings, keys, "price_num"), keys)
+    return _stats_of_counts(value_counts(listings, keys, "price_num"), keys)
 
 
-def price_stats_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``price_stats`` from prices that are already counted."""
+def _stats_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return describe(counts, keys, {"median_price": 0.5}).withColumnsRenamed(
         {
             "n_rows": "n_listings",
@@ -48,7 +47,7 @@ def feature_breakdown(listings: DataFrame, features: Sequence[str] = FEATURE_FIE
     keys = ["feature", "feature_value"]
     counts = value_counts(listings.unpivot("price_num", list(features), *keys), keys, "price_num")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n_all"))
-    stats = lookup(price_stats_of_counts(counts, keys), totals, ["feature"])
+    stats = lookup(_stats_of_counts(counts, keys), totals, ["feature"])
     return stats.withColumn("listing_share", F.col("n_listings") / F.col("n_all")).drop("n_all")
 
 

@@ -97,6 +97,7 @@ def run_stream(args: Namespace) -> None:
         job = SITE_STREAMS[args.name](get_session(), *folders, args.site)
     else:
         raise SystemExit(f"the stream {args.name} needs --site")
+    job.max_files_per_batch = args.max_files
     job.start(args.every).awaitTermination()
 
 
@@ -140,6 +141,7 @@ def make_parser() -> ArgumentParser:
     stream.add_argument("name", choices=[*STREAMS, *SITE_STREAMS])
     stream.add_argument("--site", **site_option)
     stream.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
+    stream.add_argument("--max-files", type=int, metavar="N", help="take at most this many files per micro-batch")
     query = command("query", run_query, "data")
     query.add_argument("name", choices=catalogue(), metavar="name")
     query.add_argument("--output", metavar="PATH")

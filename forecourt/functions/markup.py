@@ -8,11 +8,12 @@ as a browser does for stray content in tables and for a formatting tag that is c
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 TEXT, COMMENT = "#text", "#comment"
 
@@ -45,6 +46,7 @@ _ENDED_BY = {
     "button": ({"button"}, _SCOPES),
 }
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _RAW_ELEMENT = "|".join(rf"{name}(?=[\s/>]){_TAG_BODY}>(?:[^<]++|<(?!/{name}[\s/>]))*+" for name in _RAW_TEXT)
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
@@ -78,43 +80,68 @@ class Node:
         return node
 
 
+class Tag(NamedTuple):
+    """One piece of markup. ``raw_text`` is the content of an element that holds no markup, such as a script."""
+
+    name: str
+    is_end: bool = False
+    is_self_closing: bool = False
+    attributes: tuple[tuple[str, str], ...] = ()
+    raw_text: str = ""
+
+
 def parse_pages(pages: Iterable[str | None]) -> Iterator[list[Node]]:
     """Each page's nodes in document order. No text is an error, and null is an empty page."""
     # Pages of one site repeat the same few tags.
-    read_tag = lru_cache(maxsize=1024)(_read_tag)
+    read_known_tag = lru_cache(maxsize=1024)(read_tag)
     for page in pages:
-        source = (page or "").removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-        tree = _Tree()
-        pieces = iter(_MARKUP.split(source))
-        tree.add_text(next(pieces))
-        for markup, text in zip(pieces, pieces):
-            is_end, name, attributes, self_closing, raw_text = read_tag(markup)
-            if is_end:
-                tree.end(name)
-            elif name == COMMENT:
-                tree.nodes.append(Node(tree.current, COMMENT, attributes))
-            else:
-                tree.start(name, attributes, self_closing)
-                if raw_text:
-                    tree.nodes.append(Node(tree.current, TEXT, {}, raw_text))
-            if text:
-                tree.add_text(text)
-        yield tree.nodes
-
-
-def _read_tag(markup: str) -> tuple[bool, str, dict[str, str], bool, str]:
-    """Whether it is an end tag, its name, its attributes, whether it ends in '/>', and its raw text."""
-    tag = _TAG.match(markup)
-    if tag is None:
+        markups, texts = split_page(page)
+        yield build_tree(map(read_known_tag, markups), texts)
+
+
+def split_page(page: str | None) -> tuple[list[str], list[str]]:
+    """A page's pieces of markup, and the texts before, between and after them."""
+    source = (page or "").removeprefix(_BYTE_ORDER_MARK).replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    pieces = _MARKUP.split(source)
+    return pieces[1::2], pieces[::2]
+
+
+def read_tag(markup: str) -> Tag:
+    found = _TAG.match(markup)
+    if found is None:
         # '</>' and a tag that the page breaks off in do nothing, like the end tag of no element.
-        return (True, "", {}, False, "") if _NO_TAG.match(markup) else (False, COMMENT, {}, False, "")
-    slash, name, body, raw_text = tag[1], tag[2].lower(), tag[3], tag[4]
+        return Tag("", is_end=True) if _NO_TAG.match(markup) else Tag(COMMENT)
+    slash, name, body, raw_text = found[1], found[2].lower(), found[3], found[4]
     attributes: dict[str, str] = {}
-    for key, *spellings in _ATTRIBUTE.findall(body):
-        attributes.setdefault(key.lower(), _ENTITY.sub(_decode_in_attribute, "".join(spellings)))
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(body):
+        value = double_quoted or single_quoted or bare
+        attributes.setdefault(key.lower(), _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value)
     if name in ("title", "textarea"):
-        raw_text = _ENTITY.sub(_decode, raw_text)
-    return bool(slash), name, attributes, body.endswith("/"), raw_text
+        raw_text = decode_text(raw_text)
+    return Tag(name, bool(slash), body.endswith("/"), tuple(attributes.items()), raw_text)
+
+
+def build_tree(tags: Iterable[Tag], texts: Sequence[str]) -> list[Node]:
+    """The nodes, in document order, of a page that ``split_page`` has taken apart."""
+    tree = _Tree()
+    tree.add_text(texts[0])
+    for (name, is_end, is_self_closing, attributes, raw_text), text in zip(tags, texts[1:]):
+        if is_end:
+            tree.end(name)
+        elif name == COMMENT:
+            tree.nodes.append(Node(tree.current, COMMENT, {}))
+        else:
+            tree.start(name, dict(attributes), is_self_closing)
+            if raw_text:
+                tree.nodes.append(Node(tree.current, TEXT, {}, raw_text))
+        if text:
+            tree.add_text(text)
+    return tree.nodes
+
+
+def decode_text(text: str) -> str:
+    """Text with its entities decoded."""
+    return _ENTITY.sub(_decode, text) if "&" in text else text
 
 
 def _decode(entity: re.Match[str]) -> str:
@@ -150,8 +177,7 @@ class _Tree:
             if not text:
                 return
             self._enter_body({})
-        if "&" in text:
-            text = _ENTITY.sub(_decode, text)
+        text = decode_text(text)
         if self.interrupted:
             self._resume_formatting()
         last = self.nodes[-1]

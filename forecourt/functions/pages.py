@@ -6,14 +6,25 @@ match, but parse a page once for all selectors where Spark's ``xpath`` parses it
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from forecourt.functions.markup import COMMENT, TEXT, Node, parse_pages
+from forecourt.functions.markup import (
+    COMMENT,
+    TEXT,
+    Node,
+    Tag,
+    build_tree,
+    decode_text,
+    parse_pages,
+    read_tag,
+    split_page,
+)
 from forecourt.site import IndexLayout, xpath_step
 
 # The class names of a detail layout, in the order that ``detail_texts`` takes them.
@@ -35,30 +46,33 @@ def detail_texts(html: Column | str, classes: Column) -> Column:
     """
     texts = dict.fromkeys(("titles", "prices", "labels", "values"), _TEXTS)
     result = pa.struct({**texts, "label_blocks": _NUMBERS, "value_blocks": _NUMBERS})
-    return _page_column(_find_detail_texts, result, html, classes)
+    return _page_column(_read_detail_pages, result, html, classes)
 
 
 def index_hrefs(html: Column | str, layout: IndexLayout) -> Column:
     """An index page's ``listing_hrefs`` and ``next_hrefs``, each in document order."""
     result = pa.struct({"listing_hrefs": _TEXTS, "next_hrefs": _TEXTS})
-    return _page_column(lambda nodes: _find_index_hrefs(nodes, layout), result, html)
+    return _tree_column(lambda nodes: _find_index_hrefs(nodes, layout), result, html)
 
 
 def located_texts(html: Column | str) -> Column:
     """Every visible ``text`` of a page with a ``selector`` for it, made of its element and that one's parent."""
     result = pa.list_(pa.struct({"selector": pa.string(), "text": pa.string()}))
-    return _page_column(_locate_texts, result, html)
+    return _tree_column(_locate_texts, result, html)
 
 
 def to_xml(html: Column | str) -> Column:
     """The page as well-formed XML, which Spark's ``xpath`` insists on."""
-    return _page_column(_write_xml, pa.string(), html)
+    return _tree_column(_write_xml, pa.string(), html)
 
 
-def _page_column(read: Callable, result: pa.DataType, html: Column | str, *arguments: Column) -> Column:
+def _tree_column(read: Callable[[list[Node]], object], result: pa.DataType, html: Column | str) -> Column:
+    return _page_column(lambda pages: map(read, parse_pages(pages)), result, html)
+
+
+def _page_column(read: Callable[..., Iterable], result: pa.DataType, html: Column | str, *arguments: Column) -> Column:
     def read_html(*columns: pa.Array) -> pa.Array:
-        pages, *others = (column.to_pylist() for column in columns)
-        return pa.array(list(map(read, parse_pages(pages), *others)), result)
+        return pa.array(list(read(*(column.to_pylist() for column in columns))), result)
 
     # The result is deterministic. Saying otherwise keeps Catalyst from copying the call into filters on
     # that result, which would parse every page twice.
@@ -66,27 +80,47 @@ def _page_column(read: Callable, result: pa.DataType, html: Column | str, *argum
     return udf(html, *arguments)
 
 
-def _find_detail_texts(nodes: list[Node], classes: list[str]) -> tuple[list, ...]:
+def _read_detail_pages(pages: list[str | None], layouts: list[list[str]]) -> Iterator[tuple[list, ...]]:
+    """Listing pages are filled-in templates, so a tree is built once per template and not once per page.
+
+    Two pages share a template if they have the same tags and classes, and texts in the same places.
+    """
+
+    @lru_cache(maxsize=1024)
+    def outline(markup: str) -> Tag:
+        tag = read_tag(markup)
+        return Tag(*tag[:3], tuple(attribute for attribute in tag.attributes if attribute[0] == "class"))
+
+    locate, decode = lru_cache(maxsize=1024)(_locate_in_template), lru_cache(maxsize=4096)(decode_text)
+    for page, classes in zip(pages, layouts):
+        markups, texts = split_page(page)
+        parts, blocks = locate(tuple(map(outline, markups)), bytes(map(bool, texts)), *classes)
+        yield *(["".join([decode(texts[place]) for place in node]) for node in part] for part in parts), *blocks
+
+
+def _locate_in_template(
+    tags: Sequence[Tag], has_text: bytes, *classes: str
+) -> tuple[tuple[list, ...], tuple[list, ...]]:
+    """The places of the texts that make up each title, price, label and value, and the items of the last two."""
     title_class, price_box_class, price_class, item_class, label_class, value_class = classes
-    found = titles, prices, labels, values, label_blocks, value_blocks = [], [], [], [], [], []
-    blocks: dict[Node, int] = {}
-    for node in nodes:
+    parts = titles, prices, labels, values = [], [], [], []
+    blocks = label_blocks, value_blocks = [], []
+    items: dict[Node, int] = {}
+    for node in build_tree(tags, [f"{place} " if is_filled else "" for place, is_filled in enumerate(has_text)]):
         if node.name != TEXT:
             continue
-        element = node.parent
+        element, places = node.parent, tuple(map(int, node.text.split()))
         if element.name == "h1" and element.parent.matches("div", title_class):
-            titles.append(node.text)
-        elif element.name == "span":
-            css_class = element.attributes.get("class", False)
-            if css_class == price_class and element.enclosing("div", price_box_class):
-                prices.append(node.text)
-            if css_class == label_class and (item := element.enclosing("div", item_class)):
-                labels.append(node.text)
-                label_blocks.append(blocks.setdefault(item, len(blocks)))
-            if css_class == value_class and (item := element.enclosing("div", item_class)):
-                values.append(node.text)
-                value_blocks.append(blocks.setdefault(item, len(blocks)))
-    return found
+            titles.append(places)
+        if element.matches("span", price_class) and element.enclosing("div", price_box_class):
+            prices.append(places)
+        if element.matches("span", label_class) and (item := element.enclosing("div", item_class)):
+            labels.append(places)
+            label_blocks.append(items.setdefault(item, len(items)))
+        if element.matches("span", value_class) and (item := element.enclosing("div", item_class)):
+            values.append(places)
+            value_blocks.append(items.setdefault(item, len(items)))
+    return parts, blocks
 
 
 def _find_index_hrefs(nodes: list[Node], layout: IndexLayout) -> tuple[list[str], list[str]]:

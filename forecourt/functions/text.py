@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # Unicode White_Space and U+001C to U+001F. Spark's ``trim`` knows only the plain space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# A first token made of ASCII digits and commas, with at least one digit.
-_NUMBER_TOKEN = rf"^[{WHITE_SPACE}]*+(,*+[0-9][0-9,]*+)(?: |[{WHITE_SPACE}]*+\z)"
+# A first token of ASCII digits and commas. The lookahead spares most values the test for white space.
+_NUMBER_TOKEN = rf"^(?:(?=[0-9])|[{WHITE_SPACE}]*+,*+)([0-9][0-9,]*+)(?: |[{WHITE_SPACE}]*+\z)"
 
 
 def strip_text(text: Column | str) -> Column:
@@ -55,4 +55,6 @@ def has_text(*columns: str) -> Column:
 
 def fold_spelling(text: Column | str) -> Column:
     """Lower case with nothing but letters and digits: the form in which spelling variants agree."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
+    # The collation pins the case rules to Unicode's own, whatever the locale of the machine.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.regexp_replace(lowered, r"[^\p{L}\p{Nd}]+", "")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ def absolute_url(base_url: str, href: Column | str) -> Column:
 
 def url_host(url: Column | str) -> Column:
     """The host in lower case, without user and port; null if there is none."""
-    return empty_to_null(F.lower(F.regexp_extract(url, _HOST, 1)))
+    host = F.regexp_extract(url, _HOST, 1)
+    # The first call of ``lower`` costs an executor seconds for Unicode tables, which few URLs need.
+    is_ascii = F.octet_length(url) == F.length(url)
+    return empty_to_null(F.when(is_ascii, F.translate(host, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(host)))
 
 
 def in_domains(host: Column | str, domains: Iterable[str]) -> Column:

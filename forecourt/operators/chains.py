@@ -20,12 +20,12 @@ def hops_from_starts(nodes: DataFrame) -> DataFrame:
     state = nodes.select(
         "node", F.col("successor").alias("jump"), F.when(F.col("is_start"), F.lit(0).cast("bigint")).alias("n_hops")
     )
-    span, farthest = 1, 0
-    while farthest == span - 1:
+    span = 1
+    while True:
         state = materialize(_spread_hops(state, span), "chain-hops")
         span *= STRIDE
-        farthest = state.agg(F.max("n_hops")).first()[0]
-    return state.where(F.col("n_hops").isNotNull()).select("node", "n_hops")
+        if state.where(F.col("n_hops") == span - 1).isEmpty():
+            return state.where(F.col("n_hops").isNotNull()).select("node", "n_hops")
 
 
 def _spread_hops(state: DataFrame, span: int) -> DataFrame:

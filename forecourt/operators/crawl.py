@@ -78,29 +78,31 @@ def detail_requests(reached: DataFrame, site: Site) -> DataFrame:
     return links.select("run_id", url_key("dst").alias("url_key")).distinct()
 
 
-def first_captures(pages: DataFrame) -> DataFrame:
-    """The ``page_id`` that answers each request."""
-    return pages.groupBy("run_id", url_key("url").alias("url_key")).agg(F.min("page_id").alias("page_id"))
-
-
 def follow_links(requests: DataFrame, pages: DataFrame, url: str = "url") -> DataFrame:
     """The pages, or rows made from pages, that answer the requests. Dead links and unlinked pages drop out."""
     firsts = first_per_key(pages.withColumn("url_key", url_key(url)), REQUEST_KEY, ["page_id"])
     return firsts.join(requests, REQUEST_KEY, "left_semi").select(*pages.columns)
 
 
+def route_pages(graph: DataFrame, start_urls: DataFrame, runs: DataFrame, site: Site) -> DataFrame:
+    """The distinct requests that the start URLs and the pages of an ``index_graph`` make in the numbered runs.
+
+    How a target is reached decides its ``page_kind``: 'detail' by a listing link, and otherwise 'index'.
+    """
+    starts = in_every_run(_start_keys(start_urls), runs).select(*REQUEST_KEY)
+    onward = graph.where(F.col("next_key").isNotNull()).select("run_id", "next_key")
+    return _by_kind(starts.union(onward).distinct(), detail_requests(graph, site))
+
+
 def route_requests(graph: DataFrame, start_urls: DataFrame, detail_pages: DataFrame, site: Site) -> DataFrame:
     """Every request of every run with its ``page_kind`` and its ``page_id``, which is null while it is pending."""
-    reached = pagination_closure(graph, start_urls)
-    starts = in_every_run(_start_keys(start_urls), number_runs(graph)).select(*REQUEST_KEY)
-    onward = reached.where(F.col("next_key").isNotNull()).select("run_id", "next_key")
-    index = starts.union(onward).distinct().join(graph.select(*REQUEST_KEY, "page_id"), REQUEST_KEY, "left")
-    detail = detail_requests(reached, site).join(first_captures(detail_pages), REQUEST_KEY, "left")
-    return (
-        index.withColumn("page_kind", F.lit("index"))
-        .unionByName(detail.withColumn("page_kind", F.lit("detail")))
-        .select(*REQUEST_KEY, "page_kind", "page_id")
-    )
+    requests = route_pages(pagination_closure(graph, start_urls), start_urls, number_runs(graph), site)
+    captures = detail_pages.groupBy("run_id", url_key("url").alias("url_key")).agg(F.min("page_id").alias("page_id"))
+    return requests.join(_by_kind(graph.select(*captures.columns), captures), [*REQUEST_KEY, "page_kind"], "left")
+
+
+def _by_kind(index: DataFrame, detail: DataFrame) -> DataFrame:
+    return index.withColumn("page_kind", F.lit("index")).unionByName(detail.withColumn("page_kind", F.lit("detail")))
 
 
 def crawl_listings(start_urls: DataFrame, index_pages: DataFrame, detail_pages: DataFrame, site: Site) -> DataFrame:

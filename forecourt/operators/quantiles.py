@@ -1,9 +1,9 @@
 """Exact quantiles and ranks that never bring the values of a group into one task.
 
 Spark's ``median`` and ``percentile`` hold all distinct values of a group in one task's memory. Here values
-are counted, and the counts are summed in narrow bands on a logarithmic scale. A group has at most 180,000
-bands, however many rows it has. Their running total tells which bands hold the wanted ranks, and only
-those bands are then put in order.
+are counted, and the counts are summed in narrow bands on a logarithmic scale, of which a group has a bounded
+number however many rows it has. Their running total tells which bands hold the wanted ranks, and only those
+bands are then put in order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup
 from forecourt.operators.running import with_running_sum
 
-# A band is about 0.025% wide.
-_BANDS_PER_E_FOLD = 4096
+# Bands of whole numbers are 1.6% wide: 2,800 of them cover all positive bigints, and one near a million
+# holds at most 16,000 distinct values. Fractions lie denser, and get bands of 0.006%.
+_BANDS_PER_E_FOLD = {"int": 2**6, "bigint": 2**6, "double": 2**14}
 
 
 def exact_sum(value: Column | str) -> Column:
@@ -36,7 +37,7 @@ def describe(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, flo
     The columns are ``n_rows``, ``n_values`` (those not null), ``min_value``, ``max_value``, ``mean_value``
     and one for each named quantile. Quantile p interpolates at position p(n-1) of the sorted values.
     """
-    banded = counts.withColumn("band", _band(F.col("value")))
+    banded = counts.withColumn("band", _band(counts))
     wanted = _bands_holding(banded, keys, list(quantiles.values()))
     in_band = Window.partitionBy(*keys, "band").orderBy("value")
     ranked = (
@@ -64,13 +65,13 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
 def mean_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rank`` of each value of ``value_counts`` in its group, from 1; ties share their mean rank."""
-    below = with_running_sum(counts, keys, "value", _band(F.col("value")), F.col("n"), "n_below")
+    below = with_running_sum(counts, keys, "value", _band(counts), F.col("n"), "n_below")
     return below.select(*keys, "value", (F.col("n_below") + (F.col("n") + 1) / 2).alias("rank"))
 
 
-def _band(value: Column) -> Column:
-    number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
+def _band(counts: DataFrame) -> Column:
+    number = F.col("value").cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD[dict(counts.dtypes)["value"]])
 
 
 def _position(fraction: float, n_values: Column) -> Column:

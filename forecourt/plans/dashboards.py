@@ -13,7 +13,7 @@ from forecourt.operators.listings import NUMBERS, with_numbers
 from forecourt.operators.quantiles import exact_sum
 from forecourt.plans.feed_import import accepted, rejected
 from forecourt.sources.exports import export_order, export_rows, scan_exports
-from forecourt.sources.feed import CSV_OPTIONS, with_csv_headers
+from forecourt.sources.feed import csv_writer
 from forecourt.sources.scratch import materialize
 from forecourt.sources.stores import KeyedTable, Releases, SnapshotTable
 
@@ -34,7 +34,7 @@ def publish_sample(listings: DataFrame, output_dir: str, size: int = 200, seed:
     """Write a ``dashboard_sample`` as the CSV table ``sample`` of a new release, and return it."""
     sample = materialize(dashboard_sample(listings, size, seed), "sample")
     with Releases(listings.sparkSession, output_dir).publishing() as release:
-        with_csv_headers(sample, "sample_weight").write.csv(f"{release}/sample", **CSV_OPTIONS)
+        csv_writer(sample, "sample_weight").save(f"{release}/sample")
     return sample
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.batches import DEFAULT_BATCHES, id_batches
-from forecourt.quality.records import with_problems
+from forecourt.quality.records import split_by_soundness
 from forecourt.records import FIELDS, RECORD_SCHEMA
 from forecourt.sources.stores import KeyedTable, Releases
 
@@ -61,10 +61,9 @@ def compact_feed(feed: DataFrame, output_dir: str) -> DataFrame:
 
 def validate_records(records: DataFrame, output_dir: str) -> Releases:
     """Publish every record in exactly one of two tables: ``clean``, or ``quarantine`` with its ``problems``."""
-    checked = with_problems(records)
-    is_sound = F.size("problems") == 0
+    sound, faulty = split_by_soundness(records)
     releases = Releases(records.sparkSession, output_dir)
     with releases.publishing() as release:
-        checked.where(is_sound).drop("problems").write.parquet(f"{release}/clean")
-        checked.where(~is_sound).write.parquet(f"{release}/quarantine")
+        sound.write.parquet(f"{release}/clean")
+        faulty.write.parquet(f"{release}/quarantine")
     return releases

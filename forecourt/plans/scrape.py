@@ -34,9 +34,9 @@ def crawl_to_feed(
     """Replay every run that the feed lacks, append its records and return them with their ``run_id``.
 
     Records pass through ``stages`` first, if given. A run reaches the feed whole or not at all, so after a
-    stop the job is simply started again.
+    stop the job is simply started again. Pages that are stored after their run was appended are not picked up.
     """
-    feed = CsvFeed(spark, feed_dir)
+    feed = CsvFeed(spark, feed_dir, series="run")
     is_pending = ~F.col("run_id").isin(feed.batches())
     records = crawl_listings(
         read_parquet(spark, start_urls_path, URL_SCHEMA),
@@ -57,7 +57,8 @@ def scrape_new_listings(
     The seen set is ``seen_before`` and the table in ``seen_dir``, which grows by one batch per run. That batch
     is read back from the feed, so whenever the job stops, the set can be brought level with the feed again.
     """
-    feed, seen = CsvFeed(pages.sparkSession, feed_dir), AppendTable(pages.sparkSession, seen_dir, URL_SCHEMA)
+    feed = CsvFeed(pages.sparkSession, feed_dir, series="run")
+    seen = AppendTable(pages.sparkSession, seen_dir, URL_SCHEMA)
 
     def remember(run_id: int) -> None:
         seen.append(run_id, feed.read(run_id).select(default_empty("link").alias("url")))

@@ -12,7 +12,7 @@ from forecourt.functions.pages import located_texts
 from forecourt.functions.text import amount_text, has_text, strip_text
 from forecourt.functions.urls import url_host
 from forecourt.operators.dedup import first_per_key, top_per_key
-from forecourt.operators.extract import extract_listings, page_title, with_stripped_features
+from forecourt.operators.extract import page_title, to_records, with_page_texts, with_stripped_features
 from forecourt.operators.joins import lookup
 from forecourt.quality.records import commonest
 from forecourt.records import FIELDS
@@ -122,21 +122,28 @@ def _lost_values(pages: DataFrame, feed: DataFrame, layout: DetailLayout) -> Dat
     """Pages with what they have ``lost``: each ``part`` of the layout and the texts ``expected`` of it."""
     latest = first_per_key(feed, ["link"], [F.desc("run_id"), F.desc("row_id")])
     recorded = latest.select("link", F.struct("run_id", *FIELDS).alias("recorded"))
-    compared = lookup(extract_listings(pages, layout, keep=["page_id", "run_id"]), recorded, ["link"])
+    # The label and value lists are kept beside the record, which has only those that pair up.
+    texts = (
+        with_page_texts(pages, layout)
+        .transform(with_stripped_features)
+        .withColumn("found", F.struct("labels", "values"))
+    )
+    compared = lookup(to_records(texts, layout.labels, keep=["page_id", "run_id", "found"]), recorded, ["link"])
 
     def if_lost(field: str, text: Column) -> Column:
         is_absent = F.col(field).isNull() if field in layout.labels else F.col(field) == ""
         return F.when(is_absent & has_text(f"recorded.{field}"), strip_text(text))
 
+    labels = F.array(*(if_lost(field, F.lit(label)) for field, label in layout.labels.items()))
+    values = F.array(*(if_lost(field, F.col(f"recorded.{field}")) for field in layout.labels))
     expected = {
-        "titles": [if_lost("title", F.col("recorded.title"))],
-        "prices": [if_lost("price", F.col("recorded.price"))],
-        "labels": [if_lost(field, F.lit(label)) for field, label in layout.labels.items()],
-        "values": [if_lost(field, F.col(f"recorded.{field}")) for field in layout.labels],
+        "titles": F.array(if_lost("title", F.col("recorded.title"))),
+        "prices": F.array(if_lost("price", F.col("recorded.price"))),
+        "labels": F.array_except(labels, "found.labels"),
+        "values": F.array_except(values, "found.values"),
     }
     parts = (
-        F.struct(F.lit(part).alias("part"), F.array_compact(F.array(*texts)).alias("expected"))
-        for part, texts in expected.items()
+        F.struct(F.lit(part).alias("part"), F.array_compact(expected[part]).alias("expected")) for part in expected
     )
     lost = F.filter(F.array(*parts), lambda part: F.size(part["expected"]) > 0)
     return (

@@ -37,19 +37,25 @@ def profile_fields(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
     return names.join(profiles, "field_name", "left").fillna(0)
 
 
-def with_problems(records: DataFrame) -> DataFrame:
-    """Add ``problems``: an entry for each required field that is 'missing' and each that is 'not_a_number'."""
+def split_by_soundness(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records, and the others with their ``problems``: fields that are 'missing' or 'not_a_number'."""
     require_columns(records, FIELDS, "the table of records")
     number_types = dict(NUMBERS.values())
 
-    def check(field: str) -> Column:
-        problem = F.when(default_empty(strip_text(field)) == "", "missing" if field in REQUIRED_FIELDS else None)
-        if field in number_types:
-            problem = problem.when(to_number(field, number_types[field]).isNull(), "not_a_number")
-        return F.struct(F.lit(field).alias("field_name"), problem.alias("problem"), F.col(field).alias("raw_value"))
+    def problem_of(field: str) -> Column:
+        if_blank = F.when(default_empty(strip_text(field)) == "", "missing" if field in REQUIRED_FIELDS else None)
+        if field not in number_types:
+            return if_blank
+        return F.when(to_number(field, number_types[field]).isNull(), if_blank.otherwise("not_a_number"))
 
-    checks = F.array(*(check(field) for field in FIELDS if field in (*REQUIRED_FIELDS, *number_types)))
-    return records.withColumn("problems", F.filter(checks, lambda result: result["problem"].isNotNull()))
+    problems = {field: problem_of(field) for field in FIELDS if field in (*REQUIRED_FIELDS, *number_types)}
+    checks = (
+        F.struct(F.lit(field).alias("field_name"), problem.alias("problem"), F.col(field).alias("raw_value"))
+        for field, problem in problems.items()
+    )
+    failed = F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
+    is_sound = F.coalesce(*problems.values()).isNull()
+    return records.where(is_sound), records.where(~is_sound).withColumn("problems", failed)
 
 
 def value_spellings(listings: DataFrame, fields: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import text, urls
 from forecourt.operators import crawl, dedup, extract, links
+from forecourt.operators.runs import number_runs
 from forecourt.plans.feed_import import accepted
 from forecourt.queries import sql
 from forecourt.queries.inputs import SITE, exports_of, feed_of, hrefs_of, pages_of, texts_of
@@ -41,6 +42,12 @@ def absolute_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return hrefs.withColumn("url", urls.absolute_url(SITE.base_url, "href"))
 
 
+def route_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The role of every target of the start URLs and of all index pages, whether or not the crawl reaches these."""
+    graph = crawl.index_graph(pages_of(spark, data_dir, "index_pages"), SITE)
+    return crawl.route_pages(graph, read_table(spark, data_dir, "start_urls"), number_runs(graph), SITE)
+
+
 def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored listing pages that the links of any index page of their run lead to."""
     requests = crawl.detail_requests(hrefs_of(spark, data_dir), SITE)
@@ -104,6 +111,11 @@ def pivot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.pivot_features(map_features(spark, data_dir))
 
 
+def project_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of each listing page shaped into the thirteen fields and nothing else, as a feed takes them."""
+    return extract.to_records(texts_of(spark, data_dir))
+
+
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw title without its outer white space."""
     return _of_each_record(spark, data_dir, text.strip_text("title").alias("title"))
@@ -146,6 +158,16 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 SINK_CSV_SQL = f"SELECT {sql.RECORD_READ_BACK} FROM listing_feed"
 
 
+def sink_csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All feed rows written to a new CSV feed in one append per run, as they read back."""
+    feed = CsvFeed(spark, scratch_dir(spark, "feed"), series="run")
+    feed.append_runs(feed_of(spark, data_dir))
+    return feed.read()
+
+
+SINK_CSV_APPEND_SQL = SINK_CSV_SQL
+
+
 def scan_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of the archived CSV exports with their place in their file, without loading a table."""
     return accepted(export_rows(scan_exports(spark.read, exports_of(spark, data_dir)))).drop("file")

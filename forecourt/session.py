@@ -7,6 +7,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column takes longer than running a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds artifacts, and a class loader per stream would compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Seen sets outgrow the heap, so streams keep their state on disk and checkpoint only its changes.
@@ -23,12 +27,13 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
-    """A session on this machine, with as many shuffle partitions as cores."""
+    """A session on this machine, with as many shuffle partitions and listing tasks as cores."""
     return get_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.ui.showConsoleProgress": "false",
         }
     )

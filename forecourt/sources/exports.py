@@ -22,7 +22,7 @@ from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import materialize
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -104,7 +104,7 @@ def export_order() -> list[Column]:
 
 
 def _file_id() -> Column:
-    patterns = (r"((?<=_)-[0-9]+|[0-9]+)\.csv\z", r"/batch=(-?[0-9]+)/part-[^/]*\z")
+    patterns = (r"((?<=_)-[0-9]+|[0-9]+)\.csv\z", r"/[a-z]+=(-?[0-9]+)/part-[^/]*\z")
     in_name, in_folder = (empty_to_null(F.regexp_extract("file", pattern, 1)) for pattern in patterns)
     return F.coalesce(in_folder, in_name).try_cast("bigint")
 
@@ -124,9 +124,12 @@ def _with_header(rows: DataFrame, cells: Column) -> DataFrame:
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
     split = _with_header(files.select("file", split_rows("text").alias("rows")), split_cells(F.get("rows", 0)))
-    rows = F.transform("rows", lambda text, index: _row(text, index == F.size("rows") - 1))
-    exploded = split.select("file", "header", F.posexplode(rows).alias("position", "row"))
-    return exploded.withColumn("position", F.col("position").cast("bigint"))
+    texts = split.select(
+        "file", "header", F.size("rows").alias("n_rows"), F.posexplode_outer("rows").alias("pos", "text")
+    )
+    # Coming out of a generator, a row is split once. As a plain column it would be split again for each filter.
+    row = F.explode(F.array(_row(F.col("text"), F.col("pos") == F.col("n_rows") - 1)))
+    return texts.select("file", "header", F.col("pos").cast("bigint").alias("position"), row.alias("row"))
 
 
 def _split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The CSV feed: a folder of UTF-8, RFC 4180 files with a header each, which only ever grows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS, RECORD_SCHEMA
@@ -10,7 +10,7 @@ from forecourt.sources.stores import BatchFolder
 
 # Spark's defaults would escape quotes with a backslash and trim values. With a fixed line ending,
 # line breaks inside values stay as they are.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -19,36 +19,39 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A file with quoted line breaks is read by one task, so a writer starts a new one after this many.
+_RECORDS_PER_FILE = 200_000
 
 
-def with_csv_headers(records: DataFrame, *extra: str) -> DataFrame:
-    """The record fields under their CSV names, followed by the ``extra`` columns."""
-    return records.select(*(F.col(field).alias(header) for field, header in CSV_HEADERS.items()), *extra)
+def csv_writer(records: DataFrame, *extra: str) -> DataFrameWriter:
+    """A writer of the record fields under their CSV names, followed by the ``extra`` columns."""
+    named = records.select(*(F.col(field).alias(header) for field, header in CSV_HEADERS.items()), *extra)
+    return named.write.format("csv").options(maxRecordsPerFile=_RECORDS_PER_FILE, **_CSV_OPTIONS)
 
 
 class CsvFeed(BatchFolder):
     """Every append is a numbered batch that appears whole or not at all; earlier files are never touched.
 
-    Crawl jobs number their batches by run and streams by micro-batch, so each needs a feed of its own.
+    Writers that share a feed count their batches in a ``series`` each, such as crawl jobs in 'run'.
     """
 
     def append(self, records: DataFrame, batch: int | None = None) -> None:
         """Add records, without any dedup. With a ``batch`` number that happens once, however often it is retried."""
         if batch is None or batch not in self:
             with self.publishing(batch) as path:
-                with_csv_headers(records).write.csv(path, **CSV_OPTIONS)
+                csv_writer(records).save(path)
 
     def append_runs(self, records: DataFrame) -> None:
-        """Add the records of each ``run_id`` that the feed lacks, as one batch per run but in one Spark job."""
+        """Add the records of each ``run_id`` that the series lacks, as one batch per run but in one Spark job."""
         fresh = records.where(~F.col("run_id").isin(self.batches()))
         with self.folder.staging() as path:
-            with_csv_headers(fresh, "run_id").write.partitionBy("run_id").csv(path, **CSV_OPTIONS)
+            csv_writer(fresh, "run_id").partitionBy("run_id").save(path)
             for run_id in Folder(self.spark, path).numbers("run_id="):
-                self.folder.adopt(f"{path}/run_id={run_id}", f"batch={run_id}")
+                self.folder.adopt(f"{path}/run_id={run_id}", f"{self.prefix}{run_id}")
 
     def read(self, batch: int | None = None) -> DataFrame:
-        """All records, or those of one batch. Empty cells are '' in title and price and null elsewhere."""
-        if not self.batches():
+        """The records of all series, or of one batch. Empty cells are '' in title and price and null elsewhere."""
+        if not self.folder.names():
             return no_rows(self.spark, RECORD_SCHEMA)
         rows = self.spark.read.csv(
             self.folder.path if batch is None else self.path_of(batch),
@@ -56,6 +59,6 @@ class CsvFeed(BatchFolder):
             multiLine=True,
             enforceSchema=False,
             recursiveFileLookup=True,
-            **CSV_OPTIONS,
+            **_CSV_OPTIONS,
         )
         return rows.toDF(*FIELDS).fillna("", HEADLINE_FIELDS)

@@ -18,18 +18,19 @@ from forecourt.sources.folders import Folder
 
 
 class BatchFolder:
-    """A folder of numbered batches."""
+    """A folder of numbered batches, named ``<series>=<number>``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, series: str = "batch") -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.prefix = f"{series}="
 
     def __contains__(self, batch: int) -> bool:
-        return f"batch={batch}" in self.folder
+        return f"{self.prefix}{batch}" in self.folder
 
     def batches(self, before: int | None = None) -> list[int]:
         """The finished batches, ascending."""
-        return [batch for batch in self.folder.numbers("batch=") if before is None or batch < before]
+        return [batch for batch in self.folder.numbers(self.prefix) if before is None or batch < before]
 
     def last_batch(self) -> int | None:
         return max(self.batches(), default=None)
@@ -38,11 +39,11 @@ class BatchFolder:
         return max(self.batches(), default=-1) + 1
 
     def path_of(self, batch: int) -> str:
-        return self.folder.child(f"batch={batch}")
+        return self.folder.child(f"{self.prefix}{batch}")
 
     def publishing(self, batch: int | None = None) -> AbstractContextManager[str]:
         """A path for this batch or the next one. Readers see nothing of it until the block has ended well."""
-        return self.folder.publishing(f"batch={self.next_batch() if batch is None else batch}")
+        return self.folder.publishing(f"{self.prefix}{self.next_batch() if batch is None else batch}")
 
 
 class _BatchTable(BatchFolder):

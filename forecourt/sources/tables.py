@@ -52,7 +52,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the declared columns, failing on a missing one where Spark would fill it with nulls."""
     declared = StructType.fromDDL(schema)
     require_columns(spark.read.parquet(path), declared.names, path)
-    return spark.read.schema(declared).parquet(path).select(*declared.names)
+    return spark.read.schema(declared).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,11 +66,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str, schema: str = PAGE_SCHEMA) -> DataFrame:
-    """Stored pages, partitioned for parsing."""
-    return spread(read_parquet(spark, path, schema), "page_id")
+    """Stored pages, partitioned for parsing.
 
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    Pages compress so well that a small table has too few row groups to keep all cores busy, so it is spread
+    over them. A table with a few splits per core or more is parsed where it lies, without a shuffle.
+    """
+    pages, cores = read_parquet(spark, path, schema), spark.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < 2 * cores else pages

@@ -16,7 +16,7 @@ class ExportStream(StreamJob):
         return ImportedExports(self.spark, self.output_dir)
 
     def stream(self) -> DataFrame:
-        return scan_exports(self.spark.readStream, self.input_dir)
+        return scan_exports(self.reader(), self.input_dir)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as files:

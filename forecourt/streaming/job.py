@@ -6,13 +6,14 @@ jobs store every batch under its number, atomically and only once, so no row is
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_scope
 
 
@@ -28,13 +29,14 @@ class BatchOutput(Protocol):
 class StreamJob(ABC):
     """A stream from the files that arrive in ``input_dir`` to tables in ``output_dir``.
 
-    The output folder belongs to its checkpoint folder: a new checkpoint needs a new output.
+    With ``max_files_per_batch``, a backlog is worked off in steps, oldest files first.
     """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
     checkpoint_dir: str
+    max_files_per_batch: int | None = field(default=None, kw_only=True)
 
     # 'update' for a stream that aggregates in Spark's state store.
     output_mode: ClassVar[str] = "append"
@@ -54,6 +56,8 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep watching at an interval such as '1 minute'."""
+        if 0 in self.output and "offsets" not in Folder(self.spark, self.checkpoint_dir):
+            raise FileExistsError(f"{self.output_dir} was written under another checkpoint than {self.checkpoint_dir}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream()
@@ -64,10 +68,13 @@ class StreamJob(ABC):
             .start()
         )
 
+    def reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
+
     def arrivals(self, schema: str, subfolder: str = "") -> DataFrame:
         """The declared columns of the Parquet files that arrive in the input folder."""
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.input_dir}/{subfolder}")
+        return self.reader().schema(schema).parquet(f"{self.input_dir}/{subfolder}")
 
     def _write_once(self, rows: DataFrame, batch: int) -> None:
         if batch in self.output:

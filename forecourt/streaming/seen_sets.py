@@ -32,7 +32,7 @@ class ListingStream(StreamJob):
 
     @property
     def output(self) -> CsvFeed:
-        return CsvFeed(self.spark, self.output_dir)
+        return CsvFeed(self.spark, self.output_dir, series="stream")
 
     def stream(self) -> DataFrame:
         records = extract_listings(self.arrivals(PAGE_SCHEMA), self.layout, keep=["run_id", "page_id"])

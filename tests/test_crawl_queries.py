@@ -73,6 +73,17 @@ def test_route_requests(spark, data_dir):
     assert_same_rows(crawl.route_requests(spark, data_dir), expected)
 
 
+def test_route_pages(spark, data_dir):
+    starts, expected = stored_rows(data_dir, "start_urls"), set()
+    for (run_id, _), page in plain.firsts(stored_rows(data_dir, "index_pages"), plain.request_of).items():
+        links = [(plain.BASE + href, "detail") for href in plain.hrefs(page)]
+        if "page" in (plain.next_href(page) or ""):
+            links.append((plain.BASE + plain.next_href(page), "index"))
+        expected |= {(run_id, plain.key(url), kind) for url, kind in links if plain.on_site(url)}
+        expected |= {(run_id, plain.key(start["url"]), "index") for start in starts}
+    assert_same_rows(steps.route_pages(spark, data_dir), expected)
+
+
 def test_link_coverage(spark, data_dir):
     n_links = Counter(request for request, _ in links_of(data_dir))
     captures, expected = plain.grouped(stored_rows(data_dir, "detail_pages"), plain.request_of), []

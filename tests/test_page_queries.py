@@ -28,6 +28,7 @@ def pairs_of(data_dir):
 def test_extract_listings(spark, data_dir):
     expected = [(page["page_id"], *plain.record(page)) for page in stored(data_dir)]
     assert_same_rows(pages.extract_listings(spark, data_dir), expected)
+    assert_same_rows(steps.project_listing(spark, data_dir), [row[1:] for row in expected])
     assert_same_rows(steps.extract_title(spark, data_dir), [(row[0], row[-1], row[1]) for row in expected])
     assert_same_rows(steps.extract_price(spark, data_dir), [(row[0], row[-1], row[2]) for row in expected])
     labelled = [(row[0], *row[3:-1]) for row in expected if set(row[3:-1]) != {None}]

@@ -68,4 +68,5 @@ def test_exact_medians_scan_the_feed_once_and_join_on_keys(spark, small_dir, nam
     plan = executed_plan(catalogue()[name](spark, small_dir))
     (columns,) = re.findall(r"FileScan parquet \[(row_id.*?)\]", plan)
     assert "title" not in columns
+    assert plan.count("WindowGroupLimit [link") == 2, "listings are found once: before and after one shuffle"
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|percentile", plan)

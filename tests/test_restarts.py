@@ -1,6 +1,7 @@
 """Jobs that are stopped at their worst moment, or run twice, lose and double nothing."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -200,6 +201,16 @@ def test_seen_set_survives_stops_before_and_after_a_write(spark, folders, kind):
     assert_same_rows(job.output.read().select(column), [(expected(page_id),) for page_id in (11, 12, 14)])
 
 
+def test_a_backlog_is_taken_in_steps_and_a_foreign_checkpoint_is_refused(spark, folders):
+    job = FirstCaptureStream(spark, *folders, max_files_per_batch=1)
+    frame(spark, PAGE_SCHEMA, [page(1, 1, "/a")]).write.parquet(job.input_dir)
+    deliver(job, frame(spark, PAGE_SCHEMA, [page(2, 1, "/a")]))
+    assert job.output.batches() == [0, 1]
+    assert_same_rows(job.output.read().select("page_id"), [(1,)])
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        replace(job, checkpoint_dir=f"{job.checkpoint_dir}-new").start()
+
+
 def test_price_alerts_stopped_between_state_and_output(spark, folders):
     prices = [(0, "100"), (1, "95"), (1, "10"), (0, "10"), (2, "0"), (3, "91"), (4, "50")]
     feed = feed_frame(spark, [{"link": "/a", "scraped_at": day(n), "price": price} for n, price in prices])

@@ -74,7 +74,8 @@ def test_appends_keep_earlier_files_and_a_failed_one_shows_nothing(spark, tmp_pa
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
 
     feed.append(records)
-    assert_same_rows(feed.read(), [("", "", *[None] * 10, "/1")] * 2)
+    CsvFeed(spark, tmp_path, series="other").append(records, batch=7)
+    assert_same_rows(feed.read(), [("", "", *[None] * 10, "/1")] * 3)
 
 
 def test_exports_land_byte_for_byte(spark, tmp_path):
