@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.analytics.prices import price_band, price_stats
+from forecourt.functions.reshape import stacked
 from forecourt.functions.sampling import uniform_hash
 from forecourt.operators.dedup import top_per_key
 from forecourt.operators.joins import lookup
@@ -27,8 +28,8 @@ _UPPER_BOUNDS = {"price_max": "price_num", "year_max": "year_num", "km_max": "km
 def dashboard_panels(listings: DataFrame) -> DataFrame:
     """Price figures for every ``item`` of each of the ``PANELS``."""
     items = (*map(F.col, _PANEL_FIELDS), price_band().cast("string"), F.lit(None).cast("string"))
-    wide = listings.select("price_num", *(item.alias(panel) for panel, item in zip(PANELS, items)))
-    return price_stats(wide.unpivot("price_num", list(PANELS), "panel", "item"), ["panel", "item"])
+    keys = ["panel", "item"]
+    return price_stats(listings.select("price_num", stacked(dict(zip(PANELS, items)), *keys)), keys)
 
 
 def dashboard_cube(listings: DataFrame, dimensions: Sequence[str] = ("make", "city", "fuel")) -> DataFrame:

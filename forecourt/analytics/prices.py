@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.reshape import stacked
 from forecourt.operators.joins import lookup
 from forecourt.operators.quantiles import describe, value_counts
 from forecourt.records import FEATURE_FIELDS
@@ -45,7 +46,8 @@ def price_histogram(listings: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
 def feature_breakdown(listings: DataFrame, features: Sequence[str] = FEATURE_FIELDS) -> DataFrame:
     """Price figures and market share for every value of every feature, in one pass over the listings."""
     keys = ["feature", "feature_value"]
-    counts = value_counts(listings.unpivot("price_num", list(features), *keys), keys, "price_num")
+    values = listings.select("price_num", stacked({feature: F.col(feature) for feature in features}, *keys))
+    counts = value_counts(values, keys, "price_num")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n_all"))
     stats = lookup(_stats_of_counts(counts, keys), totals, ["feature"])
     return stats.withColumn("listing_share", F.col("n_listings") / F.col("n_all")).drop("n_all")

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.reshape import stacked
 from forecourt.functions.text import has_text
 from forecourt.operators.joins import lookup
 from forecourt.operators.quantiles import exact_sum, group_quantiles, mean_ranks, value_counts
@@ -59,7 +60,7 @@ def numeric_correlations(listings: DataFrame) -> DataFrame:
     """Pearson's and Spearman's coefficient for each two of price, mileage and year, with exact ranks."""
     keys, names = ["measure_a", "measure_b"], list(combinations(MEASURES, 2))
     pairs = _pair_up(_measures(listings), names).dropna()
-    sides = pairs.unpivot("pair", ["a", "b"], "side", "number")
+    sides = pairs.select("pair", stacked({"a": F.col("a"), "b": F.col("b")}, "side", "number"))
     ranks = materialize(mean_ranks(value_counts(sides, ["pair", "side"], "number"), ["pair", "side"]), "ranks")
     for side in ("a", "b"):
         of_side = ranks.where(F.col("side") == side).select("pair", "value", "rank").toDF("pair", side, f"rank_{side}")

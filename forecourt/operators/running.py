@@ -9,8 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
-
 
 def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: Column, name: str
@@ -36,17 +34,19 @@ def _with_running(
     aggregate: Callable[[Column], Column],
     result: dict[str, Column],
 ) -> DataFrame:
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    blocked = rows.withColumn("_block", block)
+    # As a struct, a group's block is one null-safe key, by which the rows are shuffled once for join and window.
+    blocked = rows.withColumn("_block", F.struct(F.struct(*keys).alias("group"), block.alias("number")))
+    before = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("_block.group").orderBy("_block.number").rowsBetween(*before)
+    earlier_rows = Window.partitionBy("_block").orderBy(order).rowsBetween(*before)
     carried = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy("_block")
         .agg(aggregate(value).alias("total"))
-        .select(*keys, "_block", aggregate(F.col("total")).over(earlier_blocks).alias("_earlier_blocks"))
+        .select("_block", aggregate(F.col("total")).over(earlier_blocks).alias("_earlier_blocks"))
         .where(F.col("_earlier_blocks").isNotNull())
     )
     return (
-        lookup(blocked, carried, [*keys, "_block"], "left")
+        blocked.join(carried, "_block", "left")
         .withColumn("_in_block", aggregate(value).over(earlier_rows))
         .withColumns(result)
         .drop("_block", "_in_block", "_earlier_blocks")
