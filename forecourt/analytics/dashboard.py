@@ -49,9 +49,8 @@ def dashboard_slice(
     conditions += [F.col(column) >= low for column, (low, _) in (ranges or {}).items() if low is not None]
     conditions += [F.col(column) <= high for column, (_, high) in (ranges or {}).items() if high is not None]
     selected = listings.where(reduce(and_, conditions, F.lit(True))).withColumn("filter_id", F.lit("only"))
-    return (
-        _stats_per_filter(constant_rows(listings.sparkSession, ["filter_id"], [["only"]]), selected).drop("filter_id")
-    )
+    only_filter = constant_rows(listings.sparkSession, ["filter_id"], [["only"]])
+    return _stats_per_filter(only_filter, selected).drop("filter_id")
 
 
 def dashboard_slices(listings: DataFrame, filters: DataFrame) -> DataFrame:

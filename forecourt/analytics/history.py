@@ -74,9 +74,12 @@ def inventory_trend(feed: DataFrame, crawl_runs: DataFrame, span: int = 4) -> Da
     trend = lookup(lookup(grid, price_stats(sightings, keys), keys, "left"), arrivals, keys, "left")
     recent = Window.partitionBy("make").orderBy("run_id").rowsBetween(1 - span, 0)
     return trend.fillna(0, ["n_listings", "n_new"]).select(
-        *keys, "started_at", "n_listings", "n_new", "median_price", F.avg("n_listings")
-        .over(recent)
-        .alias("moving_listings")
+        *keys,
+        "started_at",
+        "n_listings",
+        "n_new",
+        "median_price",
+        F.avg("n_listings").over(recent).alias("moving_listings"),
     )
 
 

@@ -75,9 +75,8 @@ def notable_patterns(
 def _observations(listings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each listing's log price relative to its peers (``gap``) and its year (``level``), and its ``month``."""
     needed = dict.fromkeys(("make", "model", "year_num", "price_num", "scraped_at", *dimensions))
-    gap = F.greatest(
-        F.lit(-_MAX_LOG_GAP), F.least(F.lit(_MAX_LOG_GAP), F.log(F.col("price_num") / F.col("peer_price")))
-    )
+    log_ratio = F.log(F.col("price_num") / F.col("peer_price"))
+    gap = F.signum(log_ratio) * F.least(F.abs(log_ratio), F.lit(_MAX_LOG_GAP))
     cars = with_peer_price(listings.select(*needed)).withColumns({"gap": gap, "log_price": F.log("peer_price") + gap})
     years = cars.groupBy("year_num").agg(F.avg("log_price").alias("year_price"))
     return lookup(cars, materialize(years, "year-prices"), ["year_num"]).select(
@@ -106,15 +105,12 @@ def _measure_slices(cars: DataFrame, dimensions: Sequence[str], min_listings: in
 
     # A share that grows at a steady rate moves the slice's mean date by that rate times the variance of dates.
     growth = F.try_divide(F.avg("month") - market_month, month_variance)
+    # A small slice may be uniform by chance, so it is taken to vary at least as much as the market.
+    slice_spread = F.greatest(gap_spread, F.stddev_pop("gap"))
     patterns = F.array(
         pattern("price_level", F.avg("level"), level_spread, n),
-        pattern("price_gap", F.avg("gap"), F.greatest(gap_spread, F.stddev_pop("gap")), n),
-        pattern(
-            "price_trend",
-            F.regr_slope("gap", "month"),
-            F.greatest(gap_spread, F.stddev_pop("gap")),
-            F.regr_sxx("gap", "month"),
-        ),
+        pattern("price_gap", F.avg("gap"), slice_spread, n),
+        pattern("price_trend", F.regr_slope("gap", "month"), slice_spread, F.regr_sxx("gap", "month")),
         pattern("supply_trend", growth, F.lit(1.0), F.count("month") * month_variance),
     )
     return (

@@ -14,7 +14,8 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
-IDENTITY = ["make", "model", "color", "city", "year_num"]
+_NAMES = ("make", "model", "color", "city")
+IDENTITY = [*_NAMES, "year_num"]
 
 _CELL = [*IDENTITY, "km_band", "price_band"]
 # Steps in mileage and price to the neighbours of a cell; the other four neighbours step to it.
@@ -23,11 +24,8 @@ _NEIGHBOURS = ((1, 0), (-1, 1), (0, 1), (1, 1))
 
 def relisted_cars(listings: DataFrame, max_km: int = 2000) -> DataFrame:
     """For every ``link``, the smallest link (``car_link``) and the number of links of its car."""
-    can_match = (
-        has_text(*IDENTITY[:-1]) & F.col("year_num")
-        .isNotNull() & F.col("km_num")
-        .isNotNull() & (F.col("price_num") > 0)
-    )
+    has_numbers = F.col("year_num").isNotNull() & F.col("km_num").isNotNull() & (F.col("price_num") > 0)
+    can_match = has_text(*_NAMES) & has_numbers
     bands = {
         "km_band": F.expr(f"km_num div {max_km + 1}"),
         "price_band": F.when(can_match, _price_band(F.col("price_num"))),

@@ -39,8 +39,12 @@ def make_share_by_city(listings: DataFrame) -> DataFrame:
     city_share = F.col("n_listings") / F.col("n_city")
     market_share = F.col("n_make") / pairs.agg(F.sum("n_listings")).scalar()
     return lookup(lookup(pairs, ranks, ["city", "n_listings"]), makes, ["make"]).select(
-        "city", "make", "n_listings", city_share.alias("city_share"), (city_share / market_share)
-        .alias("lift"), "make_rank"
+        "city",
+        "make",
+        "n_listings",
+        city_share.alias("city_share"),
+        (city_share / market_share).alias("lift"),
+        "make_rank",
     )
 
 

@@ -72,10 +72,9 @@ def train_price_model(listings: DataFrame, model_dir: str, seed: int = 0) -> Dat
 
     tested = scored.where("is_test").withColumn("guess", training.agg(F.percentile_approx(price, 0.5)).scalar())
     report = tested.agg(
-        F.count("*")
-        .alias("n_test"), median_error("predicted_price")
-        .alias("test_error"), median_error("guess")
-        .alias("baseline_error")
+        F.count("*").alias("n_test"),
+        median_error("predicted_price").alias("test_error"),
+        median_error("guess").alias("baseline_error"),
     )
     ModelStore(listings.sparkSession, model_dir).publish(model, report)
     return scored

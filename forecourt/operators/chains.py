@@ -29,10 +29,13 @@ def hops_from_starts(nodes: DataFrame) -> DataFrame:
 
 
 def _spread_hops(state: DataFrame, span: int) -> DataFrame:
-    jumps = state.where(F.col("jump").isNotNull()).select("node", "jump")
     walks = state.withColumnsRenamed({"node": "stop_0", "jump": "stop_1"})
+    jumps = state.select(F.col("node").alias("source"), F.col("jump").alias("target"))
     for leg in range(1, STRIDE):
-        walks = walks.join(jumps.toDF(f"stop_{leg}", f"stop_{leg + 1}"), f"stop_{leg}", "left")
+        # A walk that has run out joins on its own node, so that the many nulls do not meet in one task.
+        stop = F.col(f"stop_{leg}")
+        joined = walks.join(jumps, F.coalesce(stop, "stop_0") == F.col("source"), "left")
+        walks = joined.withColumn(f"stop_{leg + 1}", F.when(stop.isNotNull(), F.col("target"))).drop(*jumps.columns)
     stops = F.posexplode(F.array(*(f"stop_{leg}" for leg in range(STRIDE)))).alias("leg", "node")
     is_own_row = F.col("leg") == 0
     return (
@@ -87,9 +90,8 @@ def _walk(nodes: DataFrame) -> DataFrame:
     while True:
         walks = materialize(_extend(walks), "chain-walks")
         span *= STRIDE
-        n_open, longest = (
-            walks.agg(F.count_if(~F.col("ended")), F.max(F.when(F.col("ended"), F.col("n_links")))).first()
-        )
+        ended = F.col("ended")
+        n_open, longest = walks.agg(F.count_if(~ended), F.max(F.when(ended, F.col("n_links")))).first()
         # A longer walk can end only if one of every shorter length does.
         more_may_end = longest == span - 1
         if n_open == 0 or (n_open <= span and not more_may_end):

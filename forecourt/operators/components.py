@@ -1,10 +1,9 @@
 """Connected components of a graph that lies along a line.
 
-Every node has a ``group`` and a position, of which it shares the two with a bounded number of others, and
-edges stay within a group and join equal or neighbouring positions. The line is cut into tiles, and each
-tile's components are found in one task. Only edges between tiles are left after that; they are joined in
-tiles of tiles, and so on. No task gets more than ``tile`` positions' worth of a group, and 64-bit positions
-need at most seven levels.
+Every node has a ``group`` and a position. A group has a bounded number of nodes at each position, and edges
+stay within a group and join equal or neighbouring positions. The line is cut into tiles, and each tile's
+components are found in one task. Only edges between tiles are left after that; they are joined in tiles of
+tiles, and so on. So no task needs a whole group, and 64-bit positions take at most seven levels.
 """
 
 import numpy as np
@@ -40,9 +39,8 @@ def connected_components(edges: DataFrame, tile: int = 1024) -> DataFrame:
         if n_across == 0:
             return labels
         labels = materialize(labels, "component-labels")
-        edges = materialize(
-            _relabel(_relabel(edges.where(~in_one_tile), "node_a", merged), "node_b", merged), "component-edges"
-        )
+        across = edges.where(~in_one_tile)
+        edges = materialize(_relabel(_relabel(across, "node_a", merged), "node_b", merged), "component-edges")
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -75,9 +75,8 @@ class StarSchema(Releases):
             stored = self.spark.read.schema(", ".join(f"{key} bigint" for key in keys)).parquet(f"{release}/{table}")
             return stored.unpivot([], list(keys), "name", "key").withColumn("is_member", F.lit(table != "facts"))
 
-        uses = reduce(
-            DataFrame.union, (keys_in(name, f"{name}_key") for name in self.DIMENSIONS), keys_in("facts", *self._KEYS)
-        )
+        dimensions = (keys_in(name, f"{name}_key") for name in self.DIMENSIONS)
+        uses = reduce(DataFrame.union, dimensions, keys_in("facts", *self._KEYS))
         members = uses.groupBy("name", "key").agg(F.count_if("is_member").alias("n"))
         if broken := members.where(F.col("n") != 1).first():
             raise BrokenKeyError(f"{broken.name} {broken.key} has {broken.n} dimension rows")
@@ -114,17 +113,10 @@ class DashboardTotals:
     def refresh(self, batch: int, feed_rows: DataFrame) -> None:
         """Apply one batch; applying it again changes nothing."""
         newest = with_numbers(first_per_key(feed_rows, ["link"], [F.desc("row_id")]))
-        known = self.links.read(before=batch, keys_of=feed_rows)
-        changes = (
-            newest.select("link", "row_id", F.struct("make", "city", "price_num").alias("added"))
-            .join(
-                known.select("link", F.col("row_id").alias("known_id"), F.col("added").alias("replaced")),
-                "link",
-                "left",
-            )
-            .where(F.col("known_id").isNull() | (F.col("row_id") > F.col("known_id")))
-        )
-        self.links.upsert(batch, changes)
+        added = newest.select("link", "row_id", F.struct("make", "city", "price_num").alias("added"))
+        known = self.links.read(before=batch, keys_of=feed_rows).drop("replaced").toDF("link", "known_id", "replaced")
+        is_newer = F.col("known_id").isNull() | (F.col("row_id") > F.col("known_id"))
+        self.links.upsert(batch, added.join(known, "link", "left").where(is_newer))
         self._advance_totals()
 
     def read(self) -> DataFrame:
@@ -149,9 +141,8 @@ class DashboardTotals:
             )
         )
         totals = self.totals.read().union(steps).groupBy("make", "city").agg(
-            F.sum("n_listings")
-            .alias("n_listings"), F.sum("n_priced")
-            .alias("n_priced"), exact_sum("price_sum")
-            .alias("price_sum")
+            F.sum("n_listings").alias("n_listings"),
+            F.sum("n_priced").alias("n_priced"),
+            exact_sum("price_sum").alias("price_sum"),
         )
         self.totals.replace(totals.where(F.col("n_listings") > 0), latest)

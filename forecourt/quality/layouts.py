@@ -43,9 +43,9 @@ def misaligned_features(texts: DataFrame, known_labels: Collection[str] = KNOWN_
     def reading(label: Column, pos: Column) -> Column:
         place = F.array_position("value_blocks", F.get("label_blocks", pos)).cast("int")
         return F.struct(
-            label.alias("label"), F.get("values", pos)
-            .alias("positional_value"), F.get("values", place - 1)
-            .alias("block_value")
+            label.alias("label"),
+            F.get("values", pos).alias("positional_value"),
+            F.get("values", place - 1).alias("block_value"),
         )
 
     def last_values(label: Column) -> Column:
@@ -77,10 +77,9 @@ def unknown_labels(texts: DataFrame, known_labels: Collection[str] = KNOWN_LABEL
     unknown = F.filter(F.transform("labels", occurrence), lambda entry: ~entry["label_text"].isin(list(known_labels)))
     found = materialize(with_stripped_features(texts).select("run_id", "url", F.inline(unknown)), "unknown-labels")
     reach = found.groupBy("label_text").agg(
-        F.count_if("is_first")
-        .alias("n_pages"), F.count_distinct("url")
-        .alias("n_urls"), F.min("run_id")
-        .alias("first_run_id")
+        F.count_if("is_first").alias("n_pages"),
+        F.count_distinct("url").alias("n_urls"),
+        F.min("run_id").alias("first_run_id"),
     )
     values = found.groupBy("label_text", "value").agg(F.count("*").alias("n"))
     return reach.join(values.groupBy("label_text").agg(commonest("value", "n").alias("top_value")), "label_text")

@@ -1,7 +1,6 @@
 """Reading CSV exports that other tools wrote: each with its own columns, and some with broken rows.
 
-Ordinary files are split into rows by the task that reads them, without a shuffle. A larger file is read
-in blocks by many tasks, which work out together which of its line breaks lie inside quotes.
+Ordinary files are split into rows by the task that reads them, without a shuffle. Larger ones go to ``large_csv``.
 """
 
 import re
@@ -17,8 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 from forecourt.functions.csv_text import ends_in_quotes, split_cells, split_rows
 from forecourt.functions.text import default_empty, empty_to_null
 from forecourt.operators.joins import lookup
-from forecourt.operators.running import with_running_max, with_running_sum
 from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS
+from forecourt.sources import large_csv
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import materialize
 
@@ -109,78 +108,32 @@ def _file_id() -> Column:
     return F.coalesce(in_folder, in_name).try_cast("bigint")
 
 
-def _row(text: Column, may_be_open: Column) -> Column:
-    return F.struct(
-        text.alias("text"), split_cells(text).alias("cells"), (may_be_open & ends_in_quotes(text)).alias("is_open")
-    )
+def _row(may_be_open: Column) -> Column:
+    """The ``text`` of a row with its ``cells`` and whether it ``is_open``.
+
+    Coming out of a generator, a row is split once. As a plain column it would be split again for each filter.
+    """
+    text = F.col("text")
+    row = F.struct(text, split_cells(text).alias("cells"), (may_be_open & ends_in_quotes(text)).alias("is_open"))
+    return F.explode(F.array(row)).alias("row")
 
 
-def _with_header(rows: DataFrame, cells: Column) -> DataFrame:
+def _with_header(files: DataFrame, first_row: Column) -> DataFrame:
     """Add a ``header``: its cells, the place among them of each record field (-1 for none) and the file's id."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in CSV_HEADERS.values()))
     header = F.struct(F.col("header").alias("cells"), places.alias("places"), _file_id().alias("file_id"))
-    return rows.withColumn("header", cells).withColumn("header", header)
+    return files.withColumn("header", split_cells(first_row)).withColumn("header", header)
 
 
 def _split_whole_files(files: DataFrame) -> DataFrame:
-    split = _with_header(files.select("file", split_rows("text").alias("rows")), split_cells(F.get("rows", 0)))
-    texts = split.select(
-        "file", "header", F.size("rows").alias("n_rows"), F.posexplode_outer("rows").alias("pos", "text")
-    )
-    # Coming out of a generator, a row is split once. As a plain column it would be split again for each filter.
-    row = F.explode(F.array(_row(F.col("text"), F.col("pos") == F.col("n_rows") - 1)))
-    return texts.select("file", "header", F.col("pos").cast("bigint").alias("position"), row.alias("row"))
+    split = _with_header(files.select("file", split_rows("text").alias("rows")), F.get("rows", 0))
+    texts = split.select("*", F.size("rows").alias("n_rows"), F.posexplode_outer("rows").alias("position", "text"))
+    position = F.col("position").cast("bigint")
+    return texts.select("file", "header", position, _row(may_be_open=position == F.col("n_rows") - 1))
 
 
 def _split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = materialize(_mark_quoted_lines(_read_lines(spark, paths)), "export-quotes")
-    starts_row = (~F.col("in_quotes")).cast("bigint")
-    filled = lines.where(F.col("in_quotes") | ~F.col("line").isin("\n", "\r\n"))
-    numbered = with_running_sum(filled, ["file"], "line_id", F.col("block"), starts_row, "n_rows_before")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"], "")
-    texts = numbered.groupBy("file", (F.col("n_rows_before") + starts_row - 1).alias("position")).agg(
-        F.regexp_replace(joined, r"\r?\n\z", "").alias("text")
-    )
-    rows = materialize(texts, "export-rows").select("file", "position", _row(F.col("text"), F.lit(True)).alias("row"))
-    headers = _with_header(rows.where(F.col("position") == 0), F.col("row.cells")).select("file", "header")
-    return lookup(rows, materialize(headers, "export-headers"), ["file"])
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``line`` of the files, with its line ending, in the order of ``block`` and ``line_id``."""
-    scan = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        "_metadata.file_size",
-        "value",
-    )
-    lines = materialize(scan, "export-lines")
-    # The reader drops line feeds and the three bytes of a byte-order mark. One byte too many after putting
-    # the line feeds back means that the last line had none.
-    surplus = F.pmod(F.sum(F.octet_length("value") + 1) - F.max("file_size"), 3)
-    last_line_id = F.max(F.struct("block", "line_id"))["line_id"]
-    ends = lines.groupBy("file").agg(F.when(surplus == 1, last_line_id).alias("unended_id"))
-    ending = F.when(F.col("line_id") == F.col("unended_id"), "").otherwise("\n")
-    with_ends = lookup(lines, materialize(ends, "export-ends"), ["file"])
-    return with_ends.select("file", "block", "line_id", F.concat("value", ending).alias("line"))
-
-
-def _mark_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Add whether each line begins ``in_quotes``.
-
-    Every line is read both as if it began outside quotes and as if it began inside. It then either settles
-    the state, keeps it or flips it, so the true state follows from the last line that settled it and the
-    number of flips since.
-    """
-    readings = lines.withColumns(
-        {"from_outside": ends_in_quotes(F.col("line")), "from_inside": ends_in_quotes(F.concat(F.lit('"'), "line"))}
-    )
-    from_outside, from_inside, block = F.col("from_outside"), F.col("from_inside"), F.col("block")
-    flips = (from_outside & ~from_inside).cast("bigint")
-    counted = with_running_sum(readings, ["file"], "line_id", block, flips, "n_flips")
-    parity = (from_outside.cast("bigint") + F.col("n_flips")).alias("parity")
-    settles = F.when(from_outside == from_inside, F.struct(block, "line_id", parity))
-    known = with_running_max(counted, ["file"], "line_id", block, settles, "settled")
-    in_quotes = (F.zeroifnull("settled.parity") + F.col("n_flips")) % 2 == 1
-    return known.select(*lines.columns, in_quotes.alias("in_quotes"))
+    texts = large_csv.read_rows(spark, paths)
+    headers = _with_header(texts.where(F.col("position") == 0), F.col("text")).select("file", "header")
+    headed = lookup(texts, materialize(headers, "export-headers"), ["file"])
+    return headed.select("file", "header", "position", _row(may_be_open=F.lit(True)))

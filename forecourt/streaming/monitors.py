@@ -48,10 +48,9 @@ class CaptureWindowStream(StreamJob):
             F.explode(F.array("url", F.lit(None))).alias("url"),
         )
         counts = pages.groupBy(*_HOUR_KEY, "url").agg(
-            F.count("*")
-            .alias("n_pages"), F.count_if("is_untitled")
-            .alias("n_untitled"), F.min("batch_time")
-            .alias("first_time")
+            F.count("*").alias("n_pages"),
+            F.count_if("is_untitled").alias("n_untitled"),
+            F.min("batch_time").alias("first_time"),
         )
         is_total = F.col("url").isNull()
         return counts.select(
@@ -64,10 +63,9 @@ class CaptureWindowStream(StreamJob):
     def write(self, rows: DataFrame, batch: int) -> None:
         def add_up(parts: DataFrame) -> DataFrame:
             return parts.groupBy(*_HOUR_KEY).agg(
-                F.max("n_pages")
-                .alias("n_pages"), F.sum("n_urls")
-                .alias("n_urls"), F.max("n_untitled")
-                .alias("n_untitled")
+                F.max("n_pages").alias("n_pages"),
+                F.sum("n_urls").alias("n_urls"),
+                F.max("n_untitled").alias("n_untitled"),
             )
 
         touched = materialize(add_up(rows), "capture-hours")
@@ -100,9 +98,8 @@ class LinkArrivalStream(StreamJob):
 
     def stream(self) -> DataFrame:
         fetched_at = F.col("fetched_at")
-        index_pages = self.arrivals(PAGE_SCHEMA, "index").where(fetched_at.isNotNull())
-        detail_pages = (
-            self.arrivals("run_id bigint, url string, fetched_at timestamp_ntz", "detail").where(fetched_at.isNotNull())
+        index_pages, detail_pages = (
+            self.arrivals(PAGE_SCHEMA, subfolder).where(fetched_at.isNotNull()) for subfolder in ("index", "detail")
         )
         links = listing_links(with_hrefs(index_pages, self.site.index), self.site.base_url)
         found = links.select("run_id", url_key("dst").alias("url_key"), fetched_at.alias("found_at"))

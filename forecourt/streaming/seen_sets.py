@@ -104,16 +104,13 @@ class ExpiringDedupStream(StreamJob):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         seen, fetched_at = self.seen.read(before=batch), F.col("fetched_at")
-        earliest = F.greatest(F.col("emitted_at") + self.wait, self._horizon(seen), fetched_at)
-        eligible = lookup(rows, seen, ["url"], "left").where(fetched_at >= earliest)
+        not_before = F.greatest(F.col("emitted_at") + self.wait, self._horizon(seen))
+        eligible = lookup(rows, seen, ["url"], "left").where(not_before.isNull() | (fetched_at >= not_before))
         emitted = space_out(eligible.select(*rows.columns), self.wait)
 
-        events = seen.union(emitted.select("url", fetched_at, fetched_at)).union(
-            rows.select("url", F.lit(None), fetched_at)
-        )
-        grown = events.groupBy("url").agg(
-            F.max("emitted_at").alias("emitted_at"), F.max("captured_at").alias("captured_at")
-        )
+        emissions, captures = emitted.select("url", fetched_at, fetched_at), rows.select("url", F.lit(None), fetched_at)
+        events = seen.union(emissions).union(captures)
+        grown = events.groupBy("url").agg(*(F.max(time).alias(time) for time in ("emitted_at", "captured_at")))
         self.seen.replace(grown.where(F.col("emitted_at") + self.wait >= self._horizon(events)), batch)
         self.output.append(batch, emitted)
 
@@ -127,6 +124,8 @@ def space_out(pages: DataFrame, wait: timedelta, pages_per_pass: int = 500) -> D
     The rule is sequential, so a pass walks through a bounded number of pages per URL. If a URL has more, all
     that are too early by then are dropped at once and the next pass takes up the rest.
     """
+    if wait <= timedelta(0):
+        raise ValueError(f"the wait must be positive, not {wait}")
 
     def keep_if_due(kept: Column, page: Column) -> Column:
         is_due = page["fetched_at"] >= F.element_at(kept, -1)["fetched_at"] + wait
@@ -145,6 +144,5 @@ def space_out(pages: DataFrame, wait: timedelta, pages_per_pass: int = 500) -> D
         if unfinished.isEmpty():
             return spaced
         due = unfinished.select("url", (F.element_at("kept", -1)["fetched_at"] + wait).alias("due_at"))
-        pages = materialize(
-            lookup(pages, due, ["url"]).where(F.col("fetched_at") >= F.col("due_at")).drop("due_at"), "waiting-pages"
-        )
+        waiting = lookup(pages, due, ["url"]).where(F.col("fetched_at") >= F.col("due_at")).drop("due_at")
+        pages = materialize(waiting, "waiting-pages")

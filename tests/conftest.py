@@ -16,6 +16,7 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help="folders of TEST_DATA_DIR, 'awkward' or 'awkward<seed>' for tables built by the tests, and 'empty'",
     )
+    parser.addoption("--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark SQL option to set")
 
 
 def pytest_generate_tests(metafunc):
@@ -25,11 +26,13 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(request) -> Iterator[SparkSession]:
     session = local_session(4)
     session.sparkContext.setLogLevel("ERROR")
     # No result may depend on the session's time zone, so the tests use one with summer time and odd minutes.
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    for option in request.config.getoption("spark_conf"):
+        session.conf.set(*option.split("=", 1))
     yield session
     session.stop()
 
