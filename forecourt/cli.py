@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from forecourt.models.body_style import train_body_style_model
@@ -20,7 +21,7 @@ from forecourt.queries import catalogue
 from forecourt.session import get_session
 from forecourt.site import Site
 from forecourt.sources.constants import no_rows
-from forecourt.sources.tables import FEED_SCHEMA, URL_SCHEMA, read_pages, read_parquet
+from forecourt.sources.tables import FEED_SCHEMA, URL_SCHEMA, MissingColumnsError, read_pages, read_parquet
 from forecourt.streaming.imports import ExportStream
 from forecourt.streaming.monitors import CaptureWindowStream, LinkArrivalStream
 from forecourt.streaming.prices import PriceDropStream, PriceTrendStream
@@ -150,5 +151,8 @@ def make_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = make_parser().parse_args(argv)
-    args.run(args)
+    try:
+        args = make_parser().parse_args(argv)
+        args.run(args)
+    except (OSError, MissingColumnsError, AnalysisException) as error:
+        raise SystemExit(f"forecourt: {error}") from error

@@ -49,6 +49,19 @@ def with_stripped_features(texts: DataFrame) -> DataFrame:
     return texts.withColumns({name: F.transform(name, lambda text: strip_text(text)) for name in ("labels", "values")})
 
 
+def value_in_item(pos: Column) -> Column:
+    """The first value in the same item as the label at ``pos``, or null if that item has none."""
+    return F.get("values", F.array_position("value_blocks", F.get("label_blocks", pos)).cast("int") - 1)
+
+
+def realign_features(texts: DataFrame) -> DataFrame:
+    """Put each label's own value at its position, so that an empty or split value shifts no other."""
+    own_values = F.transform("labels", lambda _, pos: value_in_item(pos))
+    with_value = F.filter("labels", lambda _, pos: value_in_item(pos).isNotNull())
+    realigned = texts.withColumns({"labels": with_value, "values": F.array_compact(own_values)})
+    return realigned.drop("label_blocks", "value_blocks")
+
+
 def to_records(
     texts: DataFrame, labels: Mapping[str, Column | str] = DEFAULT_LABELS, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def nearest_neighbours(
     place = [*keys, *axes]
     rows = materialize(rows.select("id", *place), "points")
     points = materialize(top_per_key(rows, place, ["id"], k + 1, "copy"), "distinct-points")
-    slab_of = _cut_into_slabs(points, keys, axes, slab_size or max(10_000, 8 * isqrt(points.count())))
+    slab_of = _cut_into_slabs(points, keys, axes, slab_size or max(4000, 4 * isqrt(points.count())))
     candidates = points.withColumns({"slab": slab_of(F.lit(0.0)), "asks": F.col("copy") == 1}).drop("copy")
     at_home = materialize(_search_slabs(candidates, keys, axes, k + 1), "neighbours")
 

@@ -12,7 +12,7 @@ from forecourt.functions.pages import located_texts
 from forecourt.functions.text import amount_text, has_text, strip_text
 from forecourt.functions.urls import url_host
 from forecourt.operators.dedup import first_per_key, top_per_key
-from forecourt.operators.extract import page_title, to_records, with_page_texts, with_stripped_features
+from forecourt.operators.extract import page_title, to_records, value_in_item, with_page_texts, with_stripped_features
 from forecourt.operators.joins import lookup
 from forecourt.quality.records import commonest
 from forecourt.records import FIELDS
@@ -41,12 +41,8 @@ def misaligned_features(texts: DataFrame, known_labels: Collection[str] = KNOWN_
     """The labels for which pairing by position gives another value than the first one in the label's own item."""
 
     def reading(label: Column, pos: Column) -> Column:
-        place = F.array_position("value_blocks", F.get("label_blocks", pos)).cast("int")
-        return F.struct(
-            label.alias("label"),
-            F.get("values", pos).alias("positional_value"),
-            F.get("values", place - 1).alias("block_value"),
-        )
+        by_position, by_item = F.get("values", pos), value_in_item(pos)
+        return F.struct(label.alias("label"), by_position.alias("positional_value"), by_item.alias("block_value"))
 
     def last_values(label: Column) -> Column:
         def last(way: str) -> Column:

@@ -93,3 +93,16 @@ def fill_from_title(listings: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["link"], [F.desc("fit")]).select(
         "link", "title", "fit.filled_make", "fit.filled_model"
     )
+
+
+def tidy_listings(listings: DataFrame) -> DataFrame:
+    """Listings with a missing make or model filled from the title, then every category in its usual spelling."""
+    cars = materialize(listings, "untidy-listings")
+    names = {field: F.coalesce(f"filled_{field}", field) for field in ("make", "model")}
+    filled = cars.join(materialize(fill_from_title(cars).drop("title"), "names"), "link", "left").withColumns(names)
+    variants = materialize(value_spellings(filled).where(F.col("spelling") != F.col("usual_spelling")), "variants")
+    for field in CATEGORY_FIELDS:
+        of_field = variants.where(F.col("field_name") == field).select(F.col("spelling").alias(field), "usual_spelling")
+        respelt = lookup(filled, of_field, [field], "left").withColumn(field, F.coalesce("usual_spelling", field))
+        filled = respelt.select(*cars.columns)
+    return filled

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import crawl, links
-from forecourt.plans import scrape
+from forecourt.plans import dashboards, scrape
 from forecourt.quality import crawls
 from forecourt.queries import sql
 from forecourt.queries.inputs import SITE, hrefs_of, pages_of
@@ -14,8 +14,14 @@ from forecourt.sources.tables import read_table, table_path
 
 def crawl_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl: walk the indexes, follow listing links, extract records and append them to a CSV feed."""
-    inputs = (table_path(data_dir, name) for name in ("start_urls", "index_pages", "detail_pages"))
-    return scrape.crawl_to_feed(spark, *inputs, scratch_dir(spark, "feed"), SITE)
+    return _crawl_into(spark, data_dir, scratch_dir(spark, "feed"))
+
+
+def crawl_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From end to end: crawl the stored pages into a CSV feed, and publish the dashboard panels of that feed."""
+    feed_dir = scratch_dir(spark, "feed")
+    _crawl_into(spark, data_dir, feed_dir)
+    return dashboards.feed_to_dashboard(spark, feed_dir, scratch_dir(spark, "dashboard"))
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +105,11 @@ FROM runs LEFT JOIN crawl_runs USING (run_id)
 """
 
 
+def _crawl_into(spark: SparkSession, data_dir: str, feed_dir: str) -> DataFrame:
+    inputs = (table_path(data_dir, name) for name in ("start_urls", "index_pages", "detail_pages"))
+    return scrape.crawl_to_feed(spark, *inputs, feed_dir, SITE)
+
+
 def _graph_and_starts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     graph = crawl.index_graph(pages_of(spark, data_dir, "index_pages"), SITE)
     return graph, read_table(spark, data_dir, "start_urls")

@@ -55,6 +55,11 @@ def misaligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.misaligned_features(texts_of(spark, data_dir))
 
 
+def realigned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every listing page, with each label paired with the value of its own item."""
+    return extract.to_records(extract.realign_features(texts_of(spark, data_dir)), keep=["page_id"])
+
+
 def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels on listing pages that the record has no field for."""
     return layouts.unknown_labels(texts_of(spark, data_dir))

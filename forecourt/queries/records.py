@@ -122,3 +122,8 @@ LEFT JOIN names n ON starts_with(title || ' ', n.make || ' ' || n.model || ' ')
     AND coalesce(l.make, '') IN ('', n.make) AND coalesce(l.model, '') IN ('', n.model)
 QUALIFY row_number() OVER (PARTITION BY link ORDER BY length(n.make || n.model) DESC, length(n.make) DESC) = 1
 """
+
+
+def tidy_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing once, ready for a dashboard: names filled from the title and spellings unified."""
+    return records.tidy_listings(listings_of(spark, data_dir).select(*FIELDS))

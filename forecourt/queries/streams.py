@@ -7,6 +7,7 @@ from forecourt.queries.inputs import SITE, feed_of, pages_of
 from forecourt.sources.scratch import scratch_dir
 from forecourt.sources.tables import read_table
 from forecourt.streaming.imports import ExportStream
+from forecourt.streaming.job import StreamJob
 from forecourt.streaming.monitors import CaptureWindowStream, LinkArrivalStream
 from forecourt.streaming.prices import PriceDropStream, PriceTrendStream
 from forecourt.streaming.replay import deliver_exports, deliver_rows, replay
@@ -15,13 +16,13 @@ from forecourt.streaming.seen_sets import ExpiringDedupStream, FirstCaptureStrea
 
 def stream_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV feed that arriving listing pages build up, with each URL once per run."""
-    job = ListingStream(spark, *_folders(spark))
+    job = _in_scratch(spark, ListingStream)
     return replay(job, deliver_rows(pages_of(spark, data_dir), "page_id", job.input_dir))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first capture of each listing URL, ever."""
-    job = FirstCaptureStream(spark, *_folders(spark))
+    job = _in_scratch(spark, FirstCaptureStream)
     return replay(job, deliver_rows(_captures(spark, data_dir), "page_id", job.input_dir))
 
 
@@ -32,7 +33,7 @@ SELECT url, page_id, run_id, fetched_at FROM detail_pages QUALIFY page_id = min(
 
 def stream_expiring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captures passed on at most once in ten days per URL, with a seen set that forgets."""
-    job = ExpiringDedupStream(spark, *_folders(spark))
+    job = _in_scratch(spark, ExpiringDedupStream)
     return replay(job, deliver_rows(_captures(spark, data_dir), "page_id", job.input_dir))
 
 
@@ -51,7 +52,7 @@ SELECT * FROM emitted
 
 def stream_request_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetch queue that discovered links build up, without off-site and repeated requests."""
-    job = RequestQueueStream(spark, *_folders(spark), SITE)
+    job = _in_scratch(spark, RequestQueueStream, SITE)
     return replay(job, deliver_rows(read_table(spark, data_dir, "link_requests"), "request_id", job.input_dir))
 
 
@@ -63,7 +64,7 @@ QUALIFY row_number() OVER (PARTITION BY run_id, url_key ORDER BY request_id) = 1
 
 def stream_link_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each listing link was found, and when its page was captured if that was within the hour."""
-    job = LinkArrivalStream(spark, *_folders(spark), SITE)
+    job = _in_scratch(spark, LinkArrivalStream, SITE)
     return replay(
         job,
         deliver_rows(pages_of(spark, data_dir, "index_pages"), "page_id", f"{job.input_dir}/index"),
@@ -73,13 +74,13 @@ def stream_link_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_capture_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crawl's throughput, repeats and empty pages, hour by hour."""
-    job = CaptureWindowStream(spark, *_folders(spark))
+    job = _in_scratch(spark, CaptureWindowStream)
     return replay(job, deliver_rows(pages_of(spark, data_dir), "page_id", job.input_dir))
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each fall of a listing's price by five percent or more."""
-    job = PriceDropStream(spark, *_folders(spark))
+    job = _in_scratch(spark, PriceDropStream)
     prices = feed_of(spark, data_dir).select("row_id", "link", "scraped_at", "price")
     return replay(job, deliver_rows(prices, "row_id", job.input_dir))
 
@@ -98,7 +99,7 @@ FROM accepted QUALIFY 100 * new_price::HUGEINT <= 95 * old_price::HUGEINT
 
 def stream_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price figures per brand over four weeks, for a window that starts every Monday."""
-    job = PriceTrendStream(spark, *_folders(spark))
+    job = _in_scratch(spark, PriceTrendStream)
     prices = feed_of(spark, data_dir).select("row_id", "make", "scraped_at", "price")
     return replay(job, deliver_rows(prices, "row_id", job.input_dir))
 
@@ -117,14 +118,16 @@ FROM windowed GROUP BY window_start, make
 
 def stream_feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log of a watched folder of CSV exports."""
-    job = ExportStream(spark, *_folders(spark))
+    job = _in_scratch(spark, ExportStream)
     replay(job, deliver_exports(read_table(spark, data_dir, "feed_files"), job.input_dir))
     return job.output.read("log").drop("file")
 
 
-def _folders(spark: SparkSession) -> tuple[str, str, str]:
+def _in_scratch(spark: SparkSession, kind: type[StreamJob], *arguments: object) -> StreamJob:
+    """A job with scratch folders. If it uses Spark's state store, that gets one partition per core."""
     work = scratch_dir(spark, "stream")
-    return f"{work}/input", f"{work}/output", f"{work}/checkpoint"
+    partitions = spark.sparkContext.defaultParallelism if kind.output_mode == "update" else None
+    return kind(spark, f"{work}/input", f"{work}/output", f"{work}/checkpoint", *arguments, state_partitions=partitions)
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:

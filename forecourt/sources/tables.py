@@ -9,6 +9,7 @@ from forecourt.functions.pages import DETAIL_CLASSES
 from forecourt.records import LABELLED_FIELDS, RECORD_SCHEMA
 
 PAGE_SCHEMA = "page_id bigint, run_id bigint, url string, fetched_at timestamp_ntz, html string"
+CAPTURE_SCHEMA = "url string, page_id bigint, run_id bigint, fetched_at timestamp_ntz"
 FEED_SCHEMA = f"row_id bigint, run_id bigint, scraped_at timestamp_ntz, {RECORD_SCHEMA}"
 REQUEST_SCHEMA = (
     "request_id bigint, run_id bigint, url string, referer string, page_kind string, queued_at timestamp_ntz"

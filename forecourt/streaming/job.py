@@ -12,9 +12,13 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_scope
+from forecourt.sources.tables import require_columns
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class BatchOutput(Protocol):
@@ -29,7 +33,9 @@ class BatchOutput(Protocol):
 class StreamJob(ABC):
     """A stream from the files that arrive in ``input_dir`` to tables in ``output_dir``.
 
-    With ``max_files_per_batch``, a backlog is worked off in steps, oldest files first.
+    With ``max_files_per_batch``, a backlog is worked off in steps, oldest files first. ``state_partitions``
+    takes the place of the session's shuffle partitions: adaptive execution cannot merge those of a state store,
+    each costs a commit per batch, and their number is fixed for the life of the checkpoint.
     """
 
     spark: SparkSession
@@ -37,6 +43,7 @@ class StreamJob(ABC):
     output_dir: str
     checkpoint_dir: str
     max_files_per_batch: int | None = field(default=None, kw_only=True)
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     # 'update' for a stream that aggregates in Spark's state store.
     output_mode: ClassVar[str] = "append"
@@ -59,14 +66,20 @@ class StreamJob(ABC):
         if 0 in self.output and "offsets" not in Folder(self.spark, self.checkpoint_dir):
             raise FileExistsError(f"{self.output_dir} was written under another checkpoint than {self.checkpoint_dir}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
             .foreachBatch(self._write_once)
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        configured = self.spark.conf.get(_PARTITIONS)
+        try:
+            self.spark.conf.set(_PARTITIONS, self.state_partitions or configured)
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, configured)
 
     def reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", True)
@@ -74,7 +87,14 @@ class StreamJob(ABC):
 
     def arrivals(self, schema: str, subfolder: str = "") -> DataFrame:
         """The declared columns of the Parquet files that arrive in the input folder."""
-        return self.reader().schema(schema).parquet(f"{self.input_dir}/{subfolder}")
+        inbox = Folder(self.spark, f"{self.input_dir}/{subfolder}")
+        inbox.create()
+        # A file that lacks a declared column would read as nulls, so one is checked before the stream starts.
+        if present := inbox.names():
+            sample = inbox.child(present[-1])
+            stored = self.spark.read.parquet(sample, recursiveFileLookup=True)
+            require_columns(stored, StructType.fromDDL(schema).names, sample)
+        return self.reader().schema(schema).parquet(inbox.path)
 
     def _write_once(self, rows: DataFrame, batch: int) -> None:
         if batch in self.output:

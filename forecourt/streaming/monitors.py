@@ -14,7 +14,7 @@ from forecourt.operators.links import listing_links, with_hrefs
 from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
 from forecourt.sources.scratch import materialize
 from forecourt.sources.stores import AppendTable, KeyedTable
-from forecourt.sources.tables import PAGE_SCHEMA
+from forecourt.sources.tables import CAPTURE_SCHEMA, PAGE_SCHEMA
 from forecourt.streaming.job import StreamJob
 
 _HOUR_KEY = ["run_id", "hour_start"]
@@ -98,9 +98,8 @@ class LinkArrivalStream(StreamJob):
 
     def stream(self) -> DataFrame:
         fetched_at = F.col("fetched_at")
-        index_pages, detail_pages = (
-            self.arrivals(PAGE_SCHEMA, subfolder).where(fetched_at.isNotNull()) for subfolder in ("index", "detail")
-        )
+        index_pages = self.arrivals(PAGE_SCHEMA, "index").where(fetched_at.isNotNull())
+        detail_pages = self.arrivals(CAPTURE_SCHEMA, "detail").where(fetched_at.isNotNull())
         links = listing_links(with_hrefs(index_pages, self.site.index), self.site.base_url)
         found = links.select("run_id", url_key("dst").alias("url_key"), fetched_at.alias("found_at"))
         captured = detail_pages.select("run_id", url_key("url").alias("url_key"), fetched_at.alias("captured_at"))

@@ -16,10 +16,9 @@ from forecourt.sources.constants import no_rows
 from forecourt.sources.feed import CsvFeed
 from forecourt.sources.scratch import materialize
 from forecourt.sources.stores import AppendTable, SnapshotTable
-from forecourt.sources.tables import PAGE_SCHEMA
+from forecourt.sources.tables import CAPTURE_SCHEMA, PAGE_SCHEMA
 from forecourt.streaming.job import StreamJob, first_arrivals
 
-_CAPTURE_SCHEMA = "url string, page_id bigint, run_id bigint, fetched_at timestamp_ntz"
 _TIMED_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz"
 
 
@@ -49,10 +48,10 @@ class FirstCaptureStream(StreamJob):
 
     @property
     def output(self) -> AppendTable:
-        return AppendTable(self.spark, self.output_dir, _CAPTURE_SCHEMA)
+        return AppendTable(self.spark, self.output_dir, CAPTURE_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return first_arrivals(self.arrivals(_CAPTURE_SCHEMA), ["url"], "page_id")
+        return first_arrivals(self.arrivals(CAPTURE_SCHEMA), ["url"], "page_id")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         self.output.append(batch, rows)

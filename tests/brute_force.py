@@ -173,6 +173,12 @@ def detail_requests(data_dir):
     return {(page["run_id"], key(BASE + href)) for page in reached for href in hrefs(page) if on_site(BASE + href)}
 
 
+def crawled_records(data_dir):
+    """The run and record of every page that the crawl gets to, in the order of the runs."""
+    stored = firsts(stored_rows(data_dir, "detail_pages"), request_of)
+    return [(request[0], *record(stored[request])) for request in sorted(detail_requests(data_dir) & set(stored))]
+
+
 def csv_rows(text):
     """The cells of each row that is not blank, or None for a row with an unclosed quote."""
     cells, state = [""], "row"

@@ -66,3 +66,11 @@ def test_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalogue())
     run("query", "profile_listings", data=small_dir, output=tmp_path / "profile")
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 13
+
+
+def test_mistakes_end_with_one_line(spark, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        run("import", exports=tmp_path / "nowhere", output=tmp_path / "imported")
+    read_table(spark, small_dir, "seen_urls").write.parquet(f"{tmp_path}/input")
+    with pytest.raises(SystemExit, match="lacks the columns.*page_id"):
+        run("stream", "first-captures", **{name: tmp_path / name for name in ("input", "output", "checkpoint")})

@@ -16,10 +16,7 @@ def links_of(data_dir):
 
 
 def test_crawl_to_feed(spark, data_dir):
-    stored = plain.firsts(stored_rows(data_dir, "detail_pages"), plain.request_of)
-    expected = [
-        (request[0], *plain.record(stored[request])) for request in plain.detail_requests(data_dir) & set(stored)
-    ]
+    expected = plain.crawled_records(data_dir)
     assert_same_rows(crawl.crawl_to_feed(spark, data_dir), expected)
     assert_same_rows(steps.listings_from_snapshot(spark, data_dir), expected)
 

@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from forecourt.queries import feeds, steps, streams
-from forecourt.records import FIELDS
+from forecourt.queries import crawl, feeds, records, steps, streams
+from forecourt.records import CATEGORY_FIELDS, FIELDS
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, stored_rows
 
@@ -25,25 +25,48 @@ def test_feed_import(spark, data_dir):
     assert_same_rows(feeds.feed_import(spark, data_dir), [(row[0], *row[2:]) for row in expected])
 
 
-def test_feed_to_dashboard(spark, data_dir):
+def panels_of(rows):
     entries = []
-    for row in plain.firsts(sound_rows(data_dir), lambda row: row[-1]).values():
-        cells = dict(zip(plain.HEADERS, row[2:]))
+    for row in plain.firsts(rows, lambda row: row[-1]).values():
+        cells = dict(zip(plain.HEADERS, (text or None for text in row[-13:])))
         price = plain.number(cells["Price"])
         items = {name: cells[name] for name in ("Make", "City", "Fuel", "Transmission", "Body_style", "Used_since")}
         items |= {"Price": None if price is None else str(price // 50_000 * 50_000), "All": None}
         entries += [(item, price) for item in items.items()]
     panels = plain.grouped(entries, lambda entry: entry[0])
-    expected = [(*item, *plain.price_stats([price for _, price in group])) for item, group in panels.items()]
-    assert_same_rows(feeds.feed_to_dashboard(spark, data_dir), expected)
+    return [(*item, *plain.price_stats([price for _, price in group])) for item, group in panels.items()]
+
+
+def test_feed_to_dashboard(spark, data_dir):
+    assert_same_rows(feeds.feed_to_dashboard(spark, data_dir), panels_of(sound_rows(data_dir)))
+
+
+def test_crawl_to_dashboard(spark, data_dir):
+    assert_same_rows(crawl.crawl_to_dashboard(spark, data_dir), panels_of(plain.crawled_records(data_dir)))
+
+
+def test_tidy_listings(spark, data_dir):
+    cars = plain.listings(data_dir)
+    names = {(car["make"], car["model"]) for car in cars if car["make"] and car["model"]}
+    for car in (car for car in cars if not (car["make"] and car["model"])):
+        agreeing = [name for name in names if name == (car["make"] or name[0], car["model"] or name[1])]
+        if fitting := [name for name in agreeing if f"{car['title']} ".startswith(f"{' '.join(name)} ")]:
+            car["make"], car["model"] = max(fitting, key=lambda name: (len(" ".join(name)), len(name[0])))
+    for field in CATEGORY_FIELDS:
+        uses = Counter(car[field] or "" for car in cars)
+        folded = {text: "".join(char for char in text.lower() if char.isalpha() or char.isdecimal()) for text in uses}
+        usual = plain.firsts(sorted(filter(folded.get, uses), key=lambda text: (-uses[text], text)), folded.get)
+        for car in cars:
+            car[field] = usual.get(folded.get(car[field]), car[field])
+    assert_same_rows(records.tidy_listings(spark, data_dir), [map(car.get, FIELDS) for car in cars])
 
 
 def test_stream_feed_import(spark, data_dir):
     known, expected = set(), []
     for file in stored_rows(data_dir, "feed_files"):
-        if records := [record for _, record in plain.export_records(file["csv_text"])]:
-            links = [record[-1] for record in records if record]
-            expected.append((file["file_id"], len(links), records.count(None), len(set(links) - known)))
+        if rows := [record for _, record in plain.export_records(file["csv_text"])]:
+            links = [record[-1] for record in rows if record]
+            expected.append((file["file_id"], len(links), rows.count(None), len(set(links) - known)))
             known.update(links)
     assert_same_rows(streams.stream_feed_import(spark, data_dir), expected)
 

@@ -146,6 +146,12 @@ def test_bloom_filter_is_small_and_never_forgets(spark, tmp_path):
     assert n_new >= 99_900
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 100, 1500])
+def test_a_small_bloom_filter_has_little_overhead(spark, tmp_path, n_keys):
+    BloomFilter.of(spark.range(n_keys).select(F.col("id").cast("string")), "id").save(f"{tmp_path}/filter")
+    assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) <= 4 * n_keys + 4000
+
+
 def test_batches_hold_every_row_once_in_ascending_ranges(spark):
     ids = [-5, 3, 3, 8, *range(2**62, 2**62 + 5)]
     table = frame(spark, "id bigint", zip(ids))

@@ -113,13 +113,26 @@ def own_texts(item, css_class):
     ]
 
 
+def values_by_item(page):
+    values = {}
+    for item in plain.below(plain.tree(page["html"]), "div", "DescDataItem"):
+        for value in own_texts(item, "DescDataVal")[:1]:
+            values |= dict.fromkeys(own_texts(item, "DescDataSubTit"), value)
+    return values
+
+
+def test_realigned_listings(spark, data_dir):
+    expected = [
+        (page["page_id"], *plain.record(page)[:2], *map(values_by_item(page).get, plain.LABELS), page["url"])
+        for page in stored(data_dir)
+    ]
+    assert_same_rows(pages.realigned_listings(spark, data_dir), expected)
+
+
 def test_misaligned_features(spark, data_dir):
     expected = []
     for page in stored(data_dir):
-        by_position, by_block = dict(zip(*plain.parts(page["html"])[2:])), {}
-        for item in plain.below(plain.tree(page["html"]), "div", "DescDataItem"):
-            for value in own_texts(item, "DescDataVal")[:1]:
-                by_block |= dict.fromkeys(own_texts(item, "DescDataSubTit"), value)
+        by_position, by_block = dict(zip(*plain.parts(page["html"])[2:])), values_by_item(page)
         readings = [
             (page["page_id"], label, page["url"], by_position.get(label), by_block.get(label)) for label in plain.LABELS
         ]

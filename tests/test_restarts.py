@@ -202,10 +202,12 @@ def test_seen_set_survives_stops_before_and_after_a_write(spark, folders, kind):
 
 
 def test_a_backlog_is_taken_in_steps_and_a_foreign_checkpoint_is_refused(spark, folders):
-    job = FirstCaptureStream(spark, *folders, max_files_per_batch=1)
+    job = FirstCaptureStream(spark, *folders, max_files_per_batch=1, state_partitions=2)
     frame(spark, PAGE_SCHEMA, [page(1, 1, "/a")]).write.parquet(job.input_dir)
     deliver(job, frame(spark, PAGE_SCHEMA, [page(2, 1, "/a")]))
     assert job.output.batches() == [0, 1]
+    assert Folder(spark, f"{job.checkpoint_dir}/state/0").names() == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
     assert_same_rows(job.output.read().select("page_id"), [(1,)])
     with pytest.raises(FileExistsError, match="another checkpoint"):
         replace(job, checkpoint_dir=f"{job.checkpoint_dir}-new").start()
