@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics.valuation import with_peer_price
 from forecourt.functions.text import empty_to_null
 from forecourt.operators.dedup import top_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.records import FEATURE_FIELDS
 from forecourt.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def _observations(listings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     gap = F.signum(log_ratio) * F.least(F.abs(log_ratio), F.lit(_MAX_LOG_GAP))
     cars = with_peer_price(listings.select(*needed)).withColumns({"gap": gap, "log_price": F.log("peer_price") + gap})
     years = cars.groupBy("year_num").agg(F.avg("log_price").alias("year_price"))
-    return lookup(cars, materialize(years, "year-prices"), ["year_num"]).select(
+    return salted_lookup(cars, materialize(years, "year-prices"), ["year_num"]).select(
         *(F.concat(F.lit(f"{name}="), empty_to_null(name)).alias(name) for name in dimensions),
         "gap",
         (F.col("log_price") - F.col("year_price")).alias("level"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import has_text
 from forecourt.operators.components import connected_components
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.sources.scratch import materialize
 
 _NAMES = ("make", "model", "color", "city")
@@ -39,9 +39,9 @@ def relisted_cars(listings: DataFrame, max_km: int = 2000) -> DataFrame:
     components = connected_components(_edges(cells, max_km))
     labelled = cells.join(components, "node", "left").withColumn("car", F.coalesce("component", "node"))
     cars = labelled.groupBy("car").agg(F.min("link").alias("car_link"), F.sum("n").alias("n_links"))
-    car_of_cell = lookup(labelled.select(*_CELL, "car"), cars, ["car"])
+    car_of_cell = salted_lookup(labelled.select(*_CELL, "car"), cars, ["car"])
     alone = placed.where(F.col("price_band").isNull()).select("link", "link", F.lit(1).cast("bigint"))
-    return lookup(matchable, car_of_cell, _CELL).select("link", "car_link", "n_links").union(alone)
+    return salted_lookup(matchable, car_of_cell, _CELL).select("link", "car_link", "n_links").union(alone)
 
 
 def _price_band(price: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.reshape import stacked
 from forecourt.functions.text import has_text
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.operators.quantiles import exact_sum, group_quantiles, mean_ranks, value_counts
 from forecourt.records import CATEGORY_FIELDS
 from forecourt.sources.constants import constant_rows
@@ -64,7 +64,7 @@ def numeric_correlations(listings: DataFrame) -> DataFrame:
     ranks = materialize(mean_ranks(value_counts(sides, ["pair", "side"], "number"), ["pair", "side"]), "ranks")
     for side in ("a", "b"):
         of_side = ranks.where(F.col("side") == side).select("pair", "value", "rank").toDF("pair", side, f"rank_{side}")
-        pairs = lookup(pairs, of_side, ["pair", side])
+        pairs = salted_lookup(pairs, of_side, ["pair", side])
     coefficients = pairs.groupBy("pair").agg(
         F.count("*").alias("n_pairs"),
         correlation("a", "b").alias("pearson"),

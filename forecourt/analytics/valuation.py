@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import has_text
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.operators.listings import NUMBERS
 from forecourt.operators.neighbours import nearest_neighbours
 from forecourt.operators.quantiles import describe, exact_sum, group_quantiles, value_counts
@@ -23,7 +23,7 @@ def with_peer_price(listings: DataFrame, min_peers: int = 3) -> DataFrame:
     usable = materialize(listings.where(is_usable), "priced-listings")
     medians = group_quantiles(usable, peer_group, "price_num", {"peer_price": 0.5})
     peers = medians.where(F.col("n_values") >= min_peers).select(*peer_group, "peer_price")
-    return lookup(usable, materialize(peers, "peer-prices"), peer_group)
+    return salted_lookup(usable, materialize(peers, "peer-prices"), peer_group)
 
 
 def city_price_premium(listings: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def price_outliers(listings: DataFrame, min_listings: int = 5, fence: float = 1.
     judged = materialize(quartiles.where(F.col("n_values") >= min_listings).select(*MODEL, "q1", "q3"), "quartiles")
     price, margin = F.col("price_num"), (F.col("q3") - F.col("q1")) * fence
     side = F.when(price < F.col("q1") - margin, "low").when(price > F.col("q3") + margin, "high")
-    return lookup(priced, judged, MODEL).withColumn("side", side).where(F.col("side").isNotNull())
+    return salted_lookup(priced, judged, MODEL).withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def comparable_prices(listings: DataFrame, max_years: int = 1, max_km: int = 20_000) -> DataFrame:
@@ -57,7 +57,7 @@ def comparable_prices(listings: DataFrame, max_years: int = 1, max_km: int = 20_
     points = cars.groupBy(*point).agg(F.count("*").alias("n"), exact_sum("price_num").alias("total"))
     n_others = F.col("n_near") - 1
     mean = F.try_divide((F.col("total_near") - F.col("price_num")).cast("double"), n_others)
-    return lookup(cars, _totals_near(points, max_years, max_km), point).select(
+    return salted_lookup(cars, _totals_near(points, max_years, max_km), point).select(
         "link",
         "price_num",
         n_others.alias("n_comparables"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.models.price import MODEL_INPUTS, fit_price_model
 from forecourt.models.store import ModelStore, add_columns
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.listings import with_numbers
 from forecourt.operators.quantiles import mean_ranks, value_counts
 from forecourt.operators.runs import number_runs
@@ -60,7 +60,9 @@ def fit_quick_exit_model(training: DataFrame) -> PipelineModel:
 def area_under_roc(scored: DataFrame) -> DataFrame:
     """The exact ``auc`` of training and of test links, from the ranks of their probabilities; ties count half."""
     ranks = mean_ranks(value_counts(scored, ["is_test"], "exit_probability"), ["is_test"])
-    ranked = lookup(scored, ranks.withColumnRenamed("value", "exit_probability"), ["is_test", "exit_probability"])
+    ranked = salted_lookup(
+        scored, ranks.withColumnRenamed("value", "exit_probability"), ["is_test", "exit_probability"]
+    )
     n_left, n_stayed = F.count_if("left_quickly"), F.count_if(~F.col("left_quickly"))
     mean_rank = F.avg(F.when(F.col("left_quickly"), F.col("rank")))
     return ranked.groupBy("is_test").agg(

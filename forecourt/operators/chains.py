@@ -8,7 +8,7 @@ Every pass is written out. Where many jumps land on one node, adaptive execution
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.sources.scratch import materialize
 
 STRIDE = 4
@@ -62,13 +62,13 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     endless = materialize(endless.join(reached, "node", "left"), "chain-loops")
     on_loop = endless.where("on_loop")
     lengths = on_loop.groupBy("lowest").agg(F.count("*").alias("loop_length"))
-    entries = lookup(on_loop, lengths, ["lowest"]).select(
+    entries = salted_lookup(on_loop, lengths, ["lowest"]).select(
         F.col("successor").alias("at"), F.col("node").alias("last_node"), "loop_length"
     )
 
     # With the loops cut, the same walks end where they enter them.
     tails = _walk(endless.select("node", F.when(F.col("on_loop").isNull(), F.col("successor")).alias("successor")))
-    looping = lookup(tails, entries, ["at"]).select(
+    looping = salted_lookup(tails, entries, ["at"]).select(
         "node", (F.col("n_links") + F.col("loop_length")).alias("n_nodes"), "last_node", F.lit(True).alias("loops")
     )
     return straight.unionByName(looping)

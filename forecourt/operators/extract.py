@@ -14,7 +14,7 @@ from forecourt.functions.pages import DETAIL_CLASSES, detail_texts
 from forecourt.functions.text import amount_text, default_empty, strip_text
 from forecourt.functions.urls import enclosing_domains, url_host
 from forecourt.operators.dedup import first_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.records import LABELLED_FIELDS
 from forecourt.site import DEFAULT_LABELS, DETAIL_LAYOUT, DetailLayout
 from forecourt.sources.scratch import materialize
@@ -133,7 +133,7 @@ def with_site_profiles(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     hosted = pages.withColumn("page_host", url_host("url"))
     domains = hosted.select("page_host").distinct().withColumn("site_host", F.explode(enclosing_domains("page_host")))
     best = first_per_key(domains.join(profiles, "site_host"), ["page_host"], [F.length("site_host").desc()])
-    return lookup(hosted, materialize(best, "host-profiles"), ["page_host"], "left")
+    return salted_lookup(hosted, materialize(best, "host-profiles"), ["page_host"], "left")
 
 
 def extract_by_profile(profiled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Joining rows to facts about their group."""
+"""Joining rows to facts about their group, where one group may hold a large part of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from a hundredth of the rows on, so there are never more than this many.
+_MAX_HOT_KEYS = 100
+_SALTS = 256
+
 
 def lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the other columns of ``groups`` to the rows with the same keys, null being a key like any other.
@@ -17,3 +21,25 @@ def lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def salted_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for rows that are cheap to read twice; it spreads hot keys whatever their size in bytes.
+
+    Unless ``groups`` is known to be small enough to broadcast, a sketch finds the hot keys. Their rows are salted
+    with the partition that they come from, and their groups are repeated for every salt.
+    """
+    if _will_be_broadcast(groups):
+        return lookup(rows, groups, keys, how)
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    commonest = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
+    n_rows, counts = rows.agg(F.count("*"), commonest).first()
+    is_hot = key_hash.isin([hashed for hashed, count in counts if count * _MAX_HOT_KEYS >= n_rows])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
+    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+    return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

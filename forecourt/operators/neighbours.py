@@ -16,11 +16,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from forecourt.functions.sampling import uniform_hash
 from forecourt.operators.dedup import top_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.sources.scratch import materialize
 
 # Below this many distances, computing them all is faster than narrowing down further.
 _DISTANCES_PER_BLOCK = 32_768
+# The many small groups of a slab are searched together, set this far apart on an axis of their own.
+_GROUP_SPACING = 1e100
 
 
 def nearest_neighbours(
@@ -31,12 +33,12 @@ def nearest_neighbours(
     ``axes`` name the double columns that the Euclidean distance is taken over. By default both the size
     and the number of slabs grow with the square root of the number of points.
     """
-    place = [*keys, *axes]
-    rows = materialize(rows.select("id", *place), "points")
+    place = ["group", *axes]
+    rows = materialize(rows.select("id", F.to_json(F.struct(*keys)).alias("group"), *axes), "points")
     points = materialize(top_per_key(rows, place, ["id"], k + 1, "copy"), "distinct-points")
-    slab_of = _cut_into_slabs(points, keys, axes, slab_size or max(4000, 4 * isqrt(points.count())))
+    slab_of = _cut_into_slabs(points, axes, slab_size or max(4000, 4 * isqrt(points.count())))
     candidates = points.withColumns({"slab": slab_of(F.lit(0.0)), "asks": F.col("copy") == 1}).drop("copy")
-    at_home = materialize(_search_slabs(candidates, keys, axes, k + 1), "neighbours")
+    at_home = materialize(_search_slabs(candidates, axes, k + 1), "neighbours")
 
     # A point that found too few has to look everywhere. The margin covers floating-point error.
     radius = F.coalesce(F.get("found", k)["distance"] * (1 + 1e-9), F.lit(float("inf")))
@@ -45,25 +47,23 @@ def nearest_neighbours(
     )
     visitors = reach.withColumn("slab", F.explode(F.sequence("low", "high"))).where(F.col("slab") != F.col("home"))
     visitors = materialize(visitors.select(*place, "slab", F.lit(True).alias("asks")), "visiting-points")
-    hosts = lookup(candidates, visitors.select(*keys, "slab").distinct(), [*keys, "slab"])
+    hosts = candidates.join(visitors.select("group", "slab").distinct(), ["group", "slab"])
     meetings = hosts.withColumn("asks", F.lit(False)).unionByName(visitors, allowMissingColumns=True)
 
     nearest = (
-        at_home.unionByName(_search_slabs(meetings, keys, axes, k + 1))
+        at_home.unionByName(_search_slabs(meetings, axes, k + 1))
         .groupBy(*place)
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1).alias("found"))
     )
     others = F.slice(F.filter("found", lambda match: match["id"] != F.col("id")), 1, k)
     return (
-        lookup(rows, nearest, place)
+        salted_lookup(rows, nearest, place)
         .select("id", F.posexplode(others).alias("pos", "match"))
         .select("id", F.col("match.id").alias("neighbour"), (F.col("pos") + 1).alias("rank"), "match.distance")
     )
 
 
-def _cut_into_slabs(
-    points: DataFrame, keys: Sequence[str], axes: Sequence[str], slab_size: int
-) -> Callable[[Column], Column]:
+def _cut_into_slabs(points: DataFrame, axes: Sequence[str], slab_size: int) -> Callable[[Column], Column]:
     """A function from an offset to the slab in which a point lies once it is moved by that much.
 
     Points are ordered by group, then along a unit vector. It is oblique, so that even points which agree on
@@ -71,7 +71,7 @@ def _cut_into_slabs(
     """
     direction = np.exp(-np.arange(len(axes)) / 2)
     direction /= np.linalg.norm(direction)
-    group = F.hash(*keys)
+    group = F.hash("group")
     position = sum(F.col(axis) * float(weight) for axis, weight in zip(axes, direction))
     drawn = points.where(uniform_hash("id") < 1 / slab_size).select(group, position).collect()
     # NumPy orders complex numbers by their real part first.
@@ -86,21 +86,24 @@ def _cut_into_slabs(
     return lambda offset: find_slab.asNondeterministic()(group, position + offset)
 
 
-def _search_slabs(points: DataFrame, keys: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
-    """For each point that ``asks``, the ``k`` nearest in its slab that have an ``id``, as the array ``found``."""
-    kept = [*keys, *axes, "slab"]
+def _search_slabs(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+    """For each point that ``asks``, the ``k`` nearest of its group and slab that have an ``id``, as ``found``."""
+    kept = ["group", *axes, "slab"]
 
     def search(slab: pa.Table) -> pa.Table:
-        askers, candidates = slab.filter(slab["asks"]), slab.filter(slab["id"].is_valid())
-        indices, distances = _nearest(*(np.column_stack(side.select(axes).columns) for side in (askers, candidates)), k)
-        ids = candidates["id"].combine_chunks().take(indices.ravel())
-        matches = pa.StructArray.from_arrays([pa.array(distances.ravel()), ids], ["distance", "id"])
-        offsets = pa.array(np.arange(len(askers) + 1) * indices.shape[1], pa.int32())
-        return askers.select(kept).append_column("found", pa.ListArray.from_arrays(offsets, matches))
+        groups = slab["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        coordinates = np.column_stack([groups * _GROUP_SPACING, *slab.select(axes).columns])
+        ids, asks = slab["id"].combine_chunks(), np.asarray(slab["asks"])
+        indices, distances = _nearest(coordinates[asks], coordinates[np.asarray(ids.is_valid())], k)
+        in_group = distances < _GROUP_SPACING / 2
+        fields = [pa.array(distances[in_group]), ids.drop_null().take(indices[in_group])]
+        offsets = pa.array(np.cumsum([0, *in_group.sum(axis=1)]), pa.int32())
+        found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", "id"]))
+        return slab.select(kept).filter(asks).append_column("found", found)
 
     match = StructType().add("distance", "double").add("id", points.schema["id"].dataType)
     schema = StructType(list(points.select(*kept).schema)).add("found", ArrayType(match))
-    return points.groupBy(*keys, "slab").applyInArrow(search, schema)
+    return points.groupBy("slab").applyInArrow(search, schema)
 
 
 def _nearest(askers: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics.dashboard import PANELS, dashboard_panels, dashboard_sample
 from forecourt.operators.batches import DEFAULT_BATCHES, id_batches
 from forecourt.operators.dedup import first_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.listings import NUMBERS, with_numbers
 from forecourt.operators.quantiles import exact_sum
 from forecourt.plans.feed_import import accepted, rejected
@@ -85,7 +85,7 @@ class StarSchema(Releases):
         """The facts with the values of their dimensions."""
         facts = self.read("facts")
         for name in self.DIMENSIONS:
-            facts = lookup(facts, self.read(name), [f"{name}_key"])
+            facts = salted_lookup(facts, self.read(name), [f"{name}_key"])
         return facts.select("link", *self._KEYS, *self._MEMBERS, *NUMBERS)
 
 

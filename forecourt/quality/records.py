@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import default_empty, empty_to_null, fold_spelling, has_text, strip_text, to_number
 from forecourt.operators.dedup import first_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.operators.listings import NUMBERS
 from forecourt.records import CATEGORY_FIELDS, FIELDS
 from forecourt.sources.constants import constant_rows
@@ -87,12 +87,10 @@ def fill_from_title(listings: DataFrame) -> DataFrame:
     )
     agrees = [~has_text(field) | (F.col(field) == F.col(f"filled_{field}")) for field in ("make", "model")]
     fits = F.col("filled_make").isNotNull() & agrees[0] & agrees[1]
-    candidates = lookup(openings, catalogue, ["name"], "left").withColumn(
-        "fit", F.when(fits, F.struct(F.length("name"), F.length("filled_make"), "filled_make", "filled_model"))
-    )
-    return first_per_key(candidates, ["link"], [F.desc("fit")]).select(
-        "link", "title", "fit.filled_make", "fit.filled_model"
-    )
+    fit = F.when(fits, F.struct(F.length("name"), F.length("filled_make"), "filled_make", "filled_model"))
+    candidates = salted_lookup(openings, catalogue, ["name"], "left").withColumn("fit", fit)
+    best = first_per_key(candidates, ["link"], [F.desc("fit")])
+    return best.select("link", "title", "fit.filled_make", "fit.filled_model")
 
 
 def tidy_listings(listings: DataFrame) -> DataFrame:
@@ -103,6 +101,6 @@ def tidy_listings(listings: DataFrame) -> DataFrame:
     variants = materialize(value_spellings(filled).where(F.col("spelling") != F.col("usual_spelling")), "variants")
     for field in CATEGORY_FIELDS:
         of_field = variants.where(F.col("field_name") == field).select(F.col("spelling").alias(field), "usual_spelling")
-        respelt = lookup(filled, of_field, [field], "left").withColumn(field, F.coalesce("usual_spelling", field))
-        filled = respelt.select(*cars.columns)
+        matched = salted_lookup(filled, of_field, [field], "left")
+        filled = matched.withColumn(field, F.coalesce("usual_spelling", field)).select(*cars.columns)
     return filled

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions.csv_text import ends_in_quotes, split_cells, split_rows
 from forecourt.functions.text import default_empty, empty_to_null
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS
 from forecourt.sources import large_csv
 from forecourt.sources.folders import Folder
@@ -135,5 +135,5 @@ def _split_whole_files(files: DataFrame) -> DataFrame:
 def _split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     texts = large_csv.read_rows(spark, paths)
     headers = _with_header(texts.where(F.col("position") == 0), F.col("text")).select("file", "header")
-    headed = lookup(texts, materialize(headers, "export-headers"), ["file"])
+    headed = salted_lookup(texts, materialize(headers, "export-headers"), ["file"])
     return headed.select("file", "header", "position", _row(may_be_open=F.lit(True)))

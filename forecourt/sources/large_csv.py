@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import ends_in_quotes
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.running import with_running_max, with_running_sum
 from forecourt.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     in_quotes, place = F.col("starts_quoted"), F.struct("block", "line_id")
     last_closed = lines.groupBy("file").agg(F.max(F.when(~F.col("ends_quoted"), place)).alias("last_closed"))
     is_needed = F.when(in_quotes, place <= F.col("last_closed")).otherwise(~F.col("line").isin("\n", "\r\n"))
-    needed = lookup(lines, materialize(last_closed, "csv-closings"), ["file"]).where(is_needed)
+    needed = salted_lookup(lines, materialize(last_closed, "csv-closings"), ["file"]).where(is_needed)
 
     starts_row = (~in_quotes).cast("bigint")
     numbered = with_running_sum(needed, ["file"], "line_id", F.col("block"), starts_row, "n_rows_before")
@@ -53,7 +53,7 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     last_line_id = F.max(F.struct("block", "line_id"))["line_id"]
     ends = lines.groupBy("file").agg(F.when(surplus == 1, last_line_id).alias("unended_id"))
     ending = F.when(F.col("line_id") == F.col("unended_id"), "").otherwise("\n")
-    with_ends = lookup(lines, materialize(ends, "csv-ends"), ["file"])
+    with_ends = salted_lookup(lines, materialize(ends, "csv-ends"), ["file"])
     return with_ends.withColumn("line", F.concat("value", ending)).drop("value", "file_size", "unended_id")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.urls import url_key
 from forecourt.operators.crawl import REQUEST_KEY
 from forecourt.operators.extract import page_title, with_page_texts
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.links import listing_links, with_hrefs
 from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
 from forecourt.sources.scratch import materialize
@@ -114,6 +114,7 @@ class LinkArrivalStream(StreamJob):
         links = sightings.groupBy(*REQUEST_KEY).agg(F.min(found_at).alias("found_at"))
         # Parquet statistics let this filter skip the captures of finished runs.
         recent = self.captures.read().where(F.col("run_id") >= events.agg(F.min("run_id")).scalar())
-        in_time = lookup(recent, links, REQUEST_KEY).where(captured_at.between(found_at, found_at + self.deadline))
+        is_in_time = captured_at.between(found_at, found_at + self.deadline)
+        in_time = salted_lookup(recent, links, REQUEST_KEY).where(is_in_time)
         settled = links.unionByName(in_time, allowMissingColumns=True).groupBy(*REQUEST_KEY, found_at)
         self.output.upsert(batch, settled.agg(F.min(captured_at).alias("captured_at")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.urls import url_key
 from forecourt.operators.dedup import top_per_key
 from forecourt.operators.extract import extract_listings
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.links import filter_allowed_domains
 from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
 from forecourt.sources.constants import no_rows
@@ -104,7 +104,7 @@ class ExpiringDedupStream(StreamJob):
     def write(self, rows: DataFrame, batch: int) -> None:
         seen, fetched_at = self.seen.read(before=batch), F.col("fetched_at")
         not_before = F.greatest(F.col("emitted_at") + self.wait, self._horizon(seen))
-        eligible = lookup(rows, seen, ["url"], "left").where(not_before.isNull() | (fetched_at >= not_before))
+        eligible = salted_lookup(rows, seen, ["url"], "left").where(not_before.isNull() | (fetched_at >= not_before))
         emitted = space_out(eligible.select(*rows.columns), self.wait)
 
         emissions, captures = emitted.select("url", fetched_at, fetched_at), rows.select("url", F.lit(None), fetched_at)
@@ -143,5 +143,5 @@ def space_out(pages: DataFrame, wait: timedelta, pages_per_pass: int = 500) -> D
         if unfinished.isEmpty():
             return spaced
         due = unfinished.select("url", (F.element_at("kept", -1)["fetched_at"] + wait).alias("due_at"))
-        waiting = lookup(pages, due, ["url"]).where(F.col("fetched_at") >= F.col("due_at")).drop("due_at")
+        waiting = salted_lookup(pages, due, ["url"]).where(F.col("fetched_at") >= F.col("due_at")).drop("due_at")
         pages = materialize(waiting, "waiting-pages")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import skip_seen, top_per_key
 from forecourt.operators.extract import extract_listings
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.queries import catalogue
 from forecourt.sources.tables import read_table
 from tests.helpers import executed_plan
@@ -33,6 +33,15 @@ def test_lookup_splits_a_hot_key(hot_rows):
     assert "skew=true" in executed_plan(lookup(hot_rows, hot_rows.groupBy("url").count(), ["url"]))
 
 
+def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(hot_rows, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    joined = salted_lookup(hot_rows, hot_rows.groupBy("url").count(), ["url"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), F.sum("count"))
+    _, n_rows, looked_up = zip(*tasks.collect())
+    assert (sum(n_rows), sum(looked_up)) == (90_000, 60_000 + 30_000**2)
+    assert max(n_rows) < 9_000
+
+
 def test_skip_seen_splits_a_hot_url(hot_rows):
     assert "skew=true" in executed_plan(skip_seen(hot_rows, hot_rows.where("id > 5")))
 
