@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import sqrt
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from forecourt.analytics.prices import price_band, price_stats
 from forecourt.functions.reshape import stacked
 from forecourt.functions.sampling import uniform_hash
 from forecourt.operators.dedup import top_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.records import CSV_HEADERS, FIELDS
 from forecourt.sources.constants import constant_rows
 from forecourt.sources.scratch import materialize
@@ -102,6 +103,9 @@ def _is_chosen(choice: str) -> Column:
 def dashboard_sample(listings: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Up to ``size`` listings of each make, drawn with equal chances; a make's weights sum to its listings."""
     records = materialize(listings.select(*FIELDS), "sample-frame")
-    drawn = top_per_key(records, ["make"], [uniform_hash("link", seed), "link"], size, "draw")
-    makes = records.groupBy("make").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("sample_weight"))
-    return lookup(drawn, makes, ["make"]).drop("draw")
+    sizes = materialize(records.groupBy("make").agg(F.count("*").alias("n")), "make-sizes")
+    # The lowest lots win. Only those below this bound are sorted; the chance that they are too few is under 1e-30.
+    lot, bound = uniform_hash("link", seed), (size + 12 * sqrt(size) + 140) / F.col("n")
+    shortlist = salted_lookup(records, sizes, ["make"]).where(lot < bound)
+    drawn = top_per_key(shortlist, ["make"], [lot, "link"], size, "place")
+    return drawn.select(*FIELDS, F.greatest(F.col("n") / size, F.lit(1.0)).alias("sample_weight"))

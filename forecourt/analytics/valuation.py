@@ -102,9 +102,6 @@ def _totals_near(points: DataFrame, max_years: int, max_km: int) -> DataFrame:
 def similar_listings(listings: DataFrame, k: int = 5) -> DataFrame:
     """For each listing, the ``k`` of the same model that are nearest in price, mileage and year."""
     cars = listings.where(has_text(*MODEL)).dropna(subset=list(NUMBERS))
-    points = cars.withColumns(
-        {"id": F.col("link"), **{name: F.col(name) / unit for name, unit in DISTANCE_UNITS.items()}}
-    )
-    return nearest_neighbours(points, MODEL, list(DISTANCE_UNITS), k).toDF(
-        "link", "similar_link", "similar_rank", "distance"
-    )
+    scaled = ((F.col(name) / unit).alias(name) for name, unit in DISTANCE_UNITS.items())
+    nearest = nearest_neighbours(cars.select(F.col("link").alias("id"), *MODEL, *scaled), MODEL, [*DISTANCE_UNITS], k)
+    return nearest.toDF("link", "similar_link", "similar_rank", "distance")

@@ -118,6 +118,7 @@ def list_queries(_: Namespace) -> None:
 
 
 def make_parser() -> ArgumentParser:
+    """The parser of all commands; each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -151,6 +152,7 @@ def make_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A wrong path or a missing column ends it with a message instead of a traceback."""
     try:
         args = make_parser().parse_args(argv)
         args.run(args)

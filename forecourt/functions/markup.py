@@ -70,6 +70,7 @@ class Node:
     text: str = ""
 
     def matches(self, name: str, css_class: str) -> bool:
+        """Whether this is such an element, with exactly this class attribute."""
         return self.name == name and self.attributes.get("class") == css_class
 
     def enclosing(self, name: str, css_class: str) -> Node | None:
@@ -107,6 +108,7 @@ def split_page(page: str | None) -> tuple[list[str], list[str]]:
 
 
 def read_tag(markup: str) -> Tag:
+    """One of the pieces of markup of ``split_page``. Doctypes and the like count as comments."""
     found = _TAG.match(markup)
     if found is None:
         # '</>' and a tag that the page breaks off in do nothing, like the end tag of no element.

@@ -50,5 +50,5 @@ def train_body_style_model(listings: DataFrame, model_dir: str, seed: int = 0) -
         F.avg((F.col("body_style") == F.col("predicted_style")).cast("int")).alias("test_accuracy"),
         F.avg((F.col("body_style") == F.lit(commonest)).cast("int")).alias("baseline_accuracy"),
     )
-    ModelStore(listings.sparkSession, model_dir).publish(model, report)
+    ModelStore(listings.sparkSession, model_dir).publish_model(model, report)
     return scored

@@ -76,5 +76,5 @@ def train_price_model(listings: DataFrame, model_dir: str, seed: int = 0) -> Dat
         median_error("predicted_price").alias("test_error"),
         median_error("guess").alias("baseline_error"),
     )
-    ModelStore(listings.sparkSession, model_dir).publish(model, report)
+    ModelStore(listings.sparkSession, model_dir).publish_model(model, report)
     return scored

@@ -77,5 +77,5 @@ def train_quick_exit_model(feed: DataFrame, model_dir: str, test_runs: int = 7)
     scored = materialize(
         model.transform(links).select("link", "left_quickly", "is_test", "exit_probability"), "exit-scores"
     )
-    ModelStore(feed.sparkSession, model_dir).publish(model, area_under_roc(scored))
+    ModelStore(feed.sparkSession, model_dir).publish_model(model, area_under_roc(scored))
     return scored

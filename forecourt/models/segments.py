@@ -6,6 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.analytics.statistics import varies
 from forecourt.models.store import ModelStore, add_columns
 from forecourt.operators.listings import NUMBERS, is_measurable
 from forecourt.sources.scratch import materialize
@@ -13,8 +14,9 @@ from forecourt.sources.scratch import materialize
 
 def fit_segments(cars: DataFrame, k: int = 8, seed: int = 0) -> PipelineModel:
     """Learn ``segment``, from 0 to ``k`` - 1. The model passes over listings that lack one of the three numbers."""
-    if cars.isEmpty():
-        return PipelineModel([add_columns(segment="int(NULL)")])
+    # Spark's k-means fails on fewer than two distinct points.
+    if not any(cars.agg(*map(varies, NUMBERS)).first()):
+        return PipelineModel([add_columns(segment="0")])
     stages = [
         add_columns(log_price="ln(price_num)"),
         VectorAssembler(inputCols=["log_price", "km_num", "year_num"], outputCol="numbers", handleInvalid="skip"),
@@ -35,5 +37,5 @@ def train_market_segments(listings: DataFrame, model_dir: str, k: int = 8, seed:
         F.avg("km_num").alias("mean_km"),
         F.avg("year_num").alias("mean_year"),
     )
-    ModelStore(listings.sparkSession, model_dir).publish(model, report)
+    ModelStore(listings.sparkSession, model_dir).publish_model(model, report)
     return segmented

@@ -24,7 +24,8 @@ def add_columns(**expressions: str) -> SQLTransformer:
 class ModelStore(Releases):
     """Every training publishes a ``model`` and a ``report`` table; scoring uses the newest."""
 
-    def publish(self, model: PipelineModel, report: DataFrame) -> None:
+    def publish_model(self, model: PipelineModel, report: DataFrame) -> None:
+        """Save a model and its report as the newest release."""
         with self.publishing() as release:
             model.save(f"{release}/model")
             report.write.parquet(f"{release}/report")

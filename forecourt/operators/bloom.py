@@ -32,11 +32,13 @@ class BloomFilter:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BloomFilter":
+        """A filter that ``save`` has written."""
         stored = spark.read.parquet(path)
         first = stored.select("n_blocks").first()
         return cls(stored.drop("n_blocks"), first.n_blocks if first else 1)
 
     def save(self, path: str) -> None:
+        """Write the filter as Parquet, in as few files as its size allows."""
         stored = self.blocks.repartition(self.n_blocks // _BLOCKS_PER_FILE + 1, "block")
         stored.withColumn("n_blocks", F.lit(self.n_blocks)).write.parquet(path)
 

@@ -41,6 +41,7 @@ class RecordStages:
         self._stages: list[tuple[int, Stage]] = []
 
     def register(self, priority: int, stage: Stage) -> "RecordStages":
+        """Add a function from records to records; calls can be chained."""
         self._stages.append((priority, stage))
         return self
 

@@ -15,7 +15,7 @@ from forecourt.plans.feed_import import accepted, rejected
 from forecourt.sources.exports import export_order, export_rows, scan_exports
 from forecourt.sources.feed import csv_writer
 from forecourt.sources.scratch import materialize
-from forecourt.sources.stores import KeyedTable, Releases, SnapshotTable
+from forecourt.sources.stores import KeyedTable, Releases, SnapshotTable, write_tables
 
 
 def feed_to_dashboard(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
@@ -23,10 +23,8 @@ def feed_to_dashboard(spark: SparkSession, feed_dir: str, output_dir: str) -> Da
     rows = materialize(export_rows(scan_exports(spark.read, feed_dir)), "export-rows")
     listings = with_numbers(first_per_key(accepted(rows), ["link"], export_order()))
     panels = materialize(dashboard_panels(listings), "panels")
-    with Releases(spark, output_dir).publishing() as release:
-        rejected(rows).write.parquet(f"{release}/quarantine")
-        for panel in PANELS:
-            panels.where(F.col("panel") == panel).write.parquet(f"{release}/{panel}")
+    tables = {panel: panels.where(F.col("panel") == panel) for panel in PANELS}
+    Releases(spark, output_dir).publish({**tables, "quarantine": rejected(rows)})
     return panels
 
 
@@ -59,13 +57,12 @@ class StarSchema(Releases):
 
     def load(self, listings: DataFrame) -> None:
         # JSON keeps null apart from '', and one field's text apart from the next one's.
+        """Publish typed listings as a new release, if their keys pass the check."""
         keys = {f"{name}_key": F.xxhash64(F.to_json(F.struct(*fields))) for name, fields in self.DIMENSIONS.items()}
         keyed = materialize(listings.select("link", *self._MEMBERS, *NUMBERS).withColumns(keys), "star")
+        dimensions = {name: keyed.select(f"{name}_key", *fields).distinct() for name, fields in self.DIMENSIONS.items()}
         with self.publishing() as release:
-            facts = keyed.select("link", *self._KEYS, *NUMBERS)
-            facts.write.parquet(f"{release}/facts")
-            for name, fields in self.DIMENSIONS.items():
-                keyed.select(f"{name}_key", *fields).distinct().write.parquet(f"{release}/{name}")
+            write_tables(release, {"facts": keyed.select("link", *self._KEYS, *NUMBERS), **dimensions})
             self.check_keys(release)
 
     def check_keys(self, release: str) -> None:
@@ -120,6 +117,7 @@ class DashboardTotals:
         self._advance_totals()
 
     def read(self) -> DataFrame:
+        """The totals as of the last finished refresh."""
         mean = F.try_divide(F.col("price_sum").cast("double"), F.col("n_priced"))
         return self.totals.read().withColumn("avg_price", mean).drop("price_sum")
 

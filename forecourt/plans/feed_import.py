@@ -8,7 +8,7 @@ from forecourt.records import FIELDS, RECORD_SCHEMA
 from forecourt.sources.constants import no_rows
 from forecourt.sources.exports import export_order, export_rows, literal_paths, scan_exports
 from forecourt.sources.scratch import cached
-from forecourt.sources.stores import BatchFolder
+from forecourt.sources.stores import BatchFolder, write_tables
 
 _ORIGIN = ("file", "file_id", "position")
 _SCHEMAS = {
@@ -32,6 +32,7 @@ class ImportedExports(BatchFolder):
     """Three tables that grow together, one batch per load: ``records``, ``quarantine`` and the load ``log``."""
 
     def read(self, table: str = "records") -> DataFrame:
+        """One of the three tables, over all finished loads."""
         paths = [f"{self.path_of(batch)}/{table}" for batch in self.batches()]
         return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths) if paths else no_rows(
             self.spark, _SCHEMAS[table]
@@ -40,11 +41,9 @@ class ImportedExports(BatchFolder):
     def load(self, files: DataFrame, batch: int | None = None) -> None:
         """Load scanned files as one batch. The log counts a link as new for the first file that has it."""
         with cached(export_rows(files)) as rows, self.publishing(batch) as path:
-            accepted(rows).write.parquet(f"{path}/records")
-            rejected(rows).write.parquet(f"{path}/quarantine")
-            self._log_entries(rows).write.parquet(f"{path}/log")
+            write_tables(path, {"records": accepted(rows), "quarantine": rejected(rows), "log": self._log_of(rows)})
 
-    def _log_entries(self, rows: DataFrame) -> DataFrame:
+    def _log_of(self, rows: DataFrame) -> DataFrame:
         known_links = self.read("records").select("link").distinct()
         new_links = first_per_key(accepted(rows), ["link"], export_order()).join(known_links, "link", "left_anti")
         counts = rows.groupBy("file", "file_id").agg(

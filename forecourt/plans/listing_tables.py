@@ -14,8 +14,7 @@ _CONTENT = tuple(field for field in FIELDS if field != "link")
 def publish_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write rows as the one table of a new release, and return them as read from there."""
     releases = Releases(rows.sparkSession, output_dir)
-    with releases.publishing() as release:
-        rows.write.parquet(f"{release}/{name}")
+    releases.publish({name: rows})
     return releases.read(name)
 
 
@@ -63,7 +62,5 @@ def validate_records(records: DataFrame, output_dir: str) -> Releases:
     """Publish every record in exactly one of two tables: ``clean``, or ``quarantine`` with its ``problems``."""
     sound, faulty = split_by_soundness(records)
     releases = Releases(records.sparkSession, output_dir)
-    with releases.publishing() as release:
-        sound.write.parquet(f"{release}/clean")
-        faulty.write.parquet(f"{release}/quarantine")
+    releases.publish({"clean": sound, "quarantine": faulty})
     return releases

@@ -81,9 +81,8 @@ def scrape_new_listings(
 def scrape_sites(pages: DataFrame, profiles: DataFrame, unmatched_dir: str) -> DataFrame:
     """The record of every page that has a site profile. The others are listed in the table ``pages`` of a release."""
     profiled = with_site_profiles(pages, profiles)
-    with Releases(pages.sparkSession, unmatched_dir).publishing() as release:
-        unmatched = profiled.where(F.col("site_host").isNull())
-        unmatched.select("page_id", "url", "page_host").write.parquet(f"{release}/pages")
+    unmatched = profiled.where(F.col("site_host").isNull()).select("page_id", "url", "page_host")
+    Releases(pages.sparkSession, unmatched_dir).publish({"pages": unmatched})
     return extract_by_profile(profiled, keep=["page_id", "site_host"])
 
 

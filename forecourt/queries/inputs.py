@@ -14,22 +14,27 @@ SITE = Site(base_url="https://motors.example", allowed_domains=("motors.example"
 
 
 def feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the feed."""
     return read_table(spark, data_dir, "listing_feed")
 
 
 def listings_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed first row of each link."""
     return to_listings(feed_of(spark, data_dir))
 
 
 def pages_of(spark: SparkSession, data_dir: str, table: str = "detail_pages") -> DataFrame:
+    """A table of stored pages, ready for parsing."""
     return read_pages(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def texts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing pages with their raw titles, prices, labels and values."""
     return with_page_texts(pages_of(spark, data_dir), SITE.detail)
 
 
 def hrefs_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index pages with their listing hrefs and next href."""
     return with_hrefs(pages_of(spark, data_dir, "index_pages"), SITE.index)
 
 

@@ -8,24 +8,29 @@ _WHITE_SPACE = r"[\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{
 
 
 def stripped(text: str) -> str:
+    """The text without outer white space."""
     return f"regexp_replace({text}, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')"
 
 
 def number(text: str, data_type: str = "BIGINT") -> str:
+    """The text's first token as a whole number, or null."""
     token = f"replace(split_part({stripped(text)}, ' ', 1), ',', '')"
     return f"try_cast(regexp_extract({token}, '^[0-9]+$') AS {data_type})"
 
 
 def host(url: str) -> str:
+    """The URL's host in lower case, or null."""
     authority = f"regexp_extract({url}, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1)"
     return f"nullif(lower(split_part(string_split({authority}, '@')[-1], ':', 1)), '')"
 
 
 def on_site(url: str) -> str:
+    """Whether the URL is on the site's domain."""
     return f"({host(url)} = 'motors.example' OR ends_with({host(url)}, '.motors.example'))"
 
 
 def key(url: str) -> str:
+    """The URL without its fragment and with its parameters sorted."""
     target = f"split_part({url}, '#', 1)"
     parameters = f"list_sort(string_split(substr({target}, strpos({target}, '?') + 1), '&'))"
     ordered = f"split_part({target}, '?', 1) || '?' || array_to_string({parameters}, '&')"
@@ -33,6 +38,7 @@ def key(url: str) -> str:
 
 
 def union_all(selects: Iterable[str]) -> str:
+    """The rows of all the statements."""
     return "\nUNION ALL\n".join(selects)
 
 

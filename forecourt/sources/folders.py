@@ -21,6 +21,7 @@ class Folder:
         self._fs: JavaObject = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
+        """The path of a child, whether or not it exists."""
         return f"{self.path}/{name}"
 
     def uri(self) -> str:
@@ -42,6 +43,7 @@ class Folder:
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
     def create(self) -> None:
+        """Make the folder if it is not there."""
         self._fs.mkdirs(self._to_path(self.path))
 
     def adopt(self, source: str, name: str) -> None:
@@ -77,5 +79,6 @@ class TemporaryFolder(Folder):
         self._fs.deleteOnExit(self._to_path(self.path))
 
     def remove(self) -> None:
+        """Remove the folder now."""
         self._fs.delete(self._to_path(self.path), True)
         self._fs.cancelDeleteOnExit(self._to_path(self.path))

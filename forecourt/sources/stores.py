@@ -5,9 +5,11 @@ ones. Together these let a job repeat a half-done batch after a stop and end up
 Nothing is ever overwritten; superseded batches are left to the retention policy of the storage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,17 @@ from forecourt.sources.constants import no_rows
 from forecourt.sources.folders import Folder
 
 
+def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write each table to a subfolder of its name. They are written side by side, as most are small."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(rows.write.parquet), f"{folder}/{name}")
+            for name, rows in tables.items()
+        ]
+    for write in writes:
+        write.result()
+
+
 class BatchFolder:
     """A folder of numbered batches, named ``<series>=<number>``."""
 
@@ -33,12 +46,15 @@ class BatchFolder:
         return [batch for batch in self.folder.numbers(self.prefix) if before is None or batch < before]
 
     def last_batch(self) -> int | None:
+        """The highest finished batch, if any."""
         return max(self.batches(), default=None)
 
     def next_batch(self) -> int:
+        """The number after that of the last batch, or 0."""
         return max(self.batches(), default=-1) + 1
 
     def path_of(self, batch: int) -> str:
+        """The folder of a batch."""
         return self.folder.child(f"{self.prefix}{batch}")
 
     def publishing(self, batch: int | None = None) -> AbstractContextManager[str]:
@@ -66,9 +82,11 @@ class AppendTable(_BatchTable):
     """Every batch adds rows."""
 
     def append(self, batch: int, rows: DataFrame) -> None:
+        """Add rows, unless this batch is there already."""
         self._write(batch, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that came ``before`` a batch."""
         return self.read_batches(self.batches(before))
 
 
@@ -76,9 +94,11 @@ class SnapshotTable(_BatchTable):
     """Every batch holds the whole table; readers see the newest finished one."""
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make rows the whole table, as the next batch or as the given one unless that is there already."""
         self._write(self.next_batch() if batch is None else batch, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch."""
         return self.read_batches(self.batches(before)[-1:])
 
 
@@ -101,6 +121,7 @@ class KeyedTable:
         return batch in self._changes
 
     def last_batch(self) -> int | None:
+        """The highest finished batch, if any."""
         return self._changes.last_batch()
 
     def changes_after(self, batch: int | None) -> DataFrame:
@@ -134,6 +155,11 @@ class KeyedTable:
 class Releases(BatchFolder):
     """Tables that belong together and are replaced together, such as the panels of a dashboard."""
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make these tables the next release."""
+        with self.publishing() as release:
+            write_tables(release, tables)
+
     def latest(self) -> str:
         """The folder of the newest finished release."""
         if not (batches := self.batches()):
@@ -141,4 +167,5 @@ class Releases(BatchFolder):
         return self.path_of(batches[-1])
 
     def read(self, table: str) -> DataFrame:
+        """A table of the newest release."""
         return self.spark.read.parquet(f"{self.latest()}/{table}")

@@ -109,7 +109,9 @@ def test_every_measurable_listing_gets_a_segment(spark, data_dir):
     assert_same_rows(
         [row[:4] for row in rows], [row for row in points if row[1] and row[2] is not None and 1950 <= row[3] <= 2030]
     )
-    assert len({row[1:4] for row in rows}) == len({row[1:] for row in rows})
+    n_points = len({row[1:4] for row in rows})
+    assert n_points == len({row[1:] for row in rows})
+    assert n_points < 100 or {row.segment for row in rows} == set(range(8))
 
 
 def test_quick_exits_are_labelled_and_split_by_run(spark, data_dir):
@@ -126,3 +128,16 @@ def test_quick_exits_are_labelled_and_split_by_run(spark, data_dir):
 @pytest.mark.parametrize("train", [train_price_model, train_body_style_model])
 def test_nothing_to_learn_from_gives_null(spark, tmp_path, train):
     assert_same_rows(train(to_listings(feed_frame(spark, [{}])), tmp_path), [("/car/000000", None, False, None)])
+
+
+@pytest.mark.parametrize("price", ["", "100"])
+def test_identical_cars_get_the_overall_exit_rate(spark, tmp_path, price):
+    sightings = [("/old", 1), ("/a", 2), ("/b", 2), ("/c", 2), ("/d", 2), ("/d", 3), ("/d", 4)]
+    feed = feed_frame(spark, [{"link": link, "run_id": run_id, "price": price} for link, run_id in sightings])
+    chances = train_quick_exit_model(feed, tmp_path, test_runs=2).toPandas().exit_probability
+    assert list(chances) == pytest.approx([0.75] * 4, abs=1e-3)
+
+
+def test_identical_cars_are_one_segment(spark, tmp_path):
+    cars = to_listings(feed_frame(spark, [{"price": "5", "km": "0", "used_since": "2020"}] * 3))
+    assert_same_rows(train_market_segments(cars, tmp_path).select("segment"), [(0,)] * 3)

@@ -150,11 +150,9 @@ def test_a_failed_release_leaves_the_earlier_one(spark, tmp_path):
     releases = Releases(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         releases.latest()
-    with releases.publishing() as release:
-        spark.range(1).write.parquet(f"{release}/first")
-    with pytest.raises(PySparkException), releases.publishing() as release:
-        spark.range(5).write.parquet(f"{release}/first")
-        failing(spark.range(5)).write.parquet(f"{release}/second")
+    releases.publish({"first": spark.range(1)})
+    with pytest.raises(PySparkException):
+        releases.publish({"first": spark.range(5), "second": failing(spark.range(5))})
     assert_same_rows(releases.read("first"), [(0,)])
 
 
