@@ -33,10 +33,8 @@ class ImportedExports(BatchFolder):
 
     def read(self, table: str = "records") -> DataFrame:
         """One of the three tables, over all finished loads."""
-        paths = [f"{self.path_of(batch)}/{table}" for batch in self.batches()]
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(*paths) if paths else no_rows(
-            self.spark, _SCHEMAS[table]
-        )
+        schema, paths = _SCHEMAS[table], [f"{self.path_of(batch)}/{table}" for batch in self.batches()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def load(self, files: DataFrame, batch: int | None = None) -> None:
         """Load scanned files as one batch. The log counts a link as new for the first file that has it."""

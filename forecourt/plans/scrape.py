@@ -97,8 +97,7 @@ def publish_pending_requests(requests: DataFrame, output_dir: str) -> DataFrame:
 
 def make_prices_from_pages(spark: SparkSession, pages_path: str, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """What each make costs, from the first capture of every URL. Only make and price are shuffled, not HTML."""
-    texts = with_page_texts(read_pages(spark, pages_path), layout).withColumn(
-        "price_num", to_number(F.get("prices", 0))
-    )
-    records = to_records(texts, layout.labels, keep=["page_id", "price_num"])
+    texts = with_page_texts(read_pages(spark, pages_path), layout)
+    priced = texts.withColumn("price_num", to_number(F.get("prices", 0)))
+    records = to_records(priced, layout.labels, keep=["page_id", "price_num"])
     return price_stats(first_per_key(records, ["link"], ["page_id"]), ["make"])

@@ -8,12 +8,13 @@ from forecourt.sources.constants import no_rows
 from forecourt.sources.folders import Folder
 from forecourt.sources.stores import BatchFolder
 
-# Spark's defaults would escape quotes with a backslash and trim values. With a fixed line ending,
-# line breaks inside values stay as they are.
+# Spark's defaults would escape quotes with a backslash, trim values and take a NUL before a quote for an
+# escape. With a fixed line ending, line breaks inside values stay as they are.
 _CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

@@ -82,6 +82,7 @@ class StreamJob(ABC):
             self.spark.conf.set(_PARTITIONS, configured)
 
     def reader(self) -> DataStreamReader:
+        """A reader of arriving files, at any depth below the folder that it is given."""
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 

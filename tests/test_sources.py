@@ -50,11 +50,15 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 def test_feed_values_survive_for_us_and_for_other_readers(spark, tmp_path):
     records = [(value,) * len(FIELDS) for value in HARD_VALUES] + [tuple(CSV_HEADERS.values())]
+    random = Random(10)
+    records += [["".join(random.choices(HARD_VALUES, k=random.randrange(1, 5))) for _ in FIELDS] for _ in range(3000)]
+    records += [["".join(random.choices(HARD_VALUES, k=50_000)) for _ in FIELDS]]
     feed = CsvFeed(spark, tmp_path)
     feed.append(frame(spark, RECORD_SCHEMA, records))
     assert_same_rows(feed.read(), records)
 
     written = []
+    csv.field_size_limit(1_000_000)
     for path in tmp_path.rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *rows = csv.reader(file, strict=True)
