@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from forecourt.queries import catalogue
 from forecourt.session import local_session
 from tests.awkward_tables import write_awkward_tables, write_tables
 
@@ -47,6 +49,20 @@ def data_dir(request, tmp_path_factory) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, data_dir):
+    """Gives a query's result on the data set. One small query leaves most cores idle, so others run ahead."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    pool = ThreadPoolExecutor(4)
+    ahead = {query: pool.submit(run, query) for query in catalogue().values()}
+    yield lambda query: run(query) if ahead[query].cancel() else ahead[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

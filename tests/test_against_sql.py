@@ -17,12 +17,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, name):
+def test_query_equals_its_statement(result_of, data_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
         expected = database.sql(STATEMENTS[name]).to_arrow_table()
-    actual = catalogue()[name](spark, data_dir).toArrow()
+    actual = result_of(catalogue()[name]).toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))

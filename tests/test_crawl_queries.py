@@ -15,50 +15,50 @@ def links_of(data_dir):
             yield (page["run_id"], plain.key(plain.BASE + href)), page
 
 
-def test_crawl_to_feed(spark, data_dir):
+def test_crawl_to_feed(result_of, data_dir):
     expected = plain.crawled_records(data_dir)
-    assert_same_rows(crawl.crawl_to_feed(spark, data_dir), expected)
-    assert_same_rows(steps.listings_from_snapshot(spark, data_dir), expected)
+    assert_same_rows(result_of(crawl.crawl_to_feed), expected)
+    assert_same_rows(result_of(steps.listings_from_snapshot), expected)
 
 
-def test_extract_listing_links(spark, data_dir):
+def test_extract_listing_links(result_of, data_dir):
     expected = [
         (page["page_id"], pos, page["url"], plain.BASE + href)
         for page in stored_rows(data_dir, "index_pages")
         for pos, href in enumerate(plain.hrefs(page))
     ]
-    assert_same_rows(crawl.extract_listing_links(spark, data_dir), expected)
+    assert_same_rows(result_of(crawl.extract_listing_links), expected)
     assert_same_rows(
-        steps.absolute_url(spark, data_dir), {(row[3].removeprefix(plain.BASE), row[3]) for row in expected}
+        result_of(steps.absolute_url), {(row[3].removeprefix(plain.BASE), row[3]) for row in expected}
     )
 
 
-def test_next_page_edges(spark, data_dir):
+def test_next_page_edges(result_of, data_dir):
     found = [(page["page_id"], page["url"], plain.next_href(page)) for page in stored_rows(data_dir, "index_pages")]
     expected = [(*row, plain.BASE + row[2] if "page" in (row[2] or "") else None) for row in found]
-    assert_same_rows(crawl.next_page_edges(spark, data_dir), expected)
-    assert_same_rows(steps.extract_next_page(spark, data_dir), found)
-    assert_same_rows(steps.filter_next_page(spark, data_dir), [(*row[:2], row[3]) for row in expected if row[3]])
+    assert_same_rows(result_of(crawl.next_page_edges), expected)
+    assert_same_rows(result_of(steps.extract_next_page), found)
+    assert_same_rows(result_of(steps.filter_next_page), [(*row[:2], row[3]) for row in expected if row[3]])
 
 
-def test_pagination_closure(spark, data_dir):
+def test_pagination_closure(result_of, data_dir):
     visits = sorted(
         (page["page_id"], run_id, page["url"], n_hops)
         for run_id, _, pages, _, _ in plain.walks(data_dir)
         for n_hops, page in enumerate(pages)
     )
-    assert_same_rows(crawl.pagination_closure(spark, data_dir), plain.firsts(visits, lambda visit: visit[0]).values())
+    assert_same_rows(result_of(crawl.pagination_closure), plain.firsts(visits, lambda visit: visit[0]).values())
 
 
-def test_pagination_chain_ends(spark, data_dir):
+def test_pagination_chain_ends(result_of, data_dir):
     expected = [
         (run_id, start, len(pages), pages[-1]["page_id"] if pages else None, reason)
         for run_id, start, pages, _, reason in plain.walks(data_dir)
     ]
-    assert_same_rows(crawl.pagination_chain_ends(spark, data_dir), expected)
+    assert_same_rows(result_of(crawl.pagination_chain_ends), expected)
 
 
-def test_route_requests(spark, data_dir):
+def test_route_requests(result_of, data_dir):
     requests = {
         "index": {(run_id, key) for run_id, _, _, keys, _ in plain.walks(data_dir) for key in keys},
         "detail": plain.detail_requests(data_dir),
@@ -67,10 +67,10 @@ def test_route_requests(spark, data_dir):
     for kind, of_kind in requests.items():
         stored = plain.firsts(stored_rows(data_dir, f"{kind}_pages"), plain.request_of)
         expected += [(*request, kind, stored.get(request, {}).get("page_id")) for request in of_kind]
-    assert_same_rows(crawl.route_requests(spark, data_dir), expected)
+    assert_same_rows(result_of(crawl.route_requests), expected)
 
 
-def test_route_pages(spark, data_dir):
+def test_route_pages(result_of, data_dir):
     starts, expected = stored_rows(data_dir, "start_urls"), set()
     for (run_id, _), page in plain.firsts(stored_rows(data_dir, "index_pages"), plain.request_of).items():
         links = [(plain.BASE + href, "detail") for href in plain.hrefs(page)]
@@ -78,27 +78,27 @@ def test_route_pages(spark, data_dir):
             links.append((plain.BASE + plain.next_href(page), "index"))
         expected |= {(run_id, plain.key(url), kind) for url, kind in links if plain.on_site(url)}
         expected |= {(run_id, plain.key(start["url"]), "index") for start in starts}
-    assert_same_rows(steps.route_pages(spark, data_dir), expected)
+    assert_same_rows(result_of(steps.route_pages), expected)
 
 
-def test_link_coverage(spark, data_dir):
+def test_link_coverage(result_of, data_dir):
     n_links = Counter(request for request, _ in links_of(data_dir))
     captures, expected = plain.grouped(stored_rows(data_dir, "detail_pages"), plain.request_of), []
     for request in {*n_links, *captures}:
         ids = [page["page_id"] for page in captures[request]]
         outcome = "dead" if not ids else "followed" if n_links[request] else "unlinked"
         expected.append((*request, n_links[request], len(ids), min(ids, default=None), outcome))
-    assert_same_rows(crawl.link_coverage(spark, data_dir), expected)
+    assert_same_rows(result_of(crawl.link_coverage), expected)
 
 
-def test_follow_links(spark, data_dir):
+def test_follow_links(result_of, data_dir):
     stored = plain.firsts(stored_rows(data_dir, "detail_pages"), plain.request_of)
     linked = {request for request, _ in links_of(data_dir) if plain.on_site(request[1])}
     expected = [(page["page_id"], page["run_id"], page["url"]) for request, page in stored.items() if request in linked]
-    assert_same_rows(steps.follow_links(spark, data_dir), expected)
+    assert_same_rows(result_of(steps.follow_links), expected)
 
 
-def test_stream_link_arrivals(spark, data_dir):
+def test_stream_link_arrivals(result_of, data_dir):
     timed = [page for page in stored_rows(data_dir, "detail_pages") if page["fetched_at"]]
     captures, expected = plain.grouped(timed, plain.request_of), []
     sightings = sorted((request, page["fetched_at"]) for request, page in links_of(data_dir) if page["fetched_at"])
@@ -106,4 +106,4 @@ def test_stream_link_arrivals(spark, data_dir):
         times = [page["fetched_at"] for page in captures[request]]
         in_time = [time for time in times if found_at <= time <= found_at + timedelta(hours=1)]
         expected.append((*request, found_at, min(in_time, default=None)))
-    assert_same_rows(streams.stream_link_arrivals(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_link_arrivals), expected)

@@ -12,10 +12,10 @@ from tests import brute_force as plain
 from tests.helpers import assert_same_rows, stored_rows, tuples
 
 
-def test_approx_distinct_listings(spark, data_dir):
+def test_approx_distinct_listings(result_of, data_dir):
     groups = plain.grouped(stored_rows(data_dir, "listing_feed"), lambda row: (row["run_id"], row["make"]))
     runs = sorted({run_id for run_id, _ in groups})
-    result = tuples(exploration.approx_distinct_listings(spark, data_dir))
+    result = tuples(result_of(exploration.approx_distinct_listings))
     assert_same_rows([row[:3] for row in result], [(*key, len(rows)) for key, rows in groups.items()])
     for run_id, make, _, *estimates in result:
         for span, estimate in zip((1, 4), estimates):
@@ -23,11 +23,11 @@ def test_approx_distinct_listings(spark, data_dir):
             assert estimate == pytest.approx(len(links), rel=0.05, abs=2)
 
 
-def test_approx_frequent_models(spark, data_dir):
+def test_approx_frequent_models(result_of, data_dir):
     combinations = ((row["make"], row["model"], row["used_since"]) for row in stored_rows(data_dir, "listing_feed"))
     counts = Counter(filter(all, combinations))
     total = counts.total()
-    result = tuples(exploration.approx_frequent_models(spark, data_dir))
+    result = tuples(result_of(exploration.approx_frequent_models))
     assert {row[:3] for row in result} >= {key for key, count in counts.items() if count >= 0.005 * total}
     for *key, estimate, n_total in result:
         assert n_total == total
@@ -35,7 +35,7 @@ def test_approx_frequent_models(spark, data_dir):
         assert abs(estimate - counts[tuple(key)]) <= 0.001 * total
 
 
-def test_approx_price_quantiles(spark, data_dir):
+def test_approx_price_quantiles(result_of, data_dir):
     entries = [
         (group, row["price_num"])
         for row in plain.listings(data_dir)
@@ -43,7 +43,7 @@ def test_approx_price_quantiles(spark, data_dir):
         if row["price_num"] is not None
     ]
     groups = plain.grouped(entries, lambda entry: entry[0])
-    result = tuples(exploration.approx_price_quantiles(spark, data_dir))
+    result = tuples(result_of(exploration.approx_price_quantiles))
     assert_same_rows([row[:4] for row in result], [(*key, len(group)) for key, group in groups.items()])
     for row in result:
         prices = sorted(price for _, price in groups[row[:3]])
@@ -54,23 +54,23 @@ def test_approx_price_quantiles(spark, data_dir):
             assert bisect_right(prices, estimate) >= (share - 0.01) * len(prices)
 
 
-def test_approx_seen_filter(spark, data_dir):
+def test_approx_seen_filter(result_of, data_dir):
     seen = {row["url"] for row in stored_rows(data_dir, "seen_urls")}
     firsts = plain.firsts(stored_rows(data_dir, "detail_pages"), lambda page: page["url"])
     new = {(url, page["page_id"]) for url, page in firsts.items() if url not in seen}
-    result = tuples(exploration.approx_seen_filter(spark, data_dir))
+    result = tuples(result_of(exploration.approx_seen_filter))
     assert len(set(result)) == len(result)
     assert set(result) <= new
     assert len(new) - len(result) <= max(3, 0.01 * len(new))
 
 
-def test_similar_listings_are_exactly_the_nearest(spark, data_dir):
+def test_similar_listings_are_exactly_the_nearest(result_of, data_dir):
     numbers = ("price_num", "km_num", "year_num")
     cars = [
         car for car in plain.listings(data_dir) if car["make"] and car["model"] and None not in map(car.get, numbers)
     ]
     found = plain.grouped(
-        tuples(valuation.similar_listings(spark, data_dir).orderBy("similar_rank")), lambda row: row[0]
+        tuples(result_of(valuation.similar_listings).orderBy("similar_rank")), lambda row: row[0]
     )
     assert set(found) <= {car["link"] for car in cars}
     for group in plain.grouped(cars, lambda car: (car["make"], car["model"])).values():
@@ -85,7 +85,7 @@ def test_similar_listings_are_exactly_the_nearest(spark, data_dir):
             assert np.allclose([distances[index_of[row[1]]] for row in found[link]], nearest, rtol=1e-9)
 
 
-def test_price_feature_effects(spark, data_dir):
+def test_price_feature_effects(result_of, data_dir):
     cars = [
         car
         for car in plain.listings(data_dir)
@@ -101,4 +101,4 @@ def test_price_feature_effects(spark, data_dir):
     penalty = np.diag([float(feature != "intercept") for feature, _ in terms])
     coefficients = np.linalg.solve(design.T @ design + penalty, design.T @ np.log([car["price_num"] for car in cars]))
     expected = [(*term, float(factor)) for term, factor in zip(terms, np.exp(coefficients))]
-    assert_same_rows(valuation.price_feature_effects(spark, data_dir), expected)
+    assert_same_rows(result_of(valuation.price_feature_effects), expected)

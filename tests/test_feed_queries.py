@@ -19,10 +19,10 @@ def sound_rows(data_dir):
     ]
 
 
-def test_feed_import(spark, data_dir):
+def test_feed_import(result_of, data_dir):
     expected = sound_rows(data_dir)
-    assert_same_rows(steps.scan_listings_csv(spark, data_dir), expected)
-    assert_same_rows(feeds.feed_import(spark, data_dir), [(row[0], *row[2:]) for row in expected])
+    assert_same_rows(result_of(steps.scan_listings_csv), expected)
+    assert_same_rows(result_of(feeds.feed_import), [(row[0], *row[2:]) for row in expected])
 
 
 def panels_of(rows):
@@ -37,15 +37,15 @@ def panels_of(rows):
     return [(*item, *plain.price_stats([price for _, price in group])) for item, group in panels.items()]
 
 
-def test_feed_to_dashboard(spark, data_dir):
-    assert_same_rows(feeds.feed_to_dashboard(spark, data_dir), panels_of(sound_rows(data_dir)))
+def test_feed_to_dashboard(result_of, data_dir):
+    assert_same_rows(result_of(feeds.feed_to_dashboard), panels_of(sound_rows(data_dir)))
 
 
-def test_crawl_to_dashboard(spark, data_dir):
-    assert_same_rows(crawl.crawl_to_dashboard(spark, data_dir), panels_of(plain.crawled_records(data_dir)))
+def test_crawl_to_dashboard(result_of, data_dir):
+    assert_same_rows(result_of(crawl.crawl_to_dashboard), panels_of(plain.crawled_records(data_dir)))
 
 
-def test_tidy_listings(spark, data_dir):
+def test_tidy_listings(result_of, data_dir):
     cars = plain.listings(data_dir)
     names = {(car["make"], car["model"]) for car in cars if car["make"] and car["model"]}
     for car in (car for car in cars if not (car["make"] and car["model"])):
@@ -58,21 +58,21 @@ def test_tidy_listings(spark, data_dir):
         usual = plain.firsts(sorted(filter(folded.get, uses), key=lambda text: (-uses[text], text)), folded.get)
         for car in cars:
             car[field] = usual.get(folded.get(car[field]), car[field])
-    assert_same_rows(records.tidy_listings(spark, data_dir), [map(car.get, FIELDS) for car in cars])
+    assert_same_rows(result_of(records.tidy_listings), [map(car.get, FIELDS) for car in cars])
 
 
-def test_stream_feed_import(spark, data_dir):
+def test_stream_feed_import(result_of, data_dir):
     known, expected = set(), []
     for file in stored_rows(data_dir, "feed_files"):
         if rows := [record for _, record in plain.export_records(file["csv_text"])]:
             links = [record[-1] for record in rows if record]
             expected.append((file["file_id"], len(links), rows.count(None), len(set(links) - known)))
             known.update(links)
-    assert_same_rows(streams.stream_feed_import(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_feed_import), expected)
 
 
-def test_dashboard_star_schema(spark, data_dir):
-    facts = feeds.dashboard_star_schema(spark, data_dir)
+def test_dashboard_star_schema(result_of, data_dir):
+    facts = result_of(feeds.dashboard_star_schema)
     values = facts.drop("vehicle_key", "feature_key", "city_key")
     assert_same_rows(values, [[listing[name] for name in values.columns] for listing in plain.listings(data_dir)])
     rows = facts.collect()
@@ -81,8 +81,8 @@ def test_dashboard_star_schema(spark, data_dir):
         assert len(pairs) == len({key for key, _ in pairs} - {None}) == len({member for _, member in pairs})
 
 
-def test_dashboard_sample(spark, data_dir):
-    sample = plain.grouped(feeds.dashboard_sample(spark, data_dir).collect(), lambda row: row.make)
+def test_dashboard_sample(result_of, data_dir):
+    sample = plain.grouped(result_of(feeds.dashboard_sample).collect(), lambda row: row.make)
     listings = plain.listings(data_dir)
     assert set(sample) == set(Counter(listing["make"] for listing in listings))
     for make, group in plain.grouped(listings, lambda listing: listing["make"]).items():

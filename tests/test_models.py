@@ -87,11 +87,11 @@ def test_held_out_prices_are_never_trained_on(spark, small_dir, tmp_path):
     assert after == pytest.approx(before, rel=1e-3)
 
 
-def test_every_listing_gets_a_price_and_a_style(spark, data_dir):
+def test_every_listing_gets_a_price_and_a_style(result_of, data_dir):
     listings = plain.listings(data_dir)
     prices, styles = (
-        learning.price_model(spark, data_dir)
-        .collect(), learning.body_style_model(spark, data_dir)
+        result_of(learning.price_model)
+        .collect(), result_of(learning.body_style_model)
         .collect()
     )
     assert_same_rows([row[:2] for row in prices], [(car["link"], car["price_num"]) for car in listings])
@@ -103,8 +103,8 @@ def test_every_listing_gets_a_price_and_a_style(spark, data_dir):
     }
 
 
-def test_every_measurable_listing_gets_a_segment(spark, data_dir):
-    rows = learning.market_segments(spark, data_dir).collect()
+def test_every_measurable_listing_gets_a_segment(result_of, data_dir):
+    rows = result_of(learning.market_segments).collect()
     points = [(car["link"], car["price_num"], car["km_num"], car["year_num"] or 0) for car in plain.listings(data_dir)]
     assert_same_rows(
         [row[:4] for row in rows], [row for row in points if row[1] and row[2] is not None and 1950 <= row[3] <= 2030]
@@ -114,14 +114,14 @@ def test_every_measurable_listing_gets_a_segment(spark, data_dir):
     assert n_points < 100 or {row.segment for row in rows} == set(range(8))
 
 
-def test_quick_exits_are_labelled_and_split_by_run(spark, data_dir):
+def test_quick_exits_are_labelled_and_split_by_run(result_of, data_dir):
     feed = stored_rows(data_dir, "listing_feed")
     runs, expected = sorted({row["run_id"] for row in feed}), []
     for link, rows in plain.grouped(feed, lambda row: row["link"]).items():
         seen_in = {row["run_id"] for row in rows}
         if min(seen_in) in runs[1:-2]:
             expected.append((link, len(seen_in) == 1, min(seen_in) in runs[-7:], True))
-    result = learning.quick_exit_model(spark, data_dir)
+    result = result_of(learning.quick_exit_model)
     assert_same_rows(result.withColumn("exit_probability", F.col("exit_probability").between(0, 1)), expected)
 
 

@@ -25,14 +25,14 @@ def pairs_of(data_dir):
             yield page["page_id"], pos, label, value, label not in dict(pairs[pos + 1 :])
 
 
-def test_extract_listings(spark, data_dir):
+def test_extract_listings(result_of, data_dir):
     expected = [(page["page_id"], *plain.record(page)) for page in stored(data_dir)]
-    assert_same_rows(pages.extract_listings(spark, data_dir), expected)
-    assert_same_rows(steps.project_listing(spark, data_dir), [row[1:] for row in expected])
-    assert_same_rows(steps.extract_title(spark, data_dir), [(row[0], row[-1], row[1]) for row in expected])
-    assert_same_rows(steps.extract_price(spark, data_dir), [(row[0], row[-1], row[2]) for row in expected])
+    assert_same_rows(result_of(pages.extract_listings), expected)
+    assert_same_rows(result_of(steps.project_listing), [row[1:] for row in expected])
+    assert_same_rows(result_of(steps.extract_title), [(row[0], row[-1], row[1]) for row in expected])
+    assert_same_rows(result_of(steps.extract_price), [(row[0], row[-1], row[2]) for row in expected])
     labelled = [(row[0], *row[3:-1]) for row in expected if set(row[3:-1]) != {None}]
-    assert_same_rows(steps.pivot_features(spark, data_dir), labelled)
+    assert_same_rows(result_of(steps.pivot_features), labelled)
 
 
 def test_layout_reader_finds_what_the_layouts_xpath_finds(spark, data_dir):
@@ -41,25 +41,25 @@ def test_layout_reader_finds_what_the_layouts_xpath_finds(spark, data_dir):
     assert_same_rows(with_page_texts(source).select("page_id", *selectors), by_xpath)
 
 
-def test_pages_to_make_prices(spark, data_dir):
+def test_pages_to_make_prices(result_of, data_dir):
     firsts = plain.firsts(stored(data_dir), lambda page: page["url"]).values()
     expected = [
         (make, *plain.price_stats([plain.number(plain.parts(page["html"])[1]) for page in group]))
         for make, group in plain.grouped(firsts, lambda page: plain.record(page)[2]).items()
     ]
-    assert_same_rows(pages.pages_to_make_prices(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.pages_to_make_prices), expected)
 
 
-def test_incremental_scrape(spark, data_dir):
+def test_incremental_scrape(result_of, data_dir):
     seen, expected = {row["url"] for row in stored_rows(data_dir, "seen_urls")}, []
     for page in sorted(stored(data_dir), key=lambda page: page["run_id"]):
         if page["url"] not in seen:
             seen.add(page["url"])
             expected.append((page["run_id"], page["page_id"], *plain.record(page)))
-    assert_same_rows(pages.incremental_scrape(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.incremental_scrape), expected)
 
 
-def test_multi_site_listings(spark, data_dir):
+def test_multi_site_listings(result_of, data_dir):
     profiles = sorted(
         (list(row.values()) for row in stored_rows(data_dir, "site_profiles")), key=lambda row: -len(row[0])
     )
@@ -67,10 +67,10 @@ def test_multi_site_listings(spark, data_dir):
     for page in stored(data_dir):
         for site, *names in [row for row in profiles if f".{plain.host(page['url'])}".endswith(f".{row[0]}")][:1]:
             expected.append((page["page_id"], site, *plain.record(page, names[:6], names[6:])))
-    assert_same_rows(pages.multi_site_listings(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.multi_site_listings), expected)
 
 
-def test_select_nodes(spark, data_dir):
+def test_select_nodes(result_of, data_dir):
     expected = []
     for page in stored_rows(data_dir, "pages"):
         root = plain.tree(page["html"])
@@ -81,20 +81,20 @@ def test_select_nodes(spark, data_dir):
             "advert": plain.texts(plain.below(root, "div", "ad")),
         }
         expected += [(page["page_id"], name, *match) for name, texts in matches.items() for match in enumerate(texts)]
-    assert_same_rows(pages.select_nodes(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.select_nodes), expected)
 
 
-def test_feature_pairs(spark, data_dir):
+def test_feature_pairs(result_of, data_dir):
     pairs = list(pairs_of(data_dir))
     expected = [(*pair[:4], FIELD_OF.get(pair[2]), pair[4] and pair[2] in FIELD_OF) for pair in pairs]
-    assert_same_rows(pages.feature_pairs(spark, data_dir), expected)
-    assert_same_rows(steps.zip_features(spark, data_dir), pairs)
+    assert_same_rows(result_of(pages.feature_pairs), expected)
+    assert_same_rows(result_of(steps.zip_features), pairs)
     known = [(page_id, pos, field, value) for page_id, pos, _, value, field, _ in expected if field]
-    assert_same_rows(steps.map_features(spark, data_dir), known)
+    assert_same_rows(result_of(steps.map_features), known)
 
 
-def test_extract_features(spark, data_dir):
-    rows = steps.extract_features(spark, data_dir).collect()
+def test_extract_features(result_of, data_dir):
+    rows = result_of(steps.extract_features).collect()
     stripped = [(*row[:3], *(text and text.strip() for text in row[3:])) for row in rows]
     expected = [
         (page["page_id"], page["url"], pos, *entry)
@@ -121,15 +121,15 @@ def values_by_item(page):
     return values
 
 
-def test_realigned_listings(spark, data_dir):
+def test_realigned_listings(result_of, data_dir):
     expected = [
         (page["page_id"], *plain.record(page)[:2], *map(values_by_item(page).get, plain.LABELS), page["url"])
         for page in stored(data_dir)
     ]
-    assert_same_rows(pages.realigned_listings(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.realigned_listings), expected)
 
 
-def test_misaligned_features(spark, data_dir):
+def test_misaligned_features(result_of, data_dir):
     expected = []
     for page in stored(data_dir):
         by_position, by_block = dict(zip(*plain.parts(page["html"])[2:])), values_by_item(page)
@@ -137,10 +137,10 @@ def test_misaligned_features(spark, data_dir):
             (page["page_id"], label, page["url"], by_position.get(label), by_block.get(label)) for label in plain.LABELS
         ]
         expected += [row for row in readings if row[3] != row[4]]
-    assert_same_rows(pages.misaligned_features(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.misaligned_features), expected)
 
 
-def test_unknown_labels(spark, data_dir):
+def test_unknown_labels(result_of, data_dir):
     shown = [(label, page) for page in stored(data_dir) for label in set(plain.parts(page["html"])[2]) - set(FIELD_OF)]
     paired, expected = plain.grouped(pairs_of(data_dir), lambda pair: pair[2]), []
     for label, group in plain.grouped(shown, lambda entry: entry[0]).items():
@@ -148,10 +148,10 @@ def test_unknown_labels(spark, data_dir):
         top = min(values, key=lambda value: (-values[value], value), default=None)
         urls, runs = {page["url"] for _, page in group}, {page["run_id"] for _, page in group}
         expected.append((label, len(group), len(urls), min(runs), top))
-    assert_same_rows(pages.unknown_labels(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.unknown_labels), expected)
 
 
-def test_selector_health(spark, data_dir):
+def test_selector_health(result_of, data_dir):
     in_run_order = sorted(stored(data_dir), key=lambda page: page["run_id"])
     expected, last_rate = [], {}
     for (run_id, host), group in plain.grouped(
@@ -162,16 +162,16 @@ def test_selector_health(spark, data_dir):
         n_uneven, rate = sum(len(parts[2]) != len(parts[3]) for parts in found), counts[1] / len(group)
         expected.append((run_id, host, len(group), *counts, n_uneven, rate, last_rate.get(host)))
         last_rate[host] = rate
-    assert_same_rows(pages.selector_health(spark, data_dir), expected)
+    assert_same_rows(result_of(pages.selector_health), expected)
 
 
-def test_stream_listings(spark, data_dir):
+def test_stream_listings(result_of, data_dir):
     records = map(plain.record, plain.firsts(stored(data_dir), lambda page: (page["run_id"], page["url"])).values())
     expected = [(*record[:2], *(text or None for text in record[2:])) for record in records]
-    assert_same_rows(streams.stream_listings(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_listings), expected)
 
 
-def test_stream_capture_windows(spark, data_dir):
+def test_stream_capture_windows(result_of, data_dir):
     def hour_of(page):
         return page["run_id"], page["fetched_at"].replace(minute=0, second=0, microsecond=0)
 
@@ -181,4 +181,4 @@ def test_stream_capture_windows(spark, data_dir):
         expected.append(
             (*hour, len(group), len({page["url"] for page in group}), n_untitled, n_untitled * 10 > len(group))
         )
-    assert_same_rows(streams.stream_capture_windows(spark, data_dir), expected)
+    assert_same_rows(result_of(streams.stream_capture_windows), expected)
