@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -14,10 +14,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach, kept until the application or the ``scratch_scope`` ends."""
-    folder = TemporaryFolder(spark, _shared_dir(spark), f"forecourt-{purpose}")
-    if scope := _scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _scratch_folder(spark, purpose).path
 
 
 @contextmanager
@@ -34,9 +31,31 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     The table outlives lost executors and cuts the lineage of loops. Unlike a checkpoint it is columnar
     and has a known size, so later steps prune it and Spark can choose their joins well.
     """
-    path = f"{scratch_dir(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _written(rows, _scratch_folder(rows.sparkSession, purpose), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    folder = _scratch_folder(spark, purpose)
+    with scratch_scope():
+        return _written(compute(), folder)
+
+
+class LoopTable:
+    """The state of a loop, of which only the latest pass takes up space."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next pass, then remove the pass before it."""
+        folder = _scratch_folder(rows.sparkSession, self._purpose)
+        table = _written(rows, folder)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return table
 
 
 @contextmanager
@@ -48,6 +67,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_dir(spark), f"forecourt-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder, partition_by: Sequence[str] = ()) -> DataFrame:
+    path = folder.child("rows")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def _shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
