@@ -48,13 +48,16 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
-def _label_nodes(edges: pa.Table) -> pa.Table:
-    """Union-find on whole arrays: hook each root to the least root beside it, then flatten the trees."""
-    nodes, ends = np.unique(np.concatenate([edges["node_a"], edges["node_b"]]), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
+def least_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Union-find within a task, on whole arrays: hook each root to the least root beside it, then flatten the trees."""
+    root = np.arange(n_nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _label_nodes(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([edges["node_a"], edges["node_b"]]), return_inverse=True)
+    return pa.table({"node": nodes, "component": nodes[least_reachable(*ends.reshape(2, -1), len(nodes))]})
