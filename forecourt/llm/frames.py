@@ -3,15 +3,19 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.arrays import from_blobs, to_blobs
 from forecourt.operators.dedup import first_per_key
 from forecourt.sources.scratch import materialize, materialize_result
 
 # So many ids make a hash table of at most 200 MB.
 MAX_BROADCAST_IDS = 4_000_000
 
+_NUMBERS_PER_CHUNK = 4096
 _LITTLE_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Otherwise the shuffle files of a finished step stay until the JVM happens to collect its garbage.
@@ -75,6 +79,35 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     return rows.limit(0).unionByName(filter_by_ids(rows, repeated, "left_anti")).unionByName(chosen)
 
 
+def sum_vectors(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the vectors of ``size`` numbers that all batches of rows give.
+
+    Each task adds up its own, and a shuffle adds those chunk by chunk, so only one vector is ever collected.
+    """
+    offsets = np.append(np.arange(0, size, _NUMBERS_PER_CHUNK), size)
+    schema = "start bigint, numbers binary"
+
+    def summing(read: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size)
+            for batch in batches:
+                total += read(batch)
+            chunks = pa.record_batch({"start": offsets[:-1], "numbers": to_blobs(total, offsets)})
+            yield chunks.filter(np.logical_or.reduceat(total != 0, offsets[:-1]))
+
+        return add_up
+
+    def from_chunks(chunks: pa.RecordBatch | pa.Table) -> np.ndarray:
+        total, (numbers, bounds) = np.zeros(size), from_blobs(chunks["numbers"], float)
+        for start, chunk in zip(chunks["start"].to_pylist(), np.split(numbers, bounds[1:-1])):
+            total[start : start + len(chunk)] += chunk
+        return total
+
+    partial = rows.mapInArrow(summing(vector_of), schema)
+    with sparing_disk(rows.sparkSession):
+        return from_chunks(partial.repartition("start").mapInArrow(summing(from_chunks), schema).toArrow())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, where Spark would compute it anew in every lambda that uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

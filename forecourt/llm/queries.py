@@ -3,16 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.chat import digest_conversations, format_conversations, parse_conversations
+from forecourt.llm.embedding_dedup import embedding_duplicates
 from forecourt.llm.frames import spread
+from forecourt.llm.hidden_markov import score_documents
+from forecourt.llm.kneser_ney import grade_by_language, perplexities, train_kneser_ney, trusted_documents
 from forecourt.llm.language_id import identify_language, train_language_model
 from forecourt.llm.minhash import near_duplicates
 from forecourt.llm.mixing import plan_mix, repeating_weights
 from forecourt.llm.packing import pack_pieces
+from forecourt.llm.quality_rules import apply_quality_rules
 from forecourt.llm.suffix_dedup import remove_repeats
 from forecourt.llm.tokenizing import tokenize_pieces, tokenizer_file
 from forecourt.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -52,12 +58,42 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings that cosines of 0.9 or more link."""
+    return embedding_duplicates(read_corpus(spark, sf_dir, "embeddings", "vec_id", "embedding"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The measures of each document, and whether it is worth keeping without the lines that its source repeats."""
+    docs = read_corpus(spark, sf_dir, "documents", "doc_id", "text", "source")
+    return apply_quality_rules(docs, host=F.col("source")).drop("text", "source", "clean_text")
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of each document under a hidden Markov model that has not seen a seventh of them."""
+    return score_documents(read_corpus(spark, sf_dir, "documents", "doc_id", "text"), held_out=in_fold(7, 2))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates(read_corpus(spark, sf_dir, "documents", "doc_id", "text"))
 
 
+def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether it is in its language's best nine tenths."""
+    docs = read_corpus(spark, sf_dir, "documents", "doc_id", "text", "lang")
+    model = train_kneser_ney(trusted_documents(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
+    return grade_by_language(perplexities(docs, model))
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2, 3, 1, ... in a mix as large as the corpus."""
     docs = read_corpus(spark, sf_dir, "documents", "doc_id", "text", "source")
     return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS)).usage()
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations with the loss on the assistant's words alone, and digest what reads back from the ids."""
+    tokenizer = tokenizer_file(CHAT_TOKENIZER)
+    formatted = format_conversations(turns, tokenizer, learn_to_stop=False)
+    return digest_conversations(parse_conversations(formatted, tokenizer))

@@ -10,6 +10,9 @@ from forecourt.llm.arrays import GOLDEN, ArrowColumn, eight_bytes, from_blobs, o
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
+# Stand-ins, among the hashes of words, for the beginning and the end of a text.
+BEGIN, END = scramble(np.array([1, 2], np.uint64))
+
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
