@@ -59,15 +59,16 @@ def apply_quality_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -
     n_words, n_removed = F.col("n_words"), F.zeroifnull("n_removed_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     depleted = n_words - n_removed < F.greatest(F.lit(rules.min_words), rules.min_left_share * n_words)
-    return lookup(measured, removals, ["doc_id", "doc_key"], "left").select(
-        "row.*",
-        *_MEASURES,
-        base_failed.alias("base_failed"),
-        (~base_failed & ~depleted).alias("kept"),
-        F.zeroifnull(F.array_size("numbers")).cast("bigint").alias("n_removed_lines"),
-        n_removed.alias("n_removed_words"),
-        F.coalesce(_without_lines(F.col("row.text"), F.col("numbers")), "row.text").alias("clean_text"),
+    judged = lookup(measured, removals, ["doc_id", "doc_key"], "left").withColumns(
+        {
+            "base_failed": base_failed,
+            "kept": ~base_failed & ~depleted,
+            "n_removed_lines": F.zeroifnull(F.array_size("numbers")).cast("bigint"),
+            "n_removed_words": n_removed,
+            "clean_text": F.coalesce(_without_lines(F.col("row.text"), F.col("numbers")), "row.text"),
+        }
     )
+    return judged.select("row.*", *_MEASURES, *_VERDICTS)
 
 
 def text_measures(text: Column, window: int = 5) -> Column:
