@@ -1,24 +1,25 @@
 """Loose HTML as a list of nodes: the one step of reading a page that Spark has no function for.
 
-It follows the browser's rules for what real pages get wrong: unclosed, stray and implied tags, odd
-quoting and case, entities, and markup inside scripts and comments. It never moves a node once placed,
-as a browser does for stray content in tables and for a formatting tag that is closed inside a block.
+It follows the browser's rules for what real pages get wrong: unclosed, stray, implied and misnested tags, odd
+quoting and case, entities, stray content in tables, and markup inside scripts and comments. Pages may nest to any
+depth, and no step walks up through their ancestors.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from bisect import bisect_left, insort
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from operator import attrgetter
 from typing import NamedTuple
 
 TEXT, COMMENT = "#text", "#comment"
-
-# Browsers stop nesting here too; deeper elements become siblings.
-MAX_DEPTH = 512
+BLANKS = " \t\n\f"
 
 # Element groups of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,6 +35,8 @@ _SECTIONS = ("tbody", "thead", "tfoot")
 _TABLE_PARENTS = {"td": ("tr",), "th": ("tr",), "tr": _SECTIONS} | {
     name: ("table",) for name in (*_SECTIONS, "caption", "colgroup")
 }
+_TABLE_FRAME = frozenset(("table", "tr", *_SECTIONS))
+_TABLE_CONTENT = frozenset((*_TABLE_PARENTS, "col", "script", "style", "template", COMMENT))
 _SCOPES = frozenset("html table caption td th object marquee".split())
 _SPECIAL = _BLOCKS | _SCOPES | {"body", "button", "select", *_TABLE_PARENTS}
 _ITEM_SCOPES = _SPECIAL - {"address", "div", "p"}
@@ -44,6 +47,7 @@ _ENDED_BY = {
     "dt": ({"dd", "dt"}, _ITEM_SCOPES),
     "option": ({"option"}, _SPECIAL),
     "button": ({"button"}, _SCOPES),
+    "table": ({"table"}, _SCOPES),
 }
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -62,24 +66,23 @@ _ENTITY = re.compile(r"&(?:#0*([0-9]+)|#x0*([0-9a-f]+)|[a-z][a-z0-9]*);?", _FLAG
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element, text or comment. ``name`` is the tag in lower case, ``TEXT`` or ``COMMENT``."""
+    """An element, text or comment. ``name`` is the tag in lower case, ``TEXT`` or ``COMMENT``.
+
+    The ``parts`` of a text are its places among the texts of ``split_page``. Those of an element are its children,
+    and its ``rank`` orders it among the open elements; both serve only while the page is being built.
+    """
 
     parent: Node | None
     name: str
     attributes: dict[str, str]
     text: str = ""
+    parts: list = field(default_factory=list)
+    rank: int = 0
 
     def matches(self, name: str, css_class: str) -> bool:
         """Whether this is such an element, with exactly this class attribute."""
         return self.name == name and self.attributes.get("class") == css_class
 
-    def enclosing(self, name: str, css_class: str) -> Node | None:
-        """The nearest ancestor with this tag and class attribute."""
-        node = self.parent
-        while node is not None and not node.matches(name, css_class):
-            node = node.parent
-        return node
-
 
 class Tag(NamedTuple):
     """One piece of markup. ``raw_text`` is the content of an element that holds no markup, such as a script."""
@@ -126,19 +129,30 @@ def read_tag(markup: str) -> Tag:
 def build_tree(tags: Iterable[Tag], texts: Sequence[str]) -> list[Node]:
     """The nodes, in document order, of a page that ``split_page`` has taken apart."""
     tree = _Tree()
-    tree.add_text(texts[0])
-    for (name, is_end, is_self_closing, attributes, raw_text), text in zip(tags, texts[1:]):
+    tree.add_text(texts[0], 0)
+    for place, (name, is_end, is_self_closing, attributes, raw_text) in enumerate(tags, 1):
         if is_end:
             tree.end(name)
         elif name == COMMENT:
-            tree.nodes.append(Node(tree.current, COMMENT, {}))
+            tree.add(Node(tree.open.top, COMMENT, {}))
         else:
             tree.start(name, dict(attributes), is_self_closing)
             if raw_text:
-                tree.nodes.append(Node(tree.current, TEXT, {}, raw_text))
-        if text:
-            tree.add_text(text)
-    return tree.nodes
+                tree.add(Node(tree.open.top, TEXT, {}, raw_text))
+        if texts[place]:
+            tree.add_text(texts[place], place)
+    return tree.finish()
+
+
+def enclosing(nodes: list[Node], name: str, css_class: str) -> dict[Node, Node]:
+    """For each node that is or lies in an element with this tag and class attribute, the nearest such element."""
+    nearest: dict[Node, Node] = {}
+    for node in nodes:
+        if node.matches(name, css_class):
+            nearest[node] = node
+        elif node.parent in nearest:
+            nearest[node] = nearest[node.parent]
+    return nearest
 
 
 def decode_text(text: str) -> str:
@@ -161,32 +175,90 @@ def _decode_in_attribute(entity: re.Match[str]) -> str:
     return _decode(entity) if name[0] == "#" or (name in html5 and not is_parameter) else entity[0]
 
 
+class _OpenElements:
+    """The stack of open elements, with the ranks of each name, so that no search depends on its depth."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes, self.top = [root], root
+        self._ranks: dict[str, list[int]] = defaultdict(list, {root.name: [root.rank]})
+
+    def __contains__(self, name: str) -> bool:
+        return bool(self._ranks.get(name))
+
+    def push(self, node: Node) -> None:
+        node.rank, self.top = self.top.rank + 1, node
+        self.nodes.append(node)
+        self._ranks[node.name].append(node.rank)
+
+    def pop(self) -> Node:
+        node = self.nodes.pop()
+        self._ranks[node.name].pop()
+        self.top = self.nodes[-1]
+        return node
+
+    def find(self, names: Iterable[str], barriers: Iterable[str]) -> int:
+        """The place of the innermost element of these names, or 0 if there is none or a barrier lies inside it."""
+        rank = self._innermost(names)
+        if rank == 0 or (rank < self.top.rank and rank < self._innermost(barriers)):
+            return 0
+        return bisect_left(self.nodes, rank, key=attrgetter("rank"))
+
+    def replace(self, start: int, stop: int, nodes: list[Node]) -> None:
+        """Put as many elements, or fewer, in the place of those from ``start`` to ``stop``."""
+        ranks = [self._ranks[old.name].pop(bisect_left(self._ranks[old.name], old.rank)) for old in self.nodes[start:stop]]
+        for node, rank in zip(nodes, ranks):
+            node.rank = rank
+            insort(self._ranks[node.name], rank)
+        self.nodes[start:stop] = nodes
+        self.top = self.nodes[-1]
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        return max((ranks[-1] for ranks in map(self._ranks.get, names) if ranks), default=0)
+
+
 class _Tree:
     """A page under construction."""
 
     def __init__(self) -> None:
         self.root = Node(None, "html", {})
-        self.current = Node(self.root, "head", {})
-        self.nodes = [self.root, self.current]
-        self.open_names = ["html", "head"]
+        self.open = _OpenElements(self.root)
         self.in_body = False
         # Formatting elements that another tag cut off; they go on around the next content.
         self.interrupted: list[Node] = []
+        self._push("head", {})
+
+    def finish(self) -> list[Node]:
+        nodes, waiting = [], [self.root]
+        while waiting:
+            nodes.append(node := waiting.pop())
+            if node.name != TEXT:
+                waiting += reversed(node.parts)
+                node.parts.clear()
+        return nodes
+
+    def add(self, node: Node, is_blank: bool = False) -> Node:
+        """Make a node its parent's last child. What has no place in a table's frame goes before the table."""
+        n_after = 0
+        if node.parent.name in _TABLE_FRAME and node.name not in _TABLE_CONTENT and not is_blank:
+            node.parent, n_after = self.open.nodes[self.open.find(("table",), ())].parent, 1
+        siblings = node.parent.parts
+        place = len(siblings) - n_after
+        if node.name == TEXT and place and (before := siblings[place - 1]).name == TEXT:
+            before.text += node.text
+            before.parts += node.parts
+        else:
+            siblings.insert(place, node)
+        return node
 
-    def add_text(self, text: str) -> None:
+    def add_text(self, text: str, place: int) -> None:
         if not self.in_body:
-            text = text.lstrip(" \t\n\f")
+            text = text.lstrip(BLANKS)
             if not text:
                 return
             self._enter_body({})
-        text = decode_text(text)
         if self.interrupted:
             self._resume_formatting()
-        last = self.nodes[-1]
-        if last.parent is self.current and last.name == TEXT:
-            last.text += text
-        else:
-            self.nodes.append(Node(self.current, TEXT, {}, text))
+        self.add(Node(self.open.top, TEXT, {}, decode_text(text), [place]), not text.strip(BLANKS))
 
     def start(self, name: str, attributes: dict[str, str], self_closing: bool = False) -> None:
         if not self.in_body and name not in _HEAD:
@@ -194,12 +266,12 @@ class _Tree:
         if name in _ENDED_BY:
             self._close(*_ENDED_BY[name])
         if name in _BLOCKS:
-            if "p" in self.open_names:
+            if "p" in self.open:
                 self._close(("p",), _SCOPES)
-            if name in _HEADINGS and self.current.name in _HEADINGS:
-                self._pop()
+            if name in _HEADINGS and self.open.top.name in _HEADINGS:
+                self.open.pop()
         elif name in _TABLE_PARENTS:
-            if "table" not in self.open_names:
+            if "table" not in self.open:
                 return
             self._return_to(_TABLE_PARENTS[name])
         elif name in ("html", "head", "body"):
@@ -211,7 +283,7 @@ class _Tree:
                 self.end("a")
             if self.interrupted:
                 self._resume_formatting()
-        is_foreign = self_closing and not {"svg", "math"}.isdisjoint((name, *self.open_names))
+        is_foreign = self_closing and any(name == other or other in self.open for other in ("svg", "math"))
         self._push(name, attributes, name in _VOID or is_foreign)
 
     def end(self, name: str) -> None:
@@ -219,11 +291,11 @@ class _Tree:
             return
         if self.interrupted and (pending := [node for node in self.interrupted if node.name == name]):
             self.interrupted.remove(pending[-1])
-        elif name == self.current.name:
-            self._pop()
+        elif name == self.open.top.name:
+            self.open.pop()
         elif name in _HEADINGS:
             self._close(_HEADINGS, _SCOPES)
-        elif name not in self.open_names:
+        elif name not in self.open:
             if name in ("p", "br") and self.in_body:
                 self._push(name, {}, True)
         elif name == "table" or name in _TABLE_PARENTS:
@@ -231,45 +303,56 @@ class _Tree:
             self.interrupted.clear()
         elif name == "li":
             self._close((name,), _SCOPES | {"ul", "ol"})
+        elif name in _FORMATTING:
+            self._end_formatting(name)
         else:
             self._close((name,), _SCOPES if name in _SPECIAL else _SPECIAL)
 
     def _push(self, name: str, attributes: dict[str, str], is_empty: bool = False) -> None:
-        node = Node(self.current, name, attributes)
-        self.nodes.append(node)
-        if not is_empty and len(self.open_names) < MAX_DEPTH:
-            self.current = node
-            self.open_names.append(name)
+        node = self.add(Node(self.open.top, name, attributes))
+        if not is_empty:
+            self.open.push(node)
 
-    def _pop(self) -> Node:
-        node, self.current = self.current, self.current.parent
-        self.open_names.pop()
-        return node
-
-    def _find(self, names: Container[str], barriers: Container[str]) -> Node | None:
-        node = self.current
-        while node is not None and node.name not in names:
-            node = None if node.name in barriers else node.parent
-        return node
-
-    def _close(self, names: Container[str], barriers: Container[str]) -> None:
+    def _close(self, names: Iterable[str], barriers: Iterable[str]) -> None:
         """Close the nearest open element of these names, with all that is still open inside it."""
-        target = self._find(names, barriers)
-        while target is not None and (node := self._pop()) is not target:
+        place = self.open.find(names, barriers)
+        target = self.open.nodes[place]
+        while place and (node := self.open.pop()) is not target:
             if node.name in _FORMATTING and sum(other.name == node.name for other in self.interrupted) < 3:
                 self.interrupted.insert(0, node)
 
+    def _end_formatting(self, name: str) -> None:
+        """A block that is open inside the element moves out behind it, and a copy of the element wraps its content.
+
+        As in the HTML standard, that is done for eight blocks at most, each keeping three other formatting elements.
+        """
+        stack = self.open.nodes
+        for _ in range(8):
+            if not (start := self.open.find((name,), _SCOPES)):
+                return
+            if not (stop := next((i for i in range(start, len(stack)) if stack[i].name in _SPECIAL), 0)):
+                return self._close((name,), _SCOPES)
+            block, parents = stack[stop], [stack[start - 1]]
+            block.parent.parts.pop()
+            for between in stack[max(start + 1, stop - 3) : stop]:
+                if between.name in _FORMATTING:
+                    parents.append(self.add(Node(parents[-1], between.name, between.attributes)))
+            wrapper = Node(block, name, stack[start].attributes, parts=block.parts)
+            for child in wrapper.parts:
+                child.parent = wrapper
+            block.parent, block.parts = parents[-1], [wrapper]
+            self.open.replace(start, stop + 1, [*parents[1:], self.add(block), wrapper])
+
     def _return_to(self, parents: tuple[str, ...]) -> None:
         """Make one of these parts of the innermost table current, opening it if the page left it out."""
-        parent = self._find(parents, ("table",))
-        if parent is None:
+        if not (place := self.open.find(parents, ("table",))):
             self.start(parents[0], {})
-        while parent is not None and self.current is not parent:
-            self._pop()
+        while place and len(self.open.nodes) > place + 1:
+            self.open.pop()
         self.interrupted.clear()
 
     def _enter_body(self, attributes: dict[str, str]) -> None:
-        self.in_body, self.current, self.open_names = True, self.root, ["html"]
+        self.in_body, self.open = True, _OpenElements(self.root)
         self._push("body", attributes)
 
     def _resume_formatting(self) -> None:

@@ -5,9 +5,9 @@ expressions in ``forecourt.operators``. The two layout readers return what the l
 match, but parse a page once for all selectors where Spark's ``xpath`` parses it once for each.
 """
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from forecourt.functions.markup import (
-    COMMENT,
+    BLANKS,
     TEXT,
     Node,
     Tag,
     build_tree,
     decode_text,
+    enclosing,
     parse_pages,
     read_tag,
     split_page,
 )
+from forecourt.functions.xml_text import attributes_used, write_xml, xml_name
 from forecourt.site import IndexLayout, xpath_step
 
 # The class names of a detail layout, in the order that ``detail_texts`` takes them.
@@ -32,11 +34,6 @@ DETAIL_CLASSES = ("title_class", "price_box_class", "price_class", "item_class",
 
 _TEXTS, _NUMBERS = pa.list_(pa.string()), pa.list_(pa.int32())
 
-# Java's XML parser refuses longer names and more attributes.
-_XML_NAME = re.compile(r"(?!xml)[a-z_][a-z0-9_.\-]{0,998}")
-_MAX_XML_ATTRIBUTES = 10_000
-_XML_UNSAFE = re.compile('[&<>"\x01-\x1f\x7f-\x9f\u2028\ufffe\uffff\U00010000-\U0010ffff]')
-
 
 def detail_texts(html: Column | str, classes: Column) -> Column:
     """A listing page's ``titles``, ``prices``, ``labels`` and ``values``, each in document order.
@@ -55,15 +52,22 @@ def index_hrefs(html: Column | str, layout: IndexLayout) -> Column:
     return _tree_column(lambda nodes: _find_index_hrefs(nodes, layout), result, html)
 
 
+def index_offers(html: Column | str, layout: IndexLayout) -> Column:
+    """Each listing ``href`` of an index page, with the first ``teaser`` text of a paragraph after its heading."""
+    result = pa.list_(pa.struct({"href": pa.string(), "teaser": pa.string()}))
+    return _tree_column(lambda nodes: _find_offers(nodes, layout), result, html)
+
+
 def located_texts(html: Column | str) -> Column:
     """Every visible ``text`` of a page with a ``selector`` for it, made of its element and that one's parent."""
     result = pa.list_(pa.struct({"selector": pa.string(), "text": pa.string()}))
     return _tree_column(_locate_texts, result, html)
 
 
-def to_xml(html: Column | str) -> Column:
-    """The page as well-formed XML, which Spark's ``xpath`` insists on."""
-    return _tree_column(_write_xml, pa.string(), html)
+def to_xml(html: Column | str, selectors: Collection[str]) -> Column:
+    """All that the selectors can see of a page as well-formed ``xml``, with an ``error`` if XML cannot hold it."""
+    attributes, result = attributes_used(selectors), pa.struct({"xml": pa.string(), "error": pa.string()})
+    return _tree_column(lambda nodes: write_xml(nodes, attributes), result, html)
 
 
 def _tree_column(read: Callable[[list[Node]], object], result: pa.DataType, html: Column | str) -> Column:
@@ -83,7 +87,7 @@ def _page_column(read: Callable[..., Iterable], result: pa.DataType, html: Colum
 def _read_detail_pages(pages: list[str | None], layouts: list[list[str]]) -> Iterator[tuple[list, ...]]:
     """Listing pages are filled-in templates, so a tree is built once per template and not once per page.
 
-    Two pages share a template if they have the same tags and classes, and texts in the same places.
+    Two pages share a template if they have the same tags and classes, and texts and blanks in the same places.
     """
 
     @lru_cache(maxsize=1024)
@@ -94,89 +98,76 @@ def _read_detail_pages(pages: list[str | None], layouts: list[list[str]]) -> Ite
     locate, decode = lru_cache(maxsize=1024)(_locate_in_template), lru_cache(maxsize=4096)(decode_text)
     for page, classes in zip(pages, layouts):
         markups, texts = split_page(page)
-        parts, blocks = locate(tuple(map(outline, markups)), bytes(map(bool, texts)), *classes)
+        has_text, has_words = bytes(map(bool, texts)), bytes(map(bool, map(str.lstrip, texts, repeat(BLANKS))))
+        parts, blocks = locate(tuple(map(outline, markups)), has_text, has_words, *classes)
         yield *(["".join([decode(texts[place]) for place in node]) for node in part] for part in parts), *blocks
 
 
 def _locate_in_template(
-    tags: Sequence[Tag], has_text: bytes, *classes: str
+    tags: Sequence[Tag], has_text: bytes, has_words: bytes, *classes: str
 ) -> tuple[tuple[list, ...], tuple[list, ...]]:
     """The places of the texts that make up each title, price, label and value, and the items of the last two."""
     title_class, price_box_class, price_class, item_class, label_class, value_class = classes
     parts = titles, prices, labels, values = [], [], [], []
     blocks = label_blocks, value_blocks = [], []
     items: dict[Node, int] = {}
-    for node in build_tree(tags, [f"{place} " if is_filled else "" for place, is_filled in enumerate(has_text)]):
+    nodes = build_tree(tags, ["x" * is_worded or " " * is_filled for is_filled, is_worded in zip(has_text, has_words)])
+    price_box_of, item_of = enclosing(nodes, "div", price_box_class), enclosing(nodes, "div", item_class)
+    for node in nodes:
         if node.name != TEXT:
             continue
-        element, places = node.parent, tuple(map(int, node.text.split()))
+        element, places = node.parent, node.parts
         if element.name == "h1" and element.parent.matches("div", title_class):
             titles.append(places)
-        if element.matches("span", price_class) and element.enclosing("div", price_box_class):
+        if element.matches("span", price_class) and element in price_box_of:
             prices.append(places)
-        if element.matches("span", label_class) and (item := element.enclosing("div", item_class)):
+        if element.matches("span", label_class) and (item := item_of.get(element)):
             labels.append(places)
             label_blocks.append(items.setdefault(item, len(items)))
-        if element.matches("span", value_class) and (item := element.enclosing("div", item_class)):
+        if element.matches("span", value_class) and (item := item_of.get(element)):
             values.append(places)
             value_blocks.append(items.setdefault(item, len(items)))
     return parts, blocks
 
 
+def _listing_anchors(nodes: list[Node], layout: IndexLayout) -> list[Node]:
+    anchors = (node for node in nodes if node.name == "a" and "href" in node.attributes)
+    return [a for a in anchors if a.parent.name == "span" and a.parent.parent.matches("div", layout.listing_class)]
+
+
 def _find_index_hrefs(nodes: list[Node], layout: IndexLayout) -> tuple[list[str], list[str]]:
-    listing_hrefs, next_hrefs = [], []
+    pager_of = enclosing(nodes, "div", layout.pager_class)
     latest_entry: dict[Node, Node] = {}
-    next_entries = set()
-    for node in nodes:
-        parent = node.parent
+    next_entries, next_hrefs = set(), []
+    for node in pager_of:
         if node.name == "li":
-            before = latest_entry.get(parent)
-            if before and before.matches("li", layout.active_class) and node.enclosing("div", layout.pager_class):
+            before = latest_entry.get(node.parent)
+            if before and before.matches("li", layout.active_class):
                 next_entries.add(node)
-            latest_entry[parent] = node
-        elif node.name == "a" and "href" in node.attributes:
-            if parent.name == "span" and parent.parent.matches("div", layout.listing_class):
-                listing_hrefs.append(node.attributes["href"])
-            elif parent in next_entries:
-                next_hrefs.append(node.attributes["href"])
-    return listing_hrefs, next_hrefs
+            latest_entry[node.parent] = node
+        elif node.name == "a" and "href" in node.attributes and node.parent in next_entries:
+            next_hrefs.append(node.attributes["href"])
+    return [anchor.attributes["href"] for anchor in _listing_anchors(nodes, layout)], next_hrefs
+
+
+def _find_offers(nodes: list[Node], layout: IndexLayout) -> list[tuple[str, str | None]]:
+    # Going backwards, the paragraph text last met under an element is the first after the child at hand.
+    upcoming: dict[Node, str] = {}
+    teasers: dict[Node, str | None] = {}
+    for node in reversed(nodes):
+        if node.name == TEXT and node.parent.name == "p":
+            upcoming[node.parent.parent] = node.text
+        elif node.name == "div":
+            teasers[node] = upcoming.get(node.parent)
+    return [(anchor.attributes["href"], teasers[anchor.parent.parent]) for anchor in _listing_anchors(nodes, layout)]
 
 
 def _locate_texts(nodes: list[Node]) -> list[tuple[str, str]]:
     def step(element: Node) -> str:
-        return xpath_step(_xml_name(element), element.attributes.get("class"))
+        return xpath_step(xml_name(element.name), element.attributes.get("class"))
 
     return [
         (f"//{step(node.parent.parent)}/{step(node.parent)}/text()", node.text)
         for node in nodes
         if node.name == TEXT and node.parent.name not in ("script", "style") and not node.text.isspace()
     ]
-
-
-def _write_xml(nodes: list[Node]) -> str:
-    # Version 1.1 can carry control characters.
-    pieces = ['<?xml version="1.1"?>']
-    open_elements: list[Node] = []
-    for node in nodes:
-        while open_elements and open_elements[-1] is not node.parent:
-            pieces.append(f"</{_xml_name(open_elements.pop())}>")
-        if node.name == TEXT:
-            pieces.append(_escape(node.text))
-        elif node.name == COMMENT:
-            pieces.append("<!---->")
-        else:
-            attributes = [
-                f' {key}="{_escape(text)}"' for key, text in node.attributes.items() if _XML_NAME.fullmatch(key)
-            ]
-            pieces.append(f"<{_xml_name(node)}{''.join(attributes[:_MAX_XML_ATTRIBUTES])}>")
-            open_elements.append(node)
-    pieces.extend(f"</{_xml_name(element)}>" for element in reversed(open_elements))
-    return "".join(pieces)
-
-
-def _xml_name(element: Node) -> str:
-    return element.name if _XML_NAME.fullmatch(element.name) else "_"
-
-
-def _escape(text: str) -> str:
-    return _XML_UNSAFE.sub(lambda found: "\ufffd" if found[0] in "\ufffe\uffff" else f"&#{ord(found[0])};", text)

@@ -1,8 +1,7 @@
 """From listing pages to records, without a shuffle.
 
 Extraction has two halves. A ``with_*_texts`` function replaces ``html`` by the raw ``titles``, ``prices``,
-``labels`` and ``values`` of each page; ``to_records`` turns those into the thirteen fields. Pages whose
-layout is not just a matter of class names get their texts from ``selectors.with_matches`` instead.
+``labels`` and ``values`` of each page; ``to_records`` turns those into the thirteen fields.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +14,7 @@ from forecourt.functions.text import amount_text, default_empty, strip_text
 from forecourt.functions.urls import enclosing_domains, url_host
 from forecourt.operators.dedup import first_per_key
 from forecourt.operators.joins import salted_lookup
+from forecourt.operators.selectors import with_matches
 from forecourt.records import LABELLED_FIELDS
 from forecourt.site import DEFAULT_LABELS, DETAIL_LAYOUT, DetailLayout
 from forecourt.sources.scratch import materialize
@@ -26,7 +26,9 @@ def extract_listings(pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT, kee
 
 
 def with_page_texts(pages: DataFrame, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
-    """Replace ``html`` by the texts that the layout locates."""
+    """Replace ``html`` by the texts that the layout locates. One given by classes alone is read without XPath."""
+    if layout.xpaths:
+        return with_matches(pages, layout.selectors())
     return _with_texts(pages, F.lit([getattr(layout, name) for name in DETAIL_CLASSES]))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.pages import index_hrefs
 from forecourt.functions.urls import absolute_url, in_domains, url_host, url_key
+from forecourt.operators.selectors import with_matches
 from forecourt.site import INDEX_LAYOUT, IndexLayout
 
 # The pager entry after the active one is followed only if its href contains this.
@@ -15,8 +16,11 @@ NEXT_PAGE_MARKER = "page"
 
 def with_hrefs(pages: DataFrame, layout: IndexLayout = INDEX_LAYOUT) -> DataFrame:
     """Replace ``html`` by the page's ``listing_hrefs`` and its ``next_href``, if it has one."""
-    parsed = pages.withColumn("html", index_hrefs("html", layout))
-    return parsed.select("*", "html.listing_hrefs", F.get("html.next_hrefs", 0).alias("next_href")).drop("html")
+    if layout.xpaths:
+        parsed = with_matches(pages, layout.selectors())
+    else:
+        parsed = pages.withColumn("html", index_hrefs("html", layout)).select("*", "html.*").drop("html")
+    return parsed.withColumn("next_href", F.get("next_hrefs", 0)).drop("next_hrefs")
 
 
 def listing_links(hrefs: DataFrame, base_url: str) -> DataFrame:

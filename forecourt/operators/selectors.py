@@ -4,14 +4,14 @@ from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.pages import to_xml
+from forecourt.functions.xml_text import xml_selector
+from forecourt.site import InvalidSelectorError
 
-
-class InvalidSelectorError(ValueError):
-    """A selector is not an XPath expression that selects nodes."""
+MARKUP_ERROR = "markup_error"
 
 
 def check_selectors(spark: SparkSession, selectors: Mapping[str, str]) -> None:
@@ -20,29 +20,37 @@ def check_selectors(spark: SparkSession, selectors: Mapping[str, str]) -> None:
         raise InvalidSelectorError("at least one selector is needed, and none may be empty")
     for name, path in selectors.items():
         try:
-            spark.sql("SELECT xpath(xml, :path) FROM VALUES ('<html/>') AS page(xml)", {"path": path}).first()
+            spark.sql("SELECT xpath(xml, ?) FROM VALUES ('<html/>') AS page(xml)", [xml_selector(path)]).first()
         except (Py4JJavaError, PySparkException) as error:
             raise InvalidSelectorError(f"selector {name!r} does not select nodes: {path}") from error
 
 
 def with_matches(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
-    """Replace ``html`` by one array per named selector: its matches in document order.
+    """Replace ``html`` by one array per named selector, its matches in document order, and by a ``markup_error``.
 
-    Selectors should end in ``text()`` or an attribute; an element has no text of its own and gives null.
+    Selectors should end in ``text()`` or an attribute; an element has no text of its own and gives null. The error
+    is null unless a wildcard meets an element with more attributes than XML can hold.
     """
     check_selectors(pages.sparkSession, selectors)
-    repaired = pages.withColumn("_xml", to_xml("html")).drop("html")
-    return repaired.withColumns({name: F.xpath("_xml", F.lit(path)) for name, path in selectors.items()}).drop("_xml")
+    repaired = pages.withColumn("html", to_xml("html", selectors.values()))
+    matches = {name: _matches(path) for name, path in selectors.items()}
+    return repaired.withColumns({**matches, MARKUP_ERROR: F.col("html.error")}).drop("html")
 
 
 def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
-    """One row per ``page_id``, ``selector`` and match, with the match's ``pos`` and ``match_text``."""
+    """One row per ``page_id``, ``selector`` and match, with the match's ``pos`` and ``match_text``.
+
+    A page's ``markup_error``, if it has one, comes as the match of a selector of that name.
+    """
     check_selectors(pages.sparkSession, selectors)
-    matches = F.map_from_arrays(
-        F.lit(list(selectors)), F.array(*(F.xpath("xml", F.lit(path)) for path in selectors.values()))
-    )
+    found = F.array(*map(_matches, selectors.values()), F.array_compact(F.array("html.error")))
+    matches = F.map_from_arrays(F.lit([*selectors, MARKUP_ERROR]), found)
     return (
-        pages.select("page_id", to_xml("html").alias("xml"))
+        pages.select("page_id", to_xml("html", selectors.values()).alias("html"))
         .select("page_id", F.explode(matches).alias("selector", "texts"))
         .select("page_id", "selector", F.posexplode("texts").alias("pos", "match_text"))
     )
+
+
+def _matches(path: str) -> Column:
+    return F.xpath("html.xml", F.lit(xml_selector(path)))

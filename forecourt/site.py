@@ -20,26 +20,38 @@ DEFAULT_LABELS = {
 }
 
 
+class InvalidSelectorError(ValueError):
+    """A selector has no known name, or is not an XPath expression that selects nodes."""
+
+
 @dataclass(frozen=True)
 class IndexLayout:
-    """The class attributes that locate links on an index page. Each must match as a whole."""
+    """The class attributes that locate links on an index page. Each must match as a whole.
+
+    ``xpaths`` replaces any of the ``selectors`` that these make by an XPath of its own.
+    """
 
     listing_class: str = "newCarListUnit_header"
     pager_class: str = "pagination pagination-right"
     active_class: str = "active"
+    xpaths: Mapping[str, str] = field(default_factory=dict)
 
     def selectors(self) -> dict[str, str]:
         """The layout as XPath."""
         active = f"//{xpath_step('div', self.pager_class)}//{xpath_step('li', self.active_class)}"
-        return {
+        by_class = {
             "listing_hrefs": f"//{xpath_step('div', self.listing_class)}/span/a/@href",
             "next_hrefs": f"{active}/following-sibling::li[1]/a/@href",
         }
+        return _replaced(by_class, self.xpaths)
 
 
 @dataclass(frozen=True)
 class DetailLayout:
-    """The class attributes and labels that locate a record on a listing page."""
+    """The class attributes and labels that locate a record on a listing page.
+
+    ``xpaths`` replaces any of the ``selectors`` that the classes make, for instance by one that was learned.
+    """
 
     title_class: str = "usedCarTitleWrap"
     price_box_class: str = "usedUnitPriceNumb"
@@ -48,16 +60,18 @@ class DetailLayout:
     label_class: str = "DescDataSubTit"
     value_class: str = "DescDataVal"
     labels: Mapping[str, str] = field(default_factory=DEFAULT_LABELS.copy)
+    xpaths: Mapping[str, str] = field(default_factory=dict)
 
     def selectors(self) -> dict[str, str]:
         """The layout as XPath."""
         item, price_box = xpath_step("div", self.item_class), xpath_step("div", self.price_box_class)
-        return {
+        by_class = {
             "titles": f"//{xpath_step('div', self.title_class)}/h1/text()",
             "prices": f"//{price_box}//{xpath_step('span', self.price_class)}/text()",
             "labels": f"//{item}//{xpath_step('span', self.label_class)}/text()",
             "values": f"//{item}//{xpath_step('span', self.value_class)}/text()",
         }
+        return _replaced(by_class, self.xpaths)
 
 
 INDEX_LAYOUT = IndexLayout()
@@ -90,3 +104,9 @@ def xpath_step(tag: str, css_class: str | None) -> str:
     # XPath 1.0 has no escapes, so an apostrophe has to be spliced in.
     pieces = ', "\'", '.join(f"'{piece}'" for piece in css_class.split("'"))
     return f"{tag}[@class=concat({pieces})]"
+
+
+def _replaced(selectors: dict[str, str], xpaths: Mapping[str, str]) -> dict[str, str]:
+    if unknown := sorted(set(xpaths) - set(selectors)):
+        raise InvalidSelectorError(f"the layout has no selectors {unknown}, only {list(selectors)}")
+    return {**selectors, **xpaths}

@@ -71,7 +71,7 @@ def test_index_reader_finds_what_the_layouts_xpath_finds(spark):
         ],
     )
     by_xpath = with_matches(pages, INDEX_LAYOUT.selectors()).withColumn("next_hrefs", F.get("next_hrefs", 0))
-    assert_same_rows(with_hrefs(pages), by_xpath)
+    assert_same_rows(with_hrefs(pages), by_xpath.drop("markup_error"))
 
 
 def test_learned_selectors_restore_the_records_after_a_redesign(spark):

@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.functions.markup import MAX_DEPTH, TEXT, parse_pages
-from forecourt.operators.selectors import InvalidSelectorError, select_nodes, with_matches
-from forecourt.site import xpath_step
+from forecourt.functions.markup import TEXT, parse_pages
+from forecourt.operators.extract import extract_listings
+from forecourt.operators.selectors import select_nodes, with_matches
+from forecourt.site import InvalidSelectorError, xpath_step
+from tests.awkward_tables import detail_html
 from tests.helpers import assert_same_rows, frame
 
 TAGS = "a b p li ul div h1 table tr td svg script title body o:p".split()
@@ -50,6 +52,13 @@ def outline(html):
         ("<a>one<a>two", "a(one)a(two)"),
         ("<table><td>a<td><b>b<tr><th>c</table>d", "table(tbody(tr(td(a)td(b(b)))tr(th(c))))d"),
         ("<td>a</td>", "a"),
+        ("<a href=1><h1>x</a>y</h1>", "a()h1(a(x)y)"),
+        ("<b>1<p>2</b>3</p>", "b(1)p(b(2)3)"),
+        ("<a>1<i><span><div>2<p>3</a>4", "a(1i(span()))i(div(a(2)p(a(3)4)))"),
+        ("<b><table><td></b>x", "b(table(tbody(tr(td(x)))))"),
+        ("<div>a<table>x<tr> <td>1</td>y</table>", "div(axytable(tbody(tr( td(1)))))"),
+        ("<table><!----><b>x<p>y</b>z<tr><td>1", "b(x)p(b(y)z)table(#comment()tbody(tr(td(1))))"),
+        ("<table><tr><table>x", "table(tbody(tr()))xtable()"),
         ("<span/>a<br/>b", "span(abr()b)"),
         ("<svg><path/><g/></svg>a", "svg(path()g())a"),
         ("a<script>'<p>' < 1 &amp;</SCRIPT >b", "ascript('<p>' < 1 &amp;)b"),
@@ -90,16 +99,41 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.perf_counter() - started < 10
 
 
+@pytest.mark.parametrize("pieces", [("<b>", "<div>", "</b>"), ("<li>", "<div>", "<dd></dd>"), ("<p><object>", "<i>", "<hr>")])
+def test_searches_in_deep_pages_take_linear_time(pieces):
+    started = time.perf_counter()
+    list(parse_pages(["".join(piece * 20_000 for piece in pieces)]))
+    assert time.perf_counter() - started < 10
+
+
+def test_content_at_any_depth_is_read_whole(spark):
+    html = "<div>" * 20_000 + "<div class='ad'>shown<script>hidden</script></div>" + detail_html("Car", "5", [("Make", "A")])
+    pages = frame(spark, "page_id int, url string, html string", [(1, "/deep", html)])
+    assert_same_rows(extract_listings(pages).select("title", "price", "make"), [("Car", "5", "A")])
+    matches = select_nodes(pages, {"heading": "//h1/text()", "advert": "//div[@class='ad']/text()"})
+    assert_same_rows(matches, [(1, "heading", 0, "Car"), (1, "advert", 0, "shown")])
+
+
+def test_names_that_xml_reserves_can_be_selected_and_a_page_that_it_cannot_hold_is_reported(spark):
+    crowded = f"<a {' '.join(f'a{n}' for n in range(11_000))} href=last>"
+    pages = frame(spark, "page_id int, html string", [(1, "<o:p xml:lang='a:b' xmlns=n @x=y>word"), (2, crowded)])
+    selectors = {"text": "//o:p[@xml:lang='a:b']/child::text()", "space": "//@xmlns", "link": "//a/@href"}
+    assert_same_rows(select_nodes(pages, selectors), [(1, "text", 0, "word"), (1, "space", 0, "n"), (2, "link", 0, "last")])
+    counts = select_nodes(pages, {"all": "//@*"}).groupBy("page_id", "selector").count()
+    assert_same_rows(counts, [(1, "all", 3), (2, "all", 10_000), (2, "markup_error", 1)])
+
+
 def test_xpath_sees_every_text_and_attribute_of_any_page(spark):
     random = Random(1)
     pages = ["".join(random.choices(PIECES, k=random.randrange(60))) for _ in range(2000)]
     pages += ["".join(f"<a href='{'é🚗x&' * random.randrange(3000)}'>{'x' * n}</a>" for n in range(40))]
-    pages += ["<div>" * (4 * MAX_DEPTH) + "deep", f"<{'n' * 2000} {' '.join(f'a{n}' for n in range(11_000))}>wide"]
+    pages += ["<div>" * 2048 + "deep", f"<{'n' * 2000} {' '.join(f'a{n}' for n in range(11_000))}>wide"]
     expected = [
         (
             index,
             [node.text for node in nodes if node.name == TEXT],
             [node.attributes["href"] for node in nodes if "href" in node.attributes],
+            None,
         )
         for index, nodes in enumerate(parse_pages(pages))
     ]
