@@ -4,8 +4,8 @@ import os
 import string
 import zlib
 from array import array
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,8 @@ from forecourt.llm.words import is_gap
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, token_ids array<int>"
 
 _PORTION_BYTES = 4 << 20
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 10_000
+_CACHED_WORDS = 1_500_000
+_WORDS_PER_CALL = 100
 _CLOSING_MARKS = ".,;:!?"
 _PROBE = "A word,  the Word's.\nend!? x;\tétude: 12.5 (b)... "
 
@@ -54,42 +54,61 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048
     return texts.mapInArrow(encode, PIECE_SCHEMA)
 
 
+def task_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads texts, and keeps to the one core that its task has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word once, if its ids for a word do not depend on what surrounds it."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._by_word = self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._packed_ids([_PROBE])[0]
+        self._tokenizer = task_tokenizer(definition)
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._by_word = self._encode_words(pa.array([_PROBE]))[0].tobytes() == self._singly([_PROBE])[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts without added special tokens, and the offsets of the texts among them."""
         if self._by_word:
             return self._encode_words(texts)
-        return from_blobs(pa.array(self._packed_ids(texts.fill_null("").to_pylist()), pa.large_binary()), np.int32)
+        return from_blobs(self._singly(texts.fill_null("").to_pylist()), np.int32)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, text_offsets = _split(texts)
         coded = words.dictionary_encode()
-        ids, offsets = from_blobs(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), np.int32)
+        ids, offsets = from_blobs(self._look_up(coded.dictionary), np.int32)
         codes = coded.indices.to_numpy()
         sizes = np.diff(offsets)[codes]
         return ids[ranges(offsets[codes], sizes)], offsets_of(sizes)[text_offsets]
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._packed_ids(some)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.ChunkedArray:
+        met = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        is_plain, parts = pc.utf8_is_alpha(new), [met[:0]]
+        for kind, encode in ((new.filter(is_plain), self._together), (new.filter(pc.invert(is_plain)), self._singly)):
+            calls = batched(kind.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            parts.append(pa.table({"word": kind, "ids": pa.chunked_array(map(encode, calls), pa.binary())}))
+        learned = pa.concat_tables(parts).combine_chunks()
+        self._known = pa.concat_tables([self._known if len(self._known) < _CACHED_WORDS else met, learned])
+        found = pa.concat_tables([met, learned])
+        return found["ids"].take(pc.index_in(words, found["word"]))
+
+    def _together(self, words: Sequence[str]) -> pa.Array:
+        """Words of letters as one text, which takes half the time, if its word-end tokens tell them apart again."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return to_blobs(ids, np.append(0, ends)) if len(ends) == len(words) else self._singly(words)
+
+    def _singly(self, texts: Sequence[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
