@@ -2,14 +2,14 @@
 
 Chains may be of any length, merge and loop. Each pass joins a table of jumps to itself, which makes
 every jump ``STRIDE`` times as long, so a million links take ten passes over a few integers per node.
-Every pass is written out. Where many jumps land on one node, adaptive execution splits that join key.
+Only the latest pass is stored. Where many jumps land on one node, adaptive execution splits that join key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import salted_lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import LoopTable, materialize
 
 STRIDE = 4
 
@@ -20,17 +20,19 @@ def hops_from_starts(nodes: DataFrame) -> DataFrame:
     state = nodes.select(
         "node", F.col("successor").alias("jump"), F.when(F.col("is_start"), F.lit(0).cast("bigint")).alias("n_hops")
     )
-    span = 1
+    span, passes = 1, LoopTable("chain-hops")
     while True:
-        state = materialize(_spread_hops(state, span), "chain-hops")
+        state = passes.replace(_spread_hops(state, span))
         span *= STRIDE
         if state.where(F.col("n_hops") == span - 1).isEmpty():
             return state.where(F.col("n_hops").isNotNull()).select("node", "n_hops")
 
 
 def _spread_hops(state: DataFrame, span: int) -> DataFrame:
-    walks = state.withColumnsRenamed({"node": "stop_0", "jump": "stop_1"})
-    jumps = state.select(F.col("node").alias("source"), F.col("jump").alias("target"))
+    # A node whose jump has run off the end of its chain has nothing more to pass on, and takes no part in the joins.
+    moving, settled = state.where(F.col("jump").isNotNull()), state.where(F.col("jump").isNull())
+    walks = moving.withColumnsRenamed({"node": "stop_0", "jump": "stop_1"})
+    jumps = moving.select(F.col("node").alias("source"), F.col("jump").alias("target"))
     for leg in range(1, STRIDE):
         # A walk that has run out joins on its own node, so that the many nulls do not meet in one task.
         stop = F.col(f"stop_{leg}")
@@ -41,6 +43,7 @@ def _spread_hops(state: DataFrame, span: int) -> DataFrame:
     return (
         walks.select(stops, "n_hops", F.col(f"stop_{STRIDE}").alias("jump"))
         .where(is_own_row | (F.col("node").isNotNull() & F.col("n_hops").isNotNull()))
+        .unionByName(settled.withColumn("leg", F.lit(0)))
         .groupBy("node")
         .agg(
             F.max(F.when(is_own_row, F.col("jump"))).alias("jump"),
@@ -86,9 +89,9 @@ def _walk(nodes: DataFrame) -> DataFrame:
         F.col("node").alias("lowest"),
         F.col("successor").isNull().alias("ended"),
     )
-    span = 1
+    span, passes = 1, LoopTable("chain-walks")
     while True:
-        walks = materialize(_extend(walks), "chain-walks")
+        walks = passes.replace(_extend(walks))
         span *= STRIDE
         ended = F.col("ended")
         n_open, longest = walks.agg(F.count_if(~ended), F.max(F.when(ended, F.col("n_links")))).first()

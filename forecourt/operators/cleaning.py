@@ -34,6 +34,11 @@ def drop_incomplete(records: DataFrame, required: Collection[str] = ("link", "ma
     return records.dropna(subset=list(required))
 
 
+def drop_blank(records: DataFrame) -> DataFrame:
+    """Drop records whose title and price are both null."""
+    return records.dropna(how="all", subset=list(HEADLINE_FIELDS))
+
+
 class RecordStages:
     """Record transforms that apply in ascending priority, and in the order of registration where that is equal."""
 
@@ -45,6 +50,9 @@ class RecordStages:
         self._stages.append((priority, stage))
         return self
 
+    def __len__(self) -> int:
+        return len(self._stages)
+
     def __call__(self, records: DataFrame) -> DataFrame:
         for _, stage in sorted(self._stages, key=itemgetter(0)):
             records = records.transform(stage)

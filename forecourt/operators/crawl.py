@@ -47,8 +47,11 @@ def _start_keys(start_urls: DataFrame) -> DataFrame:
 def _chain_nodes(graph: DataFrame, start_urls: DataFrame) -> DataFrame:
     targets = graph.select("run_id", F.col("url_key").alias("next_key"), F.col("page_id").alias("successor"))
     starts = _start_keys(start_urls).withColumn("is_start", F.lit(True))
-    linked = lookup(graph.join(targets, ["run_id", "next_key"], "left"), starts, ["url_key"], "left")
-    return materialize(linked.select(F.col("page_id").alias("node"), "successor", "is_start"), "page-chains")
+    # A page that leads nowhere joins on its own key, so that the nulls of a run do not meet in one task.
+    keyed = graph.withColumn("next_key", F.coalesce("next_key", "url_key"))
+    linked = lookup(lookup(keyed, targets, ["run_id", "next_key"], "left"), starts, ["url_key"], "left")
+    successor = F.when(F.col("stop_reason").isNull(), F.col("successor")).alias("successor")
+    return materialize(linked.select(F.col("page_id").alias("node"), successor, "is_start"), "page-chains")
 
 
 def pagination_closure(graph: DataFrame, start_urls: DataFrame) -> DataFrame:

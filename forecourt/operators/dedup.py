@@ -35,13 +35,3 @@ def skip_seen(pages: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows whose exact ``url`` is not in ``seen``. Adaptive execution splits a hot URL."""
     known = seen.select(F.col("url").alias("seen_url")).distinct()
     return pages.join(known, F.col("url").eqNullSafe(F.col("seen_url")), "left_anti")
-
-
-def first_unseen_pages(pages: DataFrame, seen: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first page of each URL that is not in ``seen``.
-
-    The choice is made on ids and URLs alone and joined back by ``page_id``, so no HTML is shuffled by URL.
-    """
-    firsts = pages.groupBy("url").agg(F.min_by("page_id", F.struct(*order)).alias("page_id"))
-    unseen = firsts.join(seen.select("url").distinct(), "url", "left_anti")
-    return pages.join(unseen, "page_id", "left_semi")

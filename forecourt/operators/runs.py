@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from forecourt.sources.scratch import materialize
 
 
+def run_ids(rows: DataFrame) -> list[int]:
+    """The runs that the rows belong to."""
+    return [run_id for (run_id,) in rows.select("run_id").distinct().collect()]
+
+
 def number_runs(rows: DataFrame) -> DataFrame:
     """Each distinct ``run_id`` with its ``run_number``, from 1, and ``n_runs``, the number of them all.
 
@@ -22,3 +27,14 @@ def in_every_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Repeat each row for all numbered runs, for reports that have a row even where nothing happened."""
     counted = rows.withColumn("run_number", runs.agg(F.max("run_number")).scalar())
     return counted.withColumn("run_number", F.explode(F.sequence(F.lit(1), "run_number"))).join(runs, "run_number")
+
+
+def with_earlier_values(asked: DataFrame, recorded: DataFrame, key: str) -> DataFrame:
+    """Add to each row the latest non-null value that each other column of ``recorded`` had for its key in an earlier run.
+
+    Both tables have at most one row per key and ``run_id``, so a key's window is no longer than twice the runs.
+    """
+    before = Window.partitionBy(key).orderBy("run_id", F.desc("_is_asked")).rowsBetween(Window.unboundedPreceding, -1)
+    latest = {name: F.last(name, ignorenulls=True).over(before) for name in recorded.drop(key, "run_id").columns}
+    timeline = asked.withColumn("_is_asked", F.lit(True)).unionByName(recorded, allowMissingColumns=True)
+    return timeline.withColumns(latest).where("_is_asked").drop("_is_asked")

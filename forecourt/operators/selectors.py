@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.pages import to_xml
 from forecourt.functions.xml_text import xml_selector
-from forecourt.site import InvalidSelectorError
+from forecourt.site import DetailLayout, IndexLayout, InvalidSelectorError
 
 MARKUP_ERROR = "markup_error"
 
@@ -25,6 +25,12 @@ def check_selectors(spark: SparkSession, selectors: Mapping[str, str]) -> None:
             raise InvalidSelectorError(f"selector {name!r} does not select nodes: {path}") from error
 
 
+def check_layout(spark: SparkSession, layout: IndexLayout | DetailLayout) -> None:
+    """``check_selectors`` for a layout that has any of its own."""
+    if layout.xpaths:
+        check_selectors(spark, layout.selectors())
+
+
 def with_matches(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     """Replace ``html`` by one array per named selector, its matches in document order, and by a ``markup_error``.
 

@@ -1,4 +1,6 @@
-"""Loading CSV exports into tables, each file exactly once."""
+"""Loading CSV exports into tables, each row exactly once."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,57 +8,116 @@ from pyspark.sql import functions as F
 from forecourt.operators.dedup import first_per_key
 from forecourt.records import FIELDS, RECORD_SCHEMA
 from forecourt.sources.constants import no_rows
-from forecourt.sources.exports import export_order, export_rows, literal_paths, scan_exports
-from forecourt.sources.scratch import cached
-from forecourt.sources.stores import BatchFolder, write_tables
+from forecourt.sources.exports import CSV_NAMES, CURSOR, export_order, file_rows, scan_exports
+from forecourt.sources.scratch import cached, materialize, scratch_scope
+from forecourt.sources.stores import BatchFolder, KeyedTable, write_tables
 
 _ORIGIN = ("file", "file_id", "position")
+QUARANTINE_SCHEMA = "file string, file_id bigint, position bigint, reason string, raw_row string, piece bigint"
+_MANIFEST = "_load/manifest"
 _SCHEMAS = {
     "records": f"file string, file_id bigint, position bigint, {RECORD_SCHEMA}",
-    "quarantine": "file string, file_id bigint, position bigint, reason string, raw_row string",
+    "quarantine": QUARANTINE_SCHEMA,
     "log": "file string, file_id bigint, n_loaded bigint, n_rejected bigint, n_new_links bigint",
 }
 
 
+class ShrunkExportError(OSError):
+    """A file is shorter than when it was loaded, so it is not the same file."""
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The sound ones of ``export_rows``, as records with their origin."""
     return rows.where(F.col("reason").isNull()).select(*_ORIGIN, *FIELDS)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
-    """The broken ones of ``export_rows``, with their origin, reason and text."""
-    return rows.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "raw_row")
+    """The broken ones of ``export_rows``, with their origin, reason and whole text, a huge one in numbered pieces."""
+    return rows.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "raw_row", "piece")
 
 
-class ImportedExports(BatchFolder):
-    """Three tables that grow together, one batch per load: ``records``, ``quarantine`` and the load ``log``."""
+class ExportLoads(BatchFolder, ABC):
+    """Tables that grow by one batch per load. A manifest of how far each file has been read is part of the batch."""
 
-    def read(self, table: str = "records") -> DataFrame:
-        """One of the three tables, over all finished loads."""
-        schema, paths = _SCHEMAS[table], [f"{self.path_of(batch)}/{table}" for batch in self.batches()]
+    def load_new(self, exports_path: str, growing: bool = False, names: str = CSV_NAMES) -> None:
+        """Load what a file, or the files of a folder, have that no load has seen. With nothing new, nothing is written.
+
+        A last row without its line ending waits for a later load if the files are ``growing``, or if its file has been
+        seen to grow. Such files are read on from the stored position.
+        """
+        files = scan_exports(self.spark.read, exports_path, names=names)
+        manifests = self.part_of_loads(_MANIFEST, f"file string, size bigint, cursor {CURSOR}")
+        known = first_per_key(manifests, ["file"], [F.desc("size")]).withColumnRenamed("size", "known_size")
+        is_new, size = F.col("known_size").isNull(), F.col("size")
+        changed = files.drop("text", "cursor").join(known, "file", "left").where(is_new | (size != F.col("known_size")))
+        is_growing = ~is_new | F.lit(growing)
+        with scratch_scope():
+            modes = {"is_growing": is_growing, "is_whole": F.col("is_whole") & ~is_growing}
+            pending = materialize(changed.withColumns(modes), "pending-exports")
+            earliest, shrunk = pending.agg(
+                F.unix_micros(F.min("modified")), F.min(F.when(size < F.col("known_size"), F.col("file")))
+            ).first()
+            if shrunk:
+                raise ShrunkExportError(f"{shrunk} has become shorter than the position up to which it was loaded")
+            if earliest is not None:
+                # Spark does not open the files that a filter on their time rules out.
+                whole = files.where(F.lit(not growing) & (F.col("modified") >= F.timestamp_micros(F.lit(earliest))))
+                whole = whole.join(pending.where("is_whole"), "file", "left_semi") if self.batches() else whole
+                self._publish(file_rows(whole, pending), pending, self.next_batch())
+
+    def load(self, files: DataFrame, batch: int) -> None:
+        """Load scanned files that are known to be new and finished."""
+        self._publish(file_rows(files, files), files, batch)
+
+    def part_of_loads(self, name: str, schema: str) -> DataFrame:
+        """One table of all finished loads."""
+        paths = [f"{self.path_of(batch)}/{name}" for batch in self.batches()]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def load(self, files: DataFrame, batch: int | None = None) -> None:
-        """Load scanned files as one batch. The log counts a link as new for the first file that has it."""
-        with cached(export_rows(files)) as rows, self.publishing(batch) as path:
-            write_tables(path, {"records": accepted(rows), "quarantine": rejected(rows), "log": self._log_of(rows)})
+    @abstractmethod
+    def tables(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """What to store of the new ``file_rows``, by subfolder."""
 
-    def _log_of(self, rows: DataFrame) -> DataFrame:
-        known_links = self.read("records").select("link").distinct()
-        new_links = first_per_key(accepted(rows), ["link"], export_order()).join(known_links, "link", "left_anti")
+    def _publish(self, rows: DataFrame, files: DataFrame, batch: int) -> None:
+        with cached(rows), self.publishing(batch) as path:
+            progress = rows.groupBy("file").agg(F.max("cursor").alias("reached"))
+            cursor = F.coalesce("reached", "cursor").alias("cursor")
+            manifest = files.select("file", "size", "cursor").join(progress, "file", "left").select("file", "size", cursor)
+            write_tables(path, {**self.tables(rows.where("is_new")), _MANIFEST: manifest})
+
+
+class ImportedExports(ExportLoads):
+    """Three tables that grow together: ``records``, ``quarantine`` and the load ``log``.
+
+    The log counts a link as new for the first file that has it.
+    """
+
+    def read(self, table: str = "records") -> DataFrame:
+        """One of the three tables, over all finished loads."""
+        return self.part_of_loads(table, _SCHEMAS[table])
+
+    def tables(self, rows: DataFrame) -> dict[str, DataFrame]:
+        rows = rows.where(~F.col("is_header"))
+        firsts = first_per_key(accepted(rows), ["link"], export_order())
+        new_links = firsts.join(self._known_links().read(keys_of=firsts), "link", "left_anti")
+        is_sound, is_row = F.col("reason").isNull(), F.col("piece") == 0
         counts = rows.groupBy("file", "file_id").agg(
-            F.count_if(F.col("reason").isNull()).alias("n_loaded"), F.count("reason").alias("n_rejected")
+            F.count_if(is_sound).alias("n_loaded"), F.count_if(~is_sound & is_row).alias("n_rejected")
         )
         n_new = new_links.groupBy("file").agg(F.count("*").alias("n_new_links"))
-        return counts.join(n_new, "file", "left").fillna(0, ["n_new_links"])
+        log = counts.join(n_new, "file", "left").fillna(0, ["n_new_links"])
+        return {"records": accepted(rows), "quarantine": rejected(rows), "log": log}
+
+    def _known_links(self) -> KeyedTable:
+        """An index of the links, brought level with the finished loads, so that a stop cannot leave it ahead of them."""
+        links = KeyedTable(self.spark, self.folder.child("_links/index"), "link string", key=["link"])
+        for batch in self.batches(after=links.last_batch()):
+            links.upsert(batch, self.spark.read.schema("link string").parquet(f"{self.path_of(batch)}/records").distinct())
+        return links
 
 
-def import_exports(spark: SparkSession, exports_dir: str, output_dir: str) -> ImportedExports:
-    """Load the files of a folder that the log does not know. A file counts as finished once it is there."""
+def import_exports(spark: SparkSession, exports_path: str, output_dir: str, growing: bool = False) -> ImportedExports:
+    """Load the new files of a folder, and the new rows of files that have grown."""
     imported = ImportedExports(spark, output_dir)
-    files = scan_exports(spark.read, exports_dir)
-    if not imported.batches():
-        imported.load(files)
-    elif new_paths := literal_paths(files.join(imported.read("log"), "file", "left_anti")):
-        imported.load(scan_exports(spark.read, new_paths))
+    imported.load_new(exports_path, growing)
     return imported

@@ -1,13 +1,16 @@
 """From stored pages to the CSV feed and to a first summary."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.analytics.prices import price_stats
-from forecourt.functions.text import default_empty, to_number
+from forecourt.functions.text import to_number
+from forecourt.functions.urls import url_key
 from forecourt.operators.cleaning import Stage
-from forecourt.operators.crawl import crawl_listings
-from forecourt.operators.dedup import first_per_key, first_unseen_pages
+from forecourt.operators.crawl import REQUEST_KEY, crawl_listings
+from forecourt.operators.dedup import first_per_key
 from forecourt.operators.extract import (
     extract_by_profile,
     extract_listings,
@@ -15,10 +18,11 @@ from forecourt.operators.extract import (
     with_page_texts,
     with_site_profiles,
 )
+from forecourt.operators.selectors import check_layout
 from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
-from forecourt.sources.feed import CsvFeed
+from forecourt.sources.feed import CrawlFeed
 from forecourt.sources.scratch import materialize
-from forecourt.sources.stores import AppendTable, Releases
+from forecourt.sources.stores import AppendTable, BatchFolder, Releases
 from forecourt.sources.tables import URL_SCHEMA, read_pages, read_parquet
 
 
@@ -31,50 +35,81 @@ def crawl_to_feed(
     site: Site,
     stages: Stage | None = None,
 ) -> DataFrame:
-    """Replay every run that the feed lacks, append its records and return them with their ``run_id``.
+    """Replay every run that has new pages, append the records that it lacks and return them with their ``run_id``.
 
-    Records pass through ``stages`` first, if given. A run reaches the feed whole or not at all, so after a
-    stop the job is simply started again. Pages that are stored after their run was appended are not picked up.
+    Records pass through ``stages`` first, if given. What a run gains reaches the feed whole or not at all, so after a
+    stop, or when a crawl has been resumed, the job is simply started again.
     """
-    feed = CsvFeed(spark, feed_dir, series="run")
-    is_pending = ~F.col("run_id").isin(feed.batches())
-    records = crawl_listings(
-        read_parquet(spark, start_urls_path, URL_SCHEMA),
-        read_pages(spark, index_pages_path).where(is_pending),
-        read_pages(spark, detail_pages_path).where(is_pending),
-        site,
-    )
-    records = materialize(stages(records) if stages else records, "crawled")
-    feed.append_runs(records)
-    return records
+    feed = CrawlFeed(spark, feed_dir)
+    check_layout(spark, site.index)
+    check_layout(spark, site.detail)
+    pages = [read_pages(spark, path) for path in (index_pages_path, detail_pages_path)]
+    runs = feed.changed_runs(*pages)
+    pending = (table.where(F.col("run_id").isin(*runs)) for table in pages)
+    crawled = crawl_listings(read_parquet(spark, start_urls_path, URL_SCHEMA), *pending, site)
+    answered = feed.links(runs).select("run_id", url_key("link").alias("url_key"))
+    fresh = crawled.withColumn("url_key", url_key("link")).join(answered, REQUEST_KEY, "left_anti")
+    return _extend(feed, runs, fresh.drop("url_key"), stages)
+
+
+def scrape_runs(
+    pages: DataFrame, feed_dir: str, layout: DetailLayout = DETAIL_LAYOUT, stages: Stage | None = None
+) -> DataFrame:
+    """Append the record of each run's first page of every URL, once; return them with ``page_id`` and ``run_id``."""
+    feed = CrawlFeed(pages.sparkSession, feed_dir)
+    check_layout(pages.sparkSession, layout)
+    runs = feed.changed_runs(pages)
+    records = extract_listings(pages.where(F.col("run_id").isin(*runs)), layout, keep=["page_id", "run_id"])
+    fresh = first_per_key(records, ["run_id", "link"], ["page_id"]).join(feed.links(runs), ["run_id", "link"], "left_anti")
+    return _extend(feed, runs, fresh.select(*records.columns), stages)
 
 
 def scrape_new_listings(
-    pages: DataFrame, seen_before: DataFrame, feed_dir: str, seen_dir: str, layout: DetailLayout = DETAIL_LAYOUT
+    pages: DataFrame,
+    seen_before: DataFrame,
+    feed_dir: str,
+    seen_dir: str,
+    layout: DetailLayout = DETAIL_LAYOUT,
+    stages: Stage | None = None,
 ) -> DataFrame:
     """Append, run by run, the records of URLs that were never emitted; return them with ``run_id`` and ``page_id``.
 
-    The seen set is ``seen_before`` and the table in ``seen_dir``, which grows by one batch per run. That batch
-    is read back from the feed, so whenever the job stops, the set can be brought level with the feed again.
+    The seen set is ``seen_before`` and the table in ``seen_dir``, which grows with every batch of the feed. It is copied
+    from the feed's own lists, so whenever the job stops, the set can be brought level with the feed again.
     """
-    feed = CsvFeed(pages.sparkSession, feed_dir, series="run")
-    seen = AppendTable(pages.sparkSession, seen_dir, URL_SCHEMA)
+    spark = pages.sparkSession
+    feed, seen = CrawlFeed(spark, feed_dir), BatchFolder(spark, seen_dir, series="run")
+    check_layout(spark, layout)
 
     def remember(run_id: int) -> None:
-        seen.append(run_id, feed.read(run_id).select(default_empty("link").alias("url")))
+        of_run = AppendTable(spark, seen.path_of(run_id), URL_SCHEMA)
+        for batch, path in feed.link_tables(run_id).items():
+            if batch not in of_run:
+                of_run.append(batch, spark.read.schema("link string").parquet(path).toDF("url"))
 
-    for run_id in set(feed.batches()) - set(seen.batches()):
+    for run_id in feed.batches():
         remember(run_id)
+    seen.folder.create()
+    known = seen_before.select("url").union(spark.read.schema(URL_SCHEMA).parquet(seen_dir, recursiveFileLookup=True))
 
     # A URL goes to the first run that has it, so one pass settles all pending runs.
-    pending = pages.where(~F.col("run_id").isin(feed.batches()))
-    fresh = first_unseen_pages(pending, seen_before.select("url").union(seen.read()), ["run_id", "page_id"])
-    records = materialize(
-        extract_listings(fresh, layout, keep=["run_id", "page_id"]), "new-listings", partition_by=["run_id"]
-    )
-    for run_id in records.agg(F.sort_array(F.collect_set("run_id"))).first()[0]:
-        feed.append(records.where(F.col("run_id") == run_id), run_id)
-        remember(run_id)
+    runs = feed.changed_runs(pages)
+    records = extract_listings(pages.where(F.col("run_id").isin(*runs)), layout, keep=["run_id", "page_id"])
+    fresh = first_per_key(records, ["link"], ["run_id", "page_id"]).join(known.toDF("link").distinct(), "link", "left_anti")
+    return _extend(feed, runs, fresh.select(*records.columns), stages, remember)
+
+
+def _extend(
+    feed: CrawlFeed,
+    runs: Mapping[int, int],
+    fresh: DataFrame,
+    stages: Stage | None,
+    after_run: Callable[[int], None] | None = None,
+) -> DataFrame:
+    """A record that a stage drops has been dealt with all the same, and is not offered again."""
+    fresh = materialize(fresh, "new-records")
+    records = materialize(stages(fresh), "staged-records") if stages else fresh
+    feed.extend_runs(runs, fresh, records, after_run)
     return records
 
 
@@ -95,6 +130,14 @@ def publish_pending_requests(requests: DataFrame, output_dir: str) -> DataFrame:
     return requests
 
 
+def publish_fetch_lists(plan: DataFrame, output_dir: str) -> DataFrame:
+    """Store, per run, the links of a ``refetch_plan`` that are not known to be unchanged; returns the whole plan."""
+    plan = materialize(plan, "refetch-plan")
+    with Releases(plan.sparkSession, output_dir).publishing() as release:
+        plan.where(F.col("verdict") != "unchanged").write.partitionBy("run_id").parquet(f"{release}/fetch")
+    return plan
+
+
 def make_prices_from_pages(spark: SparkSession, pages_path: str, layout: DetailLayout = DETAIL_LAYOUT) -> DataFrame:
     """What each make costs, from the first capture of every URL. Only make and price are shuffled, not HTML."""
     texts = with_page_texts(read_pages(spark, pages_path), layout)

@@ -1,27 +1,30 @@
 """Reading CSV exports that other tools wrote: each with its own columns, and some with broken rows.
 
-Ordinary files are split into rows by the task that reads them, without a shuffle. Larger ones go to ``large_csv``.
+An ordinary file is read whole by one task. Any other is first cut into chunks by ``large_csv``. Both are then split
+into rows by the same expressions.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.functions.csv_text import ends_in_quotes, split_cells, split_rows
 from forecourt.functions.text import default_empty, empty_to_null
-from forecourt.operators.joins import salted_lookup
 from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS
 from forecourt.sources import large_csv
-from forecourt.sources.folders import Folder
+from forecourt.sources.folders import Folder, arrow_location
 from forecourt.sources.scratch import materialize
 
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# The most text that is ever held as one value, be it a file or a row.
+MAX_TEXT_BYTES = 64 * 1024 * 1024
+CSV_NAMES = "*.[cC][sS][vV]{,.[gG][zZ]}"
+# How far a file has been read: its finished rows, the byte after them if that is known, its header, and the hash of a
+# last row that was taken without its line ending.
+CURSOR = "struct<n_rows: bigint, offset: bigint, header: string, tail: bigint>"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,7 +39,7 @@ def land_exports(archive: DataFrame, folder: str) -> None:
     uri = target.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = arrow_location(uri)
         for batch in batches:
             for export in batch.to_pylist():
                 hidden = f"{root}/_{uuid4().hex}"
@@ -50,50 +53,63 @@ def land_exports(archive: DataFrame, folder: str) -> None:
 
 
 def scan_exports(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = MAX_TEXT_BYTES, names: str = CSV_NAMES
 ) -> DataFrame:
-    """The ``file``, ``path`` and ``text`` of each CSV file, in batch or as a stream; a large file's text is null."""
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(paths)
-    is_small = F.col("length") <= whole_file_bytes
-    names = (F.col("_metadata.file_path").alias("file"), "path")
-    small = files.where(is_small).select(*names, F.col("content").cast("string").alias("text"))
-    return small.unionByName(files.where(~is_small).select(*names), allowMissingColumns=True)
+    """Each CSV ``file``, plain or gzipped, with its ``size`` and when it was ``modified``, in batch or as a stream.
 
-
-def literal_paths(files: DataFrame) -> list[str]:
-    """The paths of scanned files, to read them again. Spark holds the same list to plan any file scan."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.path) for row in files.select("path").collect()]
+    A file that ``is_whole`` has its ``text``, which is read only if it is selected. All count as unread and finished.
+    """
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter=names, recursiveFileLookup=True)
+    is_whole = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(r"(?i)\.gz\z")
+    facts = (
+        F.col("_metadata.file_path").alias("file"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified"),
+        F.lit(None).cast(CURSOR).alias("cursor"),
+        F.lit(False).alias("is_growing"),
+    )
+    whole = files.where(is_whole).select(*facts, F.lit(True).alias("is_whole"), F.expr("string(content) AS text"))
+    return whole.union(files.where(~is_whole).select(*facts, F.lit(False), F.lit(None).cast("string")))
 
 
-def export_rows(files: DataFrame) -> DataFrame:
+def export_rows(files: DataFrame, max_row_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
     """Every data row of the scanned files, without blank lines and repeated headers.
 
     A row has its ``file``, its ``position`` there and the record fields, bound by header name. ``file_id`` is
     the number that ends the file's name, if any, or its batch if it is part of a ``CsvFeed``. A broken row has
-    a ``reason`` and its text as ``raw_row``.
+    a ``reason`` and its text as ``raw_row``. One of more than ``max_row_bytes``, as a stray quote makes of a large
+    file, is broken and comes in several rows that ``piece`` numbers.
+    """
+    return file_rows(files, files, max_row_bytes).where(~F.col("is_header")).drop("is_header", "is_new", "cursor")
+
+
+def file_rows(texts: DataFrame, files: DataFrame, max_row_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
+    """``export_rows`` with the headers, of the whole ones among ``texts`` and, from their cursors on, the other ``files``.
+
+    A row ``is_new`` unless its file's cursor covers it, and the greatest ``cursor`` of a file's rows is its next one.
     """
-    rows = _split_whole_files(files.where(F.col("text").isNotNull()))
-    if large := literal_paths(files.where(F.col("text").isNull())):
-        rows = rows.unionByName(_split_large_files(files.sparkSession, large))
+    rows = _split_whole_files(texts.where("is_whole"))
+    if not (others := files.where(~F.col("is_whole"))).isEmpty():
+        rows = rows.unionByName(_split_in_chunks(others, max_row_bytes))
 
     def value(field: str) -> Column:
         cell = F.get("row.cells", F.col("header.places")[FIELDS.index(field)])
         return default_empty(cell) if field in HEADLINE_FIELDS else empty_to_null(cell)
 
-    reason = (
-        F.when(F.col("row.is_open"), "unclosed_quote")
-        .when(F.size("row.cells") != F.size("header.cells"), "cell_count")
-        .when(value("link").isNull(), "no_link")
-    )
-    is_data = (F.col("position") > 0) & (F.col("row.is_open") | (F.col("row.cells") != F.col("header.cells")))
-    return rows.where(is_data).select(
+    fault = F.coalesce("fault", F.when(F.col("row.is_open"), "unclosed_quote"))
+    reason = F.when(F.size("row.cells") != F.size("header.cells"), "cell_count").when(value("link").isNull(), "no_link")
+    reason = F.coalesce(fault, reason)
+    return rows.select(
         "file",
         "header.file_id",
         "position",
         *(value(field).alias(field) for field in FIELDS),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("row.text")).alias("raw_row"),
+        "piece",
+        ((F.col("position") == 0) | (fault.isNull() & (F.col("row.cells") == F.col("header.cells")))).alias("is_header"),
+        "is_new",
+        "cursor",
     )
 
 
@@ -103,37 +119,73 @@ def export_order() -> list[Column]:
 
 
 def _file_id() -> Column:
-    patterns = (r"((?<=_)-[0-9]+|[0-9]+)\.csv\z", r"/[a-z]+=(-?[0-9]+)/part-[^/]*\z")
+    patterns = (r"(?i)((?<=_)-[0-9]+|[0-9]+)\.csv(?:\.gz)?\z", r"/[a-z]+=(-?[0-9]+)/(?:batch=[0-9]+/)?part-[^/]*\z")
     in_name, in_folder = (empty_to_null(F.regexp_extract("file", pattern, 1)) for pattern in patterns)
     return F.coalesce(in_folder, in_name).try_cast("bigint")
 
 
-def _row(may_be_open: Column) -> Column:
-    """The ``text`` of a row with its ``cells`` and whether it ``is_open``.
+def _split_whole_files(files: DataFrame) -> DataFrame:
+    chunks = files.select("file", "cursor", split_rows("text").alias("rows"), _is_ended())
+    zero, null = F.lit(0).cast("bigint"), F.lit(None).cast("string")
+    whole = {"header": F.get("rows", 0), "first_position": zero, "resume_at": zero, "piece": zero, "fault": null}
+    return _rows_of(chunks.withColumns(whole))
+
+
+def _split_in_chunks(files: DataFrame, max_row_bytes: int) -> DataFrame:
+    files = files.select("file", "size", "is_growing", "cursor", F.zeroifnull("cursor.offset").alias("offset"))
+    is_piece = F.col("fault").isNotNull()
+    # The blank line keeps a chunk's first character from being taken for a byte-order mark.
+    rows = F.when(is_piece, F.array("text")).otherwise(split_rows(F.concat(F.lit("\n"), "text"))).alias("rows")
+    split = large_csv.read_chunks(files, max_row_bytes).select("*", rows, _is_ended()).drop("text")
+    chunks = materialize(split.withColumn("n_rows", F.when(F.col("piece") == 0, F.size("rows")).otherwise(0)), "chunks")
+
+    in_file = Window.partitionBy("file").orderBy("start")
+    rows_before = F.when(F.col("offset") > 0, F.col("cursor.n_rows")).otherwise(0)
+    first_row = F.when(is_piece, "").otherwise(F.get("rows", 0))
+    headers = chunks.where(F.col("n_rows") > 0).groupBy("file").agg(F.min_by(first_row, "start").alias("first_row"))
+    places = chunks.drop("rows").join(files, "file").join(headers, "file")
+    places = places.select(
+        "file",
+        "start",
+        "cursor",
+        F.coalesce(F.when(F.col("offset") > 0, F.col("cursor.header")), "first_row").alias("header"),
+        (rows_before + F.sum("n_rows").over(in_file) - F.greatest("n_rows", F.lit(1))).alias("first_position"),
+        F.when(F.col("is_growing"), F.col("end")).otherwise(0).alias("resume_at"),
+    )
+    return _rows_of(chunks.join(materialize(places, "chunk-places"), ["file", "start"]))
+
 
-    Coming out of a generator, a row is split once. As a plain column it would be split again for each filter.
-    """
-    text = F.col("text")
-    row = F.struct(text, split_cells(text).alias("cells"), (may_be_open & ends_in_quotes(text)).alias("is_open"))
-    return F.explode(F.array(row)).alias("row")
+def _is_ended() -> Column:
+    return F.col("text").endswith("\n").alias("is_ended")
 
 
-def _with_header(files: DataFrame, first_row: Column) -> DataFrame:
-    """Add a ``header``: its cells, the place among them of each record field (-1 for none) and the file's id."""
+def _rows_of(chunks: DataFrame) -> DataFrame:
+    """Each ``row`` of the chunks with its cells, and its ``header`` with the place of each field there (-1 for none)."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in CSV_HEADERS.values()))
     header = F.struct(F.col("header").alias("cells"), places.alias("places"), _file_id().alias("file_id"))
-    return files.withColumn("header", split_cells(first_row)).withColumn("header", header)
-
-
-def _split_whole_files(files: DataFrame) -> DataFrame:
-    split = _with_header(files.select("file", split_rows("text").alias("rows")), F.get("rows", 0))
-    texts = split.select("*", F.size("rows").alias("n_rows"), F.posexplode_outer("rows").alias("position", "text"))
-    position = F.col("position").cast("bigint")
-    return texts.select("file", "header", position, _row(may_be_open=position == F.col("n_rows") - 1))
-
+    headed = chunks.withColumns({"header_text": F.col("header"), "header": split_cells(F.col("header"))})
+    texts = headed.withColumns({"header": header, "last_index": F.size("rows") - 1}).select(
+        "*", F.posexplode_outer("rows").alias("index", "text")
+    )
 
-def _split_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    texts = large_csv.read_rows(spark, paths)
-    headers = _with_header(texts.where(F.col("position") == 0), F.col("text")).select("file", "header")
-    headed = salted_lookup(texts, materialize(headers, "export-headers"), ["file"])
-    return headed.select("file", "header", "position", _row(may_be_open=F.lit(True)))
+    text, is_last = F.col("text"), F.col("index") == F.col("last_index")
+    cells = F.when(F.col("fault").isNull(), split_cells(text))
+    # Coming out of a generator, a row is split once. As a plain column it would be split again for each filter.
+    row = F.explode(F.array(F.struct(text, cells.alias("cells"), (is_last & ends_in_quotes(text)).alias("is_open"))))
+    rows = texts.where(text.isNotNull()).withColumn("row", row)
+
+    position, n_read = F.col("first_position") + F.col("index"), F.zeroifnull("cursor.n_rows")
+    is_finished = F.col("is_ended") & ~F.col("row.is_open")
+    tail = F.when(~is_finished, F.xxhash64(text)).when(position < n_read, F.col("cursor.tail"))
+    cursor = F.struct(position + is_finished.cast("bigint"), "resume_at", "header_text", tail).cast(CURSOR)
+    was_taken = F.xxhash64(text).eqNullSafe(F.col("cursor.tail"))
+    return rows.select(
+        "file",
+        "header",
+        "row",
+        "piece",
+        "fault",
+        position.alias("position"),
+        ((position > n_read) | ((position == n_read) & ~was_taken)).alias("is_new"),
+        F.when(is_last, cursor).alias("cursor"),
+    )

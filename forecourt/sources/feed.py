@@ -1,6 +1,9 @@
 """The CSV feed: a folder of UTF-8, RFC 4180 files with a header each, which only ever grows."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS, RECORD_SCHEMA
@@ -48,7 +51,7 @@ class CsvFeed(BatchFolder):
         with self.folder.staging() as path:
             csv_writer(fresh, "run_id").partitionBy("run_id").save(path)
             for run_id in Folder(self.spark, path).numbers("run_id="):
-                self.folder.adopt(f"{path}/run_id={run_id}", f"{self.prefix}{run_id}")
+                self.adopt(f"{path}/run_id={run_id}", run_id)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The records of all series, or of one batch. Empty cells are '' in title and price and null elsewhere."""
@@ -63,3 +66,60 @@ class CsvFeed(BatchFolder):
             **_CSV_OPTIONS,
         )
         return rows.toDF(*FIELDS).fillna("", HEADLINE_FIELDS)
+
+
+class CrawlFeed(CsvFeed):
+    """A feed whose runs stay open for pages that are stored late.
+
+    Each run is a series of batches. Hidden beside its CSV files, and published with them, a batch lists the links that
+    it has dealt with, under a stamp of the pages that the run had by then.
+    """
+
+    _LINK_SCHEMA = "run_id bigint, link string"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, series="run")
+
+    def changed_runs(self, *page_tables: DataFrame) -> dict[int, int]:
+        """The stamp of each run whose pages are not those of its last batch. Only ids are read."""
+        marks = (pages.select("run_id", F.xxhash64(F.lit(n), "page_id").alias("id")) for n, pages in enumerate(page_tables))
+        stamps = reduce(DataFrame.union, marks).groupBy("run_id").agg(F.xxhash64(F.count("*"), F.bit_xor("id")))
+        return {run_id: stamp for run_id, stamp in sorted(stamps.collect()) if not self._is_done(run_id, stamp)}
+
+    def link_tables(self, run_id: int) -> dict[int, str]:
+        """For each batch of a run, the table of its ``run_id`` and ``link`` values."""
+        run = BatchFolder(self.spark, self.path_of(run_id))
+        ledgers = {batch: self._ledger(run.path_of(batch)) for batch in run.batches()}
+        return {batch: ledger.path_of(ledger.last_batch()) for batch, ledger in ledgers.items()}
+
+    def links(self, run_ids: Iterable[int]) -> DataFrame:
+        """All links that these runs have dealt with."""
+        paths = [path for run_id in run_ids for path in self.link_tables(run_id).values()]
+        return self.spark.read.schema(self._LINK_SCHEMA).parquet(*paths) if paths else no_rows(self.spark, self._LINK_SCHEMA)
+
+    def extend_runs(
+        self, stamps: Mapping[int, int], links: DataFrame, records: DataFrame, after_run: Callable[[int], None] | None
+    ) -> None:
+        """Add a batch to each stamped run. All are written at once, and then published run by run."""
+        if not stamps:
+            return
+        with self.folder.staging() as path:
+            csv_writer(records, "run_id").partitionBy("run_id").save(f"{path}/records")
+            listed = links.select("run_id", "link", F.col("run_id").alias("run"))
+            listed.write.parquet(f"{path}/links", partitionBy="run")
+            staged = BatchFolder(self.spark, f"{path}/links", series="run")
+            for run_id, stamp in stamps.items():
+                run, batch = BatchFolder(self.spark, self.path_of(run_id)), f"{path}/records/run_id={run_id}"
+                Folder(self.spark, staged.path_of(run_id)).create()
+                self._ledger(batch).adopt(staged.path_of(run_id), stamp)
+                run.adopt(batch, run.next_batch())
+                if after_run:
+                    after_run(run_id)
+
+    def _ledger(self, batch_path: str) -> BatchFolder:
+        return BatchFolder(self.spark, f"{batch_path}/_links", series="pages")
+
+    def _is_done(self, run_id: int, stamp: int) -> bool:
+        """A run that has files but no batches was appended whole by another job, and is left alone."""
+        run = BatchFolder(self.spark, self.path_of(run_id))
+        return stamp in self._ledger(run.path_of(run.last_batch())) if run.batches() else bool(run.folder.names())

@@ -2,12 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a full Hadoop address."""
+    return FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://"))
+
+
 class Folder:
     """A folder whose children appear whole or not at all: each is written aside, then renamed into place.
 
@@ -25,8 +32,8 @@ class Folder:
         return f"{self.path}/{name}"
 
     def uri(self) -> str:
-        """The full address, for libraries that do not know Hadoop's default file system and its name for S3."""
-        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString().replace("s3a://", "s3://")
+        """The full address, for libraries that do not know Hadoop's default file system."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
 
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self.child(name)))

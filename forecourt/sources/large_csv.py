@@ -1,76 +1,126 @@
-"""Splitting CSV files that are too large for one task into rows.
+"""Cutting CSV files that are large, compressed or still growing into chunks of whole rows.
 
-A line break inside quotes does not end a row, and whether it is inside quotes depends on all that came before.
-So each task reads a block of lines and notes what every line would do to the quote state, and running totals
-over the blocks then tell the true state at each line.
+A line break inside quotes does not end a row, and whether it is inside quotes depends on all that came before. So each
+task scans one block of bytes from every state in which the block could begin, and notes where rows would end. Following
+these notes from block to block gives the true row ends, at which the file is cut. No text is shuffled.
 """
 
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
+from shutil import copyfileobj
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import ends_in_quotes
-from forecourt.operators.joins import salted_lookup
-from forecourt.operators.running import with_running_max, with_running_sum
-from forecourt.sources.scratch import materialize
+from forecourt.sources.folders import Folder, arrow_location
+from forecourt.sources.scratch import scratch_dir
 
+# The states, as texts that lead to them: where a quote would open, within a plain cell, and within quotes.
+_STATES = (b"", b"x", b'"')
+_AT_START, _IN_PLAIN, _IN_QUOTES = range(3)
+_LINE = rb'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
+_ROW, _ROWS = re.compile(_LINE), re.compile(rb"(?:%s)*+" % _LINE)
+_REST_OF_CHARACTER = re.compile(rb"[\x80-\xbf]{0,3}")
 
-def read_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``file``, ``position`` and ``text`` of every row that is not blank.
+_BLOCK_SCHEMA = "file string, source string, is_growing boolean, start bigint, end bigint"
+_CHUNK_SCHEMA = "file string, source string, start bigint, end bigint, piece bigint, fault string"
 
-    A quote that is never closed makes the rest of its file one broken row, which is given by its first line.
-    """
-    lines = materialize(_mark_quoted_lines(_read_lines(spark, paths)), "csv-quotes")
-    in_quotes, place = F.col("starts_quoted"), F.struct("block", "line_id")
-    last_closed = lines.groupBy("file").agg(F.max(F.when(~F.col("ends_quoted"), place)).alias("last_closed"))
-    is_needed = F.when(in_quotes, place <= F.col("last_closed")).otherwise(~F.col("line").isin("\n", "\r\n"))
-    needed = salted_lookup(lines, materialize(last_closed, "csv-closings"), ["file"]).where(is_needed)
-
-    starts_row = (~in_quotes).cast("bigint")
-    numbered = with_running_sum(needed, ["file"], "line_id", F.col("block"), starts_row, "n_rows_before")
-    position = (F.col("n_rows_before") + starts_row - 1).alias("position")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(place, "line")))["line"], "")
-    rows = numbered.groupBy("file", position).agg(F.regexp_replace(joined, r"\r?\n\z", "").alias("text"))
-    return materialize(rows, "csv-rows")
-
-
-def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each ``line`` of the files, with its line ending, in the order of ``block`` and ``line_id``."""
-    scan = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_id"),
-        ends_in_quotes(F.col("value")).alias("from_outside"),
-        ends_in_quotes(F.concat(F.lit('"'), "value")).alias("from_inside"),
-        "_metadata.file_size",
-        "value",
-    )
-    lines = materialize(scan, "csv-lines")
-    # The reader drops line feeds and the three bytes of a byte-order mark. One byte too many after putting
-    # the line feeds back means that the last line had none.
-    surplus = F.pmod(F.sum(F.octet_length("value") + 1) - F.max("file_size"), 3)
-    last_line_id = F.max(F.struct("block", "line_id"))["line_id"]
-    ends = lines.groupBy("file").agg(F.when(surplus == 1, last_line_id).alias("unended_id"))
-    ending = F.when(F.col("line_id") == F.col("unended_id"), "").otherwise("\n")
-    with_ends = salted_lookup(lines, materialize(ends, "csv-ends"), ["file"])
-    return with_ends.withColumn("line", F.concat("value", ending)).drop("value", "file_size", "unended_id")
-
-
-def _mark_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Whether each line ``starts_quoted`` and ``ends_quoted``.
-
-    Every line has been read both as if it began outside quotes and as if it began inside. It either settles
-    the state, keeps it or flips it, so the true state follows from the last line that settled it and the
-    number of flips since.
+
+def read_chunks(regions: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``text`` from ``start`` to ``end`` of each chunk, for regions of a ``file`` from ``offset`` to ``size``.
+
+    Where a region ``is_growing``, a last row without its line ending is left for later. A row of more than ``max_bytes``
+    is never put together: it comes as numbered chunks of its own (``piece``), with the ``fault`` that it has.
     """
-    from_outside, from_inside, block = F.col("from_outside"), F.col("from_inside"), F.col("block")
-    flips = (from_outside & ~from_inside).cast("bigint")
-    counted = with_running_sum(lines, ["file"], "line_id", block, flips, "n_flips")
-    parity = (from_outside.cast("bigint") + F.col("n_flips")).alias("parity")
-    settles = F.when(from_outside == from_inside, F.struct(block, "line_id", parity))
-    known = with_running_max(counted, ["file"], "line_id", block, settles, "settled")
-    starts_quoted = (F.zeroifnull("settled.parity") + F.col("n_flips")) % 2 == 1
-    ends_quoted = F.when(starts_quoted, from_inside).otherwise(from_outside)
-    marks = (starts_quoted.alias("starts_quoted"), ends_quoted.alias("ends_quoted"))
-    return known.select("file", "block", "line_id", "line", *marks)
+    spark, block_bytes = regions.sparkSession, max_bytes // 8
+    unpacked = Folder(spark, scratch_dir(spark, "unpacked")).uri()
+
+    def list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for region in (region for batch in batches for region in batch.to_pylist()):
+            file, offset = region["file"], region["offset"]
+            source, size = _unpack(file, unpacked) if file.lower().endswith(".gz") else (file, region["size"])
+            if offset == 0 and _read(source, 0, len(BOM_UTF8)) == BOM_UTF8:
+                offset = len(BOM_UTF8)
+            of_file = {"file": file, "source": source, "is_growing": region["is_growing"]}
+            if ends := list(pairwise([*range(offset, size, block_bytes), size])):
+                yield pa.RecordBatch.from_pylist([of_file | {"start": start, "end": end} for start, end in ends])
+
+    @F.arrow_udf("array<array<bigint>>")
+    def scan(sources: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        blocks = map(_read, sources.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        return pa.array(map(_row_ends, blocks), pa.list_(pa.list_(pa.int64())))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, chunk in enumerate(batch.to_pylist()):
+                yield batch.slice(index, 1).append_column("text", pa.array([_chunk_bytes(chunk)], pa.binary()))
+
+    # The rows that describe the work are tiny, so adaptive execution must not merge their partitions.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = regions.select("file", "offset", "size", "is_growing").repartition(n_tasks)
+    blocks = wanted.mapInArrow(list_blocks, _BLOCK_SCHEMA).repartition(n_tasks)
+    scanned = blocks.withColumn("outcomes", scan("source", "start", "end")).groupBy("file")
+    chunks = scanned.applyInArrow(lambda notes: _cut(notes, max_bytes), _CHUNK_SCHEMA).repartition(n_tasks)
+    filled = chunks.mapInArrow(fill, f"{_CHUNK_SCHEMA}, text binary")
+    return filled.withColumn("text", F.col("text").cast("string")).drop("source")
+
+
+def _row_ends(block: bytes) -> list[tuple[int, int, int]]:
+    """For each state at the block's start: the ends of its first and last row, or 0 without one, and the state after it."""
+    outcomes = []
+
+    @cache
+    def last_end(first_end: int) -> int:
+        return _ROWS.match(block, first_end).end()
+
+    for lead in _STATES:
+        first = found.end() - len(lead) if (found := _ROW.match(lead + block)) else 0
+        rest = block[last_end(first) :] if first else lead + block
+        state = _IN_QUOTES if not _ROW.match(rest + b"\n") else _IN_PLAIN if _ROW.match(rest + b'"\n') else _AT_START
+        outcomes.append((first, first and last_end(first), state))
+    return outcomes
+
+
+def _cut(notes: pa.Table, max_bytes: int) -> pa.Table:
+    """The chunks of one file. Each is either one row that crosses blocks or the rows within a block."""
+    blocks = notes.sort_by("start").to_pylist()
+    cuts, state, size = [blocks[0]["start"]], _AT_START, blocks[-1]["end"]
+    for block in blocks:
+        first, last, state = block["outcomes"][state]
+        cuts += [block["start"] + first, block["start"] + last] if first else []
+    chunks = []
+    for start, end in pairwise(cuts if blocks[0]["is_growing"] else [*cuts, size]):
+        fault = "unclosed_quote" if (end, state) == (size, _IN_QUOTES) else "row_too_long"
+        pieces = list(pairwise([*range(start, end, max_bytes), end]))
+        for piece, ends in enumerate(pieces):
+            chunks.append(blocks[0] | dict(start=ends[0], end=ends[1], piece=piece, fault=fault if pieces[1:] else None))
+    schema = notes.select(["file", "source", "start", "end"]).schema
+    return pa.Table.from_pylist(chunks, pa.schema([*schema, ("piece", pa.int64()), ("fault", pa.string())]))
+
+
+def _chunk_bytes(chunk: dict) -> bytes:
+    """A piece of a row takes over the rest of a character that its end cuts through."""
+    if not chunk["fault"]:
+        return _read(chunk["source"], chunk["start"], chunk["end"])
+    data = _read(chunk["source"], chunk["start"], chunk["end"] + 3)
+    return data[slice(*(_REST_OF_CHARACTER.match(data, at).end() for at in (0, chunk["end"] - chunk["start"])))]
+
+
+def _read(uri: str, start: int, end: int) -> bytes:
+    file_system, path = arrow_location(uri)
+    with file_system.open_input_file(path) as file:
+        return file.read_at(end - start, start)
+
+
+def _unpack(uri: str, folder: str) -> tuple[str, int]:
+    """Stream a gzip file into a scratch folder, as it cannot be read from the middle; returns the copy and its size."""
+    copy = f"{folder}/{uuid4().hex}"
+    (source_system, source), (target_system, target) = arrow_location(uri), arrow_location(copy)
+    with source_system.open_input_stream(source, "gzip") as packed, target_system.open_output_stream(target) as plain:
+        copyfileobj(packed, plain)
+        return copy, plain.tell()

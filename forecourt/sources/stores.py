@@ -5,9 +5,10 @@ ones. Together these let a job repeat a half-done batch after a stop and end up
 Nothing is ever overwritten; superseded batches are left to the retention policy of the storage.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.dedup import first_per_key
+from forecourt.sources.buckets import read_bucketed, write_bucketed
 from forecourt.sources.constants import no_rows
 from forecourt.sources.folders import Folder
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write each table to a subfolder of its name. They are written side by side, as most are small."""
+    """Write each table to a subfolder of its name. They are written side by side, as most are small.
+
+    A table named '' goes into the folder itself, before the others.
+    """
+    if "" in tables:
+        tables[""].write.parquet(folder)
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = [
             pool.submit(inheritable_thread_target(rows.sparkSession)(rows.write.parquet), f"{folder}/{name}")
             for name, rows in tables.items()
+            if name
         ]
     for write in writes:
         write.result()
@@ -41,9 +49,10 @@ class BatchFolder:
     def __contains__(self, batch: int) -> bool:
         return f"{self.prefix}{batch}" in self.folder
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self, before: int | None = None, after: int | None = None) -> list[int]:
         """The finished batches, ascending."""
-        return [batch for batch in self.folder.numbers(self.prefix) if before is None or batch < before]
+        later = (batch for batch in self.folder.numbers(self.prefix) if after is None or batch > after)
+        return [batch for batch in later if before is None or batch < before]
 
     def last_batch(self) -> int | None:
         """The highest finished batch, if any."""
@@ -61,6 +70,12 @@ class BatchFolder:
         """A path for this batch or the next one. Readers see nothing of it until the block has ended well."""
         return self.folder.publishing(f"{self.prefix}{self.next_batch() if batch is None else batch}")
 
+    def adopt(self, source: str, batch: int) -> None:
+        """Make a finished folder this batch, unless the batch is there already."""
+        if batch not in self:
+            self.folder.create()
+            self.folder.adopt(source, f"{self.prefix}{batch}")
+
 
 class _BatchTable(BatchFolder):
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -102,11 +117,43 @@ class SnapshotTable(_BatchTable):
         return self.read_batches(self.batches(before)[-1:])
 
 
+class PartitionedTable:
+    """An ``AppendTable`` for each value of a whole-number column, so that a reader lists and opens only what it needs."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str) -> None:
+        self._parts = BatchFolder(spark, path, series="part")
+        self._schema, self._column = schema, column
+
+    def values(self, after: int | None = None) -> list[int]:
+        """The values that have rows, ascending."""
+        return self._parts.batches(after=after)
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add rows to the parts that do not have this batch yet."""
+        schema, spark = StructType.fromDDL(self._schema), self._parts.spark
+        with self._parts.folder.staging() as path:
+            filed = rows.select(*schema.names).to(schema).withColumn("part", F.col(self._column))
+            filed.write.parquet(path, partitionBy="part")
+            staged = BatchFolder(spark, path, series="part")
+            for value in staged.batches():
+                self._part(value).adopt(staged.path_of(value), batch)
+
+    def read(self, values: Iterable[int], before: int | None = None) -> DataFrame:
+        """The rows with these values, or those of them that came ``before`` a batch."""
+        paths = [part.path_of(batch) for part in map(self._part, values) for batch in part.batches(before)]
+        spark = self._parts.spark
+        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
+
+    def _part(self, value: int) -> BatchFolder:
+        return BatchFolder(self._parts.spark, self._parts.path_of(value))
+
+
 class KeyedTable:
     """Every batch holds the new state of the keys that it changed, so an update writes no more than that.
 
-    Once ``compact_after`` batches have piled up they are folded into a snapshot, which keeps reads from
-    growing with the table's history.
+    Every ``compact_after`` batches are folded into one table, every ``compact_after`` of those into a larger one, and so
+    on, so a row is rewritten only a logarithmic number of times. Folded tables are bucketed by the key: looking up a
+    batch in them shuffles the batch alone, however large it is.
     """
 
     def __init__(
@@ -115,7 +162,7 @@ class KeyedTable:
         self.key = list(key)
         self.compact_after = compact_after
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, changed_in bigint")
-        self._snapshots = SnapshotTable(spark, f"{path}/snapshots", f"{schema}, changed_in bigint")
+        self._levels = BatchFolder(spark, f"{path}/folded", series="level")
 
     def __contains__(self, batch: int) -> bool:
         return batch in self._changes
@@ -126,30 +173,49 @@ class KeyedTable:
 
     def changes_after(self, batch: int | None) -> DataFrame:
         """The rows that later batches wrote, or all batches if ``batch`` is None."""
-        later = [number for number in self._changes.batches() if batch is None or number > batch]
-        return self._changes.read_batches(later).drop("changed_in")
+        return self._changes.read_batches(self._changes.batches(after=batch)).drop("changed_in")
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows, at most one for each key. Batches must come in ascending order."""
         if batch in self:
             return
-        if any(later > batch for later in self._changes.batches()):
+        if self._changes.batches(after=batch):
             raise ValueError(f"batch {batch} is older than the last one in {self._changes.folder.path}")
         self._changes.append(batch, rows.withColumn("changed_in", F.lit(batch)))
-        if len(self._unfolded(None)) >= self.compact_after:
-            self._snapshots.replace(self.read().withColumn("changed_in", F.lit(batch)), batch)
+        level = 0
+        while len(batches := self._live(None)[level]) >= self.compact_after:
+            versions = reduce(DataFrame.union, self._tables(level, batches))
+            level += 1
+            with self._level(level).publishing(batch) as path:
+                write_bucketed(self._latest(versions), path, self.key, versions.count())
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of the non-null keys that ``keys_of`` has."""
-        changes = self._changes.read_batches(self._unfolded(before))
-        versions = self._snapshots.read(before).unionByName(changes)
+        tables = [table for level, batches in self._live(before).items() for table in self._tables(level, batches)]
         if keys_of is not None:
-            versions = versions.join(keys_of.select(*self.key).distinct(), self.key, "left_semi")
-        return first_per_key(versions, self.key, [F.desc("changed_in")]).select(*changes.columns).drop("changed_in")
-
-    def _unfolded(self, before: int | None) -> list[int]:
-        folded = self._snapshots.batches(before)
-        return [batch for batch in self._changes.batches(before) if not folded or batch > folded[-1]]
+            keys = keys_of.select(*self.key).distinct()
+            tables = [table.join(keys, self.key, "left_semi") for table in tables]
+        return self._latest(reduce(DataFrame.union, tables)).drop("changed_in")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, [F.desc("changed_in")]).select(*self._changes.schema.names)
+
+    def _level(self, level: int) -> BatchFolder:
+        return BatchFolder(self._levels.spark, self._levels.path_of(level)) if level else self._changes
+
+    def _live(self, before: int | None) -> dict[int, list[int]]:
+        """For each level, the batches that no higher level covers."""
+        live, covered = {}, None
+        for level in (*reversed(self._levels.batches()), 0):
+            live[level] = self._level(level).batches(before, after=covered)
+            covered = max(live[level], default=covered)
+        return live
+
+    def _tables(self, level: int, batches: list[int]) -> list[DataFrame]:
+        if level == 0:
+            return [self._changes.read_batches(batches)]
+        paths = map(self._level(level).path_of, batches)
+        return [read_bucketed(self._levels.spark, path, self._changes.schema, self.key) for path in paths]
 
 
 class Releases(BatchFolder):

@@ -12,13 +12,15 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import require_columns
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# For each type, the value that the Parquet reader is told to fill in where a file lacks a column.
+_ABSENT = {"string": "'<absent column>'", "bigint": "-9223372036854775807L", "timestamp_ntz": "TIMESTAMP_NTZ'0001-02-03'"}
 
 
 class BatchOutput(Protocol):
@@ -90,12 +92,19 @@ class StreamJob(ABC):
         """The declared columns of the Parquet files that arrive in the input folder."""
         inbox = Folder(self.spark, f"{self.input_dir}/{subfolder}")
         inbox.create()
-        # A file that lacks a declared column would read as nulls, so one is checked before the stream starts.
+        declared = StructType.fromDDL(schema)
         if present := inbox.names():
             sample = inbox.child(present[-1])
-            stored = self.spark.read.parquet(sample, recursiveFileLookup=True)
-            require_columns(stored, StructType.fromDDL(schema).names, sample)
-        return self.reader().schema(schema).parquet(inbox.path)
+            require_columns(self.spark.read.parquet(sample, recursiveFileLookup=True), declared.names, sample)
+
+        # A file that lacks a column would read as nulls. With a default in their place, any such file stops the stream.
+        absent = {column.name: _ABSENT[column.dataType.simpleString()] for column in declared}
+        marked = [StructField(c.name, c.dataType, metadata={"EXISTS_DEFAULT": absent[c.name]}) for c in declared]
+        missing = F.concat_ws(", ", *(F.when(F.col(name) == F.expr(value), name) for name, value in absent.items()))
+        complaint = F.concat("_metadata.file_path", F.lit(" lacks the columns "), missing)
+        rows = self.reader().schema(StructType(marked)).parquet(inbox.path)
+        checked = rows.where(F.assert_true(missing == "", complaint).isNull())
+        return checked.select(*(F.col(name).alias(name, metadata={}) for name in declared.names))
 
     def _write_once(self, rows: DataFrame, batch: int) -> None:
         if batch in self.output:
@@ -111,10 +120,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFr
 
     ``dropDuplicates`` would keep an arbitrary row of that batch and send all rows of a hot key to one task.
     An aggregate does neither. In update mode it emits every key that a batch touches, and the key is new if
-    its first row bears that batch's timestamp, which Spark keeps the same when it repeats a batch.
+    all its rows bear the timestamp of one batch. That holds whichever way the clock has moved.
     """
     others = [column for column in stream.columns if column not in (*keys, order)]
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    firsts = stamped.groupBy(*keys).agg(F.min(F.struct("batch_time", order, *others)).alias("first"))
-    new = firsts.where(F.col("first.batch_time") == F.current_timestamp())
-    return new.select(*keys, "first.*").select(*stream.columns)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    firsts = stamped.groupBy(*keys).agg(F.min(F.struct(order, *others)).alias("first"), is_new)
+    return firsts.where("is_new").select(*keys, "first.*").select(*stream.columns)

@@ -11,9 +11,10 @@ from forecourt.operators.crawl import REQUEST_KEY
 from forecourt.operators.extract import page_title, with_page_texts
 from forecourt.operators.joins import salted_lookup
 from forecourt.operators.links import listing_links, with_hrefs
+from forecourt.operators.runs import run_ids
 from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
 from forecourt.sources.scratch import materialize
-from forecourt.sources.stores import AppendTable, KeyedTable
+from forecourt.sources.stores import KeyedTable, PartitionedTable
 from forecourt.sources.tables import CAPTURE_SCHEMA, PAGE_SCHEMA
 from forecourt.streaming.job import StreamJob
 
@@ -37,7 +38,7 @@ class CaptureWindowStream(StreamJob):
         return KeyedTable(self.spark, self.output_dir, schema, key=_HOUR_KEY)
 
     def stream(self) -> DataFrame:
-        """One aggregate holds an hour's totals, under a null URL, and when each of its URLs first came."""
+        """One aggregate holds an hour's totals, under a null URL, and whether only one batch has had each URL."""
         fetched_at = F.col("fetched_at")
         hour_start = fetched_at.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(fetched_at))
         pages = with_page_texts(self.arrivals(PAGE_SCHEMA).where(fetched_at.isNotNull()), self.layout).select(
@@ -50,13 +51,13 @@ class CaptureWindowStream(StreamJob):
         counts = pages.groupBy(*_HOUR_KEY, "url").agg(
             F.count("*").alias("n_pages"),
             F.count_if("is_untitled").alias("n_untitled"),
-            F.min("batch_time").alias("first_time"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         is_total = F.col("url").isNull()
         return counts.select(
             *_HOUR_KEY,
             F.when(is_total, F.col("n_pages")).alias("n_pages"),
-            (~is_total & (F.col("first_time") == F.current_timestamp())).cast("bigint").alias("n_urls"),
+            (~is_total & F.col("is_new")).cast("bigint").alias("n_urls"),
             F.when(is_total, F.col("n_untitled")).alias("n_untitled"),
         )
 
@@ -91,10 +92,9 @@ class LinkArrivalStream(StreamJob):
         return KeyedTable(self.spark, f"{self.output_dir}/links", schema, key=REQUEST_KEY)
 
     @property
-    def captures(self) -> AppendTable:
-        return AppendTable(
-            self.spark, f"{self.output_dir}/captures", "run_id bigint, url_key string, captured_at timestamp_ntz"
-        )
+    def captures(self) -> PartitionedTable:
+        schema = "run_id bigint, url_key string, captured_at timestamp_ntz"
+        return PartitionedTable(self.spark, f"{self.output_dir}/captures", schema, "run_id")
 
     def stream(self) -> DataFrame:
         fetched_at = F.col("fetched_at")
@@ -110,11 +110,11 @@ class LinkArrivalStream(StreamJob):
         events = materialize(rows, "link-events")
         self.captures.append(batch, events.where(captured_at.isNotNull()))
 
-        sightings = events.where(found_at.isNotNull()).unionByName(self.output.read(before=batch, keys_of=events))
-        links = sightings.groupBy(*REQUEST_KEY).agg(F.min(found_at).alias("found_at"))
-        # Parquet statistics let this filter skip the captures of finished runs.
-        recent = self.captures.read().where(F.col("run_id") >= events.agg(F.min("run_id")).scalar())
+        runs = run_ids(events)
+        known = self.output.read(before=batch, keys_of=events).where(F.col("run_id").isin(runs))
+        links = events.where(found_at.isNotNull()).unionByName(known).groupBy(*REQUEST_KEY)
+        links = links.agg(F.min(found_at).alias("found_at"))
         is_in_time = captured_at.between(found_at, found_at + self.deadline)
-        in_time = salted_lookup(recent, links, REQUEST_KEY).where(is_in_time)
+        in_time = salted_lookup(self.captures.read(runs), links, REQUEST_KEY).where(is_in_time)
         settled = links.unionByName(in_time, allowMissingColumns=True).groupBy(*REQUEST_KEY, found_at)
         self.output.upsert(batch, settled.agg(F.min(captured_at).alias("captured_at")))

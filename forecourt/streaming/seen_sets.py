@@ -1,21 +1,23 @@
 """Streams that pass on only what has not been seen before."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.urls import url_key
-from forecourt.operators.dedup import top_per_key
+from forecourt.operators.cleaning import Stage
+from forecourt.operators.dedup import first_per_key, top_per_key
 from forecourt.operators.extract import extract_listings
 from forecourt.operators.joins import salted_lookup
 from forecourt.operators.links import filter_allowed_domains
+from forecourt.operators.runs import run_ids
 from forecourt.site import DETAIL_LAYOUT, DetailLayout, Site
 from forecourt.sources.constants import no_rows
 from forecourt.sources.feed import CsvFeed
 from forecourt.sources.scratch import materialize
-from forecourt.sources.stores import AppendTable, SnapshotTable
+from forecourt.sources.stores import AppendTable, PartitionedTable, SnapshotTable
 from forecourt.sources.tables import CAPTURE_SCHEMA, PAGE_SCHEMA
 from forecourt.streaming.job import StreamJob, first_arrivals
 
@@ -24,21 +26,31 @@ _TIMED_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz"
 
 @dataclass
 class ListingStream(StreamJob):
-    """Appends the records of arriving listing pages to the CSV feed in ``output_dir``, once per run and URL."""
+    """Appends the records of arriving listing pages to the CSV feed in ``output_dir``, once per run and URL.
+
+    Records pass through ``stages`` on the way. The seen sets hold links alone and lie in the checkpoint folder, one per
+    run, so a batch reads only those of its own runs.
+    """
 
     layout: DetailLayout = DETAIL_LAYOUT
-    output_mode = "update"
+    stages: Stage | None = None
 
     @property
     def output(self) -> CsvFeed:
         return CsvFeed(self.spark, self.output_dir, series="stream")
 
+    @property
+    def seen(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.checkpoint_dir}/seen", "run_id bigint, link string", "run_id")
+
     def stream(self) -> DataFrame:
-        records = extract_listings(self.arrivals(PAGE_SCHEMA), self.layout, keep=["run_id", "page_id"])
-        return first_arrivals(records, ["link", "run_id"], "page_id")
+        return extract_listings(self.arrivals(PAGE_SCHEMA), self.layout, keep=["run_id", "page_id"])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.output.append(rows, batch)
+        firsts = materialize(first_per_key(rows, ["run_id", "link"], ["page_id"]), "first-records")
+        new = firsts.join(self.seen.read(run_ids(firsts), before=batch), ["run_id", "link"], "left_anti")
+        self.seen.append(batch, new)
+        self.output.append(self.stages(new) if self.stages else new, batch)
 
 
 class FirstCaptureStream(StreamJob):
@@ -82,8 +94,8 @@ class RequestQueueStream(StreamJob):
 class ExpiringDedupStream(StreamJob):
     """Passes on a URL again once ``wait`` has gone by since the capture that was last passed on.
 
-    Captures more than ``max_delay`` older than the newest of the earlier batches are ignored. That lets the
-    seen set, a stored table, forget every URL whose wait ended before then.
+    Captures more than ``max_delay`` older than the newest of the earlier batches are ignored. A batch stores only the
+    URLs that it passes on, filed by the day on which their wait ends, and days before that horizon are forgotten.
     """
 
     wait: timedelta = timedelta(hours=240)
@@ -94,28 +106,41 @@ class ExpiringDedupStream(StreamJob):
         return AppendTable(self.spark, f"{self.output_dir}/emitted", _TIMED_SCHEMA)
 
     @property
-    def seen(self) -> SnapshotTable:
-        schema = "url string, emitted_at timestamp_ntz, captured_at timestamp_ntz"
-        return SnapshotTable(self.spark, f"{self.output_dir}/seen", schema)
+    def waits(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.output_dir}/waits", "url string, due_at timestamp_ntz, day int", "day")
+
+    @property
+    def newest(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.output_dir}/newest", "fetched_at timestamp_ntz")
+
+    def horizon(self, before: int | None = None) -> datetime | None:
+        """The time of the oldest captures that still count, once there has been any."""
+        newest = self.newest.read(before).agg(F.max("fetched_at")).first()[0]
+        return newest and newest - self.max_delay
+
+    def remembered(self, horizon: datetime | None, before: int | None = None) -> DataFrame:
+        """The ``url`` and ``due_at`` of the waits that end on the horizon's day or later."""
+        forgotten_day = (horizon - datetime(1970, 1, 1)).days - 1 if horizon else None
+        return self.waits.read(self.waits.values(after=forgotten_day), before).drop("day")
 
     def stream(self) -> DataFrame:
         return self.arrivals(_TIMED_SCHEMA).where(F.col("fetched_at").isNotNull())
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        seen, fetched_at = self.seen.read(before=batch), F.col("fetched_at")
-        not_before = F.greatest(F.col("emitted_at") + self.wait, self._horizon(seen))
-        eligible = salted_lookup(rows, seen, ["url"], "left").where(not_before.isNull() | (fetched_at >= not_before))
-        emitted = space_out(eligible.select(*rows.columns), self.wait)
-
-        emissions, captures = emitted.select("url", fetched_at, fetched_at), rows.select("url", F.lit(None), fetched_at)
-        events = seen.union(emissions).union(captures)
-        grown = events.groupBy("url").agg(*(F.max(time).alias(time) for time in ("emitted_at", "captured_at")))
-        self.seen.replace(grown.where(F.col("emitted_at") + self.wait >= self._horizon(events)), batch)
+        fetched_at, horizon = F.col("fetched_at"), self.horizon(before=batch)
+        is_recent = fetched_at >= F.lit(str(horizon)).cast("timestamp_ntz") if horizon else F.lit(True)
+        rows = materialize(rows.where(is_recent), "recent-captures")
+        waiting = self.remembered(horizon, before=batch).join(rows.select("url").distinct(), "url", "left_semi")
+        due = waiting.groupBy("url").agg(F.max("due_at").alias("due_at"))
+        eligible = salted_lookup(rows, due, ["url"], "left").where(~(fetched_at < F.col("due_at")).eqNullSafe(True))
+        emitted = space_out(eligible.drop("due_at"), self.wait)
+
+        due_at = fetched_at + self.wait
+        self.waits.append(batch, emitted.withColumns({"due_at": due_at, "day": F.unix_date(due_at.cast("date"))}))
+        times = self.newest.read(before=batch).union(rows.select(fetched_at))
+        self.newest.replace(times.agg(F.max(fetched_at).alias("fetched_at")), batch)
         self.output.append(batch, emitted)
 
-    def _horizon(self, seen: DataFrame) -> Column:
-        return seen.agg(F.max("captured_at")).scalar() - self.max_delay
-
 
 def space_out(pages: DataFrame, wait: timedelta, pages_per_pass: int = 500) -> DataFrame:
     """Of each URL's pages, in the order of ``page_id``, the first and each that is ``wait`` after the last one kept.

@@ -1,16 +1,19 @@
 """Jobs that are stopped at their worst moment, or run twice, lose and double nothing."""
 
+import re
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.operators.listings import to_listings
 from forecourt.plans.dashboards import BrokenKeyError, DashboardTotals, StarSchema, feed_to_dashboard
-from forecourt.plans.feed_import import import_exports
+from forecourt.plans.feed_import import ShrunkExportError, import_exports
+from forecourt.plans.feed_table import exports_to_feed_table, follow_export
 from forecourt.plans.listing_tables import LatestListings, validate_records
 from forecourt.plans.scrape import crawl_to_feed, publish_pending_requests, scrape_new_listings, scrape_sites
 from forecourt.queries.inputs import SITE
@@ -30,16 +33,20 @@ def stopped_at_write(number):
     """The job in the block dies just as its ``number``-th write is about to become visible."""
     adopt, writes = Folder.adopt, count(1)
 
-    def adopt_or_stop(*arguments):
-        if next(writes) == number:
+    def adopt_or_stop(folder, *arguments):
+        if "_staging" not in folder.path and next(writes) == number:
             raise InterruptedError("stopped by the test")
-        adopt(*arguments)
+        adopt(folder, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "adopt", adopt_or_stop)
         yield
 
 
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
 def day(number):
     return datetime(2024, 1, 1) + timedelta(days=number)
 
@@ -81,7 +88,73 @@ def test_scrape_stopped_between_feed_and_seen_set(spark, tmp_path):
     scrape_new_listings(*arguments)
     assert scrape_new_listings(*arguments).isEmpty()
     assert_same_rows(CsvFeed(spark, f"{tmp_path}/feed").read().select("title"), [("page 5",), ("page 2",)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/seen"), [(f"{BASE}/a", 1), (f"{BASE}/b", 2)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/seen"), [(f"{BASE}/a", 1, 0), (f"{BASE}/b", 2, 0)])
+
+
+def test_a_resumed_run_adds_exactly_its_missing_rows(spark, tmp_path):
+    tables = {
+        "start_urls": [(f"{BASE}/list",)],
+        "index_pages": [(1, 1, f"{BASE}/list", None, index_html(["/a", "/b"], "/page/2"))],
+        "detail_pages": [page(1, 1, "/a"), page(2, 1, "/c")],
+    }
+
+    def crawl_and_scrape():
+        paths = [table_path(write_tables(tmp_path, tables), name) for name in tables]
+        pages, nothing = spark.read.parquet(paths[2]), frame(spark, "url string", [])
+        crawled = crawl_to_feed(spark, *paths, f"{tmp_path}/out/crawled", SITE)
+        scraped = scrape_new_listings(pages, nothing, f"{tmp_path}/out/scraped", f"{tmp_path}/out/seen")
+        return [sorted(int(row.title.split()[1]) for row in records.collect()) for records in (crawled, scraped)]
+
+    assert crawl_and_scrape() == [[1], [1, 2]]
+    tables["index_pages"] += [(2, 1, f"{BASE}/page/2", None, index_html(["/c"], None))]
+    tables["detail_pages"] += [page(3, 1, "/b"), page(4, 1, "/a"), page(5, 1, "/a#again")]
+    assert crawl_and_scrape() == [[2, 3], [3, 5]]
+    written = files_in(tmp_path / "out")
+    assert crawl_and_scrape() == [[], []] and files_in(tmp_path / "out") == written
+    assert [CsvFeed(spark, f"{tmp_path}/out/{name}").read().count() for name in ("crawled", "scraped")] == [3, 4]
+
+
+def test_import_takes_the_new_rows_of_a_grown_file_and_otherwise_writes_nothing(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "empty.csv").touch()
+    (inbox / "header.csv").write_text("Link\n")
+    for more in ("Make,Link\nA,/1\nA,/2", "\nB,/3\nB,/", "4\n"):
+        with (inbox / "cars.csv").open("a") as file:
+            file.write(more)
+        imported = import_exports(spark, str(inbox), f"{tmp_path}/tables")
+    assert_same_rows(imported.read().select("position", "link"), [(n, f"/{n}") for n in (1, 2, 3, 4)])
+    written = files_in(tmp_path / "tables")
+    import_exports(spark, str(inbox), f"{tmp_path}/tables")
+    assert files_in(tmp_path / "tables") == written and imported.read("quarantine").isEmpty()
+
+
+def test_a_growing_file_is_followed_from_where_the_last_import_ended(spark, tmp_path):
+    text = 'Title,Link\r\n"two\nlinés",/1\r\nbroken\r\nb,/2\r\nTitle,Link\r\nc,\r\n'.encode()
+    file, arguments = tmp_path / "feed", (spark, f"{tmp_path}/feed", f"{tmp_path}/table")
+    for size in (4, text.index("é".encode()) + 1, text.index(b"b,/2") + 5):
+        file.write_bytes(text[:size])
+        follow_export(*arguments)
+    # What has been read is overwritten with quotes, which would derail an import that read it again.
+    file.write_bytes(text[text.index(b"b,/2") :].rjust(len(text), b'"'))
+    with stopped_at_write(1):
+        follow_export(*arguments)
+    table = follow_export(*arguments)
+    expected = [(0, 1, 1, "two\nlinés", "/1"), (1, 2, 1, "b", "/2"), (2, 3, 2, "c", None)]
+    assert_same_rows(table.read().select("pos", "row_id", "run_id", "title", "link"), expected)
+    assert_same_rows(table.quarantine().select("reason", "raw_row"), [("cell_count", "broken")])
+    file.write_bytes(text[:9])
+    with pytest.raises(ShrunkExportError, match="shorter"):
+        follow_export(*arguments)
+
+
+def test_a_feed_table_keeps_its_ids_when_more_exports_come(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for texts in ({10: "Link\n/c\n", 9: "Link\n/a\nLink\n,\n/b\n"}, {5000: "Link\n/d\n"}, {}):
+        for file_id, text in texts.items():
+            (inbox / f"export_{file_id}.csv").write_text(text)
+        exports_to_feed_table(spark, str(inbox), table_path(tmp_path, "listing_feed"))
+    feed = read_table(spark, tmp_path, "listing_feed").select("row_id", "run_id", "link")
+    assert_same_rows(feed, [(1, 1, "/a"), (2, 2, "/b"), (3, 3, "/c"), (4, 4, "/d")])
 
 
 def test_import_loads_each_file_once(spark, tmp_path):
@@ -96,7 +169,7 @@ def test_import_loads_each_file_once(spark, tmp_path):
     import_exports(*arguments)
     imported = import_exports(*arguments)
     assert_same_rows(imported.read().select("file_id", "link"), [(1, "/a"), (2, "/a"), (2, "/c")])
-    assert_same_rows(imported.read("quarantine").drop("file"), [(1, 2, "cell_count", "/b,surplus")])
+    assert_same_rows(imported.read("quarantine").drop("file"), [(1, 2, "cell_count", "/b,surplus", 0)])
     assert_same_rows(imported.read("log").drop("file"), [(1, 1, 1, 1), (2, 2, 0, 1)])
 
 
@@ -213,6 +286,26 @@ def test_a_backlog_is_taken_in_steps_and_a_foreign_checkpoint_is_refused(spark,
         replace(job, checkpoint_dir=f"{job.checkpoint_dir}-new").start()
 
 
+def test_any_arriving_file_that_lacks_a_column_stops_the_stream(spark, folders):
+    job, pages = ListingStream(spark, *folders), frame(spark, PAGE_SCHEMA, [page(1, 1, "/a")])
+    pages.drop("html").write.parquet(f"{job.input_dir}/earlier")
+    with pytest.raises(Exception, match="earlier/part.* lacks the columns html"):
+        deliver(job, pages, "later")
+    assert job.output.read().isEmpty()
+
+
+def test_a_clock_that_goes_back_repeats_nothing(spark, folders):
+    job = FirstCaptureStream(spark, *folders)
+    with stopped_at_write(1):
+        deliver(job, frame(spark, PAGE_SCHEMA, [page(1, 1, "/a")]))
+    # Spark repeats the unfinished batch at the time that its log gives, here set to the year 2100.
+    log = Path(job.checkpoint_dir, "offsets", "0")
+    log.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "4102444800000", log.read_text()))
+    log.with_name(".0.crc").unlink(missing_ok=True)
+    deliver(job, frame(spark, PAGE_SCHEMA, [page(2, 1, "/a"), page(3, 1, "/b")]))
+    assert_same_rows(job.output.read().select("page_id"), [(1,), (3,)])
+
+
 def test_price_alerts_stopped_between_state_and_output(spark, folders):
     prices = [(0, "100"), (1, "95"), (1, "10"), (0, "10"), (2, "0"), (3, "91"), (4, "50")]
     feed = feed_frame(spark, [{"link": "/a", "scraped_at": day(n), "price": price} for n, price in prices])
@@ -234,7 +327,7 @@ def test_expiring_seen_set_forgets_and_survives_a_stop(spark, folders):
         )
     deliver(job, frame(spark, PAGE_SCHEMA, [page(6, 1, "/a", day(19)), page(7, 1, "/old", day(1))]))
     assert_same_rows(job.output.read().select("page_id"), [(1,), (2,), (4,), (5,)])
-    assert_same_rows(job.seen.read().select("url"), [(f"{BASE}/a",), (f"{BASE}/b",)])
+    assert_same_rows(job.remembered(job.horizon()).select("url"), [(f"{BASE}/a",), (f"{BASE}/b",)])
 
 
 def test_a_url_with_more_pages_than_one_pass_takes(spark):

@@ -1,6 +1,7 @@
 """Reading tables and exports, and the stores that jobs write to. Broken CSV here is made up for the test."""
 
 import csv
+import gzip
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.records import CSV_HEADERS, FIELDS, RECORD_SCHEMA
 from forecourt.sources.exports import export_rows, land_exports, scan_exports
 from forecourt.sources.feed import CsvFeed
-from forecourt.sources.scratch import materialize, scratch_dir, scratch_scope
+from forecourt.sources.scratch import LoopTable, materialize, scratch_dir, scratch_scope
 from forecourt.sources.stores import AppendTable, KeyedTable, Releases, SnapshotTable
 from forecourt.sources.tables import MissingColumnsError, read_pages
 from tests import brute_force as plain
@@ -96,7 +97,7 @@ def test_broken_rows_get_a_reason(spark, tmp_path):
     assert_same_rows(rows, [(None, *row) for row in reasons])
 
 
-def test_large_files_are_read_in_blocks_to_the_same_rows(spark, tmp_path, settings):
+def test_large_files_are_read_in_blocks_to_the_same_rows(spark, tmp_path):
     random = Random(7)
     pieces = [
         "a,b\n",
@@ -115,13 +116,43 @@ def test_large_files_are_read_in_blocks_to_the_same_rows(spark, tmp_path, settin
     texts += ["Title,Link\n" + "a,b\n" * 20 + ending for ending in ("a,b", "a,b\r", "\r", 'a,"open' + "\nmore" * 500)]
     for index, text in enumerate(texts):
         (tmp_path / f"cars [{index}]_{index}.csv").write_bytes(text.encode())
-    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
 
-    rows = export_rows(scan_exports(spark.read, str(tmp_path), whole_file_bytes=25)).collect()
+    rows = export_rows(scan_exports(spark.read, str(tmp_path), whole_file_bytes=25), max_row_bytes=4000).collect()
+    assert_same_rows(rows, export_rows(scan_exports(spark.read, str(tmp_path))))
     found = [(row.file_id, row.position, None if row.reason else tuple(row[field] for field in FIELDS)) for row in rows]
     assert_same_rows(found, [(index, *row) for index, text in enumerate(texts) for row in plain.export_records(text)])
 
 
+@pytest.mark.parametrize("max_row_bytes", [24, 40, 56])
+def test_blocks_may_end_anywhere(spark, tmp_path, max_row_bytes):
+    rows = ['"a""\n",é\r\n', '5" rim,"""b"""\n', "\r\n", '"x"y"z,""\n', '\ufeffa,",\n"\n', "a\r,b\n"]
+    (tmp_path / "cars.csv").write_bytes(("Title,Link\n" + "".join(Random(3).choices(rows, k=300))).encode())
+    in_blocks = export_rows(scan_exports(spark.read, str(tmp_path), whole_file_bytes=0), max_row_bytes)
+    assert_same_rows(in_blocks, export_rows(scan_exports(spark.read, str(tmp_path))))
+
+
+def test_huge_rows_are_quarantined_whole_in_bounded_pieces(spark, tmp_path):
+    between_stray_quotes, never_closed = '"' + "é🚗,x\n" * 300 + '",/2\n', '"open,/4\n' + "ü,/5\n" * 300
+    (tmp_path / "cars.csv").write_bytes(f"Title,Link\na,/1\n{between_stray_quotes}b,/3\n{never_closed}".encode())
+    rows = export_rows(scan_exports(spark.read, str(tmp_path), whole_file_bytes=0), max_row_bytes=200)
+    pieces = plain.grouped(rows.orderBy("piece").collect(), lambda row: (row.position, row.reason, row.link))
+    assert {place: "".join(piece.raw_row or "" for piece in group) for place, group in pieces.items()} == {
+        (1, None, "/1"): "",
+        (2, "row_too_long", None): between_stray_quotes,
+        (3, None, "/3"): "",
+        (4, "unclosed_quote", None): never_closed,
+    }
+    assert rows.where("octet_length(raw_row) > 203").isEmpty()
+
+
+def test_upper_case_and_gzipped_exports_are_read(spark, tmp_path):
+    (tmp_path / "voitures_1.CSV").write_text("Link\n/upper\n")
+    (tmp_path / "véhicules 100%_2.csv.gz").write_bytes(gzip.compress(b"Link\n/packed"))
+    (tmp_path / "notes.txt").write_text("Link\n/other\n")
+    rows = export_rows(scan_exports(spark.read, str(tmp_path)))
+    assert_same_rows(rows.select("file_id", "link"), [(1, "/upper"), (2, "/packed")])
+
+
 def test_append_and_snapshot_tables_take_each_batch_once(spark, tmp_path):
     appended, snapshots = AppendTable(spark, f"{tmp_path}/a", "id bigint"), SnapshotTable(
         spark, f"{tmp_path}/s", "id bigint"
@@ -145,7 +176,8 @@ def test_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path)
         state |= changes
     assert_same_rows(table.read(), state.items())
     assert_same_rows(table.read(keys_of=frame(spark, "key string", [("a",), ("a",), ("z",)])), [("a", 3)])
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    folded = {path.relative_to(tmp_path / "folded").as_posix() for path in tmp_path.glob("folded/*/*")}
+    assert folded == {"level=1/batch=1", "level=1/batch=3", "level=2/batch=3"}
     with pytest.raises(ValueError, match="older"):
         table.upsert(-1, table.read())
 
@@ -171,6 +203,14 @@ def test_a_scratch_scope_removes_only_what_it_made(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = LoopTable("counting")
+    first = passes.replace(spark.range(3))
+    first_file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert_same_rows(passes.replace(first.selectExpr("id + 1")), [(1,), (2,), (3,)])
+    assert not first_file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
