@@ -77,13 +77,14 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``text``, ``token_ids`` and ``loss_mask``.
 
-    The mask covers the texts of the trained role and, with ``learn_to_stop``, their closing markers. A conversation is
-    usually one row. An endless one is spread over tasks in a ``block`` for every ``block_turns`` turn numbers, and a block
-    starts a new ``part`` after ``part_chars``; in that order the rows join up to the whole, as no turn is ever cut.
+    The mask covers the texts of the trained role and, with ``learn_to_stop``, their closing markers. A conversation
+    is usually one row. An endless one is spread over tasks in a ``block`` for every ``block_turns`` turn numbers, and
+    a block starts a new ``part`` after ``part_chars``; in that order the rows join up to the whole, as no turn is
+    ever cut.
 
     Null texts and roles are empty. Rows without a turn come last, ties go by role and text, and a repeated row is a
-    repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table gives an
-    empty one. The tokenizer must be lossless.
+    repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table
+    gives an empty one. The tokenizer must be lossless.
     """
     definition = _lossless_tokenizer(turns.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(FORMATTED_SCHEMA)
@@ -102,8 +103,10 @@ def format_conversations(
     return rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns).mapInArrow(assemble, schema)
 
 
-def parse_conversations(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read each formatted row back from its ids and mask: its ``turns``, unescaped ``loss_text`` and rendered length."""
+def parse_conversations(
+    formatted: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Read each row back from its ids and mask: its ``turns``, unescaped ``loss_text`` and rendered length."""
     definition = _lossless_tokenizer(formatted.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(PARSED_SCHEMA)
 

@@ -1,8 +1,8 @@
 """Near-duplicate vectors: spherical k-means makes cells, and only vectors that share a cell are compared.
 
-A vector joins several nearest cells, so that neighbours on two sides of a border still meet, and a pair is counted in the
-first cell that it shares. Identical vectors are folded beforehand. A crowded cell is compared in tiles of bounded size,
-which emit a count and one link per vector, never the pairs.
+A vector joins several nearest cells, so that neighbours on two sides of a border still meet, and a pair is counted in
+the first cell that it shares. Identical vectors are folded beforehand. A crowded cell is compared in tiles of bounded
+size, which emit a count and one link per vector, never the pairs.
 """
 
 from collections.abc import Iterator
@@ -45,16 +45,18 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, cells: Cell
     """One row per ``vec_id``, with ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
 
     Two ``embedding`` arrays that meet in a cell are linked if their cosine, in double precision, is ``threshold`` or
-    more. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; shorter vectors
-    are padded with zeros. Of rows that share an id the greatest vector counts, and rows without an id are not reported.
-    Other columns are ignored, and an empty table gives an empty one.
+    more. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; shorter
+    vectors are padded with zeros. Of rows that share an id the greatest vector counts, and rows without an id are not
+    reported. Other columns are ignored, and an empty table gives an empty one.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding").dropna(subset="vec_id")
 
     def compute() -> DataFrame:
-        digest = F.when(_has_direction(F.col("embedding")), F.array(*(F.xxhash64(F.lit(k), "embedding") for k in (0, 1))))
+        halves = (F.xxhash64(F.lit(half), "embedding") for half in (0, 1))
+        digest = F.when(_has_direction(F.col("embedding")), F.array(*halves))
         every = one_row_per_id(rows, "vec_id", "embedding").withColumn("digest", digest)
-        folded = every.dropna(subset="digest").groupBy("digest").agg(F.min("vec_id"), F.count("*"), F.first("embedding"))
+        copies = every.dropna(subset="digest").groupBy("digest")
+        folded = copies.agg(F.min("vec_id"), F.count("*"), F.first("embedding"))
         distinct = store(folded.toDF("digest", "node", "n_copies", "embedding"), "vectors")
         found = store(_compare_in_cells(distinct.drop("digest"), threshold, cells), "vector-links")
         nodes = (
@@ -113,7 +115,8 @@ def _moved_centroids(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 def _apart(centroids: np.ndarray, separation: float) -> np.ndarray:
     """The centroids that are not close to an earlier one."""
-    closeness = (np.tril(centroids[some] @ centroids.T >= separation, some.start - 1) for some in _strips(centroids, centroids))
+    strips = _strips(centroids, centroids)
+    closeness = (np.tril(centroids[some] @ centroids.T >= separation, some.start - 1) for some in strips)
     return centroids[~np.concatenate([close.any(axis=1) for close in closeness])]
 
 

@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import ArrowColumn, from_blobs, offsets_of, portions, ranges, text_portions, to_blobs, to_lists
+from forecourt.llm.arrays import (
+    ArrowColumn,
+    from_blobs,
+    offsets_of,
+    portions,
+    ranges,
+    text_portions,
+    to_blobs,
+    to_lists,
+)
 from forecourt.llm.frames import spread, store, store_result, sum_vectors
 from forecourt.llm.words import END, word_hashes
 from forecourt.operators.joins import lookup
@@ -35,8 +44,9 @@ _TOKENS_AT_ONCE = 1 << 19
 class Training:
     """The size of the model and the length of its training.
 
-    Tokens seen twice or more get a symbol, up to ``n_symbols`` (at most 65,536) in all. The counts of ``n_listed`` tokens
-    are broadcast, which changes no result. Each state's emissions are mixed with ``smoothing`` of the overall frequencies.
+    Tokens seen twice or more get a symbol, up to ``n_symbols`` (at most 65,536) in all. The counts of ``n_listed``
+    tokens are broadcast, which changes no result. Each state's emissions are mixed with ``smoothing`` of the overall
+    frequencies.
     """
 
     n_states: int = 8
@@ -100,9 +110,9 @@ class HiddenMarkovModel:
 def score_documents(docs: DataFrame, held_out: Column, training: Training = Training()) -> DataFrame:
     """Train on the rows that are not ``held_out`` and score all rows, over their whole texts.
 
-    ``score`` is the model's log10 probability of a text, and ``base_score`` that of add-one token frequencies. With them
-    come ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and ``perplexity``.
-    Tokens are told apart by 64-bit hashes.
+    ``score`` is the model's log10 probability of a text, and ``base_score`` that of add-one token frequencies. With
+    them come ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` and
+    ``perplexity``. Tokens are told apart by 64-bit hashes.
 
     A null or empty text is one end token. Each row is a text of its own, so ids may be null or repeat. Without training
     rows every score is 0. Other columns are ignored, and an empty table gives an empty one.
@@ -218,7 +228,8 @@ def _encode(texts: DataFrame, listed: np.ndarray, counts: np.ndarray, n_own: int
 def _side_by_side(sequences: ArrowColumn) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
     """Portions of sequences of like length, laid out so that one NumPy call advances them all by a token.
 
-    Each is its rows, longest first; their first symbols, then their second ones, and so on; and the offsets of these steps.
+    Each is its rows, longest first; their first symbols, then their second ones, and so on; and the offsets of these
+    steps.
     """
     symbols, offsets = from_blobs(sequences, np.uint16)
     lengths = np.diff(offsets)

@@ -2,8 +2,8 @@
 
 1. Each document's set of word shingles is sketched by the minima of many universal hash functions. Documents with the
    same set are folded into the first of them.
-2. Documents that agree in a whole band of minima share a bucket. Any two of a bucket are candidates, but pairs are never
-   listed: each document is first compared with one central document of its buckets, which links most of a group at once.
+2. Documents that agree in a whole band of minima share a bucket. Any two of a bucket are candidates, but pairs are not
+   listed: each document is first compared with one central document of its buckets, which links most of a group.
 3. A bucket whose documents are all linked by then is done. Any other is cut into tiles of bounded size, in which every
    remaining candidate is examined, in the first band that it shares. Nothing is capped.
 4. A candidate must pass a comparison of signatures, and is then confirmed on the full sets. Tiles emit only links that

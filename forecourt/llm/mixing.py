@@ -1,10 +1,10 @@
 """Mixing sources to target weights, with a multivariate-hypergeometric splitting tree. Only built-in functions run.
 
-Each source's documents are laid end to end in random order, pass after pass, up to the source's target, and that stream
-is cut into blocks. The exact numbers of blocks are then halved again and again down to the output shards, each time by a
-draw without replacement. So a shard's make-up is distributed as after a global shuffle of all blocks, which never takes
-place, and every quota is met. Each shard takes its own range of a permutation of each source's blocks and shuffles the
-documents locally.
+Each source's documents are laid end to end in random order, pass after pass, up to the source's target, and that
+stream is cut into blocks. The exact numbers of blocks are then halved again and again down to the output shards, each
+time by a draw without replacement. So a shard's make-up is distributed as after a global shuffle of all blocks, which
+never takes place, and every quota is met. Each shard takes its own range of a permutation of each source's blocks and
+shuffles the documents locally.
 """
 
 from collections.abc import Sequence
@@ -201,8 +201,9 @@ def _halves(quotas: Column, seed: Column) -> Column:
 def hypergeometric(n_good: Column, n_all: Column, n_draws: Column, seed: Column) -> Column:
     """How many of ``n_good`` things are among ``n_draws`` taken from ``n_all`` without replacement.
 
-    Each possible count gets its log-probability, from the ratio to the count before, plus Gumbel noise, and the greatest
-    wins. Counts too far from the mean are passed over; by Hoeffding's bound they have less than 1e-21 together.
+    Each possible count gets its log-probability, from the ratio to the count before, plus Gumbel noise, and the
+    greatest wins. Counts too far from the mean are passed over; by Hoeffding's bound they have less than 1e-21
+    together.
     """
     n_bad = n_all - n_good
     mean, reach = n_draws * F.zeroifnull(F.try_divide(n_good, n_all)), 5 * F.sqrt(F.least(n_good, n_draws))

@@ -41,9 +41,9 @@ def apply_quality_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -
     ``n_removed_words``. Lines are compared by a hash that ignores case, spacing and the values of numbers. Texts are
     shuffled only if the caller selects one.
 
-    A null text has no words, so it fails, and stays null. Null is a host like any other. Every row comes back; rows equal
-    in id, host and text count as one document, and ids may be null. Other columns are kept, unless named like the new ones.
-    An empty table gives an empty one.
+    A null text has no words, so it fails, and stays null. Null is a host like any other. Every row comes back; rows
+    equal in id, host and text count as one document, and ids may be null. Other columns are kept, unless named like
+    the new ones. An empty table gives an empty one.
     """
     text = F.col("text")
     keyed = docs.select(

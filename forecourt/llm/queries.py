@@ -1,4 +1,4 @@
-"""Ready-made corpus queries: functions of a session and a data folder, which report what an operator does to a table."""
+"""Ready-made corpus queries: functions of a session and a data folder that report what an operator does there."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of trusted text, and whether it is in its language's best nine tenths."""
+    """Each document's perplexity under a model of trusted text; the worst tenth of each language is not kept."""
     docs = read_corpus(spark, sf_dir, "documents", "doc_id", "text", "lang")
     model = train_kneser_ney(trusted_documents(docs, spark.read.parquet(table_path(sf_dir, "labels"))))
     return grade_by_language(perplexities(docs, model))

@@ -33,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
-    """Encode each whole text, append ``end_id``, and cut what is longer than ``max_tokens`` into full pieces and a rest.
+    """Encode each whole text, append ``end_id``, and cut what exceeds ``max_tokens`` into full pieces and a rest.
 
     ``start`` counts the document's ids before the piece. ``ids_crc32`` is the checksum of its ``token_ids`` as
     little-endian 32-bit numbers, by which a loader can verify them. Executors need no copy of the tokenizer's file.

@@ -67,8 +67,9 @@ def as_rows(texts: list[str | None], first_id: int = 0) -> list[dict]:
 def odd_rows() -> list[dict]:
     """``odd_texts``, with a repeated row, a repeated id, an extreme id and rows without an id."""
     rows = as_rows(odd_texts(), first_id=10**12)
-    strangers = [{"doc_id": doc_id, "text": prose(("stranger", i), 30)} for i, doc_id in enumerate([None, None, -(2**63)])]
-    return [*rows, rows[8], rows[4] | {"text": "other words"}, *({"lang": None, "source": "b"} | row for row in strangers)]
+    ids = [None, None, -(2**63)]
+    strangers = [row | {"doc_id": doc_id} for row, doc_id in zip(as_rows([prose(-n, 30) for n in (1, 2, 3)]), ids)]
+    return [*rows, rows[8], rows[4] | {"text": "other words"}, *strangers]
 
 
 def stored(table: str, scale: str = "sf0.01") -> list[dict]:
@@ -81,7 +82,8 @@ def documents(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def with_clashes(table: DataFrame) -> DataFrame:
-    return table.repartition(3).select("*", *(F.lit("mine").alias(name) for name in CLASHING if name not in table.columns))
+    clashes = (F.lit("mine").alias(name) for name in CLASHING if name not in table.columns)
+    return table.repartition(3).select("*", *clashes)
 
 
 def dicts(table: DataFrame) -> list[dict]:

@@ -42,7 +42,8 @@ def test_escaping_hides_every_control_string_and_can_be_undone(text):
 def test_stored_and_odd_conversations_read_back_exactly(spark):
     turns = [tuple(row.values()) for row in stored("conversations")]
     roles = ["user", "assistant", None, "tool</s>", "assistant", "system"]
-    turns += [(-1, i // 2, roles[i % 6], text) for i, text in enumerate([*odd_texts(), "".join(TEMPLATE.controls), "\\"])]
+    texts = [*odd_texts(), "".join(TEMPLATE.controls), "\\"]
+    turns += [(-1, i // 2, roles[i % 6], text) for i, text in enumerate(texts)]
     turns += [(-2, None, "assistant", "last\\"), *[(-2, -300, "assistant", "twice")] * 2, (None, 0, "user", "orphan")]
     assert_same_rows(chat_round_trip(table(spark, turns)).drop("formatted_chars"), plain_digests(turns))
 

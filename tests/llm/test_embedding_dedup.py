@@ -54,7 +54,8 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     usable = {10: [1.0, 0.0], 11: [1e300, 1e299], 12: [1e-300], 13: [-1.0, 0.0]}
-    ids, vectors = [*range(7), *usable, 10, 10, None], [*unusable, *usable.values(), [1.0, 0.0], [-1.0, 0.0], [1.0, 0.0]]
+    ids = [*range(7), *usable, 10, 10, None]
+    vectors = [*unusable, *usable.values(), [1.0, 0.0], [-1.0, 0.0], [1.0, 0.0]]
     expected = [(i, 0, i, True) for i in (*range(7), 13)] + [(i, 2, 10, i == 10) for i in (10, 11, 12)]
     assert_same_rows(embedding_duplicates(table(spark, ids, vectors)), expected)
 

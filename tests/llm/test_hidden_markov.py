@@ -32,8 +32,8 @@ def test_forward_and_backward_equal_the_sums_over_all_paths():
     likelihoods, counts = [], np.zeros((1 + 3 + 4, 3))
     for symbols in sequences:
         paths = {
-            path: model.start[path[0]] * model.transition[path[:-1], path[1:]].prod() * model.emission[symbols, path].prod()
-            for path in product(range(3), repeat=len(symbols))
+            p: np.prod([model.start[p[0]], *model.transition[p[:-1], p[1:]], *model.emission[symbols, p]])
+            for p in product(range(3), repeat=len(symbols))
         }
         likelihoods.append(sum(paths.values()))
         for path, chance in paths.items():
@@ -54,8 +54,8 @@ def test_stored_documents_and_the_gain_on_held_out_ones(spark, corpus_dir):
 def test_odd_rows_whatever_part_of_the_vocabulary_is_broadcast(spark):
     rows = odd_rows()
     few, many = (
-        score_documents(documents(spark, rows), F.col("doc_id") % 4 == 0, Training(2, 2, n_symbols=5, n_listed=n_listed))
-        for n_listed in (10, 100_000)
+        score_documents(documents(spark, rows), F.col("doc_id") % 4 == 0, Training(2, 2, n_symbols=5, n_listed=n))
+        for n in (10, 100_000)
     )
     assert_same_rows(few.select(*BASE), base_scores(rows, lambda i: i is not None and i % 4 == 0))
     assert_same_rows(few, many)
@@ -65,7 +65,8 @@ def test_odd_rows_whatever_part_of_the_vocabulary_is_broadcast(spark):
 def test_probabilities_of_all_texts_sum_to_one(spark):
     training = ["a", "a", "b", *[""] * 60]
     every = [" ".join(words) for n in range(6) for words in product(["a", "b", "unknown"], repeat=n)]
-    scores = score_documents(documents(spark, as_rows(training + every)), F.col("doc_id") >= len(training), Training(2, 1))
+    docs = documents(spark, as_rows(training + every))
+    scores = score_documents(docs, F.col("doc_id") >= len(training), Training(2, 1))
     assert scores.where("held_out").agg(F.sum(F.pow(10, "score"))).first()[0] == pytest.approx(1, abs=2e-3)
 
 

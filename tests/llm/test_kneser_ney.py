@@ -73,8 +73,9 @@ def test_unseen_junk_is_more_perplexing_than_unseen_prose(spark, corpus_dir):
 
 
 def test_the_trusted_sample_is_bounded_and_clean(spark):
-    verdicts = [(0, 1, 0), (1, 1, None), (2, 1, 0), (3, 1, 1), (4, None, 0), (5, 1, 0), (5, 0, 0), (None, 1, 0), (9, 1, 0)]
-    docs, labels = documents(spark, as_rows(["text"] * 7)), frame(spark, "doc_id bigint, quality int, toxic int", verdicts)
+    verdicts = [(doc_id, 1, 0) for doc_id in (0, 2, 5, 9, None)] + [(1, 1, None), (3, 1, 1), (4, None, 0), (5, 0, 0)]
+    docs = documents(spark, as_rows(["text"] * 7))
+    labels = frame(spark, "doc_id bigint, quality int, toxic int", verdicts)
     assert {row["doc_id"] for row in dicts(trusted_documents(docs, labels))} == {0, 1, 2}
     assert trusted_documents(docs, labels, max_documents=2).count() == 2
 

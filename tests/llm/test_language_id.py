@@ -34,8 +34,9 @@ def test_score_is_the_naive_bayes_posterior(spark):
     training = [("x", "abba cab"), ("x", "baba"), ("y", "cabcc ac")]
     counts = {lang: Counter(g for own, text in training if own == lang for g in grams(text)) for lang in "xy"}
     known = counts["x"] + counts["y"]
+    seen = [gram for gram in grams("cabz") if known[gram]]
     joint = {
-        lang: log(prior) + sum(log((own[g] + 0.1) / (own.total() + 0.1 * len(known))) for g in grams("cabz") if known[g])
+        lang: log(prior) + sum(log((own[g] + 0.1) / (own.total() + 0.1 * len(known))) for g in seen)
         for (lang, own), prior in zip(counts.items(), (2 / 3, 1 / 3))
     }
     docs = documents(spark, [{"lang": lang, "text": text} for lang, text in training])

@@ -19,7 +19,7 @@ def brute_force(rows):
         sets[row["doc_id"]] = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
     for doc_id, shingles in sets.items():
         common = Counter(other for shingle in shingles for other in holders[shingle])
-        links += [(doc_id, other) for other, n in common.items() if 100 * n >= 75 * (len(shingles) + len(sets[other]) - n)]
+        links += [(doc_id, other) for other, n in common.items() if 100 * n >= 75 * len(shingles | sets[other])]
         for shingle in shingles:
             holders[shingle].append(doc_id)
     return [(i, len(sets[i]), least, i == least) for i, least in least_reachable(sets, links).items()]

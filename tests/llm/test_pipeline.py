@@ -15,7 +15,8 @@ def through_stages(spark, docs, folder):
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     passage, clean = prose("passage", 60), [prose(i, 200) for i in range(40)]
-    planted = [clean[0], edited(clean[1], "near", 2), f"{prose('p', 99)}\n{passage}", f"{passage}\t{prose('q', 99)}", "42"]
+    sharing = [f"{prose('p', 99)}\n{passage}", f"{passage}\t{prose('q', 99)}"]
+    planted = [clean[0], edited(clean[1], "near", 2), *sharing, "42"]
     docs = documents(spark, as_rows(clean + planted) + odd_rows())
     *tables, packed = through_stages(spark, docs, tmp_path)
     assert all(table.dtypes == docs.dtypes for table in tables)

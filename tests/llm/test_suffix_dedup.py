@@ -1,5 +1,7 @@
 import hashlib
 import re
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -44,7 +46,7 @@ def test_two_stage_sort_orders_all_suffixes(text, depth):
     assert sorted(order) == list(range(len(text)))
     prefixes = [text[start : start + depth] for start in order]
     assert [prefix.ljust(depth, b"\0") for prefix in prefixes] == sorted(p.ljust(depth, b"\0") for p in prefixes)
-    shared = [max(n for n in range(min(len(a), len(b)) + 1) if a[:n] == b[:n]) for a, b in zip([b"", *prefixes], prefixes)]
+    shared = [len(commonprefix(neighbours)) for neighbours in pairwise([b"", *prefixes])]
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
