@@ -8,11 +8,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.analytics.prices import price_band, price_stats
+from forecourt.analytics.prices import price_band, price_stats, stats_of_counts
 from forecourt.functions.reshape import stacked
 from forecourt.functions.sampling import uniform_hash
 from forecourt.operators.dedup import top_per_key
 from forecourt.operators.joins import lookup, salted_lookup
+from forecourt.operators.quantiles import value_counts
 from forecourt.records import CSV_HEADERS, FIELDS
 from forecourt.sources.constants import constant_rows
 from forecourt.sources.scratch import materialize
@@ -37,7 +38,9 @@ def dashboard_cube(listings: DataFrame, dimensions: Sequence[str] = ("make", "ci
     """Price figures for every subset of the dimensions. ``gid`` has a bit set for each that is rolled up."""
     gids = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
     kept = {name: F.when(F.getbit("gid", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(dimensions[::-1])}
-    return price_stats(listings.withColumn("gid", gids).withColumns(kept), [*dimensions, "gid"])
+    keys, cells = [*dimensions, "gid"], value_counts(listings, dimensions, "price_num")
+    counts = cells.withColumn("gid", gids).withColumns(kept).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    return stats_of_counts(counts, keys)
 
 
 def dashboard_slice(

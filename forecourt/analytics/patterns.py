@@ -1,122 +1,178 @@
 """An automatic first look at the market: which slices behave unlike the rest.
 
-A slice is one value of a dimension, or two values of two dimensions. Each is measured in four ways:
+A slice fixes the values of any number of dimensions. Each is measured in four ways, on all its listings that have what
+the measure needs:
 
 - ``price_level``: how much dearer its cars are than all cars of the same year;
 - ``price_gap``: how much dearer they are than cars of the same make, model and year;
 - ``price_trend``: how that gap changes in 30 days;
 - ``supply_trend``: how its share of the new listings changes in 30 days.
 
-A finding is surprising only as far as wider slices do not explain it. One value is compared with the whole
-market, and two values with what each shows on its own, so a dear city is reported once, not once per colour.
+A finding is surprising only as far as wider slices do not explain it. One value is compared with the whole market, and
+several with what the slices with one value less suggest, so a dear city is reported once, not once per colour.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analytics.valuation import with_peer_price
 from forecourt.functions.text import empty_to_null
-from forecourt.operators.dedup import top_per_key
 from forecourt.operators.joins import lookup, salted_lookup
+from forecourt.operators.quantiles import group_quantiles
 from forecourt.records import FEATURE_FIELDS
 from forecourt.sources.scratch import materialize
 
 DIMENSIONS = ("make", "city", *FEATURE_FIELDS)
+PATTERNS = ("price_level", "price_gap", "price_trend", "supply_trend")
 
-# A price counts as at most double or half that of its peers, so that placeholders cannot make a pattern.
-_MAX_LOG_GAP = log(2)
-_MARKET = ""
+_FINDING = ["slice", "kind"]
+# As every observation is bounded, this is the most evidence that one listing can give.
+_EVIDENCE_PER_LISTING = 3
 
 
 def notable_patterns(
     listings: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
-    per_kind: int = 25,
-    min_listings: int = 20,
+    false_alarm: float = 0.05,
+    hint_share: float = 0.3,
+    max_gap: float = 2.0,
+    max_level: float = 8.0,
 ) -> DataFrame:
-    """The ``per_kind`` most surprising slices for each kind of pattern.
+    """Every significant slice for each kind of pattern, ranked, and hints that have ``hint_share`` of the evidence.
 
-    ``effect`` and ``expected_effect`` are relative (0.05 is 5%), and ``z_score`` is their difference in
-    standard errors. ``is_significant`` allows for the number of slices that were tried.
+    ``effect`` and ``expected_effect`` are relative (0.05 is 5%), and ``z_score`` is their difference in standard
+    errors. Among all slices with the same number of values, chance makes any one significant less often than
+    ``false_alarm``. That rests on Bernstein's inequality, which holds for slices of any size, so no least size has to
+    be chosen.
+
+    So that placeholders cannot make a pattern, a price counts as at most ``max_gap`` times above or below that of its
+    peers, and ``max_level`` times that of its year.
     """
-    measured = materialize(_measure_slices(_observations(listings, dimensions), dimensions, min_listings), "slices")
-    wider = measured.where(F.col("second") == _MARKET).select("pattern", "first", "estimate")
-    compared = measured.where(F.col("first") != _MARKET).withColumn("market", F.lit(_MARKET))
-    for part in ("first", "second", "market"):
-        compared = lookup(compared, wider.toDF("pattern", part, f"{part}_estimate"), ["pattern", part])
-
-    # Two values may add up or may say the same thing, so anything between those readings is expected.
-    first, second, estimate = F.col("first_estimate"), F.col("second_estimate"), F.col("estimate")
-    readings = (first, second, first + second - F.col("market_estimate"))
-    nearest_reading = F.greatest(F.least(*readings), F.least(F.greatest(*readings), estimate))
-    expected = F.when(F.col("second") == _MARKET, second).otherwise(nearest_reading)
-    scored = compared.withColumns({"expected": expected, "z_score": F.try_divide(estimate - expected, F.col("error"))})
-    order = [F.abs("z_score").desc(), "first", "second"]
-    ranked = top_per_key(scored.where(F.col("z_score") != 0), ["pattern"], order, per_kind, "pattern_rank")
-
-    # The chance that any of n normal scores exceeds sqrt(2 ln(n / 0.05)) is below 5%.
-    threshold = F.sqrt(2 * F.log(measured.agg(F.count("*")).scalar() / 0.05))
-    return ranked.select(
-        "pattern",
-        "pattern_rank",
-        F.concat_ws(" & ", "first", empty_to_null("second")).alias("slice"),
-        "n_listings",
-        F.expm1(estimate).alias("effect"),
-        F.expm1("expected").alias("expected_effect"),
-        "z_score",
-        (F.abs("z_score") > threshold).alias("is_significant"),
+    observations = materialize(_observations(listings, dimensions, log(max_gap), log(max_level)), "observations")
+    slices = materialize(_measure_slices(observations, log(max_gap), log(max_level)), "slices")
+    n_tried = dict(slices.groupBy(F.size("slice")).count().collect())
+    needed = F.lit([log(2 * n_tried.get(n, 1) / false_alarm) for n in range(len(dimensions) + 1)])[F.size("slice")]
+
+    # More readings only explain more, so the slices that their parents alone explain need no second look.
+    is_notable = _evidence() >= hint_share * needed
+    able = slices.where(_EVIDENCE_PER_LISTING * F.array_max("measures.n") >= needed)
+    suspects = materialize(_against_parents(able, slices).where(is_notable), "suspect-slices")
+    ranking = Window.partitionBy("kind").orderBy((_evidence() / needed).desc(), "slice")
+    return _against_sums_of_parents(suspects, slices).where(is_notable).select(
+        F.lit(list(PATTERNS))[F.col("kind")].alias("pattern"),
+        F.row_number().over(ranking).alias("pattern_rank"),
+        F.array_join("slice", " & ").alias("slice"),
+        F.col("measure.n").alias("n_listings"),
+        F.expm1("measure.estimate").alias("effect"),
+        F.expm1(_expected()).alias("expected_effect"),
+        ((F.col("measure.estimate") - _expected()) / F.sqrt("measure.variance")).alias("z_score"),
+        (_evidence() >= needed).alias("is_significant"),
     )
 
 
-def _observations(listings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each listing's log price relative to its peers (``gap``) and its year (``level``), and its ``month``."""
-    needed = dict.fromkeys(("make", "model", "year_num", "price_num", "scraped_at", *dimensions))
-    log_ratio = F.log(F.col("price_num") / F.col("peer_price"))
-    gap = F.signum(log_ratio) * F.least(F.abs(log_ratio), F.lit(_MAX_LOG_GAP))
-    cars = with_peer_price(listings.select(*needed)).withColumns({"gap": gap, "log_price": F.log("peer_price") + gap})
-    years = cars.groupBy("year_num").agg(F.avg("log_price").alias("year_price"))
-    return salted_lookup(cars, materialize(years, "year-prices"), ["year_num"]).select(
-        *(F.concat(F.lit(f"{name}="), empty_to_null(name)).alias(name) for name in dimensions),
-        "gap",
-        (F.col("log_price") - F.col("year_price")).alias("level"),
-        (F.unix_date(F.col("scraped_at").cast("date")) / 30).alias("month"),
-    )
+def _expected() -> Column:
+    """Wider slices may add up or say the same thing, so anything between the readings is expected."""
+    return F.greatest("lowest", F.least("highest", "measure.estimate"))
 
 
-def _measure_slices(cars: DataFrame, dimensions: Sequence[str], min_listings: int) -> DataFrame:
-    """An ``estimate`` and its standard ``error`` for each slice and pattern; the market is a slice too."""
-    market, values = F.lit(_MARKET), [F.col(name) for name in dimensions]
-    slices = [(market, market), *((value, market) for value in values), *combinations(values, 2)]
-    members = cars.select(
-        "gap", "level", "month", F.inline(F.array(*(F.struct(a.alias("first"), b.alias("second")) for a, b in slices)))
-    )
-    market_month, month_variance, gap_spread, level_spread = map(
-        F.lit, cars.agg(F.avg("month"), F.var_pop("month"), F.stddev_pop("gap"), F.stddev_pop("level")).first()
+def _evidence() -> Column:
+    """Minus the logarithm of Bernstein's bound on the chance of being so far from what is expected."""
+    excess = F.abs(F.col("measure.estimate") - _expected())
+    noise = 2 * F.col("measure.variance") + 2 / 3 * F.col("measure.reach") * excess
+    return F.when(F.col("measure.variance") > 0, excess * excess / noise)
+
+
+def _observations(listings: DataFrame, dimensions: Sequence[str], gap_limit: float, level_limit: float) -> DataFrame:
+    """A row for each thing that a listing shows: the month when it ``arrived``, its ``level``, or its ``gap``."""
+    values = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), empty_to_null(name)) for name in dimensions)))
+    day = F.unix_date(F.col("scraped_at").cast("date")).alias("day")
+    cars = materialize(listings.select(values.alias("slice"), day, "make", "model", "year_num", "price_num"), "cars")
+    month = (F.col("day") - F.lit(cars.agg(F.min("day")).first()[0])) / 30
+
+    def relative_to(usual_price: str, limit: float) -> Column:
+        return F.greatest(F.lit(-limit), F.least(F.lit(limit), F.log(F.col("price_num") / F.col(usual_price))))
+
+    priced = cars.where(F.col("price_num") > 0)
+    years = group_quantiles(priced, ["year_num"], "price_num", {"year_price": 0.5}).select("year_num", "year_price")
+    with_year_price = salted_lookup(priced, materialize(years, "year-prices"), ["year_num"])
+    kinds = (
+        cars.select("slice", month.alias("arrived")),
+        with_year_price.select("slice", relative_to("year_price", level_limit).alias("level")),
+        with_peer_price(cars).select("slice", relative_to("peer_price", gap_limit).alias("gap"), month.alias("month")),
     )
-    n = F.count("*")
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kinds)
+
 
-    def pattern(name: str, estimate: Column, spread: Column, information: Column) -> Column:
-        error = F.try_divide(spread, F.sqrt(information))
-        return F.struct(F.lit(name).alias("pattern"), estimate.alias("estimate"), error.alias("error"))
+def _measure_slices(observations: DataFrame, gap_limit: float, level_limit: float) -> DataFrame:
+    """For each slice and pattern: ``n``, the ``estimate``, its ``variance``, and the ``reach`` of one listing on it.
 
+    Sums are taken once per combination of all values, and only those are spread over the slices that they lie in.
+    """
+    arrived, level, gap, month = map(F.col, ("arrived", "level", "gap", "month"))
+    figures = (F.avg(arrived), F.var_pop(arrived), F.max(arrived), F.var_pop(level), F.var_pop(gap))
+    market = map(F.lit, observations.agg(*figures).first())
+    mean_arrival, arrival_variance, n_months, level_variance, gap_variance = market
+
+    terms = {"arrived": arrived, "level": level, "gap": gap, "month": month}
+    terms |= {f"n_{name}": term.isNotNull().cast("bigint") for name, term in terms.items()}
+    terms |= {"gap_gap": gap * gap, "month_month": month * month, "gap_month": gap * month}
+    terms["dated_gap"] = F.when(month.isNotNull(), gap)
+    cells = observations.groupBy("slice").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    masks = F.sequence(F.lit(0), F.pow(2, F.size("slice")).cast("int") - 1)
+    subsets = F.transform(masks, lambda mask: F.filter("slice", lambda _, place: F.getbit(mask, place) == 1))
+    members = cells.withColumn("slice", F.explode(subsets))
+    sums = members.groupBy("slice").agg(*(F.sum(name).alias(name) for name in terms))
+
+    def measure(n: str, estimate: Column, variance: Column, reach: Column, information: Column) -> Column:
+        variance, reach = F.try_divide(variance, information), F.try_divide(reach, information)
+        fields = {"n": F.col(n), "estimate": estimate, "variance": variance, "reach": reach}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    mean = {name: F.try_divide(name, f"n_{name}") for name in ("arrived", "level", "gap", "month")}
+    # A slice may be uniform by chance, so it is taken to vary at least as much as the market.
+    spread = F.greatest(gap_variance, F.try_divide("gap_gap", "n_gap") - mean["gap"] ** 2)
+    month_squares = F.round(F.col("month_month") - month * mean["month"], 6)
+    slope = F.try_divide(F.col("gap_month") - F.col("dated_gap") * mean["month"], month_squares)
+    longest_lever = F.greatest(mean["month"], n_months - mean["month"])
     # A share that grows at a steady rate moves the slice's mean date by that rate times the variance of dates.
-    growth = F.try_divide(F.avg("month") - market_month, month_variance)
-    # A small slice may be uniform by chance, so it is taken to vary at least as much as the market.
-    slice_spread = F.greatest(gap_spread, F.stddev_pop("gap"))
-    patterns = F.array(
-        pattern("price_level", F.avg("level"), level_spread, n),
-        pattern("price_gap", F.avg("gap"), slice_spread, n),
-        pattern("price_trend", F.regr_slope("gap", "month"), slice_spread, F.regr_sxx("gap", "month")),
-        pattern("supply_trend", growth, F.lit(1.0), F.count("month") * month_variance),
-    )
-    return (
-        members.dropna(subset=["first", "second"])
-        .groupBy("first", "second")
-        .agg(n.alias("n_listings"), patterns.alias("patterns"))
-        .where(F.col("n_listings") >= min_listings)
-        .select("first", "second", "n_listings", F.inline("patterns"))
+    growth = F.try_divide(mean["arrived"] - mean_arrival, arrival_variance)
+    measures = F.array(
+        measure("n_level", mean["level"], level_variance, F.lit(level_limit), F.col("n_level")),
+        measure("n_gap", mean["gap"], spread, F.lit(gap_limit), F.col("n_gap")),
+        measure("n_month", slope, spread, gap_limit * longest_lever, month_squares),
+        measure("n_arrived", growth, F.lit(1.0), n_months, F.col("n_arrived") * arrival_variance),
     )
+    return sums.where(F.greatest("n_arrived", "n_level") > 1).select("slice", measures.alias("measures"))
+
+
+def _with_wider_estimates(rows: DataFrame, slices: DataFrame, *left_out: str) -> DataFrame:
+    """Add the ``estimates`` of the slice that lacks the values in the columns ``left_out``."""
+    wider = slices.select(F.xxhash64("slice").alias("wider"), F.col("measures.estimate").alias("estimates"))
+    asking = rows.withColumn("wider", F.xxhash64(F.array_except("slice", F.array(*left_out))))
+    return lookup(asking, wider, ["wider"]).drop("wider")
+
+
+def _against_parents(chosen: DataFrame, slices: DataFrame) -> DataFrame:
+    """Each slice's ``measure`` of each ``kind``, with the readings of its ``parents``, which have one value less."""
+    links = _with_wider_estimates(chosen.select("slice", F.explode("slice").alias("value")), slices, "value")
+    slice_id = F.xxhash64("slice").alias("id")
+    parents = links.groupBy(slice_id).agg(F.collect_list(F.struct("value", "estimates")).alias("parents"))
+    families = chosen.select("*", slice_id).join(parents, "id")
+    readings = F.transform("parents", lambda parent: parent["estimates"][F.col("kind")])
+    measured = families.select("slice", "parents", F.posexplode("measures").alias("kind", "measure"))
+    return measured.withColumns({"lowest": F.array_min(readings), "highest": F.array_max(readings)})
+
+
+def _against_sums_of_parents(suspects: DataFrame, slices: DataFrame) -> DataFrame:
+    """Widen the readings by what any two parents give together, beyond the slice that they have in common."""
+    pairs = suspects.withColumn("one", F.explode("parents")).withColumn("other", F.explode("parents"))
+    pairs = pairs.where(F.col("one.value") < F.col("other.value")).select(*_FINDING, "one", "other")
+    one, other, common = (F.col(name)[F.col("kind")] for name in ("one.estimates", "other.estimates", "estimates"))
+    sums = _with_wider_estimates(pairs, slices, "one.value", "other.value").groupBy(*_FINDING)
+    sums = sums.agg(F.min(one + other - common).alias("least_sum"), F.max(one + other - common).alias("greatest_sum"))
+    widened = {"lowest": F.least("lowest", "least_sum"), "highest": F.greatest("highest", "greatest_sum")}
+    return suspects.join(sums, _FINDING, "left").withColumns(widened)

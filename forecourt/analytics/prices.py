@@ -15,10 +15,11 @@ BAND_WIDTH = 50_000
 
 def price_stats(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts and exact price figures per group. A listing without a price counts in ``n_listings`` only."""
-    return _stats_of_counts(value_counts(listings, keys, "price_num"), keys)
+    return stats_of_counts(value_counts(listings, keys, "price_num"), keys)
 
 
-def _stats_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stats_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``price_stats`` from the ``value_counts`` of the prices."""
     return describe(counts, keys, {"median_price": 0.5}).withColumnsRenamed(
         {
             "n_rows": "n_listings",
@@ -49,7 +50,7 @@ def feature_breakdown(listings: DataFrame, features: Sequence[str] = FEATURE_FIE
     values = listings.select("price_num", stacked({feature: F.col(feature) for feature in features}, *keys))
     counts = value_counts(values, keys, "price_num")
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n_all"))
-    stats = lookup(_stats_of_counts(counts, keys), totals, ["feature"])
+    stats = lookup(stats_of_counts(counts, keys), totals, ["feature"])
     return stats.withColumn("listing_share", F.col("n_listings") / F.col("n_all")).drop("n_all")
 
 

@@ -1,14 +1,13 @@
 """What age, mileage and features do to the price, by least squares on its logarithm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.analytics.statistics import varies
 from forecourt.functions.text import empty_to_null, has_text
+from forecourt.operators.linear import solve
 from forecourt.operators.listings import is_measurable
 from forecourt.sources.scratch import materialize
 
@@ -17,7 +16,6 @@ BASE_YEAR = 2015
 
 # Year and mileage count as one variable if less than this share of their variance tells them apart.
 _COLLINEAR = 1e-13
-_SOLVER_TOLERANCE = 1e-14
 
 
 def depreciation_rates(listings: DataFrame, min_listings: int = 10) -> DataFrame:
@@ -54,25 +52,17 @@ def depreciation_rates(listings: DataFrame, min_listings: int = 10) -> DataFrame
 
 
 def price_feature_effects(
-    listings: DataFrame, fields: Sequence[str] = EFFECT_FIELDS, penalty: float = 1.0, max_local_entries: int = 5_000_000
+    listings: DataFrame, fields: Sequence[str] = EFFECT_FIELDS, penalty: float = 1.0
 ) -> DataFrame:
     """The factor that each field value, a year and 100,000 km put on the price, all else being equal.
 
     This is a ridge regression with an unpenalised intercept. One pass reduces the listings to their sparse
-    normal equations, whose size depends on the number of field values alone. These are solved by conjugate
-    gradients: in memory if they have at most ``max_local_entries``, and otherwise with a join per step.
+    normal equations, whose size depends on the number of field values alone, and these are solved as tables.
     """
-    spark = listings.sparkSession
     equations = materialize(_normal_equations(listings.where(is_measurable()), fields, penalty), "normal-equations")
-    diagonal = equations.where(F.col("i") == F.col("j")).toArrow().sort_by("i")
-    terms = diagonal["i"].to_numpy()
-    in_memory = equations.count() <= max_local_entries
-    multiply = (_multiply_in_memory if in_memory else _multiply_by_join)(equations.select("i", "j", "product"), terms)
-    coefficients = _conjugate_gradients(multiply, diagonal["target"].to_numpy(), diagonal["product"].to_numpy())
-    effects = diagonal.select(["feature", "feature_value"]).append_column(
-        "price_factor", pa.array(np.exp(coefficients))
-    )
-    return spark.createDataFrame(effects)
+    terms = equations.where(F.col("i") == F.col("j")).select("i", "feature", "feature_value", "target")
+    solved = solve(equations.select("i", "j", F.col("product").alias("entry")), terms)
+    return solved.select("feature", "feature_value", F.exp("solution").alias("price_factor"))
 
 
 def _normal_equations(listings: DataFrame, fields: Sequence[str], penalty: float) -> DataFrame:
@@ -107,36 +97,3 @@ def _normal_equations(listings: DataFrame, fields: Sequence[str], penalty: float
         .agg(F.sum(of_a[F.col("b.factor")]).alias("product"), F.sum(of_a[len(numbers)]).alias("target"))
         .withColumn("product", F.col("product") + F.when(is_penalised, penalty).otherwise(0.0))
     )
-
-
-def _multiply_in_memory(matrix: DataFrame, terms: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    entries = matrix.toArrow()
-    rows, columns = (np.searchsorted(terms, entries[side].to_numpy()) for side in ("i", "j"))
-    products = entries["product"].to_numpy()
-    return lambda vector: np.bincount(rows, products * vector[columns], len(terms))
-
-
-def _multiply_by_join(matrix: DataFrame, terms: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        weights = matrix.sparkSession.createDataFrame(pa.table({"j": terms, "weight": vector}))
-        sums = matrix.join(weights, "j").groupBy("i").agg(F.sum(F.col("product") * F.col("weight")).alias("sum"))
-        return sums.toArrow().sort_by("i")["sum"].to_numpy()
-
-    return multiply
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a symmetric positive definite system, preconditioned by its diagonal."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    error = residual @ direction
-    goal = error * _SOLVER_TOLERANCE**2
-    while error > goal:
-        image = multiply(direction)
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous_error * direction
-    return solution

@@ -1,39 +1,42 @@
-"""The body style of every listing: naive Bayes on the car's name, as its fields and its title give it."""
+"""The body style of every listing, from the most telling cue in its name.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString
+A cue is the car's make and model, either alone, or the opening words of its title. The model is a table with the
+commonest style of each cue, so it has room for any number of styles and names.
+"""
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import has_text
-from forecourt.models.store import ModelStore, add_columns, is_held_out
+from forecourt.models.store import ModelStore, add_columns, is_held_out, with_best_cue
+from forecourt.quality.records import commonest
 from forecourt.sources.scratch import materialize
 
-# The opening words of the title stand in for a missing make or model.
-_DERIVED = {
-    "make_and_model": "concat(make, '|', model)",
-    "title_opening": "substring_index(title, ' ', 2)",
+_ANY_CAR = "any"
+_CUES = {
+    "name": "concat(make, '|', model)",
+    "model": "nullif(model, '')",
+    "make": "nullif(make, '')",
+    "title": "nullif(substring_index(title, ' ', 2), '')",
+    _ANY_CAR: "''",
 }
+# A cue's confidence is the share of its style, as if so many more cars had had another.
+_DOUBT = 1
 
 
-def fit_body_style_model(training: DataFrame, max_styles: int = 32) -> tuple[PipelineModel, str | None]:
-    """Learn ``predicted_style``, one of the ``max_styles`` commonest; also returns the commonest of all.
+def cue_pipeline() -> PipelineModel:
+    """Adds the ``cues`` of each listing."""
+    cues = ", ".join(f"concat('{kind}:', {value})" for kind, value in _CUES.items())
+    return PipelineModel([add_columns(cues=f"array_compact(array({cues}))")])
 
-    What lies beyond those is misspelt or belongs in another field, and would never be the best guess.
-    """
-    counts = training.where(has_text("body_style")).groupBy("body_style").count()
-    styles = [row.body_style for row in counts.orderBy(F.desc("count"), "body_style").take(max_styles)]
-    if not styles:
-        return PipelineModel([add_columns(predicted_style="string(NULL)")]), None
-    stages = [
-        add_columns(**_DERIVED),
-        FeatureHasher(inputCols=["make", "model", *_DERIVED], outputCol="style_features", numFeatures=2**15),
-        NaiveBayes(featuresCol="style_features", labelCol="style_index", smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_style", labels=styles),
-    ]
-    indexed = training.withColumn("style_index", F.array_position(F.lit(styles), F.col("body_style")) - 1)
-    return Pipeline(stages=stages).fit(indexed.where(F.col("style_index") >= 0)), styles[0]
+
+def fit_body_style_model(training: DataFrame) -> DataFrame:
+    """The ``predicted_style`` and ``confidence`` of every ``cue`` of the listings that have a style."""
+    cued = cue_pipeline().transform(training.where(has_text("body_style"))).withColumn("cue", F.explode("cues"))
+    counts = cued.groupBy("cue", "body_style").agg(F.count("*").alias("n"))
+    confidence = (F.max("n") / (F.sum("n") + _DOUBT)).alias("confidence")
+    return counts.groupBy("cue").agg(confidence, commonest("body_style", "n").alias("predicted_style"))
 
 
 def train_body_style_model(listings: DataFrame, model_dir: str, seed: int = 0) -> DataFrame:
@@ -43,12 +46,14 @@ def train_body_style_model(listings: DataFrame, model_dir: str, seed: int = 0) -
     """
     is_test = is_held_out(has_text("body_style"), seed).alias("is_test")
     cars = materialize(listings.select("link", "title", "make", "model", "body_style", is_test), "style-examples")
-    model, commonest = fit_body_style_model(cars.where(~F.col("is_test")))
-    scored = model.transform(cars).select("link", "body_style", "is_test", "predicted_style")
+    table = materialize(fit_body_style_model(cars.where(~F.col("is_test"))), "style-cues")
+    cued = cue_pipeline().transform(cars).select("link", "body_style", "is_test", "cues")
+    scored = materialize(with_best_cue(cued, table), "style-scores")
+    guess = table.where(F.col("cue") == f"{_ANY_CAR}:").agg(F.max("predicted_style")).first()[0]
     report = scored.where("is_test").agg(
         F.count("*").alias("n_test"),
         F.avg((F.col("body_style") == F.col("predicted_style")).cast("int")).alias("test_accuracy"),
-        F.avg((F.col("body_style") == F.lit(commonest)).cast("int")).alias("baseline_accuracy"),
+        F.avg((F.col("body_style") == F.lit(guess)).cast("int")).alias("baseline_accuracy"),
     )
-    ModelStore(listings.sparkSession, model_dir).publish_model(model, report)
+    ModelStore(listings.sparkSession, model_dir).publish_model(cue_pipeline(), report, table)
     return scored

@@ -1,10 +1,12 @@
-"""A fair asking price for every listing: ridge regression of log price on the car's features.
+"""A fair asking price for every listing: robust ridge regression of log price on the car's features.
 
 Categories are hashed, so the model has a fixed size however many spellings the feed holds, and an unseen
 value simply adds nothing.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,41 +19,48 @@ from forecourt.sources.scratch import materialize
 
 MODEL_INPUTS = (*CATEGORY_FIELDS, *NUMBERS)
 
+# The range in which the exponential is a finite double above 0.
+_FINITE_PRICE = "exp(greatest(-700D, least(700D, log_estimate)))"
 _HAS_YEAR = "coalesce(year_num BETWEEN {} AND {}, false)".format(*PLAUSIBLE_YEARS)
+# Age and wear as SQL. On a logarithmic scale even an absurd mileage is an ordinary number.
+CONDITION = {"decades": f"if({_HAS_YEAR}, (year_num - 2015) / 10, 0)", "mileage": "log1p(coalesce(km_num, 0) / 100000)"}
 _DERIVED = {
     "make_and_model": "concat(make, '|', model)",
-    "decades": f"if({_HAS_YEAR}, (year_num - 2015) / 10, 0)",
+    **CONDITION,
     "has_year": _HAS_YEAR,
-    "mileage": "least(coalesce(km_num, 0), 1000000) / 100000",
     "has_mileage": "km_num IS NOT NULL",
 }
 
 
-def fit_price_model(training: DataFrame) -> PipelineModel:
-    """Learn ``predicted_price`` from the listings that have a price above 0; it is null if none has."""
+def fit_price_model(training: DataFrame, loss_scales: Sequence[float] = (1.5, 0.3)) -> PipelineModel:
+    """Learn ``predicted_price`` from all listings that have a price above 0; it is null if none has.
+
+    Cauchy's loss keeps placeholders and prices in thousands from bending the fit. It is minimised by reweighted least
+    squares from the median on, with one fit for each of the ``loss_scales``: the error in log price that halves a
+    weight.
+    """
     labelled = training.where(F.col("price_num") > 0).withColumn("log_price", F.log("price_num"))
-    if not (quartiles := labelled.approxQuantile("log_price", [0.25, 0.75], 0.001)):
-        return PipelineModel([add_columns(predicted_price="double(NULL)")])
+    if not (median := labelled.approxQuantile("log_price", [0.5], 0.001)):
+        return PipelineModel([add_columns(**CONDITION, predicted_price="double(NULL)")])
 
-    # Beyond Tukey's outer fences lie placeholders and prices in thousands, which would teach it nothing.
-    margin = 3 * max(quartiles[1] - quartiles[0], 1.0)
-    low, high = quartiles[0] - margin, quartiles[1] + margin
     inputs = [*(field for field in CATEGORY_FIELDS if field != "model"), *_DERIVED]
+    features = [add_columns(**_DERIVED), FeatureHasher(inputCols=inputs, outputCol="price_features", numFeatures=2**16)]
     regression = LinearRegression(
         featuresCol="price_features",
         labelCol="log_price",
+        weightCol="weight",
         predictionCol="log_estimate",
         regParam=0.005,
-        maxIter=40,
+        maxIter=30,
         tol=1e-4,
     )
-    stages = [
-        add_columns(**_DERIVED),
-        FeatureHasher(inputCols=inputs, outputCol="price_features", numFeatures=2**16),
-        regression,
-        add_columns(predicted_price=f"exp(greatest({low}D, least({high}D, log_estimate)))"),
-    ]
-    return Pipeline(stages=stages).fit(labelled.where(F.col("log_price").between(low, high)))
+    examples = PipelineModel(features).transform(labelled)
+    estimated = examples.withColumn("log_estimate", F.lit(median[0]))
+    for scale in loss_scales:
+        error = (F.col("log_price") - F.col("log_estimate")) / scale
+        fitted = regression.fit(estimated.withColumn("weight", 1 / (1 + error * error)).drop("log_estimate"))
+        estimated = fitted.transform(examples)
+    return PipelineModel([*features, fitted, add_columns(predicted_price=_FINITE_PRICE)])
 
 
 def train_price_model(listings: DataFrame, model_dir: str, seed: int = 0) -> DataFrame:

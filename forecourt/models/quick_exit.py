@@ -6,7 +6,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.price import MODEL_INPUTS, fit_price_model
+from forecourt.models.price import CONDITION, MODEL_INPUTS, fit_price_model
 from forecourt.models.store import ModelStore, add_columns
 from forecourt.operators.joins import salted_lookup
 from forecourt.operators.listings import with_numbers
@@ -18,10 +18,6 @@ from forecourt.sources.scratch import materialize
 # Links of the last runs have not had their chance to come back.
 UNSETTLED_RUNS = 2
 
-_GAP = "ln(price_num / predicted_price)"
-# A price far from any fair one is a placeholder or a typing error, not a bargain.
-_PRICE_GAP = f"if(abs({_GAP}) < 1, greatest(-0.5D, least(0.5D, {_GAP})), 0D)"
-
 
 def first_records(feed: DataFrame, test_runs: int = 7) -> DataFrame:
     """The first record of each link that arrived while the feed watched and whose fate is known.
@@ -39,19 +35,20 @@ def first_records(feed: DataFrame, test_runs: int = 7) -> DataFrame:
     )
 
 
-def fit_quick_exit_model(training: DataFrame) -> PipelineModel:
-    """Learn ``exit_probability``. The pipeline includes a price model, which tells what similar cars cost."""
+def fit_quick_exit_model(training: DataFrame, believable_gap: float = 0.7) -> PipelineModel:
+    """Learn ``exit_probability`` from all links. The pipeline includes a price model, for what similar cars cost.
+
+    A log price further than ``believable_gap`` from the fair one is a placeholder or a typing error rather than a
+    bargain, so its pull fades smoothly to nothing.
+    """
     n_links, n_left = training.agg(F.count("*"), F.count_if("left_quickly")).first()
     if n_left in (0, n_links):
         return PipelineModel([add_columns(exit_probability=f"{(n_left + 1) / (n_links + 2)}D")])
     stages = [
         *fit_price_model(training).stages,
-        add_columns(
-            price_gap=_PRICE_GAP,
-            newness="(greatest(1990, least(2030, coalesce(year_num, 2015))) - 2015) / 10",
-            wear="least(coalesce(km_num, 100000), 500000) / 100000",
-        ),
-        VectorAssembler(inputCols=["price_gap", "newness", "wear"], outputCol="features"),
+        add_columns(log_gap="zeroifnull(ln(price_num) - ln(predicted_price))"),
+        add_columns(price_gap=f"log_gap / (1 + pow(log_gap / {believable_gap}D, 4))"),
+        VectorAssembler(inputCols=["price_gap", *CONDITION], outputCol="features"),
         GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-4, predictionCol="exit_probability"),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.col("left_quickly").cast("double")))

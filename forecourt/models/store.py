@@ -3,8 +3,11 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions.sampling import uniform_hash
+from forecourt.operators.joins import salted_lookup
+from forecourt.sources.folders import Folder
 from forecourt.sources.stores import Releases
 
 TEST_SHARE = 0.2
@@ -21,16 +24,28 @@ def add_columns(**expressions: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
+def with_best_cue(listings: DataFrame, table: DataFrame) -> DataFrame:
+    """Replace each listing's ``cues`` by the prediction (the table's last column) of its most confident cue."""
+    prediction = table.columns[-1]
+    found = salted_lookup(listings.select("link", F.explode("cues").alias("cue")), table, ["cue"])
+    best = found.groupBy("link").agg(F.max(F.struct("confidence", prediction))[prediction].alias(prediction))
+    return listings.join(best, "link", "left").select(*listings.drop("cues").columns, prediction)
+
+
 class ModelStore(Releases):
-    """Every training publishes a ``model`` and a ``report`` table; scoring uses the newest."""
+    """Every training publishes a ``model``, a ``report`` and perhaps a table of ``cues``; scoring uses the newest."""
 
-    def publish_model(self, model: PipelineModel, report: DataFrame) -> None:
+    def publish_model(self, model: PipelineModel, report: DataFrame, cues: DataFrame | None = None) -> None:
         """Save a model and its report as the newest release."""
         with self.publishing() as release:
             model.save(f"{release}/model")
             report.write.parquet(f"{release}/report")
+            if cues is not None:
+                cues.write.parquet(f"{release}/cues")
 
     def score(self, listings: DataFrame) -> DataFrame:
-        """Typed listings with the model's prediction, which is the last column that its pipeline adds."""
+        """Typed listings with the model's prediction, which is the last column that its pipeline or its cues add."""
         scored = PipelineModel.load(f"{self.latest()}/model").transform(listings)
+        if "cues" in Folder(self.spark, self.latest()):
+            scored = with_best_cue(scored, self.read("cues"))
         return scored.select(*listings.columns, scored.columns[-1])

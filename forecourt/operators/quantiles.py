@@ -80,12 +80,14 @@ def _position(fraction: float, n_values: Column) -> Column:
 
 def _bands_holding(banded: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """The bands that the quantiles fall in, with the values below them and the ``totals`` of their group."""
+    # Whole numbers are summed exactly, so that no digit of a mean depends on the partitioning.
+    summable = F.col("value").cast("double" if dict(banded.dtypes)["value"] == "double" else "decimal(19,0)")
     bands = banded.groupBy(*keys, "band").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
-        F.sum(F.col("value").cast("double") * F.col("n")).alias("total"),
+        F.sum(summable * F.col("n")).alias("total"),
     )
     in_order = Window.partitionBy(*keys).orderBy("band")
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -95,7 +97,7 @@ def _bands_holding(banded: DataFrame, keys: Sequence[str], fractions: Sequence[f
         n_values.alias("n_values"),
         F.min("low").over(group).alias("min_value"),
         F.max("high").over(group).alias("max_value"),
-        F.try_divide(F.sum("total").over(group), n_values).alias("mean_value"),
+        F.try_divide(F.sum("total").over(group).cast("double"), n_values).alias("mean_value"),
     )
     placed = bands.select(
         *keys, "band", "n", (F.sum("n").over(in_order) - F.col("n")).alias("n_below"), totals.alias("totals")

@@ -1,14 +1,19 @@
 """Analyses on markets that are built to have a known answer."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from math import exp
 from random import Random
 
+import numpy as np
 import pytest
 
 from forecourt.analytics import dashboard, history, patterns, prices, regression, relisting, shares
+from forecourt.operators.linear import ConvergenceError, solve
 from forecourt.operators.listings import to_listings
-from tests.helpers import assert_same_rows, feed_frame
+from forecourt.queries import exploration
+from tests import brute_force as plain
+from tests.helpers import assert_same_rows, feed_frame, frame
 
 CAR = {"make": "A", "model": "B", "color": "red", "city": "X", "used_since": "2015", "km": "0", "price": "100"}
 
@@ -61,10 +66,43 @@ def test_depreciation_finds_planted_rates_and_refuses_ambiguous_fits(spark):
     )
 
 
-def test_feature_effects_are_the_same_when_solved_by_joins(spark):
-    listings = listings_frame(spark, [{"make": "AB"[n % 2], "km": 9000 * n, "price": 100 + n * n} for n in range(20)])
-    by_joins = regression.price_feature_effects(listings, ["make"], max_local_entries=0)
-    assert_same_rows(by_joins, regression.price_feature_effects(listings, ["make"]))
+def test_the_solver_iterates_beyond_its_exact_block_and_says_when_it_fails(spark):
+    dense, target = np.array([[9.0, 2, 1, 1], [2, 5, 0, 1], [1, 0, 3, 1], [1, 1, 1, 2]]), [1.0, -2.0, 3.0, 4.0]
+    matrix = frame(spark, "i bigint, j bigint, entry double", [(*at, entry) for at, entry in np.ndenumerate(dense)])
+    unknowns = frame(spark, "i bigint, target double", enumerate(target))
+    expected = zip(range(4), target, np.linalg.solve(dense, target).tolist())
+    assert_same_rows(solve(matrix, unknowns, n_coupled=2), expected)
+    with pytest.raises(ConvergenceError, match="1 steps"):
+        solve(matrix, unknowns, n_coupled=2, max_steps=1)
+
+
+def test_a_supply_trend_among_unpriced_listings_and_a_gap_in_three_dimensions(spark):
+    random, rows = Random(4), []
+    for _ in range(6000):
+        day = random.uniform(0, 180)
+        car = {name: random.choice(values) for name, values in (("make", "ABCD"), ("city", "WXYZ"), ("color", "rgbk"))}
+        price = int(1e5 * exp(0.3 * ("".join(car.values()) == "AXg") + random.gauss(0, 0.05)))
+        unpriced = {"make": "New", "price": ""} if random.random() < day / 1500 else {}
+        car |= {"price": str(price), "scraped_at": datetime(2024, 1, 1) + timedelta(days=day)}
+        rows.append(CAR | car | unpriced)
+    found = patterns.notable_patterns(to_listings(feed_frame(spark, rows))).where("is_significant")
+    planted = {("supply_trend", "make=New"), ("price_gap", "make=A & city=X & color=g")}
+    assert planted <= set(found.select("pattern", "slice").collect())
+
+
+def test_every_significant_slice_is_returned(spark):
+    cars = [{"make": n % 60, "price": (100, 400)[n % 2] + n % 7} for n in range(6000)]
+    found = patterns.notable_patterns(listings_frame(spark, cars)).where("is_significant")
+    assert_same_rows(found.select("pattern", "slice"), [("price_level", f"make={n}") for n in range(60)])
+
+
+def test_patterns_of_the_stored_feeds(spark, large_dir):
+    still = exploration.notable_patterns(spark, large_dir).where("is_significant").collect()
+    n_priced = Counter(f"make={car['make']}" for car in plain.listings(large_dir) if car["price_num"])
+    makes = [row for row in still if row.pattern == "price_level" and row.slice in n_priced]
+    assert len(makes) > 10 and all(row.n_listings == n_priced[row.slice] for row in makes)
+    moving = patterns.notable_patterns(to_listings(spark.read.parquet(f"{large_dir}/trend_feed.parquet")))
+    assert {row.pattern for row in moving.where("is_significant").collect()} == set(patterns.PATTERNS)
 
 
 def test_planted_patterns_rank_first_and_are_reported_once(spark):

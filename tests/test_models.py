@@ -51,6 +51,19 @@ def test_body_style_model_beats_the_commonest_style(spark, large_dir, tmp_path):
     assert set(score_strangers(spark, tmp_path)) <= set(styles)
 
 
+def test_any_number_of_styles_can_be_learned(spark, tmp_path):
+    cars = [{"make": f"make {n % 8}", "model": f"model {n}", "body_style": f"style {n}"} for n in range(160)] * 30
+    train_body_style_model(to_listings(feed_frame(spark, cars)), tmp_path)
+    assert ModelStore(spark, tmp_path).read("report").first().test_accuracy == 1
+
+
+def test_a_make_far_outside_the_usual_prices_is_learned_but_placeholders_are_not(spark, tmp_path):
+    offers = [("plain", 100_000)] * 500 + [("plain", 1)] * 25 + [("jewelled", 90_000_000)] * 40
+    cars = to_listings(feed_frame(spark, [{"make": make, "price": str(price)} for make, price in offers]))
+    estimates = dict(train_price_model(cars, tmp_path).select("price_num", "predicted_price").collect())
+    assert estimates == pytest.approx({1: 100_000, 100_000: 100_000, 90_000_000: 90_000_000}, rel=0.05)
+
+
 def test_segments_are_compact(spark, large_dir, tmp_path):
     cars = train_market_segments(listings_of(spark, large_dir), tmp_path).toPandas()
     points = np.column_stack([np.log(cars.price_num), cars.km_num, cars.year_num])
