@@ -1,7 +1,8 @@
 """Run a job or a query from the command line."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -11,15 +12,16 @@ from forecourt.models.price import train_price_model
 from forecourt.models.quick_exit import train_quick_exit_model
 from forecourt.models.segments import train_market_segments
 from forecourt.models.store import ModelStore
-from forecourt.operators.cleaning import clean_fields
+from forecourt.operators.cleaning import RecordStages, Stage, clean_fields
 from forecourt.operators.listings import to_listings
 from forecourt.plans.dashboards import DashboardTotals, StarSchema, feed_to_dashboard
 from forecourt.plans.feed_import import import_exports
+from forecourt.plans.feed_table import exports_to_feed_table, follow_export
 from forecourt.plans.listing_tables import LatestListings, compact_feed, validate_records
-from forecourt.plans.scrape import crawl_to_feed, scrape_new_listings
+from forecourt.plans.scrape import crawl_to_feed, scrape_new_listings, scrape_runs
 from forecourt.queries import catalogue
 from forecourt.session import get_session
-from forecourt.site import Site
+from forecourt.site import DETAIL_LAYOUT, DetailLayout, InvalidSelectorError, Site
 from forecourt.sources.constants import no_rows
 from forecourt.sources.tables import FEED_SCHEMA, URL_SCHEMA, MissingColumnsError, read_pages, read_parquet
 from forecourt.streaming.imports import ExportStream
@@ -40,36 +42,55 @@ BUILDS: dict[str, Callable[[DataFrame, str], object]] = {
     "quick-exit-model": train_quick_exit_model,
 }
 
+# Stream -> its job, and the fields of that job that the options fill.
 STREAMS = {
-    "listings": ListingStream,
-    "first-captures": FirstCaptureStream,
-    "expiring-dedup": ExpiringDedupStream,
-    "capture-windows": CaptureWindowStream,
-    "price-drops": PriceDropStream,
-    "price-trend": PriceTrendStream,
-    "exports": ExportStream,
+    "listings": (ListingStream, {"layout", "stages"}),
+    "first-captures": (FirstCaptureStream, set()),
+    "expiring-dedup": (ExpiringDedupStream, set()),
+    "capture-windows": (CaptureWindowStream, {"layout"}),
+    "price-drops": (PriceDropStream, set()),
+    "price-trend": (PriceTrendStream, set()),
+    "exports": (ExportStream, set()),
+    "request-queue": (RequestQueueStream, {"site"}),
+    "link-arrivals": (LinkArrivalStream, {"site"}),
 }
-SITE_STREAMS = {"request-queue": RequestQueueStream, "link-arrivals": LinkArrivalStream}
+CLEANING_PRIORITY = 300
 
 
 def run_crawl(args: Namespace) -> None:
-    """Replay the crawl over stored pages and append each new run's records to a CSV feed."""
+    """Replay the crawl over stored pages and append the records that each run lacks to a CSV feed."""
     inputs = (args.start_urls, args.index_pages, args.detail_pages)
-    records = crawl_to_feed(get_session(), *inputs, args.feed, args.site, clean_fields if args.clean else None)
+    records = crawl_to_feed(get_session(), *inputs, args.feed, args.site, _stages(args))
     print(f"appended {records.count()} records")
 
 
 def run_scrape(args: Namespace) -> None:
-    """Append the records of listing pages whose URL no earlier run has emitted."""
+    """Append the records of listing pages, each URL once per run or, with a seen set, once ever."""
     spark = get_session()
-    seen_before = read_parquet(spark, args.seen_before, URL_SCHEMA) if args.seen_before else no_rows(spark, URL_SCHEMA)
-    records = scrape_new_listings(read_pages(spark, args.detail_pages), seen_before, args.feed, args.seen)
+    pages = read_pages(spark, args.detail_pages)
+    if args.seen:
+        known = read_parquet(spark, args.seen_before, URL_SCHEMA) if args.seen_before else no_rows(spark, URL_SCHEMA)
+        records = scrape_new_listings(pages, known, args.feed, args.seen, _layout(args), _stages(args))
+    elif args.seen_before:
+        raise SystemExit("--seen-before needs --seen")
+    else:
+        records = scrape_runs(pages, args.feed, _layout(args), _stages(args))
     print(f"appended {records.count()} records")
 
 
 def run_import(args: Namespace) -> None:
-    """Load the new CSV exports of a folder, setting broken rows aside."""
-    import_exports(get_session(), args.exports, args.output)
+    """Load the new files and rows of a folder of CSV exports, setting broken rows aside."""
+    import_exports(get_session(), args.exports, args.output, args.growing)
+
+
+def run_feed_table(args: Namespace) -> None:
+    """Add the new rows of CSV exports, or of a crawl's CSV feed, to the table that reports and models read."""
+    exports_to_feed_table(get_session(), args.exports, args.output, args.growing)
+
+
+def run_follow(args: Namespace) -> None:
+    """Add what has been appended to one growing CSV file to a feed table."""
+    follow_export(get_session(), args.file, args.output)
 
 
 def run_dashboard(args: Namespace) -> None:
@@ -91,14 +112,14 @@ def run_score(args: Namespace) -> None:
 
 def run_stream(args: Namespace) -> None:
     """Process the files that have arrived in a folder, once or continuously."""
-    folders = (args.input, args.output, args.checkpoint)
-    if args.name in STREAMS:
-        job = STREAMS[args.name](get_session(), *folders)
-    elif args.site:
-        job = SITE_STREAMS[args.name](get_session(), *folders, args.site)
-    else:
+    kind, wanted = STREAMS[args.name]
+    if "site" in wanted and not args.site:
         raise SystemExit(f"the stream {args.name} needs --site")
-    job.max_files_per_batch = args.max_files
+    if (args.site and wanted.isdisjoint({"site", "layout"})) or (args.stages and "stages" not in wanted):
+        raise SystemExit(f"the stream {args.name} has no use for {'record stages' if args.stages else '--site'}")
+    given = {"site": args.site, "layout": _layout(args), "stages": _stages(args)}
+    options = {name: given[name] for name in wanted}
+    job = kind(get_session(), args.input, args.output, args.checkpoint, max_files_per_batch=args.max_files, **options)
     job.start(args.every).awaitTermination()
 
 
@@ -117,6 +138,25 @@ def list_queries(_: Namespace) -> None:
         print(f"{name:26}{query.__doc__}")
 
 
+def _layout(args: Namespace) -> DetailLayout:
+    return args.site.detail if args.site else DETAIL_LAYOUT
+
+
+def _stages(args: Namespace) -> RecordStages:
+    stages = RecordStages()
+    for priority, stage in args.stages or ():
+        stages.register(priority, stage)
+    return stages
+
+
+def _stage(text: str) -> tuple[int, Stage]:
+    priority, _, name = text.partition("=")
+    try:
+        return int(priority), resolve_name(name)
+    except (ValueError, ImportError, AttributeError) as error:
+        raise ArgumentTypeError(f"{text} is not PRIORITY=module:function ({error})") from error
+
+
 def make_parser() -> ArgumentParser:
     """The parser of all commands; each sets ``run`` to the function that carries it out."""
     parser = ArgumentParser(prog="forecourt", description=__doc__)
@@ -132,18 +172,27 @@ def make_parser() -> ArgumentParser:
     site_option = {"type": Site.from_file, "metavar": "FILE", "help": "a JSON description of the site"}
     crawl = command("crawl", run_crawl, "start-urls", "index-pages", "detail-pages", "feed")
     crawl.add_argument("--site", required=True, **site_option)
-    crawl.add_argument("--clean", action="store_true", help="pass records through the cleaning stage")
-    scrape = command("scrape", run_scrape, "detail-pages", "feed", "seen")
+    scrape = command("scrape", run_scrape, "detail-pages", "feed")
+    scrape.add_argument("--site", **site_option)
+    scrape.add_argument("--seen", metavar="PATH", help="where to keep the seen set")
     scrape.add_argument("--seen-before", metavar="PATH", help="a table of URLs that count as seen from the start")
-    command("import", run_import, "exports", "output")
+    for name, run in (("import", run_import), ("feed-table", run_feed_table)):
+        load = command(name, run, "exports", "output")
+        load.add_argument("--growing", action="store_true", help="leave a last row without its line ending for later")
+    command("follow", run_follow, "file", "output")
     command("dashboard", run_dashboard, "feed", "output")
     command("build", run_build, "feed-table", "output").add_argument("name", choices=BUILDS)
     command("score", run_score, "feed-table", "model", "output")
     stream = command("stream", run_stream, "input", "output", "checkpoint")
-    stream.add_argument("name", choices=[*STREAMS, *SITE_STREAMS])
+    stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--site", **site_option)
     stream.add_argument("--every", metavar="INTERVAL", help="keep watching, for example '1 minute'")
     stream.add_argument("--max-files", type=int, metavar="N", help="take at most this many files per micro-batch")
+    for writer in (crawl, scrape, stream):
+        cleaning = {"action": "append_const", "const": (CLEANING_PRIORITY, clean_fields)}
+        writer.add_argument("--clean", dest="stages", **cleaning, help="pass records through the cleaning stage")
+        own = {"action": "append", "type": _stage, "metavar": "PRIORITY=module:function"}
+        writer.add_argument("--stage", dest="stages", **own, help="pass records through a function of your own")
     query = command("query", run_query, "data")
     query.add_argument("name", choices=catalogue(), metavar="name")
     query.add_argument("--output", metavar="PATH")
@@ -152,9 +201,9 @@ def make_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A wrong path or a missing column ends it with a message instead of a traceback."""
+    """Run one command. A wrong path, column or selector ends it with a message instead of a traceback."""
     try:
         args = make_parser().parse_args(argv)
         args.run(args)
-    except (OSError, MissingColumnsError, AnalysisException) as error:
+    except (OSError, MissingColumnsError, InvalidSelectorError, AnalysisException) as error:
         raise SystemExit(f"forecourt: {error}") from error

@@ -40,6 +40,11 @@ def salted_lookup(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how:
     return lookup(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with. For a stored table it follows that of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= threshold

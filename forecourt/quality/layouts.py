@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.pages import located_texts
-from forecourt.functions.text import amount_text, has_text, strip_text
+from forecourt.functions.text import amount_text, has_text, strip_text, to_number
 from forecourt.functions.urls import url_host
-from forecourt.operators.dedup import first_per_key, top_per_key
+from forecourt.operators.dedup import top_per_key
 from forecourt.operators.extract import page_title, to_records, value_in_item, with_page_texts, with_stripped_features
 from forecourt.operators.joins import lookup
+from forecourt.operators.runs import with_earlier_values
 from forecourt.quality.records import commonest
-from forecourt.records import FIELDS
+from forecourt.records import HEADLINE_FIELDS
 from forecourt.site import DEFAULT_LABELS, DETAIL_LAYOUT, DetailLayout
 from forecourt.sources.scratch import materialize
 
@@ -81,53 +82,75 @@ def unknown_labels(texts: DataFrame, known_labels: Collection[str] = KNOWN_LABEL
     return reach.join(values.groupBy("label_text").agg(commonest("value", "n").alias("top_value")), "label_text")
 
 
-def repair_selectors(pages: DataFrame, feed: DataFrame, layout: DetailLayout = DETAIL_LAYOUT, k: int = 3) -> DataFrame:
+def repair_selectors(
+    pages: DataFrame,
+    feed: DataFrame,
+    layout: DetailLayout = DETAIL_LAYOUT,
+    k: int = 3,
+    min_precision: float = 0.5,
+    min_recovered: int = 2,
+    max_price_change: float = 0.25,
+) -> DataFrame:
     """Propose up to ``k`` XPath selectors per host for each ``part`` of the layout that has stopped working.
 
     A page is broken for a part if the layout finds nothing there although an earlier run recorded a value for
-    the same link. Every text of such a page that shows the recorded value votes for a selector of itself.
+    the same link. Every text of such a page that shows the latest such value votes for a selector of itself.
     Of the host's ``n_broken`` pages, the selector finds a text on ``n_selected`` and the recorded one on
-    ``n_recovered``; ``precision`` is their ratio, which prices that have changed since keep below 1.
+    ``n_recovered``; ``precision`` is their ratio, which prices that have changed since keep below 1. A proposal
+    ``is_usable`` if it reaches both minimums, where a price within ``max_price_change`` is no error. It can then go
+    under the name of its part into a layout's ``xpaths``.
     """
     broken = materialize(_lost_values(pages, feed, layout), "broken-pages")
-    suspects = pages.select("page_id", "html").join(broken, "page_id")
-    nodes = suspects.select("page_id", "site_host", "lost", F.posexplode(located_texts("html")).alias("pos", "node"))
+    nodes = broken.select("page_id", "site_host", "lost", F.posexplode("nodes").alias("pos", "node"))
     shown = F.when(F.col("part") == "prices", amount_text("node.text")).otherwise(strip_text("node.text"))
     is_expected = F.array_contains("expected", shown)
-    # A record takes only the first match for its title and price.
-    takes_first = F.col("part").isin("titles", "prices")
+    price_change = F.try_divide(to_number("node.text"), to_number(F.get("expected", 0))) - 1
+    is_plausible = is_expected | ((F.col("part") == "prices") & (F.abs(price_change) <= max_price_change))
+
+    def on_page(test: Column) -> Column:
+        # A record takes only the first match for its title and price.
+        return F.when(F.col("part").isin("titles", "prices"), F.min_by(test, "pos")).otherwise(F.bool_or(test))
+
     votes = (
         nodes.select("*", F.inline("lost"))
         .groupBy("site_host", "part", "node.selector", "page_id")
-        .agg(F.when(takes_first, F.min_by(is_expected, "pos")).otherwise(F.bool_or(is_expected)).alias("recovers"))
+        .agg(on_page(is_expected).alias("recovered"), on_page(is_plausible).alias("plausible"))
         .groupBy("site_host", "part", "selector")
-        .agg(F.count("*").alias("n_selected"), F.count_if("recovers").alias("n_recovered"))
+        .agg(F.count("*").alias("n_selected"), *(F.count_if(n).alias(f"n_{n}") for n in ("recovered", "plausible")))
         .withColumn("precision", F.col("n_recovered") / F.col("n_selected"))
     )
     keys = ["site_host", "part"]
     order = [(F.col("n_recovered") * F.col("precision")).desc(), "selector"]
     best = top_per_key(votes.where(F.col("n_recovered") > 0), keys, order, k, "selector_rank")
     damage = broken.select("site_host", F.inline("lost")).groupBy(*keys).agg(F.count("*").alias("n_broken"))
-    return lookup(best, damage, keys).select(
-        *keys, "selector_rank", "selector", "n_broken", "n_selected", "n_recovered", "precision"
+    is_usable = (F.col("n_plausible") >= min_precision * F.col("n_selected")) & (F.col("n_recovered") >= min_recovered)
+    proposals = lookup(best, damage, keys).withColumn("is_usable", is_usable)
+    return proposals.select(
+        *keys, "selector_rank", "selector", "n_broken", "n_selected", "n_recovered", "precision", "is_usable"
     )
 
 
 def _lost_values(pages: DataFrame, feed: DataFrame, layout: DetailLayout) -> DataFrame:
-    """Pages with what they have ``lost``: each ``part`` of the layout and the texts ``expected`` of it."""
-    latest = first_per_key(feed, ["link"], [F.desc("run_id"), F.desc("row_id")])
-    recorded = latest.select("link", F.struct("run_id", *FIELDS).alias("recorded"))
+    """Pages with their text ``nodes`` and what they have ``lost``: each ``part`` and the texts ``expected`` of it.
+
+    Pages that lack a field are reduced to their visible texts where they lie, so no HTML is shuffled.
+    """
+    absent = {field: F.col(field) == "" for field in HEADLINE_FIELDS}
+    absent |= {field: F.isnull(field) for field in layout.labels}
     # The label and value lists are kept beside the record, which has only those that pair up.
-    texts = (
-        with_page_texts(pages, layout)
-        .transform(with_stripped_features)
-        .withColumn("found", F.struct("labels", "values"))
-    )
-    compared = lookup(to_records(texts, layout.labels, keep=["page_id", "run_id", "found"]), recorded, ["link"])
+    texts = with_stripped_features(with_page_texts(pages.withColumn("nodes", F.col("html")), layout))
+    texts = texts.withColumn("found", F.struct("labels", "values"))
+    records = to_records(texts, layout.labels, keep=["page_id", "run_id", "found", "nodes"])
+    suspects = records.where(F.greatest(*absent.values())).withColumn("nodes", located_texts("nodes"))
+    suspects = materialize(suspects, "incomplete-pages")
+
+    latest = (F.max_by(field, F.when(has_text(field), F.col("row_id"))).alias(field) for field in absent)
+    asked = suspects.select("link", "run_id").distinct()
+    earlier = with_earlier_values(asked, feed.groupBy("link", "run_id").agg(*latest), "link")
+    compared = lookup(suspects, earlier.select(*asked.columns, F.struct(*absent).alias("recorded")), asked.columns)
 
     def if_lost(field: str, text: Column) -> Column:
-        is_absent = F.col(field).isNull() if field in layout.labels else F.col(field) == ""
-        return F.when(is_absent & has_text(f"recorded.{field}"), strip_text(text))
+        return F.when(absent[field] & has_text(f"recorded.{field}"), strip_text(text))
 
     labels = F.array(*(if_lost(field, F.lit(label)) for field, label in layout.labels.items()))
     values = F.array(*(if_lost(field, F.col(f"recorded.{field}")) for field in layout.labels))
@@ -141,8 +164,5 @@ def _lost_values(pages: DataFrame, feed: DataFrame, layout: DetailLayout) -> Dat
         F.struct(F.lit(part).alias("part"), F.array_compact(expected[part]).alias("expected")) for part in expected
     )
     lost = F.filter(F.array(*parts), lambda part: F.size(part["expected"]) > 0)
-    return (
-        compared.where(F.col("recorded.run_id") < F.col("run_id"))
-        .select("page_id", url_host("link").alias("site_host"), lost.alias("lost"))
-        .where(F.size("lost") > 0)
-    )
+    losses = compared.select("page_id", url_host("link").alias("site_host"), lost.alias("lost"), "nodes")
+    return losses.where(F.size("lost") > 0)

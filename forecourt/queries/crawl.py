@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import crawl, links
+from forecourt.operators import crawl, links, refetch
 from forecourt.plans import dashboards, scrape
 from forecourt.quality import crawls
 from forecourt.queries import sql
-from forecourt.queries.inputs import SITE, hrefs_of, pages_of
+from forecourt.queries.inputs import SITE, feed_of, hrefs_of, pages_of
 from forecourt.sources.scratch import scratch_dir
 from forecourt.sources.tables import read_table, table_path
 
@@ -24,6 +24,12 @@ def crawl_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.feed_to_dashboard(spark, feed_dir, scratch_dir(spark, "dashboard"))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listings of each run's index pages are new or repriced, and so worth fetching."""
+    plan = refetch.refetch_plan(pages_of(spark, data_dir, "index_pages"), feed_of(spark, data_dir), SITE)
+    return scrape.publish_fetch_lists(plan, scratch_dir(spark, "fetch-lists"))
+
+
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing links of every index page, as absolute URLs."""
     found = links.listing_links(hrefs_of(spark, data_dir), SITE.base_url)

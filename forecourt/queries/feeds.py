@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans import dashboards, listing_tables
 from forecourt.plans.feed_import import import_exports
+from forecourt.plans.feed_table import exports_to_feed_table
 from forecourt.queries import sql
 from forecourt.queries.inputs import exports_of, feed_of, listings_of
 from forecourt.records import FIELDS
@@ -16,6 +17,11 @@ def feed_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.read().select("file_id", *FIELDS)
 
 
+def exports_to_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV exports as a feed table with numbered rows and runs, for the market reports and models."""
+    return exports_to_feed_table(spark, exports_of(spark, data_dir), scratch_dir(spark, "feed-table")).read()
+
+
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: from CSV exports to the panels of a dashboard."""
     return dashboards.feed_to_dashboard(spark, exports_of(spark, data_dir), scratch_dir(spark, "dashboard"))

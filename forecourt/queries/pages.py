@@ -1,14 +1,22 @@
 """Queries that read listing pages."""
 
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import extract, selectors
+from forecourt.operators.cleaning import RecordStages, blanks_to_null, drop_blank
 from forecourt.plans import scrape
 from forecourt.quality import layouts
 from forecourt.queries.inputs import feed_of, pages_of, texts_of
+from forecourt.site import Site
 from forecourt.sources.scratch import scratch_dir
 from forecourt.sources.tables import read_table, table_path
 
+# A site file whose selectors put up with extra class names, either heading and wrapped values.
+TOLERANT_SITE_FILE = Path(__file__).with_name("tolerant_site.json")
+
 ARTICLE_SELECTORS = {
     "heading": "//h1/text()",
     "nav_link": "//nav//a/@href",
@@ -34,6 +42,13 @@ def incremental_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrape.scrape_new_listings(pages, seen, f"{work}/feed", f"{work}/seen")
 
 
+def site_file_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's listings by the XPath layout of a site file, through two record stages into a CSV feed."""
+    stages = RecordStages().register(400, drop_blank).register(300, partial(blanks_to_null, leave=()))
+    layout = Site.from_file(TOLERANT_SITE_FILE).detail
+    return scrape.scrape_runs(pages_of(spark, data_dir), scratch_dir(spark, "feed"), layout, stages)
+
+
 def multi_site_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same record from the pages of several sites, each read by its profile."""
     profiles = read_table(spark, data_dir, "site_profiles")

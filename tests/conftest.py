@@ -15,7 +15,7 @@ from tests.awkward_tables import write_awkward_tables, write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.01,awkward",
+        default="sf0.01,odd,awkward",
         help="folders of TEST_DATA_DIR, 'awkward' or 'awkward<seed>' for tables built by the tests, and 'empty'",
     )
     parser.addoption("--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark SQL option to set")
@@ -46,7 +46,10 @@ def data_dir(request, tmp_path_factory) -> str:
         return write_tables(tmp_path_factory.mktemp(name), {})
     if name.startswith("awkward"):
         return write_awkward_tables(tmp_path_factory.mktemp(name), seed=name)
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("TEST_DATA_DIR has no data set with odd rows")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -107,3 +107,23 @@ def test_stream_link_arrivals(result_of, data_dir):
         in_time = [time for time in times if found_at <= time <= found_at + timedelta(hours=1)]
         expected.append((*request, found_at, min(in_time, default=None)))
     assert_same_rows(result_of(streams.stream_link_arrivals), expected)
+
+
+def test_refetch_plan(result_of, data_dir):
+    shown = {}
+    for page in stored_rows(data_dir, "index_pages"):
+        root = plain.tree(page["html"])
+        following = {child: parent[place + 1 :] for parent in root.iter() for place, child in enumerate(parent)}
+        for unit in plain.below(root, "div", "newCarListUnit_header"):
+            teaser = (*plain.texts(sibling for sibling in following[unit] if sibling.tag == "p"), "")[0]
+            price = plain.number(teaser.rpartition("·")[2]) if "·" in teaser else None
+            for url in filter(plain.on_site, (plain.BASE + a.get("href") for a in unit.findall("span/a[@href]"))):
+                if shown.get(request := (page["run_id"], plain.key(url))) is None:
+                    shown[request] = price
+    feed, expected = plain.grouped(stored_rows(data_dir, "listing_feed"), lambda row: plain.key(row["link"])), []
+    for (run_id, key), price in shown.items():
+        earlier = sorted((row for row in feed[key] if row["run_id"] < run_id), key=lambda row: row["run_id"])
+        known = plain.number(earlier[-1]["price"]) if earlier else None
+        verdict = "unsure" if None in (price, known) else "unchanged" if price == known else "repriced"
+        expected.append((run_id, key, price, known, verdict if earlier else "new"))
+    assert_same_rows(result_of(crawl.refetch_plan), expected)

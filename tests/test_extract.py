@@ -10,6 +10,8 @@ from forecourt.operators.extract import extract_listings, to_records, with_page_
 from forecourt.operators.links import with_hrefs
 from forecourt.operators.selectors import with_matches
 from forecourt.quality.layouts import misaligned_features, repair_selectors
+from forecourt.queries.inputs import pages_of
+from forecourt.queries.pages import selector_repair
 from forecourt.site import DETAIL_LAYOUT, INDEX_LAYOUT
 from forecourt.sources.tables import PAGE_SCHEMA
 from tests.awkward_tables import detail_html, index_html
@@ -99,6 +101,33 @@ def test_learned_selectors_restore_the_records_after_a_redesign(spark):
     assert_same_rows(restored.select(*cars[0]), expected)
 
 
+def test_selectors_are_learned_alike_with_the_broken_run_in_the_feed(spark):
+    titles = [f"Car {n}" for n in range(9)]
+    pages = pages_frame(spark, [f"<p>Car 0</p><header><h2>{title}</h2></header>" for title in titles])
+    before = [{"link": f"/car/{n:06}", "title": title} for n, title in enumerate(titles)]
+    later = [row | {"run_id": run, "title": title} for row in before for run, title in enumerate(("", "", "Sold"), 1)]
+    for feed in (before, before + later):
+        proposals = repair_selectors(pages, feed_frame(spark, feed)).select("selector", "n_recovered", "is_usable")
+        assert_same_rows(proposals, [("//header/h2/text()", 9, True), ("//body/p/text()", 1, False)])
+
+
+def test_selectors_learned_from_the_stored_pages_recover_their_titles_and_prices(spark, large_dir):
+    usable = selector_repair(spark, large_dir).where("is_usable").collect()
+    assert not any("head" in row.selector for row in usable)
+    xpaths = {
+        part: " | ".join([path, *(row.selector for row in usable if row.part == part)])
+        for part, path in DETAIL_LAYOUT.selectors().items()
+    }
+    before, after = (
+        extract_listings(pages_of(spark, large_dir), layout)
+        .selectExpr("count_if(title != '') AS titles", "count_if(price != '') AS prices")
+        .first()
+        for layout in (DETAIL_LAYOUT, replace(DETAIL_LAYOUT, xpaths=xpaths))
+    )
+    for part in ("titles", "prices"):
+        assert after[part] - before[part] >= sum(row.n_selected for row in usable if row.part == part) > 0
+
+
 def test_a_working_layout_needs_no_repair(spark):
     pages = pages_frame(spark, [detail_html("Car", "900 ZUL", [("Make", "A")])])
     assert repair_selectors(pages, feed_frame(spark, [{"title": "Car", "price": "1000", "make": "A"}])).isEmpty()

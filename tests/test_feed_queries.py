@@ -1,6 +1,7 @@
 """Queries over CSV exports and published tables, against a character-by-character reading."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -25,6 +26,20 @@ def test_feed_import(result_of, data_dir):
     assert_same_rows(result_of(feeds.feed_import), [(row[0], *row[2:]) for row in expected])
 
 
+def test_exports_to_listing_feed(result_of, data_dir):
+    expected, sections = [], []
+    for file in stored_rows(data_dir, "feed_files"):
+        data_rows = enumerate(plain.export_records(file["csv_text"]))
+        sound = [(position - n_before, record) for n_before, (position, record) in data_rows if record]
+        expected += [(file["file_id"], pos, None, *record) for pos, (_, record) in enumerate(sound)]
+        sections += [(file["file_id"], n_headers) for n_headers, _ in sound]
+    rows = result_of(feeds.exports_to_listing_feed).orderBy("row_id").collect()
+    assert [(*row[:2], *row[4:]) for row in rows] == expected
+    for (one, other), (section, next_section) in zip(pairwise(rows), pairwise(sections)):
+        assert one.row_id < other.row_id and one.run_id <= other.run_id
+        assert (one.run_id == other.run_id) == (section == next_section)
+
+
 def panels_of(rows):
     entries = []
     for row in plain.firsts(rows, lambda row: row[-1]).values():

@@ -99,7 +99,9 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.perf_counter() - started < 10
 
 
-@pytest.mark.parametrize("pieces", [("<b>", "<div>", "</b>"), ("<li>", "<div>", "<dd></dd>"), ("<p><object>", "<i>", "<hr>")])
+@pytest.mark.parametrize(
+    "pieces", [("<b>", "<div>", "</b>"), ("<li>", "<div>", "<dd></dd>"), ("<p><object>", "<i>", "<hr>")]
+)
 def test_searches_in_deep_pages_take_linear_time(pieces):
     started = time.perf_counter()
     list(parse_pages(["".join(piece * 20_000 for piece in pieces)]))
@@ -107,7 +109,8 @@ def test_searches_in_deep_pages_take_linear_time(pieces):
 
 
 def test_content_at_any_depth_is_read_whole(spark):
-    html = "<div>" * 20_000 + "<div class='ad'>shown<script>hidden</script></div>" + detail_html("Car", "5", [("Make", "A")])
+    advert = "<div class='ad'>shown<script>hidden</script></div>"
+    html = "<div>" * 20_000 + advert + detail_html("Car", "5", [("Make", "A")])
     pages = frame(spark, "page_id int, url string, html string", [(1, "/deep", html)])
     assert_same_rows(extract_listings(pages).select("title", "price", "make"), [("Car", "5", "A")])
     matches = select_nodes(pages, {"heading": "//h1/text()", "advert": "//div[@class='ad']/text()"})
@@ -118,7 +121,8 @@ def test_names_that_xml_reserves_can_be_selected_and_a_page_that_it_cannot_hold_
     crowded = f"<a {' '.join(f'a{n}' for n in range(11_000))} href=last>"
     pages = frame(spark, "page_id int, html string", [(1, "<o:p xml:lang='a:b' xmlns=n @x=y>word"), (2, crowded)])
     selectors = {"text": "//o:p[@xml:lang='a:b']/child::text()", "space": "//@xmlns", "link": "//a/@href"}
-    assert_same_rows(select_nodes(pages, selectors), [(1, "text", 0, "word"), (1, "space", 0, "n"), (2, "link", 0, "last")])
+    expected = [(1, "text", 0, "word"), (1, "space", 0, "n"), (2, "link", 0, "last")]
+    assert_same_rows(select_nodes(pages, selectors), expected)
     counts = select_nodes(pages, {"all": "//@*"}).groupBy("page_id", "selector").count()
     assert_same_rows(counts, [(1, "all", 3), (2, "all", 10_000), (2, "markup_error", 1)])
 

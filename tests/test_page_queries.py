@@ -182,3 +182,25 @@ def test_stream_capture_windows(result_of, data_dir):
             (*hour, len(group), len({page["url"] for page in group}), n_untitled, n_untitled * 10 > len(group))
         )
     assert_same_rows(result_of(streams.stream_capture_windows), expected)
+
+
+def test_site_file_scrape(result_of, data_dir):
+    expected = []
+    for page in plain.firsts(stored(data_dir), lambda page: (page["run_id"], page["url"])).values():
+        root = plain.tree(page["html"])
+
+        def like(tag, css_class):
+            return [element for element in root.iter(tag) if css_class in element.get("class", "")]
+
+        def spans(place):
+            chosen = {span for item in like("div", "DescDataItem") for span in item.findall(f".//span[{place}]")}
+            return [span for span in root.iter("span") if span in chosen]
+
+        headings = [child for div in like("div", "usedCarTitleWrap") for child in div if child.tag in ("h1", "h2")]
+        title, price = ((*plain.texts(found), "")[0].strip() for found in (headings, like("span", "usedUnitCarPrice")))
+        values = (text.strip() for span in spans(2) for text in span.itertext())
+        pairs = dict(zip(map(str.strip, plain.texts(spans(1))), values))
+        record = (title, price.split(" ")[0].replace(",", ""), *map(pairs.get, plain.LABELS), page["url"])
+        if any(record[:2]):
+            expected.append((page["page_id"], page["run_id"], *(value or None for value in record)))
+    assert_same_rows(result_of(pages.site_file_scrape), expected)

@@ -1,6 +1,7 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.dedup import skip_seen, top_per_key
 from forecourt.operators.extract import extract_listings
 from forecourt.operators.joins import lookup, salted_lookup
+from forecourt.plans.feed_import import import_exports
 from forecourt.queries import catalogue
+from forecourt.sources.stores import KeyedTable
 from forecourt.sources.tables import read_table
 from tests.helpers import executed_plan
 
@@ -29,6 +32,19 @@ def hot_rows(spark, settings):
     return spark.range(90_000, numPartitions=16).withColumn("url", url)
 
 
+def plans_during(spark, job):
+    """The physical plans of all that a job runs."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.sparkContext.setJobDescription(description := uuid4().hex)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    bus.waitUntilEmpty()
+    executions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
+    return [each.physicalPlanDescription() for each in executions if each.description() == description]
+
+
 def test_lookup_splits_a_hot_key(hot_rows):
     assert "skew=true" in executed_plan(lookup(hot_rows, hot_rows.groupBy("url").count(), ["url"]))
 
@@ -79,3 +95,33 @@ def test_exact_medians_scan_the_feed_once_and_join_on_keys(spark, small_dir, nam
     assert "title" not in columns
     assert plan.count("WindowGroupLimit [link") == 2, "listings are found once: before and after one shuffle"
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|percentile", plan)
+
+
+@pytest.mark.parametrize("name", ["incremental_scrape", "selector_repair", "site_file_scrape", "refetch_plan"])
+def test_no_join_shuffles_html(spark, small_dir, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = "".join(plans_during(spark, lambda: catalogue()[name](spark, small_dir).collect()))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)\nArguments: .*ENSURE_REQUIREMENTS", plans)
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+
+
+def test_an_import_reads_the_content_of_files_once(spark, tmp_path):
+    (tmp_path / "cars.csv").write_text("Link\n/a\n")
+    plans = plans_during(spark, lambda: import_exports(spark, f"{tmp_path}/cars.csv", f"{tmp_path}/tables"))
+    reading = [plan for plan in plans if re.search("ReadSchema: .*content:binary", plan)]
+    assert reading and all("InMemoryRelation" in plan for plan in reading)
+
+
+def test_looking_up_a_batch_shuffles_no_folded_history(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def rows_shuffled(n_keys):
+        table = KeyedTable(spark, tmp_path / str(n_keys), "id bigint", ["id"], compact_after=2)
+        for batch in range(2):
+            table.upsert(batch, spark.range(batch, n_keys, 2))
+        found = table.read(keys_of=spark.range(100))
+        assert len(found.collect()) == 100
+        formatted = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", formatted)))
+
+    assert 0 < rows_shuffled(5_000) == rows_shuffled(50_000) <= 300
