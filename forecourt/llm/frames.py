@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import from_blobs, to_blobs
 from forecourt.operators.dedup import first_per_key
+from forecourt.operators.joins import estimated_bytes
 from forecourt.sources.scratch import materialize, materialize_result
 
 # So many ids make a hash table of at most 200 MB.
 MAX_BROADCAST_IDS = 4_000_000
 
+_SMALL_BYTES_PER_CORE = 16 << 20
 _NUMBERS_PER_CHUNK = 4096
 _LITTLE_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -49,9 +51,10 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that has too few splits to occupy all cores. A larger one stays where it lies."""
+    """Deal out a small table that has too few files to occupy all cores. Any other stays where it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -74,9 +77,9 @@ def one_row_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     if repeated.isEmpty():
         return rows
     repeated = store(repeated, "repeated-ids")
-    order = [F.desc(content), F.to_json(F.struct("*"))]
-    chosen = first_per_key(filter_by_ids(rows, repeated), [id_column], order)
-    return rows.limit(0).unionByName(filter_by_ids(rows, repeated, "left_anti")).unionByName(chosen)
+    wrapped = rows.select(id_column, content, F.struct("*").alias("row"))
+    chosen = first_per_key(filter_by_ids(wrapped, repeated), [id_column], [F.desc(content), F.to_json("row")])
+    return filter_by_ids(wrapped, repeated, "left_anti").union(chosen).select("row.*")
 
 
 def sum_vectors(rows: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:

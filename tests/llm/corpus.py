@@ -15,7 +15,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "row rest block bucket band label tile score kept removed size shard position epoch host doc_key number line "
-    "n count token key offset sequence_id length n_words numbers threshold held_out lang_pred cell digest a.b"
+    "n count token key offset sequence_id length n_words numbers threshold held_out lang_pred cell digest _rank a.b"
 ).split()
 
 
