@@ -4,6 +4,8 @@ Each stage takes the documents that the stage before it has kept. All but the la
 given, extra ones included. An empty table passes through all stages; the operators say what nulls and repeats give.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from forecourt.llm.frames import sparing_disk, spread
 from forecourt.llm.language_id import keep_identified, train_language_model
 from forecourt.llm.minhash import drop_near_duplicates
 from forecourt.llm.mixing import plan_mix, repeating_weights
-from forecourt.llm.packing import pack_documents
+from forecourt.llm.packing import assemble_sequences, pack_documents
 from forecourt.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS
 from forecourt.llm.suffix_dedup import remove_repeats
 from forecourt.llm.tokenizing import tokenizer_file
 from forecourt.llm.words import WORD
+from forecourt.session import get_session
 from forecourt.sources.scratch import LoopTable
 from forecourt.sources.tables import table_path
 
@@ -67,10 +70,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write the training sequences of a folder's documents as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    assemble_sequences(run(get_session(), args.data)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, with the row itself set aside where no new column can replace a part of it."""
+    """The columns that an operator needs, with the row itself set aside where no new column can replace any."""
     return docs.select(*needed, "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
 def _unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
