@@ -205,7 +205,9 @@ class _OpenElements:
 
     def replace(self, start: int, stop: int, nodes: list[Node]) -> None:
         """Put as many elements, or fewer, in the place of those from ``start`` to ``stop``."""
-        ranks = [self._ranks[old.name].pop(bisect_left(self._ranks[old.name], old.rank)) for old in self.nodes[start:stop]]
+        ranks = [old.rank for old in self.nodes[start:stop]]
+        for old in self.nodes[start:stop]:
+            del self._ranks[old.name][bisect_left(self._ranks[old.name], old.rank)]
         for node, rank in zip(nodes, ranks):
             node.rank = rank
             insort(self._ranks[node.name], rank)

@@ -16,13 +16,14 @@ TEASER_SEPARATOR = "\N{MIDDLE DOT}"
 
 
 def refetch_plan(index_pages: DataFrame, feed: DataFrame, site: Site) -> DataFrame:
-    """Each run's on-site listing links, with their ``index_price``, the ``known_price`` of earlier runs and a ``verdict``.
+    """Each run's on-site listing links, with ``index_price``, the ``known_price`` of earlier runs and a ``verdict``.
 
     That is 'new' if no earlier run recorded the link, 'unsure' if either price is unreadable, and otherwise 'repriced'
     or 'unchanged'. Both sides are reduced to one row per run and link before they meet, so a hot link is no hot key.
     """
-    offers = index_pages.select("run_id", "page_id", F.posexplode(index_offers("html", site.index)).alias("pos", "offer"))
-    links = filter_allowed_domains(offers.withColumn("url", absolute_url(site.base_url, "offer.href")), site.allowed_domains)
+    offer = F.posexplode(index_offers("html", site.index)).alias("pos", "offer")
+    offers = index_pages.select("run_id", "page_id", offer).withColumn("url", absolute_url(site.base_url, "offer.href"))
+    links = filter_allowed_domains(offers, site.allowed_domains)
     teaser = F.col("offer.teaser")
     price = F.when(teaser.contains(TEASER_SEPARATOR), to_number(F.substring_index(teaser, TEASER_SEPARATOR, -1)))
     first_price = F.min_by("price", F.when(F.col("price").isNotNull(), F.struct("page_id", "pos"))).alias("index_price")
@@ -33,5 +34,8 @@ def refetch_plan(index_pages: DataFrame, feed: DataFrame, site: Site) -> DataFra
     is_same = F.col("index_price") == F.col("known.price")
     verdict = F.when(F.col("known").isNull(), "new").when(is_same, "unchanged").when(~is_same, "repriced")
     return with_earlier_values(shown, recorded, "url_key").select(
-        *REQUEST_KEY, "index_price", F.col("known.price").alias("known_price"), verdict.otherwise("unsure").alias("verdict")
+        *REQUEST_KEY,
+        "index_price",
+        F.col("known.price").alias("known_price"),
+        verdict.otherwise("unsure").alias("verdict"),
     )

@@ -30,7 +30,7 @@ def in_every_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def with_earlier_values(asked: DataFrame, recorded: DataFrame, key: str) -> DataFrame:
-    """Add to each row the latest non-null value that each other column of ``recorded`` had for its key in an earlier run.
+    """Add to each row the latest non-null values that ``recorded`` has for its key in an earlier run.
 
     Both tables have at most one row per key and ``run_id``, so a key's window is no longer than twice the runs.
     """

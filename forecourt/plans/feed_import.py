@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import first_per_key
 from forecourt.records import FIELDS, RECORD_SCHEMA
-from forecourt.sources.constants import no_rows
 from forecourt.sources.exports import CSV_NAMES, CURSOR, export_order, file_rows, scan_exports
 from forecourt.sources.scratch import cached, materialize, scratch_scope
-from forecourt.sources.stores import BatchFolder, KeyedTable, write_tables
+from forecourt.sources.stores import BatchFolder, KeyedTable, read_folders, write_tables
 
 _ORIGIN = ("file", "file_id", "position")
 QUARANTINE_SCHEMA = "file string, file_id bigint, position bigint, reason string, raw_row string, piece bigint"
@@ -71,8 +70,7 @@ class ExportLoads(BatchFolder, ABC):
 
     def part_of_loads(self, name: str, schema: str) -> DataFrame:
         """One table of all finished loads."""
-        paths = [f"{self.path_of(batch)}/{name}" for batch in self.batches()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        return read_folders(self.spark, [f"{self.path_of(batch)}/{name}" for batch in self.batches()], schema)
 
     @abstractmethod
     def tables(self, rows: DataFrame) -> dict[str, DataFrame]:
@@ -82,7 +80,7 @@ class ExportLoads(BatchFolder, ABC):
         with cached(rows), self.publishing(batch) as path:
             progress = rows.groupBy("file").agg(F.max("cursor").alias("reached"))
             cursor = F.coalesce("reached", "cursor").alias("cursor")
-            manifest = files.select("file", "size", "cursor").join(progress, "file", "left").select("file", "size", cursor)
+            manifest = files.join(progress, "file", "left").select("file", "size", cursor)
             write_tables(path, {**self.tables(rows.where("is_new")), _MANIFEST: manifest})
 
 
@@ -109,10 +107,11 @@ class ImportedExports(ExportLoads):
         return {"records": accepted(rows), "quarantine": rejected(rows), "log": log}
 
     def _known_links(self) -> KeyedTable:
-        """An index of the links, brought level with the finished loads, so that a stop cannot leave it ahead of them."""
+        """An index of the links. It catches up with finished loads, so a stop cannot leave it ahead of them."""
         links = KeyedTable(self.spark, self.folder.child("_links/index"), "link string", key=["link"])
         for batch in self.batches(after=links.last_batch()):
-            links.upsert(batch, self.spark.read.schema("link string").parquet(f"{self.path_of(batch)}/records").distinct())
+            loaded = self.spark.read.schema("link string").parquet(f"{self.path_of(batch)}/records")
+            links.upsert(batch, loaded.distinct())
         return links
 
 

@@ -69,7 +69,8 @@ class FeedTable(ExportLoads):
     def _with_first_ids(self, blocks: DataFrame) -> DataFrame:
         """Add to each block of rows the tallies as they stand before it."""
         tallies = self._tallies()
-        last_row_id, last_run_id = tallies.agg(*(F.zeroifnull(F.max(n)) for n in ("last_row_id", "last_run_id"))).first()
+        last_ids = (F.zeroifnull(F.max(name)) for name in ("last_row_id", "last_run_id"))
+        last_row_id, last_run_id = tallies.agg(*last_ids).first()
         of_file = tallies.groupBy("file").agg(*(F.max(name).alias(name) for name in ("next_pos", "open_run_id")))
 
         file_number = F.coalesce("file_id", F.lit(_UNNUMBERED))

@@ -60,7 +60,8 @@ def scrape_runs(
     check_layout(pages.sparkSession, layout)
     runs = feed.changed_runs(pages)
     records = extract_listings(pages.where(F.col("run_id").isin(*runs)), layout, keep=["page_id", "run_id"])
-    fresh = first_per_key(records, ["run_id", "link"], ["page_id"]).join(feed.links(runs), ["run_id", "link"], "left_anti")
+    firsts = first_per_key(records, ["run_id", "link"], ["page_id"])
+    fresh = firsts.join(feed.links(runs), ["run_id", "link"], "left_anti")
     return _extend(feed, runs, fresh.select(*records.columns), stages)
 
 
@@ -74,8 +75,8 @@ def scrape_new_listings(
 ) -> DataFrame:
     """Append, run by run, the records of URLs that were never emitted; return them with ``run_id`` and ``page_id``.
 
-    The seen set is ``seen_before`` and the table in ``seen_dir``, which grows with every batch of the feed. It is copied
-    from the feed's own lists, so whenever the job stops, the set can be brought level with the feed again.
+    The seen set is ``seen_before`` and the table in ``seen_dir``, which grows with every batch of the feed. It is
+    copied from the feed's own lists, so whenever the job stops, the set can be brought level with the feed again.
     """
     spark = pages.sparkSession
     feed, seen = CrawlFeed(spark, feed_dir), BatchFolder(spark, seen_dir, series="run")
@@ -95,7 +96,8 @@ def scrape_new_listings(
     # A URL goes to the first run that has it, so one pass settles all pending runs.
     runs = feed.changed_runs(pages)
     records = extract_listings(pages.where(F.col("run_id").isin(*runs)), layout, keep=["run_id", "page_id"])
-    fresh = first_per_key(records, ["link"], ["run_id", "page_id"]).join(known.toDF("link").distinct(), "link", "left_anti")
+    firsts = first_per_key(records, ["link"], ["run_id", "page_id"])
+    fresh = firsts.join(known.toDF("link").distinct(), "link", "left_anti")
     return _extend(feed, runs, fresh.select(*records.columns), stages, remember)
 
 

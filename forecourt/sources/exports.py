@@ -53,7 +53,10 @@ def land_exports(archive: DataFrame, folder: str) -> None:
 
 
 def scan_exports(
-    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = MAX_TEXT_BYTES, names: str = CSV_NAMES
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    whole_file_bytes: int = MAX_TEXT_BYTES,
+    names: str = CSV_NAMES,
 ) -> DataFrame:
     """Each CSV ``file``, plain or gzipped, with its ``size`` and when it was ``modified``, in batch or as a stream.
 
@@ -84,7 +87,7 @@ def export_rows(files: DataFrame, max_row_bytes: int = MAX_TEXT_BYTES) -> DataFr
 
 
 def file_rows(texts: DataFrame, files: DataFrame, max_row_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
-    """``export_rows`` with the headers, of the whole ones among ``texts`` and, from their cursors on, the other ``files``.
+    """``export_rows`` and headers of the whole ``texts``, and of the other ``files`` from their cursors on.
 
     A row ``is_new`` unless its file's cursor covers it, and the greatest ``cursor`` of a file's rows is its next one.
     """
@@ -99,6 +102,7 @@ def file_rows(texts: DataFrame, files: DataFrame, max_row_bytes: int = MAX_TEXT_
     fault = F.coalesce("fault", F.when(F.col("row.is_open"), "unclosed_quote"))
     reason = F.when(F.size("row.cells") != F.size("header.cells"), "cell_count").when(value("link").isNull(), "no_link")
     reason = F.coalesce(fault, reason)
+    repeats_header = fault.isNull() & (F.col("row.cells") == F.col("header.cells"))
     return rows.select(
         "file",
         "header.file_id",
@@ -107,7 +111,7 @@ def file_rows(texts: DataFrame, files: DataFrame, max_row_bytes: int = MAX_TEXT_
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("row.text")).alias("raw_row"),
         "piece",
-        ((F.col("position") == 0) | (fault.isNull() & (F.col("row.cells") == F.col("header.cells")))).alias("is_header"),
+        ((F.col("position") == 0) | repeats_header).alias("is_header"),
         "is_new",
         "cursor",
     )
@@ -160,7 +164,7 @@ def _is_ended() -> Column:
 
 
 def _rows_of(chunks: DataFrame) -> DataFrame:
-    """Each ``row`` of the chunks with its cells, and its ``header`` with the place of each field there (-1 for none)."""
+    """Each ``row`` of the chunks with its cells, and its ``header`` with each field's place (-1 for none)."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in CSV_HEADERS.values()))
     header = F.struct(F.col("header").alias("cells"), places.alias("places"), _file_id().alias("file_id"))
     headed = chunks.withColumns({"header_text": F.col("header"), "header": split_cells(F.col("header"))})

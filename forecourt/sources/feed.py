@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS, RECORD_SCHEMA
 from forecourt.sources.constants import no_rows
 from forecourt.sources.folders import Folder
-from forecourt.sources.stores import BatchFolder
+from forecourt.sources.stores import BatchFolder, read_folders
 
 # Spark's defaults would escape quotes with a backslash, trim values and take a NUL before a quote for an
 # escape. With a fixed line ending, line breaks inside values stay as they are.
@@ -82,7 +82,8 @@ class CrawlFeed(CsvFeed):
 
     def changed_runs(self, *page_tables: DataFrame) -> dict[int, int]:
         """The stamp of each run whose pages are not those of its last batch. Only ids are read."""
-        marks = (pages.select("run_id", F.xxhash64(F.lit(n), "page_id").alias("id")) for n, pages in enumerate(page_tables))
+        numbered = enumerate(page_tables)
+        marks = (pages.select("run_id", F.xxhash64(F.lit(n), "page_id").alias("id")) for n, pages in numbered)
         stamps = reduce(DataFrame.union, marks).groupBy("run_id").agg(F.xxhash64(F.count("*"), F.bit_xor("id")))
         return {run_id: stamp for run_id, stamp in sorted(stamps.collect()) if not self._is_done(run_id, stamp)}
 
@@ -95,7 +96,7 @@ class CrawlFeed(CsvFeed):
     def links(self, run_ids: Iterable[int]) -> DataFrame:
         """All links that these runs have dealt with."""
         paths = [path for run_id in run_ids for path in self.link_tables(run_id).values()]
-        return self.spark.read.schema(self._LINK_SCHEMA).parquet(*paths) if paths else no_rows(self.spark, self._LINK_SCHEMA)
+        return read_folders(self.spark, paths, self._LINK_SCHEMA)
 
     def extend_runs(
         self, stamps: Mapping[int, int], links: DataFrame, records: DataFrame, after_run: Callable[[int], None] | None

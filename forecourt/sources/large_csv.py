@@ -34,8 +34,9 @@ _CHUNK_SCHEMA = "file string, source string, start bigint, end bigint, piece big
 def read_chunks(regions: DataFrame, max_bytes: int) -> DataFrame:
     """The ``text`` from ``start`` to ``end`` of each chunk, for regions of a ``file`` from ``offset`` to ``size``.
 
-    Where a region ``is_growing``, a last row without its line ending is left for later. A row of more than ``max_bytes``
-    is never put together: it comes as numbered chunks of its own (``piece``), with the ``fault`` that it has.
+    Where a region ``is_growing``, a last row without its line ending is left for later. A row of more than
+    ``max_bytes`` is never put together: it comes as numbered chunks of its own (``piece``), with the ``fault`` that
+    it has.
     """
     spark, block_bytes = regions.sparkSession, max_bytes // 8
     unpacked = Folder(spark, scratch_dir(spark, "unpacked")).uri()
@@ -71,7 +72,7 @@ def read_chunks(regions: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _row_ends(block: bytes) -> list[tuple[int, int, int]]:
-    """For each state at the block's start: the ends of its first and last row, or 0 without one, and the state after it."""
+    """For each state at the block's start: where its first and last row end (0 for none) and the state after it."""
     outcomes = []
 
     @cache
@@ -96,9 +97,9 @@ def _cut(notes: pa.Table, max_bytes: int) -> pa.Table:
     chunks = []
     for start, end in pairwise(cuts if blocks[0]["is_growing"] else [*cuts, size]):
         fault = "unclosed_quote" if (end, state) == (size, _IN_QUOTES) else "row_too_long"
-        pieces = list(pairwise([*range(start, end, max_bytes), end]))
-        for piece, ends in enumerate(pieces):
-            chunks.append(blocks[0] | dict(start=ends[0], end=ends[1], piece=piece, fault=fault if pieces[1:] else None))
+        of_row = blocks[0] | {"fault": fault if end - start > max_bytes else None}
+        for piece, (low, high) in enumerate(pairwise([*range(start, end, max_bytes), end])):
+            chunks.append(of_row | {"start": low, "end": high, "piece": piece})
     schema = notes.select(["file", "source", "start", "end"]).schema
     return pa.Table.from_pylist(chunks, pa.schema([*schema, ("piece", pa.int64()), ("fault", pa.string())]))
 

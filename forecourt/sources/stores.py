@@ -21,6 +21,11 @@ from forecourt.sources.constants import no_rows
 from forecourt.sources.folders import Folder
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Any number of Parquet folders, even none, as one table."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write each table to a subfolder of its name. They are written side by side, as most are small.
 
@@ -88,9 +93,7 @@ class _BatchTable(BatchFolder):
                 rows.select(*self.schema.names).to(self.schema).write.parquet(path)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.path_of, batches))
+        return read_folders(self.spark, [self.path_of(batch) for batch in batches], self.schema)
 
 
 class AppendTable(_BatchTable):
@@ -118,7 +121,7 @@ class SnapshotTable(_BatchTable):
 
 
 class PartitionedTable:
-    """An ``AppendTable`` for each value of a whole-number column, so that a reader lists and opens only what it needs."""
+    """An ``AppendTable`` for each value of a whole-number column, so that a reader lists only what it needs."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str) -> None:
         self._parts = BatchFolder(spark, path, series="part")
@@ -141,8 +144,7 @@ class PartitionedTable:
     def read(self, values: Iterable[int], before: int | None = None) -> DataFrame:
         """The rows with these values, or those of them that came ``before`` a batch."""
         paths = [part.path_of(batch) for part in map(self._part, values) for batch in part.batches(before)]
-        spark = self._parts.spark
-        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
+        return read_folders(self._parts.spark, paths, self._schema)
 
     def _part(self, value: int) -> BatchFolder:
         return BatchFolder(self._parts.spark, self._parts.path_of(value))
@@ -151,9 +153,9 @@ class PartitionedTable:
 class KeyedTable:
     """Every batch holds the new state of the keys that it changed, so an update writes no more than that.
 
-    Every ``compact_after`` batches are folded into one table, every ``compact_after`` of those into a larger one, and so
-    on, so a row is rewritten only a logarithmic number of times. Folded tables are bucketed by the key: looking up a
-    batch in them shuffles the batch alone, however large it is.
+    Every ``compact_after`` batches are folded into one table, every ``compact_after`` of those into a larger one, and
+    so on, so a row is rewritten only a logarithmic number of times. Folded tables are bucketed by the key: looking up
+    a batch in them shuffles the batch alone, however large it is.
     """
 
     def __init__(

@@ -20,7 +20,11 @@ from forecourt.sources.tables import require_columns
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # For each type, the value that the Parquet reader is told to fill in where a file lacks a column.
-_ABSENT = {"string": "'<absent column>'", "bigint": "-9223372036854775807L", "timestamp_ntz": "TIMESTAMP_NTZ'0001-02-03'"}
+_ABSENT = {
+    "string": "'<absent column>'",
+    "bigint": "-9223372036854775807L",
+    "timestamp_ntz": "TIMESTAMP_NTZ'0001-02-03'",
+}
 
 
 class BatchOutput(Protocol):

@@ -107,7 +107,8 @@ class ExpiringDedupStream(StreamJob):
 
     @property
     def waits(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.output_dir}/waits", "url string, due_at timestamp_ntz, day int", "day")
+        schema = "url string, due_at timestamp_ntz, day int"
+        return PartitionedTable(self.spark, f"{self.output_dir}/waits", schema, "day")
 
     @property
     def newest(self) -> SnapshotTable:
