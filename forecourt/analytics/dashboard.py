@@ -66,13 +66,13 @@ def dashboard_slices(listings: DataFrame, filters: DataFrame) -> DataFrame:
     """
     index = materialize(filters.withColumn("entry", F.explode(_index_entries())), "filter-index")
     entries = [_entry(field, F.col(field)) for field in _CHOICES.values()] + [_entry("octave", _octave("price_num"))]
-    probes = listings.withColumn("entry", F.explode(F.array(*entries)))
+    probes = listings.withColumn("entry", F.explode(F.array_compact(F.array(*entries))))
     conditions = [
         *(~_is_chosen(choice) | F.array_contains(choice, F.col(field)) for choice, field in _CHOICES.items()),
         *(F.col(bound).isNull() | (F.col(number) >= F.col(bound)) for bound, number in _LOWER_BOUNDS.items()),
         *(F.col(bound).isNull() | (F.col(number) <= F.col(bound)) for bound, number in _UPPER_BOUNDS.items()),
     ]
-    return _stats_per_filter(filters, probes.join(index, "entry").where(reduce(and_, conditions)))
+    return _stats_per_filter(filters, salted_lookup(probes, index, ["entry"]).where(reduce(and_, conditions)))
 
 
 def _stats_per_filter(filters: DataFrame, matches: DataFrame) -> DataFrame:

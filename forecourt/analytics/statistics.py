@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.reshape import stacked
 from forecourt.functions.text import has_text
-from forecourt.operators.joins import lookup, salted_lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.operators.quantiles import exact_sum, group_quantiles, mean_ranks, value_counts
 from forecourt.records import CATEGORY_FIELDS
 from forecourt.sources.constants import constant_rows
@@ -84,7 +84,7 @@ def feature_association(listings: DataFrame, fields: Sequence[str] = CATEGORY_FI
     )
     cells = with_margins = materialize(observed, "contingency")
     for name, keys in {"n_a": ["pair", "a"], "n_b": ["pair", "b"], "n_listings": ["pair"]}.items():
-        with_margins = lookup(with_margins, cells.groupBy(*keys).agg(F.sum("n").alias(name)), keys)
+        with_margins = salted_lookup(with_margins, cells.groupBy(*keys).agg(F.sum("n").alias(name)), keys)
 
     # A combination that never occurs adds its expected count. Together they expect what the others do not,
     # so the full table of combinations is never built.

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import salted_lookup
 from forecourt.sources.constants import no_rows
 from forecourt.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, tile: int = 1024) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    found = lookup(rows, merged.toDF(column, "merged_into"), [column], "left")
+    found = salted_lookup(rows, merged.toDF(column, "merged_into"), [column], "left")
     return found.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 

@@ -45,17 +45,17 @@ class ExportLoads(BatchFolder, ABC):
         seen to grow. Such files are read on from the stored position.
         """
         files = scan_exports(self.spark.read, exports_path, names=names)
-        manifests = self.part_of_loads(_MANIFEST, f"file string, size bigint, cursor {CURSOR}")
-        known = first_per_key(manifests, ["file"], [F.desc("size")]).withColumnRenamed("size", "known_size")
+        manifests = self.part_of_loads(_MANIFEST, f"file string, size bigint, cursor {CURSOR}, load int")
+        known = first_per_key(manifests, ["file"], [F.desc("load")]).withColumnRenamed("size", "known_size")
         is_new, size = F.col("known_size").isNull(), F.col("size")
         changed = files.drop("text", "cursor").join(known, "file", "left").where(is_new | (size != F.col("known_size")))
         is_growing = ~is_new | F.lit(growing)
         with scratch_scope():
             modes = {"is_growing": is_growing, "is_whole": F.col("is_whole") & ~is_growing}
             pending = materialize(changed.withColumns(modes), "pending-exports")
-            earliest, shrunk = pending.agg(
-                F.unix_micros(F.min("modified")), F.min(F.when(size < F.col("known_size"), F.col("file")))
-            ).first()
+            n_loaded = F.least(F.nullifzero("cursor.offset"), "known_size")
+            too_short = F.when(size < n_loaded, F.col("file"))
+            earliest, shrunk = pending.agg(F.unix_micros(F.min("modified")), F.min(too_short)).first()
             if shrunk:
                 raise ShrunkExportError(f"{shrunk} has become shorter than the position up to which it was loaded")
             if earliest is not None:
@@ -80,7 +80,7 @@ class ExportLoads(BatchFolder, ABC):
         with cached(rows), self.publishing(batch) as path:
             progress = rows.groupBy("file").agg(F.max("cursor").alias("reached"))
             cursor = F.coalesce("reached", "cursor").alias("cursor")
-            manifest = files.join(progress, "file", "left").select("file", "size", cursor)
+            manifest = files.join(progress, "file", "left").select("file", "size", cursor, F.lit(batch).alias("load"))
             write_tables(path, {**self.tables(rows.where("is_new")), _MANIFEST: manifest})
 
 

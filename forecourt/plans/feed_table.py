@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import empty_to_null
 from forecourt.operators.running import with_running_sum
-from forecourt.plans.feed_import import QUARANTINE_SCHEMA, ExportLoads, rejected
+from forecourt.plans.feed_import import QUARANTINE_SCHEMA, ExportLoads, ShrunkExportError, rejected
 from forecourt.records import FIELDS
+from forecourt.sources.exports import scan_exports
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import FEED_SCHEMA
 
@@ -99,5 +100,7 @@ def exports_to_feed_table(spark: SparkSession, exports_path: str, table_dir: str
 def follow_export(spark: SparkSession, file_path: str, table_dir: str) -> FeedTable:
     """Add every record that has been appended to one CSV file of any name since the last call, even without a link."""
     table = FeedTable(spark, table_dir, require_link=False)
+    if table.batches() and scan_exports(spark.read, file_path, names="*").isEmpty():
+        raise ShrunkExportError(f"{file_path} is empty, and so shorter than the position up to which it was loaded")
     table.load_new(file_path, growing=True, names="*")
     return table

@@ -179,7 +179,7 @@ def _rows_of(chunks: DataFrame) -> DataFrame:
     rows = texts.where(text.isNotNull()).withColumn("row", row)
 
     position, n_read = F.col("first_position") + F.col("index"), F.zeroifnull("cursor.n_rows")
-    is_finished = F.col("is_ended") & ~F.col("row.is_open")
+    is_finished = F.coalesce(F.col("fault") != "unclosed_quote", F.col("is_ended") & ~F.col("row.is_open"))
     tail = F.when(~is_finished, F.xxhash64(text)).when(position < n_read, F.col("cursor.tail"))
     cursor = F.struct(position + is_finished.cast("bigint"), "resume_at", "header_text", tail).cast(CURSOR)
     was_taken = F.xxhash64(text).eqNullSafe(F.col("cursor.tail"))

@@ -142,9 +142,10 @@ def test_a_growing_file_is_followed_from_where_the_last_import_ended(spark, tmp_
     expected = [(0, 1, 1, "two\nlinés", "/1"), (1, 2, 1, "b", "/2"), (2, 3, 2, "c", None)]
     assert_same_rows(table.read().select("pos", "row_id", "run_id", "title", "link"), expected)
     assert_same_rows(table.quarantine().select("reason", "raw_row"), [("cell_count", "broken")])
-    file.write_bytes(text[:9])
-    with pytest.raises(ShrunkExportError, match="shorter"):
-        follow_export(*arguments)
+    for size in (9, 0):
+        file.write_bytes(text[:size])
+        with pytest.raises(ShrunkExportError, match="shorter"):
+            follow_export(*arguments)
 
 
 def test_a_feed_table_keeps_its_ids_when_more_exports_come(spark, tmp_path):
