@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
+
 # Up to this rank Spark cuts every key short in each map task, before the shuffle.
 _MAP_SIDE_RANKS = 1000
 _SALTS = 256
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The first row of each key. A hot key sends one row per map task through the shuffle."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Columns, order: Columns, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
     No task sees all rows of a key: Spark's partial ``WindowGroupLimit`` drops all but ``k`` in each map

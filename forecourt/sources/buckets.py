@@ -16,8 +16,8 @@ from forecourt.sources.folders import Folder
 _ROWS_PER_BUCKET = 2_000_000
 
 
-def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], n_rows: int) -> None:
-    """Write about ``n_rows`` rows as one sorted file per bucket, with at least a bucket per core."""
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str], n_rows: int = 0) -> None:
+    """Write one sorted file per bucket, with a bucket per core or more if ``n_rows`` calls for it."""
     n_buckets = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_BUCKET)
     writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
     with _table_name(rows.sparkSession) as name:

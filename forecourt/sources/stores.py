@@ -153,40 +153,44 @@ class PartitionedTable:
 class KeyedTable:
     """Every batch holds the new state of the keys that it changed, so an update writes no more than that.
 
-    Every ``compact_after`` batches are folded into one table, every ``compact_after`` of those into a larger one, and
-    so on, so a row is rewritten only a logarithmic number of times. Folded tables are bucketed by the key: looking up
-    a batch in them shuffles the batch alone, however large it is.
+    All batches are bucketed by the key: looking up new rows shuffles those rows alone, however many they are. Every
+    ``compact_after`` batches are folded into one of the next level, so a row is rewritten only a logarithmic number of
+    times, and a reader opens as few tables.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16
     ) -> None:
+        self.spark = spark
         self.key = list(key)
         self.compact_after = compact_after
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, changed_in bigint")
-        self._levels = BatchFolder(spark, f"{path}/folded", series="level")
+        self._schema = StructType.fromDDL(f"{schema}, changed_in bigint")
+        self._levels = BatchFolder(spark, path, series="level")
 
     def __contains__(self, batch: int) -> bool:
-        return batch in self._changes
+        return batch in self._level(0)
 
     def last_batch(self) -> int | None:
         """The highest finished batch, if any."""
-        return self._changes.last_batch()
+        return self._level(0).last_batch()
 
     def changes_after(self, batch: int | None) -> DataFrame:
         """The rows that later batches wrote, or all batches if ``batch`` is None."""
-        return self._changes.read_batches(self._changes.batches(after=batch)).drop("changed_in")
+        paths = [f"{self._level(0).path_of(later)}/*" for later in self._level(0).batches(after=batch)]
+        return read_folders(self.spark, paths, self._schema).drop("changed_in")
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows, at most one for each key. Batches must come in ascending order."""
         if batch in self:
             return
-        if self._changes.batches(after=batch):
-            raise ValueError(f"batch {batch} is older than the last one in {self._changes.folder.path}")
-        self._changes.append(batch, rows.withColumn("changed_in", F.lit(batch)))
+        if self._level(0).batches(after=batch):
+            raise ValueError(f"batch {batch} is older than the last one in {self._levels.folder.path}")
+        changes = rows.withColumn("changed_in", F.lit(batch)).select(*self._schema.names).to(self._schema)
+        with self._level(0).publishing(batch) as path:
+            write_bucketed(changes, path, self.key)
         level = 0
         while len(batches := self._live(None)[level]) >= self.compact_after:
-            versions = reduce(DataFrame.union, self._tables(level, batches))
+            versions = self._united(self._tables(level, batches))
             level += 1
             with self._level(level).publishing(batch) as path:
                 write_bucketed(self._latest(versions), path, self.key, versions.count())
@@ -197,27 +201,30 @@ class KeyedTable:
         if keys_of is not None:
             keys = keys_of.select(*self.key).distinct()
             tables = [table.join(keys, self.key, "left_semi") for table in tables]
-        return self._latest(reduce(DataFrame.union, tables)).drop("changed_in")
+        return self._latest(self._united(tables)).drop("changed_in")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, [F.desc("changed_in")]).select(*self._changes.schema.names)
+        # Spark 4.1 takes a union of bucketed scans for partitioned even when it then reads them without their buckets.
+        # As a struct, the key gets a shuffle of its own.
+        return first_per_key(versions, [F.struct(*self.key)], [F.desc("changed_in")])
+
+    def _united(self, tables: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, tables, no_rows(self.spark, self._schema))
 
     def _level(self, level: int) -> BatchFolder:
-        return BatchFolder(self._levels.spark, self._levels.path_of(level)) if level else self._changes
+        return BatchFolder(self.spark, self._levels.path_of(level))
 
     def _live(self, before: int | None) -> dict[int, list[int]]:
         """For each level, the batches that no higher level covers."""
         live, covered = {}, None
-        for level in (*reversed(self._levels.batches()), 0):
+        for level in reversed(self._levels.batches()):
             live[level] = self._level(level).batches(before, after=covered)
             covered = max(live[level], default=covered)
         return live
 
     def _tables(self, level: int, batches: list[int]) -> list[DataFrame]:
-        if level == 0:
-            return [self._changes.read_batches(batches)]
         paths = map(self._level(level).path_of, batches)
-        return [read_bucketed(self._levels.spark, path, self._changes.schema, self.key) for path in paths]
+        return [read_bucketed(self.spark, path, self._schema, self.key) for path in paths]
 
 
 class Releases(BatchFolder):

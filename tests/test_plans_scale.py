@@ -112,13 +112,13 @@ def test_an_import_reads_the_content_of_files_once(spark, tmp_path):
     assert reading and all("InMemoryRelation" in plan for plan in reading)
 
 
-def test_looking_up_a_batch_shuffles_no_folded_history(spark, tmp_path, settings):
+def test_looking_up_a_batch_shuffles_no_history(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
     def rows_shuffled(n_keys):
         table = KeyedTable(spark, tmp_path / str(n_keys), "id bigint", ["id"], compact_after=2)
-        for batch in range(2):
-            table.upsert(batch, spark.range(batch, n_keys, 2))
+        for batch in range(3):
+            table.upsert(batch, spark.range(batch, n_keys, 3))
         found = table.read(keys_of=spark.range(100))
         assert len(found.collect()) == 100
         formatted = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")

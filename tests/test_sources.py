@@ -176,12 +176,24 @@ def test_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_path)
         state |= changes
     assert_same_rows(table.read(), state.items())
     assert_same_rows(table.read(keys_of=frame(spark, "key string", [("a",), ("a",), ("z",)])), [("a", 3)])
-    folded = {path.relative_to(tmp_path / "folded").as_posix() for path in tmp_path.glob("folded/*/*")}
+    folded = {path.relative_to(tmp_path).as_posix() for path in tmp_path.glob("level=[1-9]/*")}
     assert folded == {"level=1/batch=1", "level=1/batch=3", "level=2/batch=3"}
     with pytest.raises(ValueError, match="older"):
         table.upsert(-1, table.read())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000_000])
+def test_keyed_table_has_one_row_per_key_whichever_way_spark_joins(spark, tmp_path, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    table = KeyedTable(spark, tmp_path, "id bigint, version int", ["id"])
+    for version in range(3):
+        table.upsert(version, spark.range(90 - 30 * version).withColumn("version", F.lit(version)))
+    expected = [(key, 2 - key // 30) for key in range(90)]
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read(keys_of=spark.range(0, 200, 2)), expected[::2])
+    assert table.changes_after(0).count() == 90
+
+
 def test_a_failed_release_leaves_the_earlier_one(spark, tmp_path):
     releases = Releases(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
