@@ -32,7 +32,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048,
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, n_groups: int = 48, small_share: float = 0.125, shard_pieces: int = 16_384
+    pieces: DataFrame, capacity: int = 2048, n_groups: int = 48, small_share: float = 0.25, shard_pieces: int = 16_384
 ) -> DataFrame:
     """Add to the rows of ``tokenize_pieces`` their ``sequence_id`` and their ``offset`` there, gapless from 0.
 
@@ -94,6 +94,9 @@ def pack_lengths(lengths: np.ndarray, capacity: int, n_groups: int, small_share:
             if (piece := waiting.take_at_most(room)) is not None:
                 put(piece, sequence)
                 room -= sizes[piece]
+        while (piece := waiting.take_at_most(room)) is not None:
+            put(piece, sequence)
+            room -= sizes[piece]
 
     gaps = _BySize()
     for sequence, used in enumerate(filled):
