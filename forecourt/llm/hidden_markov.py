@@ -8,13 +8,13 @@ a table that grows with the corpus; only a bounded head of it is broadcast, and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from math import log10
+from itertools import accumulate, pairwise
+from math import inf, log10
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import (
@@ -36,6 +36,7 @@ _ENCODED_SCHEMA = (
     "doc_id bigint, held_out boolean, symbols binary, n_tokens bigint, n_rare bigint, "
     "log_counts double, rare_log_counts double, unlisted array<bigint>"
 )
+_BANDS_PER_E_FOLD = 128
 _PORTION_BYTES = 1 << 20
 _TOKENS_AT_ONCE = 1 << 19
 
@@ -153,10 +154,12 @@ def _corpus_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray
 def _train_and_score(texts: DataFrame, training: Training) -> DataFrame:
     partial_counts = texts.where(~F.col("held_out")).select("text").mapInArrow(_count_tokens, "token bigint, n bigint")
     vocabulary = store(partial_counts.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
-    n_tokens, n_types = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    head = vocabulary.orderBy(F.desc("n"), "token").limit(max(training.n_listed, training.n_symbols)).toArrow()
-    listed, counts = head["token"].to_numpy(), head["n"].to_numpy()
-    own = counts[counts > 1][: min(training.n_symbols, 1 << 16) - 1]
+    bands = _count_bands(vocabulary)
+    n_tokens, n_types = sum(band.n_tokens for band in bands), sum(band.n_types for band in bands)
+    least_own = max(2, _least_count(bands, min(training.n_symbols, 1 << 16) - 1))
+    head = vocabulary.where(F.col("n") >= min(least_own, _least_count(bands, training.n_listed))).toArrow()
+    listed, counts = (column.to_numpy() for column in head.sort_by([("n", "descending"), ("token", "ascending")]))
+    own = counts[counts >= least_own]
     n_rare, n_rare_types = n_tokens - int(own.sum()), n_types - len(own)
 
     encoded = _encode(texts, listed, counts, len(own)).withColumn("row", F.monotonically_increasing_id())
@@ -187,6 +190,18 @@ def _train_and_score(texts: DataFrame, training: Training) -> DataFrame:
     )
 
 
+def _count_bands(vocabulary: DataFrame) -> list[Row]:
+    """The tokens in a few thousand narrow bands of their counts, commonest first. They give the head without a sort."""
+    figures = F.min("n").alias("least"), F.count("*").alias("n_types"), F.sum("n").alias("n_tokens")
+    return sorted(vocabulary.groupBy(F.floor(_BANDS_PER_E_FOLD * F.log("n"))).agg(*figures).collect(), reverse=True)
+
+
+def _least_count(bands: list[Row], max_types: int) -> float:
+    """The count from which on there are no more than ``max_types`` tokens."""
+    so_far = accumulate(band.n_types for band in bands)
+    return min((band.least for band, n_types in zip(bands, so_far) if n_types <= max_types), default=inf)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = word_hashes(texts)
     return np.insert(words, offsets[1:], END).view(np.int64), offsets + np.arange(len(offsets))
