@@ -7,7 +7,7 @@ never takes place, and every quota is met. Each shard takes its own range of a p
 shuffles the documents locally.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.frames import let, store
 from forecourt.llm.words import word_count
+from forecourt.operators.dedup import top_per_key
 from forecourt.operators.joins import lookup, salted_lookup
 from forecourt.operators.running import with_running_sum
 
 # A node of a tree holds the quotas of its sources in one row, so many sources make several trees over the same shards.
 _SOURCES_PER_TREE = 256
+# So many documents beyond a source's target are tried for the gap that the last whole one leaves.
+_LOOK_AHEAD = 100
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _STRIDE = 2**61 - 1
 
@@ -144,9 +147,35 @@ def _streams(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFr
     )
     # The sum runs in 4,096 stretches of the random order, so a dominant source is not sorted by one task.
     laid_out = with_running_sum(uses, ["number", "epoch"], "draw", F.shiftright("draw", 52), words, "before")
-    start = F.col("epoch") * F.col("source_size") + F.col("before")
-    taken = laid_out.where(start + words / 2 <= F.col("target"))
-    return taken.withColumn("block", F.floor(start / recipe.block_words))
+    start = (F.col("epoch") * F.col("source_size") + F.col("before")).alias("start")
+    columns = "doc_id", "doc_key", "number", "epoch", "draw", "target"
+    taken = _up_to_target(store(laid_out.select(*columns, start, words.alias("words")), "mix-streams"))
+    return taken.withColumn("block", F.floor(F.col("start") / recipe.block_words))
+
+
+def _up_to_target(uses: DataFrame) -> DataFrame:
+    """The uses that end within their source's target, and those of the next few that fill the gap before it.
+
+    Of these, first each that fits is taken, and then the shortest other one if at least half of it fits.
+    """
+    fits, others = F.col("start") + F.col("words") <= F.col("target"), ("doc_id", "doc_key", "epoch")
+    next_up = top_per_key(uses.where(~fits), ["number"], ["start"], _LOOK_AHEAD, "place").groupBy("number", "target")
+    queues = next_up.agg(
+        F.min("start").alias("start"), F.sort_array(F.collect_list(F.struct("draw", "words", *others))).alias("queue")
+    )
+
+    def take_if_fitting(share: float) -> Callable[[Column, Column], Column]:
+        def take(taken: Column, use: Column) -> Column:
+            end = F.aggregate(taken, "start", lambda so_far, earlier: so_far + earlier["words"])
+            is_wanted = (end + share * use["words"] <= F.col("target")) & ~F.array_contains(taken["draw"], use["draw"])
+            return F.when(is_wanted, F.concat(taken, F.array(use))).otherwise(taken)
+
+        return take
+
+    by_size = F.array_sort("queue", lambda one, other: F.signum(one["words"] - other["words"]).cast("int"))
+    fitting = F.aggregate("queue", F.slice("queue", 1, 0), take_if_fitting(1))
+    filling = F.aggregate(by_size, fitting, take_if_fitting(0.5))
+    return uses.where(fits).unionByName(queues.select("number", "target", "start", F.inline(filling)))
 
 
 def _deal_blocks(sources: DataFrame, depth: int, seed: int) -> DataFrame:

@@ -36,7 +36,10 @@ def assert_meets_targets(usage, rows):
 
 
 def test_stored_documents(spark, corpus_dir):
-    assert_meets_targets(dicts(mixed_sources(spark, corpus_dir)), stored("documents"))
+    usage = mixed_sources(spark, corpus_dir)
+    assert_meets_targets(dicts(usage), stored("documents"))
+    shares = usage.groupBy("source").agg(F.sum("taken") / F.max("target")).collect()
+    assert [share for _, share in shares] == pytest.approx([1] * len(shares), abs=0.01)
 
 
 def test_odd_rows_with_small_sources_that_reach_their_limit_one_after_another(spark):
