@@ -22,6 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from forecourt.llm.arrays import from_lists
+from forecourt.llm.tokenizing import task_tokenizer
+
 _PART = "conv_id bigint, block bigint, part int"
 FORMATTED_SCHEMA = f"{_PART}, text string, token_ids array<int>, loss_mask array<boolean>"
 PARSED_SCHEMA = f"{_PART}, turns array<struct<role: string, text: string>>, loss_text string, n_chars bigint"
@@ -108,13 +111,17 @@ def parse_conversations(
 ) -> DataFrame:
     """Read each row back from its ids and mask: its ``turns``, unescaped ``loss_text`` and rendered length."""
     definition = _lossless_tokenizer(formatted.sparkSession, tokenizer_path)
-    schema = StructType.fromDDL(PARSED_SCHEMA)
+    schema, keys = StructType.fromDDL(PARSED_SCHEMA), ["conv_id", "block", "part"]
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         codec = _Codec(template, definition)
-        return _batches_of((row | codec.parse(row["token_ids"], row["loss_mask"]) for row in _rows_of(batches)), schema)
+        for batch in batches:
+            (ids, offsets), (mask, _) = from_lists(batch["token_ids"]), from_lists(batch["loss_mask"])
+            for key, start, end in zip(batch.select(keys).to_pylist(), offsets, offsets[1:]):
+                yield key | codec.parse(ids[start:end], mask[start:end])
 
-    return formatted.select("conv_id", "block", "part", "token_ids", "loss_mask").mapInArrow(parse, schema)
+    rows = formatted.select(*keys, "token_ids", "loss_mask")
+    return rows.mapInArrow(lambda batches: _batches_of(parse(batches), schema), schema)
 
 
 def digest_conversations(parsed: DataFrame) -> DataFrame:
@@ -149,9 +156,7 @@ class _Codec:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = task_tokenizer(self._definition.value)
         tokenizer.encode_special_tokens = True
         return tokenizer
 
@@ -177,8 +182,8 @@ class _Codec:
         text = "".join(opening + content + closing for (opening, closing), content in zip(markers, contents))
         return {"text": text, "token_ids": ids, "loss_mask": inside | (closes & learn_to_stop)}
 
-    def parse(self, token_ids: list[int], loss_mask: list[bool]) -> dict:
-        template, ids = self._template, np.array(token_ids)
+    def parse(self, ids: np.ndarray, loss_mask: np.ndarray) -> dict:
+        template = self._template
         roles = {opening: role for role, (opening, _) in template.role_markers.items()}
         rendered, turns, name = self._render(ids), [], ""
         for opening, content in zip(rendered[1::4], map(template.unescape, rendered[2::4])):
@@ -186,7 +191,7 @@ class _Codec:
                 name = content
             else:
                 turns.append({"role": roles.get(opening, name), "text": content})
-        masked = self._render(ids[np.array(loss_mask)])
+        masked = self._render(ids[loss_mask])
         return {"turns": turns, "loss_text": template.unescape("".join(masked)), "n_chars": sum(map(len, rendered))}
 
     def _render(self, ids: np.ndarray) -> list[str]:
