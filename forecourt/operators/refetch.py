@@ -9,7 +9,7 @@ from forecourt.functions.urls import absolute_url, url_key
 from forecourt.operators.crawl import REQUEST_KEY
 from forecourt.operators.links import filter_allowed_domains
 from forecourt.operators.runs import with_earlier_values
-from forecourt.site import Site
+from forecourt.site import InvalidSelectorError, Site
 
 # In the teaser of a listing, the price comes after the last of these.
 TEASER_SEPARATOR = "\N{MIDDLE DOT}"
@@ -21,6 +21,8 @@ def refetch_plan(index_pages: DataFrame, feed: DataFrame, site: Site) -> DataFra
     That is 'new' if no earlier run recorded the link, 'unsure' if either price is unreadable, and otherwise 'repriced'
     or 'unchanged'. Both sides are reduced to one row per run and link before they meet, so a hot link is no hot key.
     """
+    if "listing_hrefs" in site.index.xpaths:
+        raise InvalidSelectorError("prices are found beside the listing_class, so the links cannot be given as XPath")
     offer = F.posexplode(index_offers("html", site.index)).alias("pos", "offer")
     offers = index_pages.select("run_id", "page_id", offer).withColumn("url", absolute_url(site.base_url, "offer.href"))
     links = filter_allowed_domains(offers, site.allowed_domains)

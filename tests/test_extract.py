@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from forecourt.operators.cleaning import RecordStages, clean_fields
 from forecourt.operators.extract import extract_listings, to_records, with_page_texts
 from forecourt.operators.links import with_hrefs
+from forecourt.operators.refetch import refetch_plan
 from forecourt.operators.selectors import with_matches
 from forecourt.quality.layouts import misaligned_features, repair_selectors
-from forecourt.queries.inputs import pages_of
+from forecourt.queries.inputs import SITE, pages_of
 from forecourt.queries.pages import selector_repair
-from forecourt.site import DETAIL_LAYOUT, INDEX_LAYOUT
+from forecourt.site import DETAIL_LAYOUT, INDEX_LAYOUT, InvalidSelectorError
 from forecourt.sources.tables import PAGE_SCHEMA
 from tests.awkward_tables import detail_html, index_html
 from tests.helpers import assert_same_rows, feed_frame, frame
@@ -128,6 +129,12 @@ def test_selectors_learned_from_the_stored_pages_recover_their_titles_and_prices
         assert after[part] - before[part] >= sum(row.n_selected for row in usable if row.part == part) > 0
 
 
+def test_a_refetch_plan_refuses_links_whose_prices_it_cannot_find(spark):
+    site = replace(SITE, index=replace(INDEX_LAYOUT, xpaths={"listing_hrefs": "//a/@href"}))
+    with pytest.raises(InvalidSelectorError, match="listing_class"):
+        refetch_plan(pages_frame(spark, []), feed_frame(spark, []), site)
+
+
 def test_a_working_layout_needs_no_repair(spark):
     pages = pages_frame(spark, [detail_html("Car", "900 ZUL", [("Make", "A")])])
     assert repair_selectors(pages, feed_frame(spark, [{"title": "Car", "price": "1000", "make": "A"}])).isEmpty()
