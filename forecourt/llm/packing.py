@@ -40,7 +40,9 @@ def pack_pieces(
     is placed exactly once, also repeated rows and those without an id. Ties go by ``doc_id`` and ``piece``, so
     reruns agree. Other columns travel along, and those named like the two new ones are replaced.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    whole_row = F.struct("*").alias("row")
+    numbered = pieces.drop("sequence_id", "offset").select(*_IDENTITY, whole_row, F.monotonically_increasing_id())
+    pieces = store(numbered.toDF(*_IDENTITY, "row", "number"), "pieces")
     n_pieces, longest = pieces.agg(F.count("*"), F.max("length")).first()
     if n_pieces and longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit into {capacity}")
@@ -50,13 +52,13 @@ def pack_pieces(
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in _IDENTITY])
         sequence, offset = pack_lengths(rows["length"].to_numpy(), capacity, n_groups, small_share)
-        numbers = pa.array(sequence * n_shards + rows["sequence_id"].to_numpy())
-        return rows.drop_columns("sequence_id").append_column("sequence_id", numbers).append_column("offset", [offset])
+        sequence_id = sequence * n_shards + rows["shard"].to_numpy()
+        return pa.table({"number": rows["number"], "sequence_id": sequence_id, "offset": offset})
 
-    # A shard is named after its first sequence, and numbers its others in steps of the number of shards.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(*_IDENTITY), n_shards))
-    placed = dealt.withColumn("offset", F.col("sequence_id")).schema
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, placed)
+    # Only lengths go to the shards. The token ids, a thousand times as large, are joined to their places afterwards.
+    shards = pieces.drop("row").withColumn("shard", F.pmod(F.xxhash64(*_IDENTITY), n_shards)).groupBy("shard")
+    places = store(shards.applyInArrow(pack_shard, "number bigint, sequence_id bigint, offset bigint"), "places")
+    return pieces.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

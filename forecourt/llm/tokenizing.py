@@ -49,6 +49,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048
             encoder = encoder or Encoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
+        # The worker lives on, and would otherwise hold the memory of this task's words through all later stages.
+        del encoder
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(encode, PIECE_SCHEMA)
