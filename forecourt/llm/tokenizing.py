@@ -22,6 +22,8 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32
 
 _PORTION_BYTES = 4 << 20
 _CACHED_WORDS = 1_500_000
+# In a script without spaces a word is a whole paragraph, so their number alone does not bound the cache.
+_CACHED_BYTES = 64 << 20
 _WORDS_PER_CALL = 100
 _CLOSING_MARKS = ".,;:!?"
 _PROBE = "A word,  the Word's.\nend!? x;\tétude: 12.5 (b)... "
@@ -100,7 +102,8 @@ class Encoder:
             calls = batched(kind.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
             parts.append(pa.table({"word": kind, "ids": pa.chunked_array(map(encode, calls), pa.binary())}))
         learned = pa.concat_tables(parts).combine_chunks()
-        self._known = pa.concat_tables([self._known if len(self._known) < _CACHED_WORDS else met, learned])
+        has_room = len(self._known) < _CACHED_WORDS and self._known.nbytes < _CACHED_BYTES
+        self._known = pa.concat_tables([self._known if has_room else met, learned])
         found = pa.concat_tables([met, learned])
         return found["ids"].take(pc.index_in(words, found["word"]))
 
