@@ -9,9 +9,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from hashlib import sha256
-from itertools import batched, chain, groupby, starmap
+from itertools import batched, chain, groupby, pairwise, starmap
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from forecourt.llm.arrays import from_lists
-from forecourt.llm.tokenizing import task_tokenizer
+from forecourt.llm.arrays import from_lists, offsets_of, portions, to_lists
+from forecourt.llm.tokenizing import Decoder, Encoder
 
 _PART = "conv_id bigint, block bigint, part int"
 FORMATTED_SCHEMA = f"{_PART}, text string, token_ids array<int>, loss_mask array<boolean>"
@@ -33,7 +34,10 @@ DIGEST_SCHEMA = (
 )
 
 _LAST_BLOCK = 2**63 - 1
-_PARTS_PER_BATCH = 64
+_ROWS_PER_BATCH = 64
+_PARTS_AT_ONCE = 4096
+_CHARS_AT_ONCE = 2 << 20
+_IDS_AT_ONCE = 1 << 20
 _PROBE = " Two  Words\n\té\U0001f697 "
 # The opening and closing markers of the usual roles.
 _ROLE_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
@@ -67,7 +71,8 @@ class ChatTemplate:
 
     @cached_property
     def _to_escape(self) -> re.Pattern:
-        return re.compile(rf"(?s)\\|(?={'|'.join(map(re.escape, self.controls))}).")
+        starts = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
+        return re.compile("|".join([r"\\", *starts]))
 
 
 def format_conversations(
@@ -89,13 +94,14 @@ def format_conversations(
     repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table
     gives an empty one. The tokenizer must be lossless.
     """
-    definition = _lossless_tokenizer(turns.sparkSession, tokenizer_path)
+    vocabulary = _lossless_vocabulary(turns.sparkSession, tokenizer_path)
     schema = StructType.fromDDL(FORMATTED_SCHEMA)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _Codec(template, definition)
-        parts = _parts(_rows_of(batches), part_chars)
-        return _batches_of((key | codec.assemble(rows, learn_to_stop) for key, rows in parts), schema)
+        codec = _Codec(template, vocabulary)
+        for parts in _bundles(_parts(_rows_of(batches), part_chars)):
+            keys = {name: [part.key[name] for part in parts] for name in parts[0].key}
+            yield pa.record_batch(keys | codec.assemble(parts, learn_to_stop), to_arrow_schema(schema))
 
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -110,18 +116,18 @@ def parse_conversations(
     formatted: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Read each row back from its ids and mask: its ``turns``, unescaped ``loss_text`` and rendered length."""
-    definition = _lossless_tokenizer(formatted.sparkSession, tokenizer_path)
+    vocabulary = _lossless_vocabulary(formatted.sparkSession, tokenizer_path)
     schema, keys = StructType.fromDDL(PARSED_SCHEMA), ["conv_id", "block", "part"]
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        codec = _Codec(template, definition)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _Codec(template, vocabulary)
         for batch in batches:
-            (ids, offsets), (mask, _) = from_lists(batch["token_ids"]), from_lists(batch["loss_mask"])
-            for key, start, end in zip(batch.select(keys).to_pylist(), offsets, offsets[1:]):
-                yield key | codec.parse(ids[start:end], mask[start:end])
+            for some in portions(batch["token_ids"].value_lengths().to_numpy(), _IDS_AT_ONCE):
+                parts = batch[some]
+                parsed = codec.parse(*from_lists(parts["token_ids"]), from_lists(parts["loss_mask"])[0])
+                yield pa.record_batch({name: parts[name] for name in keys} | parsed, to_arrow_schema(schema))
 
-    rows = formatted.select(*keys, "token_ids", "loss_mask")
-    return rows.mapInArrow(lambda batches: _batches_of(parse(batches), schema), schema)
+    return formatted.select(*keys, "token_ids", "loss_mask").mapInArrow(parse, schema)
 
 
 def digest_conversations(parsed: DataFrame) -> DataFrame:
@@ -148,89 +154,124 @@ def digest_conversations(parsed: DataFrame) -> DataFrame:
     return parsed.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(digest_all, schema)
 
 
+class _Vocabulary(NamedTuple):
+    definition: Broadcast
+    size: int
+
+
+class _Part(NamedTuple):
+    key: dict
+    turns: list[dict]
+    n_chars: int
+
+
 class _Codec:
-    """A template and a tokenizer in one task."""
+    """A template and a tokenizer in one task. They work on many parts at once, whose ids lie end to end."""
 
-    def __init__(self, template: ChatTemplate, definition: Broadcast) -> None:
-        self._template, self._definition = template, definition
+    def __init__(self, template: ChatTemplate, vocabulary: _Vocabulary) -> None:
+        self._template, self._vocabulary = template, vocabulary
+        self._reserved = {marker: id_ for id_, marker in enumerate(template.controls, vocabulary.size)}
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = task_tokenizer(self._definition.value)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    def _encoder(self) -> Encoder:
+        return Encoder(self._vocabulary.definition.value, special_as_text=True)
 
     @cached_property
-    def _reserved(self) -> dict[str, int]:
-        return {marker: id_ for id_, marker in enumerate(self._template.controls, self._tokenizer.get_vocab_size())}
+    def _decoder(self) -> Decoder:
+        return Decoder(self._vocabulary.definition.value)
 
-    def assemble(self, turns: list[dict], learn_to_stop: bool) -> dict:
-        template, markers, contents = self._template, [], []
-        for turn in turns:
-            if turn["role"] not in template.role_markers:
-                markers.append(template.name_markers)
-                contents.append(template.escape(turn["role"]))
-            markers.append(template.role_markers.get(turn["role"], template.text_markers))
-            contents.append(template.escape(turn["text"]))
-        spliced, encodings = [], self._tokenizer.encode_batch_fast(contents, add_special_tokens=False)
-        for (opening, closing), encoded in zip(markers, encodings):
-            spliced += [self._reserved[opening], *encoded.ids, self._reserved[closing]]
-        ids = np.array(spliced, np.int32)
+    def assemble(self, parts: list[_Part], learn_to_stop: bool) -> dict:
+        template, segments = self._template, [list(self._segments(part.turns)) for part in parts]
+        openings, contents, closings = zip(*chain.from_iterable(segments))
+        encoded, bounds = self._encoder.encode(pa.array(contents, pa.string()))
+        markers = [self._reserved[marker] for pair in zip(openings, closings) for marker in pair]
+        ids = np.insert(encoded, bounds.repeat(2)[1:-1], markers)
+        offsets = offsets_of(np.diff(bounds) + 2)[offsets_of(np.array(list(map(len, segments))))]
 
         opens, closes = (ids == self._reserved[marker] for marker in template.role_markers[template.trained_role])
         inside = np.cumsum(opens) - opens > np.cumsum(closes)
-        text = "".join(opening + content + closing for (opening, closing), content in zip(markers, contents))
-        return {"text": text, "token_ids": ids, "loss_mask": inside | (closes & learn_to_stop)}
-
-    def parse(self, ids: np.ndarray, loss_mask: np.ndarray) -> dict:
+        return {
+            "text": ["".join(chain.from_iterable(of_part)) for of_part in segments],
+            "token_ids": to_lists(ids, offsets),
+            "loss_mask": to_lists(inside | (closes & learn_to_stop), offsets),
+        }
+
+    def parse(self, ids: np.ndarray, offsets: np.ndarray, loss_mask: np.ndarray) -> dict:
+        rendered, masked = self._render(ids, offsets), self._render(ids[loss_mask], offsets_of(loss_mask)[offsets])
+        return {
+            "turns": [list(self._turns(pieces)) for pieces in rendered],
+            "loss_text": [self._template.unescape("".join(pieces)) for pieces in masked],
+            "n_chars": [sum(map(len, pieces)) for pieces in rendered],
+        }
+
+    def _segments(self, turns: list[dict]) -> Iterator[tuple[str, str, str]]:
+        """Each escaped content between its two markers."""
         template = self._template
+        for turn in turns:
+            if turn["role"] not in template.role_markers:
+                yield template.name_markers[0], template.escape(turn["role"]), template.name_markers[1]
+            opening, closing = template.role_markers.get(turn["role"], template.text_markers)
+            yield opening, template.escape(turn["text"]), closing
+
+    def _turns(self, pieces: list[str]) -> Iterator[dict]:
+        template, name = self._template, ""
         roles = {opening: role for role, (opening, _) in template.role_markers.items()}
-        rendered, turns, name = self._render(ids), [], ""
-        for opening, content in zip(rendered[1::4], map(template.unescape, rendered[2::4])):
+        for opening, content in zip(pieces[1::4], map(template.unescape, pieces[2::4])):
             if opening == template.name_markers[0]:
                 name = content
             else:
-                turns.append({"role": roles.get(opening, name), "text": content})
-        masked = self._render(ids[loss_mask])
-        return {"turns": turns, "loss_text": template.unescape("".join(masked)), "n_chars": sum(map(len, rendered))}
-
-    def _render(self, ids: np.ndarray) -> list[str]:
-        """The text before the first marker, and then each marker and the text after it."""
-        first_reserved = min(self._reserved.values())
-        head, *marked = np.split(ids, np.flatnonzero(ids >= first_reserved))
-        rendered = [self._tokenizer.decode(head.tolist(), skip_special_tokens=False)]
-        for marker, *content in map(np.ndarray.tolist, marked):
-            rendered.append(self._template.controls[marker - first_reserved])
-            rendered.append(self._tokenizer.decode(content, skip_special_tokens=False))
-        return rendered
-
-
-def _lossless_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+                yield {"role": roles.get(opening, name), "text": content}
+
+    def _render(self, ids: np.ndarray, offsets: np.ndarray) -> list[list[str]]:
+        """For each part, the text before its first marker, and then each marker and the text after it."""
+        is_marker = ids >= self._vocabulary.size
+        places = np.flatnonzero(is_marker)
+        markers = [self._template.controls[number] for number in (ids[places] - self._vocabulary.size).tolist()]
+        starts = np.sort(np.concatenate([offsets, places]))
+        texts = iter(self._decoder.decode(ids[~is_marker], starts - np.searchsorted(places, starts)))
+        of_parts = pairwise(np.searchsorted(places, offsets).tolist())
+        return [[next(texts), *chain.from_iterable(zip(markers[first:last], texts))] for first, last in of_parts]
+
+
+def _lossless_vocabulary(spark: SparkSession, path: str) -> _Vocabulary:
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
     if tokenizer.decode(tokenizer.encode(_PROBE, add_special_tokens=False).ids) != _PROBE:
         raise ValueError(f"{path} does not give texts back as they were")
-    return spark.sparkContext.broadcast(definition)
+    return _Vocabulary(spark.sparkContext.broadcast(definition), tokenizer.get_vocab_size())
 
 
-def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[tuple[dict, list[dict]]]:
+def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[_Part]:
     for (conv_id, block), turns in groupby(rows, itemgetter("conv_id", "block")):
         gathered, n_chars, part = [], 0, 0
         for turn in turns:
             if n_chars >= part_chars:
-                yield {"conv_id": conv_id, "block": block, "part": part}, gathered
+                yield _Part({"conv_id": conv_id, "block": block, "part": part}, gathered, n_chars)
                 gathered, n_chars, part = [], 0, part + 1
             gathered.append(turn)
             n_chars += len(turn["role"]) + len(turn["text"]) + 1
-        yield {"conv_id": conv_id, "block": block, "part": part}, gathered
+        yield _Part({"conv_id": conv_id, "block": block, "part": part}, gathered, n_chars)
+
+
+def _bundles(parts: Iterable[_Part]) -> Iterator[list[_Part]]:
+    bundle, n_chars = [], 0
+    for part in parts:
+        bundle.append(part)
+        n_chars += part.n_chars
+        if n_chars >= _CHARS_AT_ONCE or len(bundle) >= _PARTS_AT_ONCE:
+            yield bundle
+            bundle, n_chars = [], 0
+    if bundle:
+        yield bundle
 
 
 def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for start in range(0, len(batch), _PARTS_PER_BATCH):
-            yield from batch.slice(start, _PARTS_PER_BATCH).to_pylist()
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            yield from batch.slice(start, _ROWS_PER_BATCH).to_pylist()
 
 
 def _batches_of(rows: Iterable[dict], schema: StructType) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _PARTS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(schema))
+    arrow_schema = to_arrow_schema(schema)
+    for some in batched(rows, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), arrow_schema)

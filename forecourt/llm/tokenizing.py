@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from forecourt.llm.arrays import from_blobs, offsets_of, ranges, text_portions, to_blobs, to_lists
 from forecourt.llm.words import is_gap
@@ -70,10 +70,15 @@ def task_tokenizer(definition: str) -> Tokenizer:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once, if its ids for a word do not depend on what surrounds it."""
+    """A tokenizer that encodes each distinct word once, if its ids for a word do not depend on what surrounds it.
 
-    def __init__(self, definition: str) -> None:
+    With ``special_as_text``, the strings of the vocabulary's special tokens are encoded like any other text.
+    """
+
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
         self._tokenizer = task_tokenizer(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
+        self._split = _split_keeping_gaps if _has_byte_level_words(self._tokenizer) else _split
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
@@ -87,7 +92,7 @@ class Encoder:
         return from_blobs(self._singly(texts.fill_null("").to_pylist()), np.int32)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, text_offsets = _split(texts)
+        words, text_offsets = self._split(texts)
         coded = words.dictionary_encode()
         ids, offsets = from_blobs(self._look_up(coded.dictionary), np.int32)
         codes = coded.indices.to_numpy()
@@ -118,15 +123,60 @@ class Encoder:
         return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
+class Decoder:
+    """Turns ids back into texts. A byte-level vocabulary is a table, from which all texts are gathered at once."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = task_tokenizer(definition)
+        is_byte_level = isinstance(self._tokenizer.decoder, decoders.ByteLevel)
+        self._tokens = _token_bytes(self._tokenizer) if is_byte_level else None
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts that lie at these offsets among the ids, special tokens included."""
+        if self._tokens is None:
+            return self._tokenizer.decode_batch(to_lists(ids, offsets).to_pylist(), skip_special_tokens=False)
+        data, token_offsets = from_blobs(self._tokens.take(ids))
+        return [text.decode(errors="replace") for text in to_blobs(data, token_offsets[offsets]).to_pylist()]
+
+
+def _has_byte_level_words(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    return tokenizer.normalizer is None and isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+
+
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id. A visible byte is written as itself, and the others in order from U+0100 on."""
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+    hidden = dict(enumerate((code for code in range(256) if chr(code) not in alphabet), 256))
+    tokens = (tokenizer.id_to_token(id_) or "" for id_ in range(tokenizer.get_vocab_size()))
+    return pa.array(
+        token.translate(hidden).encode("latin-1") if alphabet.issuperset(token) else token.encode() for token in tokens
+    )
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each word, and between a letter and a closing mark, so that 'word' and 'word,' share an entry."""
+    """Cut before each word, and drop the white space."""
     data, text_offsets = from_blobs(texts)
     gap = is_gap(data)
+    words, offsets = _split_at(data, text_offsets, gap[:-1] & ~gap[1:])
+    return pc.ascii_rtrim_whitespace(words), offsets
+
+
+def _split_keeping_gaps(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each run of white space, but never within one."""
+    data, text_offsets = from_blobs(texts)
+    # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
+    may_end_space = (data <= 0x20) | np.roll(data == 0xC2, 1) | np.roll((data >= 0xE1) & (data <= 0xE3), 2)
+    return _split_at(data, text_offsets, ~may_end_space[:-1] & is_gap(data[1:]))
+
+
+def _split_at(data: np.ndarray, text_offsets: np.ndarray, between: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut between these bytes, and between a letter and a closing mark, so that 'word' and 'word,' share an entry."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (gap[:-1] & ~gap[1:]) | (_among(data[:-1], string.ascii_letters) & _among(data[1:], _CLOSING_MARKS))
+    is_cut[1:-1] = between | (_among(data[:-1], string.ascii_letters) & _among(data[1:], _CLOSING_MARKS))
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return pc.ascii_rtrim_whitespace(to_blobs(data, cuts).view(pa.string())), np.searchsorted(cuts, text_offsets)
+    return to_blobs(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
 
 
 def _among(data: np.ndarray, characters: str) -> np.ndarray:

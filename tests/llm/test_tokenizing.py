@@ -1,16 +1,48 @@
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from forecourt.llm import tokenizing
-from forecourt.llm.queries import PACKING_TOKENIZER
-from forecourt.llm.tokenizing import Encoder, task_tokenizer, tokenizer_file
+from forecourt.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER
+from forecourt.llm.tokenizing import Decoder, Encoder, task_tokenizer, tokenizer_file
+
+SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+SNIPPETS = [*" \n\xa0", "word", "A", "'s", "'", "12", *".,!?", "é", "я", "の", "\0", "\U0001f697", "<|endoftext|>"]
+TEXTS = st.lists(st.lists(st.sampled_from(SNIPPETS) | st.sampled_from(SNIPPETS + SPACES)).map("".join), min_size=1)
 
 
 def definition_of(name):
     return Path(tokenizer_file(name)).read_text(encoding="utf-8")
 
 
+@pytest.fixture(scope="module", params=[CHAT_TOKENIZER, PACKING_TOKENIZER])
+def codecs(request):
+    definition = definition_of(request.param)
+    return Encoder(definition), Decoder(definition), task_tokenizer(definition)
+
+
+@given(TEXTS)
+@settings(deadline=None, max_examples=500)
+def test_words_encoded_once_give_the_ids_of_whole_texts(codecs, texts):
+    encoder, decoder, tokenizer = codecs
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+    assert decoder.decode(ids, offsets) == tokenizer.decode_batch(expected, skip_special_tokens=False)
+
+
+def test_every_token_is_decoded_as_by_the_tokenizer(codecs):
+    _, decoder, tokenizer = codecs
+    ids = np.arange(tokenizer.get_vocab_size())
+    expected = tokenizer.decode_batch(ids[:, None].tolist(), skip_special_tokens=False)
+    assert decoder.decode(ids, np.arange(len(ids) + 1)) == expected
+
+
 def test_texts_without_spaces_do_not_fill_the_memory(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_BYTES", 50_000)
     definition = definition_of(PACKING_TOKENIZER)
