@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,13 +26,15 @@ from tokenizers import Tokenizer
 from forecourt.llm.arrays import from_lists, offsets_of, portions, to_lists
 from forecourt.llm.tokenizing import Decoder, Encoder
 
-_PART = "conv_id bigint, block bigint, part int"
+_PART = "conv_id bigint, block bigint, part int, is_whole boolean"
+_PART_COLUMNS = ("conv_id", "block", "part", "is_whole")
 FORMATTED_SCHEMA = f"{_PART}, text string, token_ids array<int>, loss_mask array<boolean>"
 PARSED_SCHEMA = f"{_PART}, turns array<struct<role: string, text: string>>, loss_text string, n_chars bigint"
 DIGEST_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
 
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _LAST_BLOCK = 2**63 - 1
 _ROWS_PER_BATCH = 64
 _PARTS_AT_ONCE = 4096
@@ -88,7 +90,7 @@ def format_conversations(
     The mask covers the texts of the trained role and, with ``learn_to_stop``, their closing markers. A conversation
     is usually one row. An endless one is spread over tasks in a ``block`` for every ``block_turns`` turn numbers, and
     a block starts a new ``part`` after ``part_chars``; in that order the rows join up to the whole, as no turn is
-    ever cut.
+    ever cut. ``is_whole`` says that part 0 of block 0 is all there is of a conversation.
 
     Null texts and roles are empty. Rows without a turn come last, ties go by role and text, and a repeated row is a
     repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table
@@ -100,7 +102,7 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(template, vocabulary)
         for parts in _bundles(_parts(_rows_of(batches), part_chars)):
-            keys = {name: [part.key[name] for part in parts] for name in parts[0].key}
+            keys = dict(zip(_PART_COLUMNS, zip(*(part.key for part in parts))))
             yield pa.record_batch(keys | codec.assemble(parts, learn_to_stop), to_arrow_schema(schema))
 
     rows = turns.select(
@@ -109,7 +111,10 @@ def format_conversations(
         "turn",
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    return rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns).mapInArrow(assemble, schema)
+    # A row without a text tells block 0 that its conversation has other blocks, which spares a join of all turns.
+    notices = rows.where(F.col("block") != 0).select("conv_id").distinct().withColumn("block", F.lit(0))
+    blocks = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "block")
+    return blocks.sortWithinPartitions(*rows.columns).mapInArrow(assemble, schema)
 
 
 def parse_conversations(
@@ -117,7 +122,7 @@ def parse_conversations(
 ) -> DataFrame:
     """Read each row back from its ids and mask: its ``turns``, unescaped ``loss_text`` and rendered length."""
     vocabulary = _lossless_vocabulary(formatted.sparkSession, tokenizer_path)
-    schema, keys = StructType.fromDDL(PARSED_SCHEMA), ["conv_id", "block", "part"]
+    schema = StructType.fromDDL(PARSED_SCHEMA)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _Codec(template, vocabulary)
@@ -125,33 +130,45 @@ def parse_conversations(
             for some in portions(batch["token_ids"].value_lengths().to_numpy(), _IDS_AT_ONCE):
                 parts = batch[some]
                 parsed = codec.parse(*from_lists(parts["token_ids"]), from_lists(parts["loss_mask"])[0])
-                yield pa.record_batch({name: parts[name] for name in keys} | parsed, to_arrow_schema(schema))
+                yield pa.record_batch({name: parts[name] for name in _PART_COLUMNS} | parsed, to_arrow_schema(schema))
 
-    return formatted.select(*keys, "token_ids", "loss_mask").mapInArrow(parse, schema)
+    return formatted.select(*_PART_COLUMNS, "token_ids", "loss_mask").mapInArrow(parse, schema)
 
 
 def digest_conversations(parsed: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each parsed conversation's turns and loss text, to audit it against its source.
 
-    A digest must see a conversation's rows in order, so they stream through one task, but they are never held together.
+    A conversation in one row is hashed where it lies, and its text is not shuffled. The rows of any other must be seen
+    in order, so they stream through one task, but they are never held together.
     """
     schema = StructType.fromDDL(DIGEST_SCHEMA)
 
     def digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
-        turns, loss = sha256(), sha256()
-        n_turns = loss_chars = n_chars = 0
+        hashes, counts = {"turns": sha256(), "loss": sha256()}, dict.fromkeys(_COUNTS, 0)
         for part in parts:
-            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-            loss.update(part["loss_text"].encode())
-            n_turns += len(part["turns"])
-            loss_chars += len(part["loss_text"])
-            n_chars += part["n_chars"]
-        return dict(zip(schema.names, (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars)))
+            for name, hashed in hashes.items():
+                hashed.update(part[name])
+            for name in counts:
+                counts[name] += part[name]
+        digests = {name: part[name] if part["is_whole"] else hashed.digest() for name, hashed in hashes.items()}
+        return {"conv_id": conv_id, **counts, **{f"{name}_sha256": value.hex() for name, value in digests.items()}}
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches_of(starmap(digest, groupby(_rows_of(batches), itemgetter("conv_id"))), schema)
 
-    return parsed.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(digest_all, schema)
+    def hashed_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    parts = parsed.select(
+        *_PART_COLUMNS,
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.col("n_chars").alias("formatted_chars"),
+        hashed_if_whole(F.array_join(lines, "")).alias("turns"),
+        hashed_if_whole(F.col("loss_text")).alias("loss"),
+    )
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part").mapInArrow(digest_all, schema)
 
 
 class _Vocabulary(NamedTuple):
@@ -160,7 +177,7 @@ class _Vocabulary(NamedTuple):
 
 
 class _Part(NamedTuple):
-    key: dict
+    key: tuple[int | None, int, int, bool]
     turns: list[dict]
     n_chars: int
 
@@ -243,14 +260,18 @@ def _lossless_vocabulary(spark: SparkSession, path: str) -> _Vocabulary:
 
 def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[_Part]:
     for (conv_id, block), turns in groupby(rows, itemgetter("conv_id", "block")):
-        gathered, n_chars, part = [], 0, 0
+        gathered, n_chars, part, is_only_block = [], 0, 0, block == 0
         for turn in turns:
+            if turn["text"] is None:
+                is_only_block = False
+                continue
             if n_chars >= part_chars:
-                yield _Part({"conv_id": conv_id, "block": block, "part": part}, gathered, n_chars)
+                yield _Part((conv_id, block, part, False), gathered, n_chars)
                 gathered, n_chars, part = [], 0, part + 1
             gathered.append(turn)
             n_chars += len(turn["role"]) + len(turn["text"]) + 1
-        yield _Part({"conv_id": conv_id, "block": block, "part": part}, gathered, n_chars)
+        if gathered:
+            yield _Part((conv_id, block, part, is_only_block and part == 0), gathered, n_chars)
 
 
 def _bundles(parts: Iterable[_Part]) -> Iterator[list[_Part]]:

@@ -69,6 +69,16 @@ def test_an_endless_conversation_is_split_into_bounded_rows(spark):
     assert digests.first().formatted_chars == formatted.selectExpr("sum(length(text))").first()[0]
 
 
+def test_only_a_conversation_in_one_row_is_called_whole(spark):
+    path = tokenizer_file(CHAT_TOKENIZER)
+    numbers = {1: [0, 1], 2: [0, 10], 3: [10, 20], 4: [0, None], 5: [-10, 0], 6: range(9), None: [0, 10]}
+    turns = [(conv_id, turn, "assistant", f"line {turn}") for conv_id, some in numbers.items() for turn in some]
+    formatted = format_conversations(table(spark, turns), path, learn_to_stop=False, block_turns=10, part_chars=50)
+    assert [row.conv_id for row in formatted.collect() if row.is_whole] == [1]
+    digests = digest_conversations(parse_conversations(formatted, path))
+    assert_same_rows(digests.drop("formatted_chars"), plain_digests(turns))
+
+
 def test_empty_table(spark):
     assert chat_round_trip(table(spark, [])).count() == 0
 
