@@ -8,7 +8,7 @@ size, which emit a count and one link per vector, never the pairs.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ _PRODUCTS_AT_ONCE = 1 << 22
 
 @dataclass(frozen=True)
 class Cells:
-    """One cell per ``vectors_per_cell``, as long as the centroids, which are broadcast, fit in ``max_bytes``.
+    """Cells of at least ``vectors_per_cell`` on average, whose centroids, which are broadcast, fit in ``max_bytes``.
 
     The centroids are fitted on a sample of ``sample_per_cell`` vectors for each. Every vector is then put into its
     ``n_probes`` nearest cells; more probes find more of the pairs that lie just above the threshold.
@@ -40,6 +40,15 @@ class Cells:
     tile_rows: int = 1536
     seed: int = 0
 
+    def count(self, n_vectors: int, width: int) -> int:
+        """The number of cells for so many vectors of this width.
+
+        With k cells, placing n vectors takes nk products and comparing them about (n * n_probes)^2 / k. Where the two
+        are equal, the work grows as n^1.5; with cells of a fixed size, placing alone would grow as n^2.
+        """
+        balanced = self.n_probes * sqrt(n_vectors)
+        return max(1, ceil(min(n_vectors / self.vectors_per_cell, balanced, self.max_bytes // (8 * width))))
+
 
 def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, cells: Cells = Cells()) -> DataFrame:
     """One row per ``vec_id``, with ``n_links``, ``component_id`` (the least id that links reach) and ``kept``.
@@ -83,7 +92,7 @@ def spherical_k_means(vectors: DataFrame, separation: float, cells: Cells = Cell
     n_vectors, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_vectors:
         return np.ones((1, 1))
-    n_cells = max(1, min(ceil(n_vectors / cells.vectors_per_cell), cells.max_bytes // (8 * width)))
+    n_cells = cells.count(n_vectors, width)
     draw = F.xxhash64(F.lit(cells.seed), "embedding")
     sample = vectors.select("embedding").where(F.pmod(draw, n_vectors) < n_cells * cells.sample_per_cell)
     sample = store(sample, "k-means-sample")

@@ -51,6 +51,19 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert not any(result[i]["n_links"] for i in (*range(2000, 8000), *range(10_000, 12_000)))
 
 
+def test_the_number_of_cells_grows_with_the_root_of_a_large_table_and_is_bounded():
+    assert [Cells().count(n, 64) for n in (1, 12_800, 10**6, 10**8)] == [1, 100, 6000, 60_000]
+    assert Cells().count(10**12, 1024) * 1024 * 8 == Cells().max_bytes
+
+
+def test_recall_with_as_many_cells_as_balance_the_work(spark):
+    random = np.random.default_rng(2)
+    lone = unit(random.normal(size=(8000, 64)))
+    vectors = table(spark, range(10_000), np.vstack([lone, turned(lone[:2000], 0.9001, random)]))
+    found = embedding_duplicates(vectors, cells=Cells(vectors_per_cell=1)).where("vec_id = component_id + 8000")
+    assert found.count() > 0.99 * 2000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     usable = {10: [1.0, 0.0], 11: [1e300, 1e299], 12: [1e-300], 13: [-1.0, 0.0]}
