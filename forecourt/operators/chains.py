@@ -2,7 +2,7 @@
 
 Chains may be of any length, merge and loop. Each pass joins a table of jumps to itself, which makes
 every jump ``STRIDE`` times as long, so a million links take ten passes over a few integers per node.
-Only the latest pass is stored. Where many jumps land on one node, adaptive execution splits that join key.
+Only the latest pass is stored. A node on which many jumps land, where chains merge or end, is salted.
 """
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ def _spread_hops(state: DataFrame, span: int) -> DataFrame:
     for leg in range(1, STRIDE):
         # A walk that has run out joins on its own node, so that the many nulls do not meet in one task.
         stop = F.col(f"stop_{leg}")
-        joined = walks.join(jumps, F.coalesce(stop, "stop_0") == F.col("source"), "left")
+        joined = salted_lookup(walks.withColumn("source", F.coalesce(stop, "stop_0")), jumps, ["source"], "left")
         walks = joined.withColumn(f"stop_{leg + 1}", F.when(stop.isNotNull(), F.col("target"))).drop(*jumps.columns)
     stops = F.posexplode(F.array(*(f"stop_{leg}" for leg in range(STRIDE)))).alias("leg", "node")
     is_own_row = F.col("leg") == 0
@@ -105,7 +105,7 @@ def _extend(walks: DataFrame) -> DataFrame:
     onward = walks.select(F.col("node").alias("at"), F.struct("at", "n_links", "lowest", "ended").alias("onward"))
     extended = walks.where(~F.col("ended"))
     for _ in range(1, STRIDE):
-        extended = extended.join(onward, "at").select(
+        extended = salted_lookup(extended, onward, ["at"]).select(
             "node",
             "onward.at",
             (F.col("n_links") + F.col("onward.n_links")).alias("n_links"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import salted_lookup
+
 Columns = Sequence[Column | str]
 
 # Up to this rank Spark cuts every key short in each map task, before the shuffle.
@@ -34,6 +36,5 @@ def top_per_key(rows: DataFrame, keys: Columns, order: Columns, k: int, rank: st
 
 
 def skip_seen(pages: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose exact ``url`` is not in ``seen``. Adaptive execution splits a hot URL."""
-    known = seen.select(F.col("url").alias("seen_url")).distinct()
-    return pages.join(known, F.col("url").eqNullSafe(F.col("seen_url")), "left_anti")
+    """The rows whose exact ``url`` is not in ``seen``. A hot URL is salted."""
+    return salted_lookup(pages, seen.select("url").distinct(), ["url"], "left_anti")
