@@ -3,7 +3,7 @@
 Spark's ``median`` and ``percentile`` hold all distinct values of a group in one task's memory. Here values
 are counted, and the counts are summed in narrow bands on a logarithmic scale, of which a group has a bounded
 number however many rows it has. Their running total tells which bands hold the wanted ranks, and only those
-bands are then put in order.
+bands are then put in order. A band may hold any number of distinct fractions, so it is first cut into slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +19,8 @@ from forecourt.operators.running import with_running_sum
 # Bands of whole numbers are 1.6% wide: 2,800 of them cover all positive bigints, and one near a million
 # holds at most 16,000 distinct values. Fractions lie denser, and get bands of 0.006%.
 _BANDS_PER_E_FOLD = {"int": 2**6, "bigint": 2**6, "double": 2**14}
+_SLICES_PER_BAND = 2**12
+_SALTS = 256
 
 
 def exact_sum(value: Column | str) -> Column:
@@ -39,12 +41,7 @@ def describe(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, flo
     """
     banded = counts.withColumn("band", _band(counts))
     wanted = _bands_holding(banded, keys, list(quantiles.values()))
-    in_band = Window.partitionBy(*keys, "band").orderBy("value")
-    ranked = (
-        lookup(banded, wanted, [*keys, "band"])
-        .repartition(*keys)
-        .withColumn("n_through", F.col("n_below") + F.sum("n").over(in_band))
-    )
+    ranked = _ranked_values(banded, wanted, keys)
 
     def quantile(fraction: float) -> Column:
         position = _position(fraction, F.col("totals.n_values"))
@@ -54,8 +51,11 @@ def describe(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, flo
         )
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
-    described = ranked.groupBy(*keys, "totals").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
-    return described.select(*keys, "totals.*", *quantiles)
+    # The mean is no grouping key: a retried task may add fractions in another order, which would split its group.
+    groups = ranked.groupBy(*keys, F.col("totals").dropFields("mean_value").alias("exact"))
+    mean = F.max("totals.mean_value").alias("mean_value")
+    described = groups.agg(mean, *(quantile(p).alias(name) for name, p in quantiles.items()))
+    return described.select(*keys, "exact.*", "mean_value", *quantiles)
 
 
 def group_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -74,6 +74,20 @@ def _band(counts: DataFrame) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD[dict(counts.dtypes)["value"]])
 
 
+def _ranked_values(banded: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of the wanted bands, each with ``n_through``, the number of its group's values up to it."""
+    band = [*keys, "band"]
+    if dict(banded.dtypes)["value"] != "double":
+        n_in_band = F.sum("n").over(Window.partitionBy(*band).orderBy("value"))
+        return lookup(banded, wanted, band).repartition(*keys).withColumn("n_through", F.col("n_below") + n_in_band)
+    salted = banded.withColumn("salt", F.pmod(F.hash("value"), _SALTS))
+    repeated = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    # Slices divide the range that the band's values really span, however narrow that is.
+    part = F.floor(F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low")) * _SLICES_PER_BAND)
+    summed = with_running_sum(lookup(salted, repeated, [*band, "salt"]), band, "value", part, F.col("n"), "n_earlier")
+    return summed.withColumn("n_through", F.col("n_below") + F.col("n_earlier") + F.col("n"))
+
+
 def _position(fraction: float, n_values: Column) -> Column:
     return (n_values - 1) * float(fraction)
 
@@ -99,9 +113,8 @@ def _bands_holding(banded: DataFrame, keys: Sequence[str], fractions: Sequence[f
         F.max("high").over(group).alias("max_value"),
         F.try_divide(F.sum("total").over(group).cast("double"), n_values).alias("mean_value"),
     )
-    placed = bands.select(
-        *keys, "band", "n", (F.sum("n").over(in_order) - F.col("n")).alias("n_below"), totals.alias("totals")
-    )
+    n_below = F.sum("n").over(in_order) - F.col("n")
+    placed = bands.select(*keys, "band", "n", "low", "high", n_below.alias("n_below"), totals.alias("totals"))
 
     def holds(fraction: float) -> Column:
         position = _position(fraction, F.col("totals.n_values"))
