@@ -6,9 +6,11 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.chains import chain_ends, hops_from_starts
 from forecourt.operators.dedup import skip_seen, top_per_key
 from forecourt.operators.extract import extract_listings
 from forecourt.operators.joins import lookup, salted_lookup
+from forecourt.operators.quantiles import group_quantiles
 from forecourt.plans.feed_import import import_exports
 from forecourt.queries import catalogue
 from forecourt.sources.stores import KeyedTable
@@ -45,6 +47,34 @@ def plans_during(spark, job):
     return [each.physicalPlanDescription() for each in executions if each.description() == description]
 
 
+def most_rows_in_a_task(spark, job):
+    """The result of a job, and the most rows that any of its tasks has read from a shuffle."""
+    context, listed = spark.sparkContext, spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), spark._jsc.sc().statusStore()
+    stages = {stage for job_id in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job_id).stageIds}
+    metrics = [task.taskMetrics() for stage in stages for task in listed(history.taskList(stage, 0, 1000))]
+    return result, max(each.get().shuffleReadMetrics().recordsRead() for each in metrics if each.isDefined())
+
+
+@pytest.fixture
+def plain_shuffles(settings):
+    """A session in which nothing but the library itself can split a hot key."""
+    settings(
+        {
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 12,
+            "spark.sql.files.minPartitionNum": 12,
+        }
+    )
+
+
 def test_lookup_splits_a_hot_key(hot_rows):
     assert "skew=true" in executed_plan(lookup(hot_rows, hot_rows.groupBy("url").count(), ["url"]))
 
@@ -58,8 +88,30 @@ def test_salted_lookup_spreads_a_hot_key_without_adaptive_execution(hot_rows, se
     assert max(n_rows) < 9_000
 
 
-def test_skip_seen_splits_a_hot_url(hot_rows):
-    assert "skew=true" in executed_plan(skip_seen(hot_rows, hot_rows.where("id > 5")))
+def test_skip_seen_splits_a_hot_url(spark, hot_rows, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    unseen, most = most_rows_in_a_task(spark, skip_seen(hot_rows, hot_rows.where("id > 5")).collect)
+    assert sorted(row.id for row in unseen) == [1, 2, 4, 5]
+    assert most < 10_000
+
+
+def test_chains_that_all_merge_do_not_meet_in_one_task(spark, plain_shuffles):
+    nodes = spark.range(30_000, numPartitions=32).selectExpr("id AS node", "if(id > 0, 0L, NULL) AS successor")
+
+    def walk():
+        n_ending_at_hub = chain_ends(nodes).where("last_node = 0 AND n_nodes = 2").count()
+        return n_ending_at_hub, sorted(hops_from_starts(nodes.withColumn("is_start", F.col("node") == 7)).collect())
+
+    result, most = most_rows_in_a_task(spark, walk)
+    assert result == (29_999, [(0, 1), (7, 0)])
+    assert most < 20_000
+
+
+def test_a_crowded_band_of_fractions_is_not_sorted_in_one_task(spark, plain_shuffles):
+    values = spark.range(30_001, numPartitions=4).selectExpr("'a' AS name", "1 + id / pow(2, 45) AS x")
+    (described,), most = most_rows_in_a_task(spark, group_quantiles(values, ["name"], "x", {"median": 0.5}).collect)
+    assert described.median == 1 + 15_000 / 2**45
+    assert most < 10_000
 
 
 @pytest.mark.parametrize("k", [1, 1000])
