@@ -9,6 +9,7 @@ table and a sum.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -32,6 +33,8 @@ _TURN = 21
 # The Bloom filter has 2 ** 20 words of 64 bits, 8 MB, and sets four bits of one word for each key.
 _FILTER_BITS = 20
 _FILTER_SHIFTS = range(_FILTER_BITS, _FILTER_BITS + 4 * 6, 6)
+# Counts are ranked by logarithmic bands, so many for each factor of e.
+_COUNT_BANDS = 1024
 
 
 @dataclass(frozen=True)
@@ -43,15 +46,18 @@ class NgramModel:
     floor: float
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 5000) -> DataFrame:
-    """A fixed random sample of at most ``max_documents`` of those labelled as of good ``quality`` and not ``toxic``.
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int | None = None) -> DataFrame:
+    """All documents that are labelled as of good ``quality`` and not ``toxic``.
 
-    A null quality is not good, and a document with several labels must be trusted by all.
+    A null quality is not good, and a document with several labels must be trusted by all. A caller who wants a
+    small trial model can ask for a fixed random sample of ``max_documents`` instead.
     """
     is_trusted = F.col("quality").eqNullSafe(1) & ~F.col("toxic").eqNullSafe(1)
     verdicts = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
     trusted = verdicts.agg(F.bool_and(is_trusted).alias("trusted")).where("trusted").select("doc_id")
-    return filter_by_ids(docs, store(trusted.orderBy(F.xxhash64("doc_id")).limit(max_documents), "trusted"))
+    if max_documents is not None:
+        trusted = trusted.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    return filter_by_ids(docs, store(trusted, "trusted"))
 
 
 def train_kneser_ney(docs: DataFrame, order: int = 3) -> NgramModel:
@@ -103,8 +109,8 @@ def perplexities(docs: DataFrame, model: NgramModel, n_listed: int = 1 << 19, n_
     """The ``doc_id``, ``lang``, ``n_tokens``, ``log10_probability`` and ``perplexity`` of each row's whole text.
 
     The ``n_listed`` commonest n-grams, which would be the join's hot keys, are broadcast, and a Bloom filter of fixed
-    size keeps most unseen n-grams out of the shuffle. The others are joined in ``n_shards``, one after the other, so
-    that only one shard's shuffle is on disk at a time. None of this changes the result.
+    size keeps unseen n-grams out of the shuffle, the more the smaller the model. The others are joined in ``n_shards``,
+    one after the other, so that only one shard's shuffle is on disk at a time. None of this changes the result.
 
     Each row is scored on its own, so ids may be null or repeat. A null or empty text is one end token. Other columns
     are ignored; an empty table gives an empty one.
@@ -178,9 +184,10 @@ def _commonest(weights: DataFrame, at_most: int) -> DataFrame:
 
     Smoothed counts tell apart the many that were seen once: one made of common words is far likelier to come again.
     """
-    share = at_most / max(weights.count(), 1)
-    cut = weights.approxQuantile("n", [min(1.0, 1.001 - share)], 0.001) if share < 1 else None
-    return (weights.where(F.col("n") > cut[0]) if cut else weights).select("key", "weight")
+    band = F.floor(F.log1p("n") * _COUNT_BANDS)
+    sizes = dict(sorted(weights.groupBy(band).count().collect(), reverse=True))
+    left_out = (number for number, n_from_top in zip(sizes, accumulate(sizes.values())) if n_from_top > at_most)
+    return weights.where(band > next(left_out, -1)).select("key", "weight")
 
 
 def _with_discounts(counts: DataFrame) -> DataFrame:

@@ -80,6 +80,17 @@ def test_the_trusted_sample_is_bounded_and_clean(spark):
     assert trusted_documents(docs, labels, max_documents=2).count() == 2
 
 
+def test_the_model_learns_from_every_trusted_document(spark, tmp_path):
+    # Made-up texts of one word each. No word comes twice, so all that were learned score alike, and better than others.
+    docs = spark.range(6001).selectExpr("id AS doc_id", "concat('word', id) AS text", "'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id > 0) AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = {row["doc_id"]: row["log10_probability"] for row in dicts(quality_grades(spark, str(tmp_path)))}
+    unseen = scores.pop(0)
+    assert sum(score > unseen for score in scores.values()) == 6000
+    assert len(set(scores.values())) == 1
+
+
 def test_nothing_to_learn_from_and_nothing_to_grade(spark):
     model = train_kneser_ney(documents(spark, []))
     graded = dicts(grade_by_language(perplexities(documents(spark, odd_rows()), model)))
