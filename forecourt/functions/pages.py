@@ -26,7 +26,7 @@ from forecourt.functions.markup import (
     read_tag,
     split_page,
 )
-from forecourt.functions.xml_text import attributes_used, write_xml, xml_name
+from forecourt.functions.xml_text import xml_name, xml_writer
 from forecourt.site import IndexLayout, xpath_step
 
 # The class names of a detail layout, in the order that ``detail_texts`` takes them.
@@ -65,9 +65,12 @@ def located_texts(html: Column | str) -> Column:
 
 
 def to_xml(html: Column | str, selectors: Collection[str]) -> Column:
-    """All that the selectors can see of a page as well-formed ``xml``, with an ``error`` if XML cannot hold it."""
-    attributes, result = attributes_used(selectors), pa.struct({"xml": pa.string(), "error": pa.string()})
-    return _tree_column(lambda nodes: write_xml(nodes, attributes), result, html)
+    """All that the selectors can see of a page, as well-formed ``xml`` for each of their ``class_scopes``.
+
+    There is an ``error`` if XML cannot hold the page.
+    """
+    paths, result = list(selectors), pa.struct({"xml": _TEXTS, "error": pa.string()})
+    return _page_column(lambda pages: map(xml_writer(paths), parse_pages(pages)), result, html)
 
 
 def _tree_column(read: Callable[[list[Node]], object], result: pa.DataType, html: Column | str) -> Column:

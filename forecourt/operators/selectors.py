@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.pages import to_xml
-from forecourt.functions.xml_text import xml_selector
+from forecourt.functions.xml_text import class_scope, class_scopes, xml_selector
 from forecourt.site import DetailLayout, IndexLayout, InvalidSelectorError
 
 MARKUP_ERROR = "markup_error"
@@ -39,8 +39,7 @@ def with_matches(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     """
     check_selectors(pages.sparkSession, selectors)
     repaired = pages.withColumn("html", to_xml("html", selectors.values()))
-    matches = {name: _matches(path) for name, path in selectors.items()}
-    return repaired.withColumns({**matches, MARKUP_ERROR: F.col("html.error")}).drop("html")
+    return repaired.withColumns({**_matches(selectors), MARKUP_ERROR: F.col("html.error")}).drop("html")
 
 
 def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
@@ -49,7 +48,7 @@ def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     A page's ``markup_error``, if it has one, comes as the match of a selector of that name.
     """
     check_selectors(pages.sparkSession, selectors)
-    found = F.array(*map(_matches, selectors.values()), F.array_compact(F.array("html.error")))
+    found = F.array(*_matches(selectors).values(), F.array_compact(F.array("html.error")))
     matches = F.map_from_arrays(F.lit([*selectors, MARKUP_ERROR]), found)
     return (
         pages.select("page_id", to_xml("html", selectors.values()).alias("html"))
@@ -58,5 +57,7 @@ def select_nodes(pages: DataFrame, selectors: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _matches(path: str) -> Column:
-    return F.xpath("html.xml", F.lit(xml_selector(path)))
+def _matches(selectors: Mapping[str, str]) -> dict[str, Column]:
+    """Spark parses its XML anew for every selector, so each is given only the part of the page that it can see."""
+    documents = {scope: F.col("html.xml")[place] for place, scope in enumerate(class_scopes(selectors.values()))}
+    return {name: F.xpath(documents[class_scope(path)], F.lit(xml_selector(path))) for name, path in selectors.items()}
