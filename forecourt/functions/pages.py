@@ -5,12 +5,12 @@ expressions in ``forecourt.operators``. The two layout readers return what the l
 match, but parse a page once for all selectors where Spark's ``xpath`` parses it once for each.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import lru_cache
-from itertools import repeat
+from itertools import batched, repeat
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -22,7 +22,7 @@ from forecourt.functions.markup import (
     build_tree,
     decode_text,
     enclosing,
-    parse_pages,
+    page_parser,
     read_tag,
     split_page,
 )
@@ -33,6 +33,20 @@ from forecourt.site import IndexLayout, xpath_step
 DETAIL_CLASSES = ("title_class", "price_box_class", "price_class", "item_class", "label_class", "value_class")
 
 _TEXTS, _NUMBERS = pa.list_(pa.string()), pa.list_(pa.int32())
+# The results of so many pages are Python objects at a time.
+_PAGES_AT_A_TIME = 32
+# A reader remembers pieces of the pages that it has seen, so it is replaced after this much HTML.
+_BYTES_PER_READER = 32 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_page_batches(spark: SparkSession) -> None:
+    """Make the session send Python batches of 2 MB, unless it has a limit of its own.
+
+    Spark's default is up to 64 MB, and a worker's memory comes to several times the size of its batches.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 << 20)
 
 
 def detail_texts(html: Column | str, classes: Column) -> Column:
@@ -43,7 +57,7 @@ def detail_texts(html: Column | str, classes: Column) -> Column:
     """
     texts = dict.fromkeys(("titles", "prices", "labels", "values"), _TEXTS)
     result = pa.struct({**texts, "label_blocks": _NUMBERS, "value_blocks": _NUMBERS})
-    return _page_column(_read_detail_pages, result, html, classes)
+    return _page_column(_detail_reader, result, html, classes)
 
 
 def index_hrefs(html: Column | str, layout: IndexLayout) -> Column:
@@ -70,24 +84,40 @@ def to_xml(html: Column | str, selectors: Collection[str]) -> Column:
     There is an ``error`` if XML cannot hold the page.
     """
     paths, result = list(selectors), pa.struct({"xml": _TEXTS, "error": pa.string()})
-    return _page_column(lambda pages: map(xml_writer(paths), parse_pages(pages)), result, html)
+    return _page_column(lambda: _tree_reader(xml_writer(paths)), result, html)
 
 
 def _tree_column(read: Callable[[list[Node]], object], result: pa.DataType, html: Column | str) -> Column:
-    return _page_column(lambda pages: map(read, parse_pages(pages)), result, html)
+    return _page_column(lambda: _tree_reader(read), result, html)
+
 
+def _tree_reader(read: Callable[[list[Node]], object]) -> Callable[[str | None], object]:
+    parse = page_parser()
+    return lambda page: read(parse(page))
 
-def _page_column(read: Callable[..., Iterable], result: pa.DataType, html: Column | str, *arguments: Column) -> Column:
-    def read_html(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(read(*(column.to_pylist() for column in columns))), result)
+
+def _page_column(new_reader: Callable[[], Callable], result: pa.DataType, html: Column | str, *more: Column) -> Column:
+    def read_html(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        read, n_bytes = new_reader(), 0
+        for columns in (batch if isinstance(batch, tuple) else (batch,) for batch in batches):
+            yield _read_batch(read, result, columns)
+            if (n_bytes := n_bytes + columns[0].nbytes) > _BYTES_PER_READER:
+                read, n_bytes = new_reader(), 0
 
     # The result is deterministic. Saying otherwise keeps Catalyst from copying the call into filters on
     # that result, which would parse every page twice.
     udf = F.arrow_udf(read_html, from_arrow_type(result)).asNondeterministic()
-    return udf(html, *arguments)
+    return udf(html, *more)
+
+
+def _read_batch(read: Callable, result: pa.DataType, columns: Sequence[pa.Array]) -> pa.Array:
+    """As Python objects, pages and their results take several times their size, so only a few leave Arrow at once."""
+    results = map(read, *((value.as_py() for value in column) for column in columns))
+    parts = [pa.array(part, result) for part in batched(results, _PAGES_AT_A_TIME)]
+    return pa.chunked_array(parts, result).combine_chunks()
 
 
-def _read_detail_pages(pages: list[str | None], layouts: list[list[str]]) -> Iterator[tuple[list, ...]]:
+def _detail_reader() -> Callable[[str | None, list[str]], tuple[list, ...]]:
     """Listing pages are filled-in templates, so a tree is built once per template and not once per page.
 
     Two pages share a template if they have the same tags and classes, and texts and blanks in the same places.
@@ -99,11 +129,14 @@ def _read_detail_pages(pages: list[str | None], layouts: list[list[str]]) -> Ite
         return Tag(*tag[:3], tuple(attribute for attribute in tag.attributes if attribute[0] == "class"))
 
     locate, decode = lru_cache(maxsize=1024)(_locate_in_template), lru_cache(maxsize=4096)(decode_text)
-    for page, classes in zip(pages, layouts):
+
+    def read(page: str | None, classes: list[str]) -> tuple[list, ...]:
         markups, texts = split_page(page)
         has_text, has_words = bytes(map(bool, texts)), bytes(map(bool, map(str.lstrip, texts, repeat(BLANKS))))
         parts, blocks = locate(tuple(map(outline, markups)), has_text, has_words, *classes)
-        yield *(["".join([decode(texts[place]) for place in node]) for node in part] for part in parts), *blocks
+        return *(["".join([decode(texts[place]) for place in node]) for node in part] for part in parts), *blocks
+
+    return read
 
 
 def _locate_in_template(

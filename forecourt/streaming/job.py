@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from forecourt.functions.pages import limit_page_batches
 from forecourt.sources.folders import Folder
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import require_columns
@@ -97,6 +98,8 @@ class StreamJob(ABC):
         inbox = Folder(self.spark, f"{self.input_dir}/{subfolder}")
         inbox.create()
         declared = StructType.fromDDL(schema)
+        if "html" in declared.names:
+            limit_page_batches(self.spark)
         if present := inbox.names():
             sample = inbox.child(present[-1])
             require_columns(self.spark.read.parquet(sample, recursiveFileLookup=True), declared.names, sample)
