@@ -37,6 +37,8 @@ _TEXTS, _NUMBERS = pa.list_(pa.string()), pa.list_(pa.int32())
 _PAGES_AT_A_TIME = 32
 # A reader remembers pieces of the pages that it has seen, so it is replaced after this much HTML.
 _BYTES_PER_READER = 32 << 20
+# Known templates are forgotten once they have more tags than this together.
+_TEMPLATE_TAGS = 200_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -128,7 +130,15 @@ def _detail_reader() -> Callable[[str | None, list[str]], tuple[list, ...]]:
         tag = read_tag(markup)
         return Tag(*tag[:3], tuple(attribute for attribute in tag.attributes if attribute[0] == "class"))
 
-    locate, decode = lru_cache(maxsize=1024)(_locate_in_template), lru_cache(maxsize=4096)(decode_text)
+    decode, located, n_tags = lru_cache(maxsize=4096)(decode_text), {}, 0
+
+    def locate(tags: Sequence[Tag], *rest: bytes | str) -> tuple[tuple[list, ...], tuple[list, ...]]:
+        nonlocal located, n_tags
+        if (places := located.get((tags, rest))) is None:
+            if (n_tags := n_tags + len(tags)) > _TEMPLATE_TAGS:
+                located, n_tags = {}, len(tags)
+            places = located[tags, rest] = _locate_in_template(tags, *rest)
+        return places
 
     def read(page: str | None, classes: list[str]) -> tuple[list, ...]:
         markups, texts = split_page(page)

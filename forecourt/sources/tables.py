@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.functions.pages import DETAIL_CLASSES
+from forecourt.functions.pages import DETAIL_CLASSES, limit_page_batches
 from forecourt.records import LABELLED_FIELDS, RECORD_SCHEMA
 
 PAGE_SCHEMA = "page_id bigint, run_id bigint, url string, fetched_at timestamp_ntz, html string"
@@ -67,10 +67,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, path: str, schema: str = PAGE_SCHEMA) -> DataFrame:
-    """Stored pages, partitioned for parsing.
+    """Stored pages, partitioned for parsing, in a session on which ``limit_page_batches`` has been called.
 
     Pages compress so well that a small table has too few row groups to keep all cores busy, so it is spread
     over them. A table with a few splits per core or more is parsed where it lies, without a shuffle.
     """
+    limit_page_batches(spark)
     pages, cores = read_parquet(spark, path, schema), spark.sparkContext.defaultParallelism
     return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < 2 * cores else pages

@@ -6,8 +6,9 @@ from unittest.mock import patch
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from forecourt.functions.pages import DETAIL_CLASSES, detail_texts
-from forecourt.site import DETAIL_LAYOUT
+from forecourt.functions.pages import DETAIL_CLASSES, detail_texts, index_hrefs
+from forecourt.site import DETAIL_LAYOUT, INDEX_LAYOUT
+from forecourt.sources.tables import read_pages
 from forecourt.streaming.monitors import CaptureWindowStream
 from tests.awkward_tables import detail_html
 
@@ -52,3 +53,27 @@ def test_a_batch_of_listing_pages_stays_in_arrow():
     titles, peak = read_listing_pages([detail_html(f"Car {n}", "1", []) + "note " * 2000 for n in range(2000)])
     assert titles == [[f"Car {n}"] for n in range(2000)]
     assert peak < 2_000_000
+
+
+def test_a_batch_of_index_pages_stays_in_arrow():
+    link = f"<div class={INDEX_LAYOUT.listing_class}><span><a href=/car/{{}}>" + "note " * 2000
+    hrefs, peak = read_traced(lambda: index_hrefs("html", INDEX_LAYOUT), [link.format(n) for n in range(2000)])
+    assert hrefs.field("listing_hrefs").to_pylist() == [[f"/car/{n}"] for n in range(2000)]
+    assert peak < 2_000_000
+
+
+def test_large_pages_that_share_no_template_are_not_all_remembered():
+    pages = [detail_html(f"Car {n}", "1", []) + "</i>" * (2000 + n) for n in range(400)]
+    titles, peak = read_listing_pages(pages)
+    assert titles == [[f"Car {n}"] for n in range(400)]
+    assert peak < 3_000_000
+
+
+def test_stored_pages_are_parsed_in_small_batches_unless_the_session_says_otherwise(spark, tmp_path):
+    session, path = spark.newSession(), f"{tmp_path}/pages"
+    session.sql("SELECT 1L AS page_id, '<p>' AS html").write.parquet(path)
+    read_pages(session, path, "page_id bigint, html string")
+    assert largest_batch(session) < 3_000_000
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000)
+    read_pages(session, path, "page_id bigint, html string")
+    assert 7_000_000 < largest_batch(session) < 9_000_000
