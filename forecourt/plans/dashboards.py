@@ -12,7 +12,7 @@ from forecourt.operators.joins import salted_lookup
 from forecourt.operators.listings import NUMBERS, with_numbers
 from forecourt.operators.quantiles import exact_sum
 from forecourt.plans.feed_import import accepted, rejected
-from forecourt.sources.exports import export_order, export_rows, scan_exports
+from forecourt.sources.exports import export_order, export_rows, read_exports
 from forecourt.sources.feed import csv_writer
 from forecourt.sources.scratch import materialize
 from forecourt.sources.stores import KeyedTable, Releases, SnapshotTable, write_tables
@@ -20,7 +20,7 @@ from forecourt.sources.stores import KeyedTable, Releases, SnapshotTable, write_
 
 def feed_to_dashboard(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """From a folder of CSV files to a release with a table per panel and a ``quarantine``; returns all panels."""
-    rows = materialize(export_rows(scan_exports(spark.read, feed_dir)), "export-rows")
+    rows = materialize(export_rows(read_exports(spark, feed_dir)), "export-rows")
     listings = with_numbers(first_per_key(accepted(rows), ["link"], export_order()))
     panels = materialize(dashboard_panels(listings), "panels")
     tables = {panel: panels.where(F.col("panel") == panel) for panel in PANELS}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import first_per_key
 from forecourt.records import FIELDS, RECORD_SCHEMA
-from forecourt.sources.exports import CSV_NAMES, CURSOR, export_order, file_rows, scan_exports
+from forecourt.sources.exports import CSV_NAMES, CURSOR, export_order, file_rows, read_exports
 from forecourt.sources.scratch import cached, materialize, scratch_scope
 from forecourt.sources.stores import BatchFolder, KeyedTable, read_folders, write_tables
 
@@ -44,7 +44,7 @@ class ExportLoads(BatchFolder, ABC):
         A last row without its line ending waits for a later load if the files are ``growing``, or if its file has been
         seen to grow. Such files are read on from the stored position.
         """
-        files = scan_exports(self.spark.read, exports_path, names=names)
+        files = read_exports(self.spark, exports_path, names)
         manifests = self.part_of_loads(_MANIFEST, f"file string, size bigint, cursor {CURSOR}, load int")
         known = first_per_key(manifests, ["file"], [F.desc("load")]).withColumnRenamed("size", "known_size")
         is_new, size = F.col("known_size").isNull(), F.col("size")

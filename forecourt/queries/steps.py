@@ -9,7 +9,7 @@ from forecourt.operators.runs import number_runs
 from forecourt.plans.feed_import import accepted
 from forecourt.queries import sql
 from forecourt.queries.inputs import SITE, exports_of, feed_of, hrefs_of, pages_of, texts_of
-from forecourt.sources.exports import export_rows, scan_exports
+from forecourt.sources.exports import export_rows, read_exports
 from forecourt.sources.feed import CsvFeed
 from forecourt.sources.scratch import scratch_dir
 from forecourt.sources.tables import read_table
@@ -170,7 +170,7 @@ SINK_CSV_APPEND_SQL = SINK_CSV_SQL
 
 def scan_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of the archived CSV exports with their place in their file, without loading a table."""
-    return accepted(export_rows(scan_exports(spark.read, exports_of(spark, data_dir)))).drop("file")
+    return accepted(export_rows(read_exports(spark, exports_of(spark, data_dir)))).drop("file")
 
 
 def _of_each_page(spark: SparkSession, data_dir: str, column: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,6 +18,7 @@ from forecourt.records import CSV_HEADERS, FIELDS, HEADLINE_FIELDS
 from forecourt.sources import large_csv
 from forecourt.sources.folders import Folder, arrow_location
 from forecourt.sources.scratch import materialize
+from forecourt.sources.small_files import read_small_files
 
 # The most text that is ever held as one value, be it a file or a row.
 MAX_TEXT_BYTES = 64 * 1024 * 1024
@@ -75,6 +76,11 @@ def scan_exports(
     return whole.union(files.where(~is_whole).select(*facts, F.lit(False), F.lit(None).cast("string")))
 
 
+def read_exports(spark: SparkSession, path: str, names: str = CSV_NAMES) -> DataFrame:
+    """``scan_exports`` of the files that are there now, in few tasks even if they are many."""
+    return read_small_files(spark, lambda session: scan_exports(session.read, path, names=names))
+
+
 def export_rows(files: DataFrame, max_row_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
     """Every data row of the scanned files, without blank lines and repeated headers.
 

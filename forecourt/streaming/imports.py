@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from forecourt.plans.feed_import import ImportedExports
 from forecourt.sources.exports import scan_exports
 from forecourt.sources.scratch import cached
+from forecourt.sources.small_files import read_small_files
 from forecourt.streaming.job import StreamJob
 
 
@@ -16,7 +17,7 @@ class ExportStream(StreamJob):
         return ImportedExports(self.spark, self.output_dir)
 
     def stream(self) -> DataFrame:
-        return scan_exports(self.reader(), self.input_dir)
+        return read_small_files(self.spark, lambda session: scan_exports(self.reader(session), self.input_dir))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as files:

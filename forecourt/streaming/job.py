@@ -88,9 +88,9 @@ class StreamJob(ABC):
         finally:
             self.spark.conf.set(_PARTITIONS, configured)
 
-    def reader(self) -> DataStreamReader:
+    def reader(self, session: SparkSession | None = None) -> DataStreamReader:
         """A reader of arriving files, at any depth below the folder that it is given."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = (session or self.spark).readStream.option("recursiveFileLookup", True)
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
     def arrivals(self, schema: str, subfolder: str = "") -> DataFrame:
