@@ -1,11 +1,15 @@
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from forecourt.llm.kneser_ney import grade_by_language, perplexities, train_kneser_ney, trusted_documents
+from forecourt.llm.ngram_cells import pack, unpack
 from forecourt.llm.queries import quality_grades
+from forecourt.sources.scratch import scratch_dir
 from tests.helpers import frame
 from tests.llm.corpus import as_rows, dicts, documents, odd_rows, stored, words_of
 
@@ -52,6 +56,36 @@ def test_joined_weights_equal_the_recursive_definition(spark, order, n_listed):
     )
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_hot_words_and_shards_leave_every_score_exact(spark, order):
+    # Texts made up for the test, in which one pair of words follows every third word.
+    plain = [words_of(row["text"])[:300] for row in stored("documents", "sf0.001")]
+    texts = [" ".join(word + " hot pair" * (i % 3 == 0) for i, word in enumerate(words)) for words in plain]
+    training = texts[:120] + texts[:30] + texts[:10] + texts[:4]
+    rows = as_rows([*texts, *map(" ".join, plain[:20]), "hot pair " * 50_000, "pair hot hot", "", None])
+    textbook, model = Textbook(training, order), train_kneser_ney(documents(spark, as_rows(training)), order)
+    result = dicts(perplexities(documents(spark, rows), model, n_shards=2).orderBy("doc_id"))
+    expected = [sum(log10(textbook.probability(gram)) for gram in textbook.grams(row["text"])) for row in rows]
+    assert [row["log10_probability"] for row in result] == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_unpruned_model_takes_a_few_bytes_of_disk_per_word(spark, corpus_dir):
+    scratch = Path(urlparse(scratch_dir(spark, "probe")).path).parent
+    earlier = set(scratch.iterdir())
+    train_kneser_ney(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    (model,) = set(scratch.glob("*n-gram-model*")) - earlier
+    n_bytes = sum(file.stat().st_size for file in model.rglob("*.parquet"))
+    assert 0 < n_bytes / sum(len(words_of(row["text"])) for row in stored("documents")) < 10
+
+
+def test_packed_numbers_come_back_unchanged():
+    numbers = [0, 1, 255, 256, 2**16, 2**24 - 2, 2**24 - 1, 2**24, 2**63, 2**64 - 1]
+    columns = np.random.default_rng(0).choice(np.array(numbers, np.uint64), (3, 2000))
+    unpacked, offsets = unpack(pack(columns, np.array([0, 0, 7, 2000])))
+    assert np.array_equal(unpacked, columns)
+    assert offsets.tolist() == [0, 0, 7, 2000]
+
+
 def test_stored_documents_are_cut_at_their_languages_quantiles(spark, corpus_dir):
     by_language = defaultdict(list)
     for row in dicts(quality_grades(spark, corpus_dir)):
